@@ -1,6 +1,7 @@
 """Reading numbers from text, and the arithmetic of count-weighted means."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def weighted_avg(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(weight))
 
 
+def count_known(values: Sequence[Column]) -> Column:
+    """Count the columns of a row that are not null."""
+    return sum(value.isNotNull().cast("int") for value in values)
+
+
+def median_of(values: Sequence[Column]) -> Column:
+    """Return the median of the columns of a row that are not null; null if all are."""
+    nulls_last = F.sort_array(F.array(*values), asc=False)
+    known = count_known(values)
+    middle = F.shiftright(known - 1, 1), F.shiftright(known, 1)
+    return (F.get(nulls_last, middle[0]) + F.get(nulls_last, middle[1])) / 2
+
+
 def comparable(value: Column) -> Column:
     """Cut a computed figure to six decimals, so that summation order cannot decide a tie."""
     return F.round(value, 6)

@@ -1,0 +1,96 @@
+"""Finding steps in one site's daily series. These helpers run inside tasks, on NumPy arrays.
+
+The test is the standard normal homogeneity test (Alexandersson, 1986) in regression form, so
+that a difference in the annual cycle is not mistaken for a step.
+"""
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Tasks receive these helpers with their closure, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The standard deviation of normal noise per unit of median absolute deviation.
+_MAD_TO_SIGMA = 1.4826
+
+
+@dataclass(frozen=True)
+class StepRules:
+    """What it takes for a step to count. Scores are squared t statistics."""
+
+    min_size: float = 1.0
+    min_segment_days: int = 45
+    min_score: float = 25.0
+    min_documented_score: float = 10.0
+
+
+def design_matrix(days: np.ndarray, step_days=()) -> np.ndarray:
+    """Return the columns of a level, an annual cycle, and a step on each given day number."""
+    angle = 2 * np.pi * days / 365.25
+    steps = [days >= day for day in step_days]
+    return np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle), *steps])
+
+
+def is_typical(values: np.ndarray) -> np.ndarray:
+    """Mark the values near their running median, as opposed to spikes and short faults."""
+    running = pd.Series(values).rolling(45, center=True, min_periods=1).median().to_numpy()
+    gaps = np.abs(values - running)
+    return gaps <= 4 * _MAD_TO_SIGMA * np.median(gaps) + 1
+
+
+def anomalies(days: np.ndarray, temps: np.ndarray) -> np.ndarray:
+    """Remove a record's own level and annual cycle. Untypical days become NaN."""
+    design, typical = design_matrix(days), is_typical(temps)
+    cycle = design @ np.linalg.lstsq(design[typical], temps[typical])[0]
+    return np.where(typical, temps - cycle, np.nan)
+
+
+def find_steps(
+    days: np.ndarray, values: np.ndarray, documented_days: np.ndarray, rules: StepRules
+) -> tuple[list[int], np.ndarray]:
+    """Return the days on which a series steps to a new level, and by how much.
+
+    Steps are added one at a time, each where it explains most of what is still unexplained,
+    until none is significant. One on a documented day needs less evidence.
+    """
+    step_days = []
+    if len(days) < 2 * rules.min_segment_days:
+        return step_days, np.zeros(0)
+    typical = is_typical(values)
+    days, values = days[typical], values[typical]
+    documented = np.isin(np.arange(len(days)), np.searchsorted(days, documented_days))
+    needed = np.where(documented, rules.min_documented_score, rules.min_score)
+    needed[: rules.min_segment_days] = needed[len(days) - rules.min_segment_days + 1 :] = np.inf
+
+    while True:
+        sizes, scores = _candidate_steps(design_matrix(days, step_days), values)
+        scores[(scores < needed) | (np.abs(sizes) < rules.min_size)] = 0
+        if not scores.any():
+            fit = np.linalg.lstsq(design_matrix(days, step_days), values)[0]
+            return step_days, fit[len(fit) - len(step_days) :]
+        best = int(scores.argmax())
+        step_days.append(int(days[best]))
+        needed[best - rules.min_segment_days + 1 : best + rules.min_segment_days] = np.inf
+
+
+def _candidate_steps(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the size and score that one more step would have at every index."""
+
+    def from_here_on(rows: np.ndarray) -> np.ndarray:
+        return np.cumsum(rows[::-1], axis=0)[::-1]
+
+    basis = np.linalg.qr(design)[0]
+    residuals = values - basis @ (basis.T @ values)
+    # The squared length of the part of each step that the present columns cannot imitate.
+    novelty = np.arange(len(values), 0, -1) - (from_here_on(basis) ** 2).sum(axis=1)
+    novelty = np.maximum(novelty, 1e-6)
+    sizes = from_here_on(residuals) / novelty
+
+    # Weather persists, so successive days are less evidence than independent ones would be.
+    variance = max(np.mean(residuals**2), 1e-9)
+    persistence = np.clip(np.mean(residuals[1:] * residuals[:-1]) / variance, 0, 0.7)
+    return sizes, sizes**2 * novelty / variance * (1 - persistence) / (1 + persistence)

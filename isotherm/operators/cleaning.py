@@ -11,7 +11,7 @@ from isotherm.functions.dates import date_digits, date_from_digits
 from isotherm.functions.numbers import is_finite, to_double
 from isotherm.functions.text import is_filled
 from isotherm.operators.projection import with_columns_once
-from isotherm.schema import SITE_DAY
+from isotherm.schema import MEASURES, SITE_DAY
 
 # Degrees Fahrenheit. Beyond this lie only faults and missing-value codes such as 9999.9.
 MAX_ABS_TEMP = 150.0
@@ -73,11 +73,23 @@ def with_calendar(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year("obs_day"), "month": F.month("obs_day")})
 
 
+def daily_readings(readings: DataFrame) -> DataFrame:
+    """Return the last usable reading of each site and day, and how many ``versions`` it had."""
+    return (
+        usable_readings(readings)
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.max("seq").alias("seq"),
+            *(F.max_by(name, "seq").alias(name) for name in MEASURES),
+            F.count("*").alias("versions"),
+        )
+    )
+
+
 def daily_temps(readings: DataFrame) -> DataFrame:
     """Return one ``temp`` per site and ``obs_day``: that of the last usable reading.
 
     However often a site resends, the calendar bounds its rows here, so windows over a site's
     daily temperatures are safe from skew.
     """
-    usable = usable_readings(readings)
-    return usable.groupBy(*SITE_DAY).agg(F.max_by("temp", "seq").alias("temp"))
+    return daily_readings(readings).select(*SITE_DAY, "temp")

@@ -18,6 +18,12 @@ def order_report(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return df.withColumn("position", F.row_number().over(report)).orderBy(*within, "position")
 
 
+def salt(df: DataFrame, *columns: str) -> Column:
+    """Return a repeatable key that spreads a hot group over all shuffle partitions."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int
 ) -> DataFrame:
@@ -31,8 +37,6 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn("position", position).where(F.col("position") <= count)
 
-    conf = df.sparkSession.conf
-    if count > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(conf.get("spark.sql.shuffle.partitions"))
-        df = cut(df, *keys, F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = cut(df, *keys, salt(df, *df.columns))
     return cut(df, *keys)

@@ -117,8 +117,8 @@ def state_month_report(
 def rejected_pairs(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Return the pairs that a report leaves out; ``reason`` names the column at fault."""
     bad_month = F.when(~is_calendar_month(month_of(F.col("obs_date"))), "obs_date")
-    judged = readings.withColumn("reason", F.coalesce(first_non_number(*MEASURES), bad_month))
-    rejected = judged.where(F.col("reason").isNotNull())
+    checked = readings.withColumn("reason", F.coalesce(first_non_number(*MEASURES), bad_month))
+    rejected = checked.where(F.col("reason").isNotNull())
     return join_stations(stations.select("station_id", "state"), rejected)
 
 

@@ -6,7 +6,15 @@ DEFAULT_COUNTRY = "US"
 
 # A station is a station_id. A site is one instrument location; several can share a station_id.
 SITE = ["station_id", "wban"]
+NEIGHBOUR = ["neighbour_id", "neighbour_wban"]
 SITE_DAY = [*SITE, "obs_day"]
+STATE_MONTH = ["state", "month"]
+
+# Of two feed messages the one greater in these columns is the later, whenever they arrive.
+FEED_ORDER = ["received_at", "message_id"]
+
+# A temperature must pass a limit by this much, so that floating-point error decides nothing.
+TEMP_TOLERANCE = 1e-6
 
 # A reading is the mean temperature of one day and the number of observations behind it.
 MEASURES = ["temp", "obs_count"]

@@ -71,7 +71,7 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
     An existing ``path`` is refused before any work is done. After a failure the draft, which
     this call made, is discarded, so ``path`` never holds half an output.
     """
-    _refuse_existing(spark, path)
+    refuse_existing(spark, path)
     draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
     fs, location = _locate(spark, draft)
     fs.mkdirs(location)
@@ -83,13 +83,26 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
-def _refuse_existing(spark: SparkSession, path: str) -> None:
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name under ``parent``, and remove that folder after the block."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    fs, location = _locate(spark, folder)
+    fs.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        fs.delete(location, True)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` exists."""
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")
 
 
 def _publish(spark: SparkSession, draft: str, path: str) -> None:
-    _refuse_existing(spark, path)
+    refuse_existing(spark, path)
     fs, source = _locate(spark, draft)
     _, target = _locate(spark, path)
     if not fs.rename(source, target):

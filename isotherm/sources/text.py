@@ -61,7 +61,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     counted where they were read, and only one count per file split is sorted, so no file has
     to pass through a single task.
     """
-    counted = lines.withColumns({"split": F.col("seq.split"), "row": F.monotonically_increasing_id()})
+    counted = lines.select("*", "seq.split", F.monotonically_increasing_id().alias("row"))
     counted = materialize(counted.drop("seq"), "counted-lines")
     so_far = Window.partitionBy("file_name").orderBy("split")
     splits = (

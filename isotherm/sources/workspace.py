@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.sources.files import scratch_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,10 +32,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/isotherm/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
-    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    df.write.parquet(path, mode="errorifexists")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -46,10 +48,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached, with its lineage, for the length of a block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read through ``spark`` and kept only for the length of a block."""
+    with scratch_folder(spark, f"{shared_folder(spark)}/isotherm") as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")

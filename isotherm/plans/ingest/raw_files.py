@@ -29,6 +29,12 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def validate_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Apply ``validate_lines`` to files that have not been archived."""
+    lines = number_lines(scan_readings(spark, paths))
+    return validate_lines(lines.withColumnRenamed("position", "line_no"))
+
+
 class LoadedReadings:
     """The readings of raw files in their input order, with the malformed lines in quarantine."""
 

@@ -35,12 +35,15 @@ def cluster(stations: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     K-means proposes the clusters. It may leave one empty or stop early, so Lloyd's steps follow
     until no cluster is empty and every centre is the mean of members that are nearest to it.
     """
-    centres = [[0.0] * len(_MONTHS)]
-    means = centres
-    if not stations.isEmpty():
-        vectors = stations.select(array_to_vector("profile").alias("features"))
-        proposal = KMeans(k=count, maxIter=100, seed=seed).fit(vectors)
-        centres, means = settle(stations, [c.tolist() for c in proposal.clusterCenters()], count)
+    count = stations.select("profile").distinct().limit(count).count()
+    centres = means = [[0.0] * len(_MONTHS)]
+    if count > 1:
+        # Each initial step finds another centre, even where a few outliers take all the weight.
+        kmeans = KMeans(k=count, initSteps=count, maxIter=100, seed=seed)
+        proposal = kmeans.fit(stations.select(array_to_vector("profile").alias("features")))
+        centres = [centre.tolist() for centre in proposal.clusterCenters()]
+    if count > 0:
+        centres, means = settle(stations, centres, count)
 
     by_warmth = sorted(means, key=lambda mean: (sum(mean), mean))
     ids = F.lit([by_warmth.index(mean) + 1 for mean in means])

@@ -101,7 +101,8 @@ updated_stations AS (
 
 -- Where sites lie, and the others of each ranked by great-circle distance.
 placed_stations AS (
-    SELECT * FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    SELECT * FROM stations
+    WHERE isfinite(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
 ),
 site_positions AS (
     SELECT station_id, wban, latitude, longitude FROM placed_stations

@@ -3,9 +3,11 @@
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from isotherm.definitions import over_shared_views, sql_definition
 from isotherm.schema import TABLES
 
 
@@ -18,6 +20,17 @@ def run_sql(data_dir, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def shared_view(data_dir, view: str) -> pd.DataFrame:
+    """Return a table or one of the views that the SQL definitions share."""
+    return run_sql(data_dir, over_shared_views(f"FROM {view}")).to_pandas()
+
+
+def assert_as_defined(result: DataFrame, query, data_dir) -> None:
+    """Check a result against the SQL definition of a query."""
+    expected = run_sql(data_dir, sql_definition(query))
+    assert_same_table(result.select(expected.column_names).toArrow(), expected)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """Collect a small result as sorted tuples."""
     return sorted((tuple(row) for row in df.collect()), key=_sort_key)

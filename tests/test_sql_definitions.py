@@ -4,12 +4,41 @@ import pytest
 
 from isotherm.catalog import all_queries
 from isotherm.definitions import sql_definition
+from tests.building import write_tables
 from tests.comparing import assert_same_table, run_sql
 
-DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+QUERIES = all_queries()
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+
+
+def check(spark, name, data_dir):
+    expected = run_sql(data_dir, sql_definition(QUERIES[name]))
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_the_sample_tables(spark, data_root, name):
-    query, data_dir = DEFINED[name], str(data_root / "sf0.01")
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, sql_definition(query)))
+def test_odd_tables_without_broadcasts_in_another_time_zone(spark, configure, odd_dir, name):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    )
+    check(spark, name, odd_dir)
+
+
+# These read files by name, and a missing file is an error.
+NEED_FILES = {
+    "state_month_report_from_files",
+    "state_month_report_with_quarantine",
+    "scan_readings",
+    "load_reading_files",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - NEED_FILES))
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []

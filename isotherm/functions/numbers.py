@@ -32,17 +32,17 @@ def weighted_avg(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(weight))
 
 
-def count_known(values: Sequence[Column]) -> Column:
-    """Count the columns of a row that are not null."""
-    return sum(value.isNotNull().cast("int") for value in values)
+def known_values(values: Sequence[Column]) -> Column:
+    """Gather the double columns of a row that are not null into an array."""
+    # Unlike array_compact, this stays within generated code.
+    unknown = F.lit(math.inf)
+    return F.array_remove(F.array(*(F.coalesce(value, unknown) for value in values)), unknown)
 
 
-def median_of(values: Sequence[Column]) -> Column:
-    """Return the median of the columns of a row that are not null; null if all are."""
-    nulls_last = F.sort_array(F.array(*values), asc=False)
-    known = count_known(values)
-    middle = F.shiftright(known - 1, 1), F.shiftright(known, 1)
-    return (F.get(nulls_last, middle[0]) + F.get(nulls_last, middle[1])) / 2
+def array_median(values: Column) -> Column:
+    """Return the median of an array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
 def comparable(value: Column) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector, whole_metres
 from isotherm.operators.ordering import top_per_group
+from isotherm.operators.partitioning import spread
+from isotherm.operators.projection import with_columns_once
 from isotherm.sources.workspace import materialize
 
 POSITION = ["latitude", "longitude"]
@@ -37,12 +39,18 @@ _NEAR = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0d), 2)" for a i
 _FAR = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in "xyz")
 
 
+def with_spot(points: DataFrame) -> DataFrame:
+    """Add ``spot``, the position as text, which unlike two doubles is a plain shuffle key."""
+    # Adding zero turns -0.0 into 0.0.
+    return points.withColumn("spot", F.expr("concat(latitude + 0d, ' ', longitude + 0d)"))
+
+
 def nearest(
     origins: DataFrame, targets: DataFrame, count: int, tie_break: Sequence[str]
 ) -> DataFrame:
-    """Find the ``count`` nearest targets of every distinct position among the origins.
+    """Find the ``count`` nearest targets of every distinct ``spot`` among the origins.
 
-    Both inputs have a valid ``latitude`` and ``longitude``. The result has the origin's, with
+    Both inputs have a valid ``latitude`` and ``longitude``. The result has ``spot``,
     ``position`` from 1, ``distance_km``, and a struct ``target`` of the ``tie_break`` columns,
     which order the targets that are equally far to the metre.
     """
@@ -54,19 +62,25 @@ def nearest(
     tree = materialize(_build_tree(contenders), "cell-tree")
     depth = tree.agg(F.max("level")).first()[0] or 0
 
-    search = _start_search(origins.select(*POSITION).distinct(), tree, depth, count)
+    spots = spread(with_spot(origins.select(*POSITION).distinct()), "spot")
+    search = _start_search(spots, tree, depth, count)
     for level in range(1, depth + 1):
         search = _descend(search, tree.where(F.col("level") == level), count)
 
-    residents = _with_cells(contenders, depth).selectExpr(
-        "cell", "target", "latitude AS target_latitude", "longitude AS target_longitude"
+    leaves = tree.where((F.col("size") <= _LEAF_SIZE) | (F.col("level") == _LAST_LEVEL))
+    residents = (
+        _with_cells(contenders, depth)
+        .join(leaves, "cell", "semi")
+        .select("cell", "target", *POSITION)
+        .toDF("cell", "target", "target_latitude", "target_longitude")
     )
     distance = distance_km(*map(F.col, [*POSITION, "target_latitude", "target_longitude"]))
-    candidates = search.join(residents, "cell").select(
-        *POSITION, "target", distance.alias("distance_km")
+    met = (
+        with_columns_once(search.join(residents, "cell"), distance_km=distance)
+        .where(2 * F.sin(F.col("distance_km") / (2 * EARTH_RADIUS_KM)) <= F.col("reach"))
+        .select("spot", "target", "distance_km")
     )
-    order = [whole_metres(F.col("distance_km")), "target"]
-    return top_per_group(candidates, POSITION, order, count)
+    return top_per_group(met, ["spot"], [whole_metres(F.col("distance_km")), "target"], count)
 
 
 def _cell(level: str) -> Column:
@@ -109,9 +123,10 @@ def _start_search(origins: DataFrame, tree: DataFrame, depth: int, count: int) -
     """Give each origin the top cells, and as reach the best of its own cells with enough."""
     own_cells = _with_cells(origins, depth).join(tree.where(F.col("size") >= count), "cell", "left")
     reach = F.coalesce(F.sqrt(F.min(F.expr(_FAR))), F.lit(_DIAMETER)) + _SLACK
+    location = [F.first(name).alias(name) for name in [*POSITION, *"xyz"]]
     return (
-        own_cells.groupBy(*POSITION)
-        .agg(*(F.first(axis).alias(axis) for axis in "xyz"), reach.alias("reach"))
+        own_cells.groupBy("spot")
+        .agg(*location, reach.alias("reach"))
         .withColumn("cell", F.explode(F.lit(_TOP_CELLS).cast("array<bigint>")))
         .withColumns({"known": F.lit(0), "near": F.lit(0.0), "far": F.lit(_DIAMETER)})
     )
@@ -120,13 +135,14 @@ def _start_search(origins: DataFrame, tree: DataFrame, depth: int, count: int) -
 def _descend(search: DataFrame, parts: DataFrame, count: int) -> DataFrame:
     """Replace each origin's full cells by their parts, then shorten its reach."""
     within_reach = F.col("near") <= F.col("reach")
-    by_far = Window.partitionBy(*POSITION).orderBy("far")
+    by_far = Window.partitionBy("spot").orderBy("far")
     all_cells = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sufficient = F.when(F.col("known_so_far") >= count, F.col("far") + _SLACK)
     return (
         search.withColumnRenamed("cell", "parent")
         .join(parts, "parent", "left")
         .selectExpr(
+            "spot",
             *POSITION,
             *"xyz",
             "reach",

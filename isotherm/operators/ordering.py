@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import report_key
+from isotherm.operators.partitioning import salt
 
 
 def order_report(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -18,12 +19,6 @@ def order_report(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return df.withColumn("position", F.row_number().over(report)).orderBy(*within, "position")
 
 
-def salt(df: DataFrame, *columns: str) -> Column:
-    """Return a repeatable key that spreads a hot group over all shuffle partitions."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
-
-
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int
 ) -> DataFrame:

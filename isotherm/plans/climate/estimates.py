@@ -1,5 +1,7 @@
 """Quick answers from sketches and samples, whose size does not depend on the archive's."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.ordering import top_per_group
 from isotherm.operators.states import state_readings
 from isotherm.schema import DEFAULT_COUNTRY, SITE, STATE_MONTH
+from isotherm.sources.workspace import materialize
 
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -74,9 +77,12 @@ def stratified_sample(
     """
     population = state_readings(readings, stations, country)
     sizes = population.groupBy(*STATE_MONTH).agg(F.count("*").alias("reading_rows"))
-    lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "seq"))
-    sample = top_per_group(lots, STATE_MONTH, ["lot", "seq"], size).drop("lot", "position")
-    return sample.join(sizes, STATE_MONTH)
+    lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "seq") / 2.0**64 + 0.5)
+    # Only low lots can win, so only they are ranked (Meng, "Scalable simple random sampling and
+    # stratified sampling", 2013). The chance that too few pass this margin is below 1e-21.
+    hopeful = F.col("lot") * F.col("reading_rows") <= size + 50 + math.sqrt(2500 + 100 * size)
+    lots = lots.join(materialize(sizes, "strata"), STATE_MONTH).where(hopeful)
+    return top_per_group(lots, STATE_MONTH, ["lot", "seq"], size).drop("lot", "position")
 
 
 def sample_means(sample: DataFrame) -> DataFrame:

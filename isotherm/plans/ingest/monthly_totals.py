@@ -8,7 +8,7 @@ from isotherm.operators.cleaning import daily_readings, usable_readings, with_ca
 from isotherm.operators.joins import with_states
 from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, SITE, SITE_DAY
 from isotherm.sources.stored_table import StoredTable
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import staged
 
 _MONTH = ["year", "month"]
 _SITE_MONTH = [*SITE, *_MONTH]
@@ -54,22 +54,25 @@ class MonthlyTotals:
 
     def merge(self, messages: DataFrame, batch: str | None = None) -> None:
         """Apply a batch of messages to the months that it touches."""
-        incoming = materialize(with_calendar(usable_readings(messages)), "messages")
-        years = self.totals.partitions_of(incoming)
+        incoming = with_calendar(usable_readings(messages))
         self._versions.append(incoming, batch)
+        with staged(messages.sparkSession, incoming.select(*_SITE_MONTH).distinct()) as touched:
+            years = self.totals.partitions_of(touched)
+            versions = self._versions.read(years).join(touched, _SITE_MONTH, "semi")
+            site_totals = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)
+            _upsert(self._site_months, years, touched, site_totals)
 
-        site_months = incoming.select(*_SITE_MONTH).distinct()
-        versions = self._versions.read(years).join(site_months, _SITE_MONTH, "semi")
-        recomputed = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)
-        unchanged = self._site_months.read(years).join(site_months, _SITE_MONTH, "anti")
-        self._site_months.replace(unchanged.unionByName(recomputed), partitions=years)
-
-        months = incoming.select(*_MONTH).distinct()
-        recomputed = self._by_state(self._site_months.read(years).join(months, _MONTH, "semi"))
-        unchanged = self.totals.read(years).join(months, _MONTH, "anti")
-        self.totals.replace(unchanged.unionByName(recomputed), partitions=years)
+            months = touched.select(*_MONTH).distinct()
+            site_totals = self._site_months.read(years).join(months, _MONTH, "semi")
+            _upsert(self.totals, years, months, self._by_state(site_totals))
 
     def _by_state(self, site_months: DataFrame) -> DataFrame:
         in_states = with_states(site_months, self._stations, self._country)
         means = weighted_mean(merge_totals(in_states, ["state", *_MONTH]), "mean_temp")
         return means.withColumnRenamed("reading_rows", "site_days").drop("total_temp")
+
+
+def _upsert(table: StoredTable, years: list[str], keys: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of those that match ``keys``, all of which lie in ``years``."""
+    unchanged = table.read(years).join(keys, keys.columns, "anti")
+    table.replace(unchanged.unionByName(rows), partitions=years)

@@ -5,11 +5,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import median_of
-from isotherm.operators.cleaning import daily_temps, usable_readings
-from isotherm.operators.series import nearby_temp
+from isotherm.operators.cleaning import usable_readings
+from isotherm.operators.partitioning import spread
+from isotherm.operators.records import nearby_median, nearby_temp, record_days, site_records
 from isotherm.plans.models.training import FIRST_TEST_YEAR, fit_pipeline
-from isotherm.schema import SITE, SITE_DAY
+from isotherm.schema import SITE_DAY
+
+_CLOSE_DAYS = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
 
 # The signatures of a spike, a stuck sensor and a stretch reported in Celsius. Without context
 # a reading shows none of them.
@@ -17,9 +19,7 @@ _FEATURES = {
     "spike": "coalesce(least(abs(temp - before_1), abs(temp - after_1)), 0)",
     "off_week": "coalesce(abs(temp - week_median), 0)",
     "off_season": "coalesce(temp - season_median, 0)",
-    "equal_days": " + ".join(
-        f"int(temp <=> {side}_{step})" for side in ("before", "after") for step in (1, 2, 3)
-    ),
+    "equal_days": " + ".join(f"int(temp <=> {name})" for name in _CLOSE_DAYS),
     "fits_celsius": "coalesce(abs(temp - season_median) - abs(temp * 1.8 + 32 - season_median), 0)",
 }
 
@@ -31,19 +31,12 @@ def examples(
     readings: DataFrame, verdicts: DataFrame, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
     """Return every usable reading with the days around it, and its latest verdict as ``label``."""
-    days = Window.partitionBy(*SITE).orderBy("obs_day")
-    close = {
-        f"{side}_{step}": nearby_temp(days, sign * step, max_days=7)
-        for side, sign in (("before", -1), ("after", 1))
-        for step in (1, 2, 3)
-    }
-    # These lie far enough apart that a fault of a week or two cannot move their median.
-    distant = [nearby_temp(days, step, max_days=45) for step in (-20, -15, -10, -5, 5, 10, 15, 20)]
-    context = (
-        daily_temps(readings)
-        .withColumns({**close, "season_median": median_of(distant)})
-        .withColumn("week_median", median_of([F.col(name) for name in close]))
-        .drop("temp")
+    context = record_days(site_records(readings)).select(
+        *SITE_DAY,
+        *(nearby_temp(step, max_days=7).alias(name) for name, step in _CLOSE_DAYS.items()),
+        nearby_median((-3, -2, -1, 1, 2, 3), max_days=7).alias("week_median"),
+        # These lie far enough apart that a fault of a week or two cannot move their median.
+        nearby_median((-20, -15, -10, -5, 5, 10, 15, 20), max_days=45).alias("season_median"),
     )
     labels = (
         verdicts.where(F.col("faulty").isNotNull())
@@ -61,14 +54,10 @@ def examples(
 
 def fit(readings: DataFrame, seed: int = 0) -> PipelineModel:
     """Learn the share of faults among similar labelled readings that are not held out."""
+    labelled = readings.where(F.col("label").isNotNull() & ~F.col("held_out"))
     # The forest samples rows by their place, so they are laid out in a way that only they decide.
-    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    training = (
-        readings.where(F.col("label").isNotNull() & ~F.col("held_out"))
-        .withColumn("target", F.col("label").cast("double"))
-        .repartition(partitions, "seq")
-        .sortWithinPartitions("seq")
-    )
+    training = spread(labelled, "seq").sortWithinPartitions("seq")
+    training = training.withColumn("target", F.col("label").cast("double"))
     learner = RandomForestRegressor(
         labelCol="target", numTrees=20, minInstancesPerNode=5, featureSubsetStrategy="3", seed=seed
     )

@@ -2,20 +2,17 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import median_of
-from isotherm.operators.cleaning import daily_temps
-from isotherm.operators.series import nearby_temp
+from isotherm.operators.records import nearby_median, nearby_temp, record_days, site_records
 from isotherm.plans.models.training import FIRST_TEST_YEAR, fit_pipeline
-from isotherm.schema import SITE, SITE_DAY
+from isotherm.schema import SITE_DAY
 
 # Every feature is a difference from yesterday, so one model serves sites it has never seen.
-# Weather drifts back to the recent mean a little each day, whereas a spike vanishes at once.
+# Weather drifts back to the usual level a little each day, whereas a spike vanishes at once.
 _FEATURES = {
-    "over_week": "previous_temp - week_mean",
-    "over_month": "previous_temp - month_mean",
+    "anomaly": "previous_temp - month_median",
     "jump": "previous_temp - recent_median",
     "mild_jump": "least(greatest(previous_temp - recent_median, -12), 12)",
 }
@@ -23,22 +20,14 @@ _FEATURES = {
 
 def examples(readings: DataFrame) -> DataFrame:
     """Return each site day that follows a reported one, with what was known the day before."""
-    days = Window.partitionBy(*SITE).orderBy("day_number")
-
-    def mean_of_last(count: int) -> Column:
-        return F.avg("temp").over(days.rangeBetween(-count, -1))
-
-    recent = [nearby_temp(days, -back, max_days=7) for back in range(1, 6)]
     return (
-        daily_temps(readings)
-        .withColumn("day_number", F.unix_date("obs_day"))
+        record_days(site_records(readings))
         .select(
             *SITE_DAY,
-            nearby_temp(days, -1, max_days=1).alias("previous_temp"),
+            nearby_temp(-1, max_days=1).alias("previous_temp"),
             F.col("temp").alias("actual_temp"),
-            median_of(recent).alias("recent_median"),
-            mean_of_last(7).alias("week_mean"),
-            mean_of_last(21).alias("month_mean"),
+            nearby_median(range(-5, 0), max_days=7).alias("recent_median"),
+            nearby_median(range(-25, 0, 3), max_days=35).alias("month_median"),
         )
         .where(F.col("previous_temp").isNotNull())
     )

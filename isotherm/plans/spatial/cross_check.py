@@ -1,17 +1,17 @@
 """Checking daily temperatures against those of the nearest sites."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import count_known, median_of
-from isotherm.operators.cleaning import daily_temps
+from isotherm.functions.numbers import array_median, known_values
+from isotherm.operators.cleaning import usable_readings
 from isotherm.operators.projection import with_columns_once
 from isotherm.plans.spatial.sites import nearest_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY, TEMP_TOLERANCE
 from isotherm.sources.workspace import materialize
 
 # Days travel between neighbours in blocks, at eight bytes each instead of a row each.
-_BLOCK_DAYS = 32
+_BLOCK_DAYS = 16
 
 
 def disagreements(
@@ -23,7 +23,7 @@ def disagreements(
 ) -> DataFrame:
     """Flag site days that differ by over ``max_difference`` from their neighbours' median."""
     links = materialize(nearest_sites(stations, neighbours).select(*SITE, *NEIGHBOUR), "links")
-    blocks = materialize(_in_blocks(daily_temps(readings)), "day-blocks")
+    blocks = materialize(_daily_blocks(readings), "day-blocks")
     nearby = (
         blocks.select(*SITE, "block")
         .join(links, SITE)
@@ -38,24 +38,32 @@ def disagreements(
         .where(F.col("temp").isNotNull())
         .withColumn("obs_day", F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + F.col("slot")))
     )
-    same_day = [F.get(F.get("nearby", index), "slot") for index in range(neighbours)]
-    difference = F.abs(F.col("temp") - F.col("neighbour_median"))
+    same_day = [F.expr(f"get(get(nearby, {index}), slot)") for index in range(neighbours)]
+
+    def differs_from(other: Column) -> Column:
+        return F.abs(F.col("temp") - other) > max_difference + TEMP_TOLERANCE
+
     return (
-        with_columns_once(
-            days, neighbours=count_known(same_day), neighbour_median=median_of(same_day)
+        with_columns_once(days, others=known_values(same_day))
+        # Most days are close to all their neighbours, and need no median.
+        .where(differs_from(F.array_min("others")) | differs_from(F.array_max("others")))
+        .select(
+            *SITE_DAY,
+            "temp",
+            F.size("others").alias("neighbours"),
+            array_median(F.col("others")).alias("neighbour_median"),
         )
-        .where(F.col("neighbours") >= min_reporting)
-        .where(difference > max_difference + TEMP_TOLERANCE)
-        .select(*SITE_DAY, "temp", "neighbours", "neighbour_median")
+        .where((F.col("neighbours") >= min_reporting) & differs_from(F.col("neighbour_median")))
     )
 
 
-def _in_blocks(daily: DataFrame) -> DataFrame:
-    """Pack daily temperatures into an array ``temps`` per site and ``block`` of days."""
-    slots = ", ".join(f"max(if(slot = {slot}, temp, NULL))" for slot in range(_BLOCK_DAYS))
+def _daily_blocks(readings: DataFrame) -> DataFrame:
+    """Pack the last usable temperature of each day into ``temps`` per site and ``block``."""
+    slots = (f"max_by(temp, if(slot = {slot}, seq, NULL))" for slot in range(_BLOCK_DAYS))
     day = F.unix_date("obs_day")
     return (
-        daily.withColumn("slot", F.pmod(day, F.lit(_BLOCK_DAYS)))
+        usable_readings(readings)
+        .withColumn("slot", F.pmod(day, F.lit(_BLOCK_DAYS)))
         .groupBy(*SITE, F.floor(day / _BLOCK_DAYS).cast("int").alias("block"))
-        .agg(F.expr(f"array({slots})").alias("temps"))
+        .agg(F.expr(f"array({', '.join(slots)})").alias("temps"))
     )

@@ -4,8 +4,6 @@ Weather moves nearby sites together, so a lasting step in a site's difference fr
 neighbours is not weather. Each pass compares every record with the median anomaly of its
 nearest long-running sites, as adjusted by the pass before. The most recent level is taken as
 true. Records that are short, unplaced or without reporting neighbours stay as they are.
-
-A record travels as one row of arrays, whose length the calendar bounds.
 """
 
 from collections.abc import Iterator
@@ -16,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.steps import StepRules, anomalies, find_steps
-from isotherm.operators.cleaning import daily_temps
 from isotherm.operators.nearest import POSITION
 from isotherm.plans.registry.updates import valid_updates
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
@@ -36,17 +33,6 @@ _FINDINGS = (
 )
 
 
-def site_records(readings: DataFrame) -> DataFrame:
-    """Return each site's daily ``temps`` with their ``days``, as rising day numbers."""
-    entry = F.struct(F.unix_date("obs_day").alias("day"), "temp")
-    return (
-        daily_temps(readings)
-        .groupBy(*SITE)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(*SITE, "entries.day AS days", "entries.temp AS temps")
-    )
-
-
 def find_shifts(
     records: DataFrame,
     stations: DataFrame,
@@ -92,8 +78,8 @@ def adjust(records: DataFrame, shifts: DataFrame) -> DataFrame:
     later_shifts = "aggregate(shifts, 0d, (sum, s) -> sum + if(s.shift_day > obs_day, s.shift, 0))"
     return (
         records.join(per_site, SITE, "left")
-        .select(*SITE, "shifts", "days", F.posexplode("temps").alias("index", "temp"))
-        .withColumn("obs_day", F.date_from_unix_date(F.get("days", "index")))
+        .select(*SITE, "shifts", F.inline(F.arrays_zip("days", "temps")).alias("day", "temp"))
+        .withColumn("obs_day", F.date_from_unix_date("day"))
         .select(*SITE_DAY, "temp", F.expr(f"coalesce({later_shifts}, 0d) AS adjustment"))
         .withColumn("adjusted_temp", F.col("temp") + F.col("adjustment"))
     )

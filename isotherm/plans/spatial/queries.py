@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.operators.records import site_records
 from isotherm.plans.spatial import cross_check, grid, homogenize, sites
 from isotherm.sources.tables import read_table, read_tables
 from isotherm.sources.workspace import materialize, new_folder, save_table
@@ -36,6 +37,6 @@ def homogenize_site_series(
     """Every site's daily record with its artificial shifts removed."""
     output = output or new_folder(spark, "homogenized")
     readings, *listings = read_tables(spark, data_dir, "readings", "stations", "station_updates")
-    records = materialize(homogenize.site_records(readings), "records")
+    records = materialize(site_records(readings), "records")
     shifts = save_table(homogenize.find_shifts(records, *listings), f"{output}/shifts")
     return save_table(homogenize.adjust(records, shifts), f"{output}/series")

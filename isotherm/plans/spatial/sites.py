@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.geo import is_placed, whole_metres
 from isotherm.functions.text import is_filled
 from isotherm.operators.filters import filter_country
-from isotherm.operators.nearest import POSITION, nearest
+from isotherm.operators.nearest import POSITION, nearest, with_spot
 from isotherm.schema import DEFAULT_COUNTRY, SITE
 from isotherm.sources.workspace import materialize
 
@@ -33,12 +33,13 @@ def nearest_others(sites: DataFrame, candidates: DataFrame, count: int) -> DataF
     # One more is fetched, since a site that is a candidate may find itself.
     closest = (
         nearest(sites, candidates, count + 1, SITE)
-        .groupBy(*POSITION)
+        .groupBy("spot")
         .agg(F.expr("sort_array(collect_list(struct(position, target, distance_km))) AS closest"))
     )
     others = F.filter("closest", lambda other: other["target"] != F.struct(*SITE))
     return (
-        sites.join(closest, POSITION)
+        with_spot(sites)
+        .join(materialize(closest, "closest"), "spot")
         .select(*SITE, F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
         .selectExpr(
             *SITE,
@@ -64,7 +65,7 @@ def propose_states(stations: DataFrame, country: str = DEFAULT_COUNTRY) -> DataF
     donors = nearest(
         stateless.where(_placed()), rows.where(has_state & _placed()), 1, ["state", "station_id"]
     )
-    return stateless.join(materialize(donors, "donors"), POSITION, "left").select(
+    return with_spot(stateless).join(materialize(donors, "donors"), "spot", "left").select(
         *SITE,
         F.col("target.state").alias("proposed_state"),
         F.col("target.station_id").alias("donor_id"),

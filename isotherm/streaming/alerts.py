@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import usable_readings, with_calendar
-from isotherm.operators.ordering import salt
+from isotherm.operators.partitioning import salt
 from isotherm.schema import FEED_ORDER, SITE
 from isotherm.sources.stored_table import StoredTable
 from isotherm.streaming.job import LiveJob

@@ -87,10 +87,11 @@ def test_line_splitting(spark, lines):
 
 def test_median_of_a_row_skips_nulls(spark):
     rows = [[3, 1, 2], [4, None, 1], [None, None, -7], [None, None, None]]
-    medians = apply(
-        spark, lambda row: numbers.median_of([row[0], row[1], row[2]]), rows, pa.list_(pa.float64())
-    )
-    assert medians == [2, 2.5, -7, None]
+
+    def median(row):
+        return numbers.array_median(numbers.known_values([row[0], row[1], row[2]]))
+
+    assert apply(spark, median, rows, pa.list_(pa.float64())) == [2, 2.5, -7, None]
 
 
 def test_distances_across_the_date_line_and_to_the_antipode(spark):

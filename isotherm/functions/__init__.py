@@ -1 +1 @@
-"""Column expressions, made of Spark's built-in functions only."""
+"""Column expressions made of built-in functions, and NumPy helpers for one site's series."""

@@ -5,6 +5,7 @@ that a difference in the annual cycle is not mistaken for a step.
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,10 +43,28 @@ def is_typical(values: np.ndarray) -> np.ndarray:
     return gaps <= 4 * _MAD_TO_SIGMA * np.median(gaps) + 1
 
 
-def anomalies(days: np.ndarray, temps: np.ndarray) -> np.ndarray:
-    """Remove a record's own level and annual cycle. Untypical days become NaN."""
+def shared_weather(days: np.ndarray, neighbours: Sequence[dict], min_reporting: int) -> np.ndarray:
+    """Return the neighbours' median anomaly on each day; NaN where too few of them report."""
+    aligned = np.full((len(neighbours), len(days)), np.nan)
+    for row, other in zip(aligned, neighbours):
+        _, here, there = np.intersect1d(days, other["days"], True, return_indices=True)
+        row[here] = other["anomalies"][there]
+    covered = np.isfinite(aligned).sum(axis=0) >= min_reporting
+    weather = np.full(len(days), np.nan)
+    if covered.any():
+        weather[covered] = np.nanmedian(aligned[:, covered], axis=0)
+    return weather
+
+
+def anomalies(days: np.ndarray, temps: np.ndarray, weather: np.ndarray) -> np.ndarray:
+    """Remove a record's own level and annual cycle. Untypical days become NaN.
+
+    Both are fitted net of the ``weather``, where known, so that a record which covers only
+    warm years does not take them for normal.
+    """
+    climate = temps - np.nan_to_num(weather)
     design, typical = design_matrix(days), is_typical(temps)
-    cycle = design @ np.linalg.lstsq(design[typical], temps[typical])[0]
+    cycle = design @ np.linalg.lstsq(design[typical], climate[typical])[0]
     return np.where(typical, temps - cycle, np.nan)
 
 
@@ -65,14 +84,19 @@ def find_steps(
     documented = np.isin(np.arange(len(days)), np.searchsorted(days, documented_days))
     needed = np.where(documented, rules.min_documented_score, rules.min_score)
     needed[: rules.min_segment_days] = needed[len(days) - rules.min_segment_days + 1 :] = np.inf
+    drift = (days - days.mean()) / days.std()
 
     while True:
-        sizes, scores = _candidate_steps(design_matrix(days, step_days), values)
-        scores[(scores < needed) | (np.abs(sizes) < rules.min_size)] = 0
-        if not scores.any():
-            fit = np.linalg.lstsq(design_matrix(days, step_days), values)[0]
-            return step_days, fit[len(fit) - len(step_days) :]
+        design = design_matrix(days, step_days)
+        sizes, scores = _candidate_steps(design, values)
+        # A slow drift also looks like a step in the middle, until the drift is fitted as well.
+        sizes_beside_drift, _ = _candidate_steps(np.column_stack([design, drift]), values)
+        too_small = np.minimum(np.abs(sizes), np.abs(sizes_beside_drift)) < rules.min_size
+        scores[scores < needed] = 0
         best = int(scores.argmax())
+        if scores[best] == 0 or too_small[best]:
+            fit = np.linalg.lstsq(design, values)[0]
+            return step_days, fit[len(fit) - len(step_days) :]
         step_days.append(int(days[best]))
         needed[best - rules.min_segment_days + 1 : best + rules.min_segment_days] = np.inf
 

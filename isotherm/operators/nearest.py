@@ -26,6 +26,9 @@ POSITION = ["latitude", "longitude"]
 _LAST_LEVEL = 12
 _LEAF_SIZE = 32
 
+# The upper levels have too few cells to shuffle origins by. This many take about 8 MB.
+_MAX_BROADCAST_CELLS = 100_000
+
 # A cell's id packs its level, its row and its column into one number.
 _AXIS_BITS = 28
 _TOP_CELLS = [row << _AXIS_BITS | column for row in range(2) for column in range(4)]
@@ -60,12 +63,15 @@ def nearest(
     )
     contenders = materialize(contenders, "targets")
     tree = materialize(_build_tree(contenders), "cell-tree")
-    depth = tree.agg(F.max("level")).first()[0] or 0
+    cells_per_level = dict(tree.groupBy("level").count().collect())
+    depth = max(cells_per_level, default=0)
 
     spots = spread(with_spot(origins.select(*POSITION).distinct()), "spot")
     search = _start_search(spots, tree, depth, count)
     for level in range(1, depth + 1):
-        search = _descend(search, tree.where(F.col("level") == level), count)
+        parts = tree.where(F.col("level") == level)
+        is_small = cells_per_level[level] <= _MAX_BROADCAST_CELLS
+        search = _descend(search, F.broadcast(parts) if is_small else parts, count)
 
     leaves = tree.where((F.col("size") <= _LEAF_SIZE) | (F.col("level") == _LAST_LEVEL))
     residents = (

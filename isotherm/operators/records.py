@@ -40,3 +40,8 @@ def nearby_temp(step: int, max_days: int) -> Column:
 def nearby_median(steps: Iterable[int], max_days: int) -> Column:
     """Return the median of several ``nearby_temp`` values; null if there are none."""
     return array_median(known_values([nearby_temp(step, max_days) for step in steps]))
+
+
+def season_median() -> Column:
+    """Return the usual temperature around a day, which a fault of a week or two cannot move."""
+    return nearby_median((-20, -15, -10, -5, 5, 10, 15, 20), max_days=45)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import day_of
 from isotherm.functions.numbers import weighted_avg
-from isotherm.operators.aggregates import reading_totals
+from isotherm.operators.aggregates import reading_totals, weighted_mean
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.filters import require_non_empty
 from isotherm.operators.joins import with_states
-from isotherm.schema import DEFAULT_COUNTRY, MEASURES
+from isotherm.schema import DEFAULT_COUNTRY, MEASURES, STATE_MONTH
 
 
 def last_reading_bias(
@@ -60,3 +60,34 @@ def stale_stations(readings: DataFrame) -> DataFrame:
         )
         .where(F.col("days_behind") > 0)
     )
+
+
+def report_stability(contributions: DataFrame) -> DataFrame:
+    """Show how much each report figure moves when one of its stations is left out.
+
+    ``standard_error`` is the jackknife estimate over stations. It is null, like the range of
+    the means without one station, where a single station feeds the figure.
+    """
+    rows = contributions.groupBy(*STATE_MONTH).agg(
+        F.count("*").alias("stations"),
+        F.sum("weighted_total").alias("total_temp"),
+        F.sum("weight").alias("total_count"),
+    )
+    others = contributions.join(weighted_mean(rows), STATE_MONTH).withColumns(
+        {
+            "total_temp": F.col("total_temp") - F.col("weighted_total"),
+            "total_count": F.col("total_count") - F.col("weight"),
+        }
+    )
+    without_one = F.when(F.col("stations") > 1, F.col("others_mean"))
+    return (
+        weighted_mean(others, "others_mean")
+        .groupBy(*STATE_MONTH)
+        .agg(
+            F.count("*").alias("stations"),
+            F.first("avg_temp").alias("avg_temp"),
+            F.sqrt((F.count("*") - 1) * F.var_pop(without_one)).alias("standard_error"),
+            F.min(without_one).alias("lowest_without_one"),
+            F.max(without_one).alias("highest_without_one"),
+        )
+    )

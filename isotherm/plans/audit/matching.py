@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.text import is_filled
 from isotherm.operators.filters import eligible_stations
 from isotherm.schema import DEFAULT_COUNTRY
+from isotherm.sources.workspace import materialize
 
 
 def match_coverage(
@@ -48,5 +49,26 @@ def duplicate_ids(
     )
 
 
+def mistyped_ids(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Match unlisted station ids to listed ones that differ only in their leading zeros.
+
+    Of several ``candidates``, one without readings of its own is proposed first.
+    """
+    ids = match_coverage(readings, stations).withColumn("number", F.ltrim("station_id", F.lit("0")))
+    ids = materialize(ids, "station-ids")
+    best = F.min(F.struct((F.col("reading_rows") > 0).alias("has_readings"), "station_id"))
+    listed = (
+        ids.where(F.col("listings") > 0)
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("candidates"),
+            best["station_id"].alias("proposed_id"),
+            best["has_readings"].alias("proposed_has_readings"),
+        )
+    )
+    unlisted = ids.where(F.col("listings") == 0).select("number", "station_id", "reading_rows")
+    return unlisted.join(listed, "number").drop("number")
+
+
 def _reading_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_id").agg(F.count("*").alias("reading_rows"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.parsing import parse_readings
 from isotherm.plans.audit import last_reading, matching, station_files
 from isotherm.plans.report.from_files import CLOSED_YEAR_FILES
+from isotherm.plans.report.from_tables import report_contributions
 from isotherm.sources.line_archive import as_reading_lines
 from isotherm.sources.tables import read_table, read_tables
 
@@ -33,6 +34,11 @@ def duplicate_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.duplicate_ids(*read_tables(spark, data_dir, "readings", "stations"))
 
 
+def mistyped_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted station ids that a listed one matches but for leading zeros."""
+    return matching.mistyped_ids(*read_tables(spark, data_dir, "readings", "stations"))
+
+
 def last_versus_all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far keeping only last readings moves each state and month mean."""
     return last_reading.last_reading_bias(*read_tables(spark, data_dir, "readings", "stations"))
@@ -41,3 +47,9 @@ def last_versus_all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations for which the report uses an older day than their newest."""
     return last_reading.stale_stations(read_table(spark, data_dir, "readings"))
+
+
+def report_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jackknife standard error of each report figure, and its range without one station."""
+    contributions = report_contributions(*read_tables(spark, data_dir, "stations", "readings"))
+    return last_reading.report_stability(contributions)

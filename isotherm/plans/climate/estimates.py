@@ -53,12 +53,15 @@ def active_sites(sketches: DataFrame) -> DataFrame:
     periods = F.array(
         F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
     )
+    # A sketch's estimate can depend on the order in which it was filled. Uniting it with itself
+    # leaves the buckets alone to decide, so neither partitioning nor repeats move the result.
+    merged = F.hll_union_agg("sketch")
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
             F.sum("reading_rows").alias("reading_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"),
+            F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("sites"),
         )
     )
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import usable_readings
 from isotherm.operators.partitioning import spread
-from isotherm.operators.records import nearby_median, nearby_temp, record_days, site_records
+from isotherm.operators.records import (
+    nearby_median,
+    nearby_temp,
+    record_days,
+    season_median,
+    site_records,
+)
 from isotherm.plans.models.training import FIRST_TEST_YEAR, fit_pipeline
 from isotherm.schema import SITE_DAY
 
@@ -35,8 +41,7 @@ def examples(
         *SITE_DAY,
         *(nearby_temp(step, max_days=7).alias(name) for name, step in _CLOSE_DAYS.items()),
         nearby_median((-3, -2, -1, 1, 2, 3), max_days=7).alias("week_median"),
-        # These lie far enough apart that a fault of a week or two cannot move their median.
-        nearby_median((-20, -15, -10, -5, 5, 10, 15, 20), max_days=45).alias("season_median"),
+        season_median().alias("season_median"),
     )
     labels = (
         verdicts.where(F.col("faulty").isNotNull())

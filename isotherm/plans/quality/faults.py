@@ -1,11 +1,13 @@
-"""Instrument faults: spikes, stuck values and lasting shifts."""
+"""Instrument faults: spikes, stuck values, wrong units and lasting shifts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import daily_temps, usable_readings, with_calendar
 from isotherm.operators.joins import with_states
+from isotherm.operators.projection import with_columns_once
 from isotherm.operators.quantiles import MAX_LOCAL_VALUES, has_few_temps, histogram, median_and_mad
+from isotherm.operators.records import record_days, season_median, site_records
 from isotherm.operators.series import best_split, day_runs, score_splits
 from isotherm.schema import DEFAULT_COUNTRY, SITE, TEMP_TOLERANCE
 from isotherm.sources.workspace import materialize
@@ -39,6 +41,23 @@ def stuck_runs(readings: DataFrame, min_days: int = 4) -> DataFrame:
     return runs.select(*SITE, "start_day", "end_day", F.col("days").alias("run_days"), "temp")
 
 
+def celsius_runs(readings: DataFrame, min_days: int = 3, min_gain: float = 15.0) -> DataFrame:
+    """Find runs of ``min_days`` or more that a site seems to have reported in Celsius.
+
+    On such a day, converting to Fahrenheit brings the temperature over ``min_gain`` degrees
+    nearer to the site's usual one. In deep cold the two scales are too close to tell.
+    """
+    days = with_columns_once(record_days(site_records(readings)), usual=season_median())
+    temp, usual = F.col("temp"), F.col("usual")
+    converted = temp * 1.8 + 32
+    gain = F.abs(temp - usual) - F.abs(converted - usual)
+    suspects = days.where(gain > min_gain + TEMP_TOLERANCE)
+    runs = day_runs(
+        suspects, SITE, min_days, reported_mean=F.avg(temp), converted_mean=F.avg(converted)
+    )
+    return runs.withColumnRenamed("days", "run_days")
+
+
 def level_shifts(
     readings: DataFrame,
     stations: DataFrame,

@@ -36,6 +36,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.stuck_runs(read_table(spark, data_dir, "readings"))
 
 
+def celsius_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a site seems to report Celsius instead of Fahrenheit."""
+    return faults.celsius_runs(read_table(spark, data_dir, "readings"))
+
+
 def site_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each long-running site most clearly shifted against its state."""
     return faults.level_shifts(*read_tables(spark, data_dir, "readings", "stations"))

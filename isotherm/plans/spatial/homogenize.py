@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.steps import StepRules, anomalies, find_steps
+from isotherm.functions.steps import StepRules, anomalies, find_steps, shared_weather
 from isotherm.operators.nearest import POSITION
 from isotherm.plans.registry.updates import valid_updates
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
@@ -90,17 +90,13 @@ def _examine(records: DataFrame, rules: StepRules) -> DataFrame:
 
     def examine(site) -> tuple:
         nearby = [] if site.nearby is None else site.nearby
-        aligned = np.full((len(nearby), len(site.days)), np.nan)
-        for row, other in zip(aligned, nearby):
-            index = np.searchsorted(other["days"], site.days).clip(max=len(other["days"]) - 1)
-            row[:] = np.where(other["days"][index] == site.days, other["anomalies"][index], np.nan)
-        covered = np.isfinite(aligned).sum(axis=0) >= MIN_REPORTING_NEIGHBOURS
-        weather = np.nanmedian(aligned[:, covered], axis=0) if covered.any() else 0
         documented = [] if site.documented is None else site.documented
-        step_days, sizes = find_steps(
-            site.days[covered], site.temps[covered] - weather, documented, rules
-        )
-        own = anomalies(site.days, site.temps + np.less.outer(site.days, step_days) @ sizes)
+        weather = shared_weather(site.days, nearby, MIN_REPORTING_NEIGHBOURS)
+        known = np.isfinite(weather)
+        departures = (site.temps - weather)[known]
+        step_days, sizes = find_steps(site.days[known], departures, documented, rules)
+        adjusted = site.temps + np.less.outer(site.days, step_days) @ sizes
+        own = anomalies(site.days, adjusted, weather)
         return site.station_id, site.wban, site.days, own, step_days, sizes
 
     def examine_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -54,7 +54,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file, which appears whole or not at all."""
-    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+    draft = _draft_beside(path)
     fs, location = _locate(spark, draft)
     stream = fs.create(location, False)
     try:
@@ -72,7 +72,7 @@ def new_output(spark: SparkSession, path: str) -> Iterator[str]:
     this call made, is discarded, so ``path`` never holds half an output.
     """
     refuse_existing(spark, path)
-    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    draft = _draft_beside(path)
     fs, location = _locate(spark, draft)
     fs.mkdirs(location)
     try:
@@ -101,6 +101,11 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def _draft_beside(path: str) -> str:
+    """Return an unused name next to ``path`` that readers of the parent folder ignore."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
+
+
 def _publish(spark: SparkSession, draft: str, path: str) -> None:
     refuse_existing(spark, path)
     fs, source = _locate(spark, draft)

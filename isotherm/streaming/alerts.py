@@ -32,7 +32,7 @@ class RecordHighs(LiveJob):
             spark,
             f"{path}/records",
             "station_id string, month int, received_at timestamp, message_id bigint, "
-            "obs_day date, temp double, archive_high double, previous_high double",
+            "obs_day date, temp double, previous_high double",
             partition_by=F.col("month"),
         )
 
@@ -47,12 +47,11 @@ class RecordHighs(LiveJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         months = self._records.partitions_of(rows)
-        contenders = rows.join(self._archive_highs.read(), _STATION_MONTH, "left")
-        contenders = contenders.where(_beats("archive_high"))
-        # A record is also one within any subset, so a busy station is thinned out in parts.
-        contenders = _records_among(contenders, salt(contenders, "message_id"))
-        records = _records_among(self._records.read(months).unionByName(contenders))
-        self._records.replace(records, batch, months)
+        # A record is also one within any subset, so a busy station is first thinned out in parts.
+        contenders = _records_among(rows, F.lit(None), salt(rows, "message_id"))
+        rivals = self._records.read(months).unionByName(contenders)
+        rivals = rivals.join(self._archive_highs.read(), _STATION_MONTH, "left")
+        self._records.replace(_records_among(rivals, F.col("archive_high")), batch, months)
 
     def result(self) -> DataFrame:
         """Return the alerts. The very first value of a station and month is none."""
@@ -60,15 +59,12 @@ class RecordHighs(LiveJob):
         return alerts.select("message_id", "station_id", "obs_day", "temp", "previous_high")
 
 
-def _beats(high: str) -> Column:
-    return F.col(high).isNull() | (F.col("temp") > F.col(high))
-
-
-def _records_among(messages: DataFrame, *subsets: Column) -> DataFrame:
+def _records_among(messages: DataFrame, first_high: Column, *subsets: Column) -> DataFrame:
+    """Keep the messages above ``first_high`` and all earlier ones, adding ``previous_high``."""
     in_order = Window.partitionBy(*_STATION_MONTH, *subsets).orderBy(*FEED_ORDER)
     earlier = F.max("temp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    ranked = messages.withColumn("previous_high", F.greatest("archive_high", earlier))
-    return ranked.where(_beats("previous_high"))
+    ranked = messages.withColumn("previous_high", F.greatest(first_high, earlier))
+    return ranked.where("previous_high IS NULL OR temp > previous_high")
 
 
 class StationOutages(LiveJob):

@@ -64,6 +64,8 @@ def _readings(draw: random.Random) -> list[tuple]:
     rows += [(*SITES[0], f"2008010{n}", temp, "4") for n, temp in enumerate(["0", "-0.0"] * 3, 1)]
     rows += [(*SITES[1], f"200803{n}", temp, "4") for n, temp in enumerate(["5.0", "+5"] * 2, 10)]
     rows += draw.sample(rows, 200)
+    rows += [(*SITES[2], f"200807{n}", f"2{n % 7}.5", "4") for n in range(10, 16)]
+    rows += [(station_id, "0", "20080101", "5", "4") for station_id in ("02", "0", "0T1", "X")]
     rows += [_reading(draw, draw.choice(SITES), date(2008, 5, 5), 0.3) for _ in range(100)]
     # One station for each odd value, so that the value is also a last reading.
     for index, temp in enumerate(ODD_TEMPS + NON_FINITE):

@@ -34,18 +34,22 @@ def test_active_sites_per_month_year_and_overall(spark, data_dir):
         assert sites == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_sketches_stay_small_and_accurate_for_many_sites(spark):
-    readings = spark.range(400_000).selectExpr(
-        "string(id % 300000) AS station_id",
+@pytest.mark.parametrize("count", [3_000, 300_000])
+def test_sketches_are_small_accurate_and_unmoved_by_repeats(spark, count):
+    readings = spark.range(count * 4 // 3).selectExpr(
+        f"string(id % {count}) AS station_id",
         "'0' AS wban",
-        "if(id < 200000, '20060101', '20060201') AS obs_date",
+        f"if(id < {count * 2 // 3}, '20060101', '20060201') AS obs_date",
         "'50' AS temp",
         "'4' AS obs_count",
     )
     sketches = estimates.monthly_site_sketches(readings)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    overall = estimates.active_sites(sketches).where("period = 'all'").first()
-    assert overall.sites == pytest.approx(300_000, rel=0.03)
+    sites = dict(estimates.active_sites(sketches).select("period", "sites").collect())
+    assert sites["all"] == pytest.approx(count, rel=0.03)
+
+    repeated = estimates.monthly_site_sketches(readings.union(readings).coalesce(1))
+    assert dict(estimates.active_sites(repeated).select("period", "sites").collect()) == sites
 
 
 def test_sample_sizes_and_means(spark, data_dir, tmp_path):

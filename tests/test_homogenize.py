@@ -26,6 +26,9 @@ def output(spark, tmp_path_factory):
         temps = climate + weather + draw.normal(0, 1.5, DAYS)
         for offset, size in PLANTED.get(str(index), {}).items():
             temps[offset:] += size
+        # Neither a slow drift, nor spikes, nor a fault of a few days is a shift.
+        if index == 4:
+            temps += 2.5 * day / DAYS
         temps[draw.choice(DAYS, 10)] += 45
         temps[80 * index : 80 * index + 8] -= 30
         reported = [None if draw.random() < 0.05 else round(temp, 1) for temp in temps]

@@ -121,7 +121,7 @@ def test_rules(spark, tmp_path, stations, readings, report, rejected):
 def test_damage_fails_the_job_and_leaves_nothing(spark, tmp_path, stations, readings, message):
     with pytest.raises(PySparkException, match=message):
         run(spark, tmp_path, stations, readings)
-    assert not list(tmp_path.glob("out*"))
+    assert not list(tmp_path.glob("*/"))
 
 
 def test_country_is_a_parameter(spark, tmp_path):
@@ -133,7 +133,7 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
     paths = [write_lines(tmp_path / "2006.txt", [READING]), str(tmp_path / "2007.txt")]
     with pytest.raises(PySparkException, match="2007.txt"):
         run_report(spark, paths, write_lines(tmp_path / "s", [STATION]), str(tmp_path / "out"))
-    assert not list(tmp_path.glob("out*"))
+    assert not list(tmp_path.glob("*/"))
 
 
 @pytest.mark.parametrize("job", [run_report, run_report_with_quarantine])
@@ -173,7 +173,7 @@ def test_quarantine_job_can_be_rerun_after_a_stop(spark, tmp_path, monkeypatch):
     run_report_with_quarantine(*arguments)
     run_report_with_quarantine(*arguments)
 
-    assert [path.name for path in tmp_path.glob("out*")] == ["out"]
+    assert [path.name for path in tmp_path.glob("*/")] == ["out"]
     assert report_lines(tmp_path / "out" / "report") == ["CA January\t50.0"]
     assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 1
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import DEFECTS, with_defect
 from isotherm.schema import MEASURES, SITE
+from isotherm.sources.workspace import materialize
 
 
 def quality_profile(readings: DataFrame) -> DataFrame:
@@ -24,7 +25,12 @@ def quality_profile(readings: DataFrame) -> DataFrame:
 def repeated_days(readings: DataFrame) -> DataFrame:
     """Find site days with several ``copies``; more than one of ``variants`` means a revision."""
     site_date = [*SITE, "obs_date"]
-    variants = readings.groupBy(*site_date, *MEASURES).agg(
+    # Most days come once. Shuffling a hash of each finds the others, and a collision merely
+    # lets a few more rows through to the exact count.
+    hashed = readings.withColumn("day_hash", F.xxhash64(*site_date))
+    shared = hashed.groupBy("day_hash").count().where("count > 1").select("day_hash")
+    suspects = hashed.join(materialize(shared, "repeated-days"), "day_hash", "semi")
+    variants = suspects.groupBy(*site_date, *MEASURES).agg(
         F.count("*").alias("copies"), F.min("seq").alias("first"), F.max("seq").alias("last")
     )
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.steps import StepRules, anomalies, find_steps, shared_weather
 from isotherm.operators.nearest import POSITION
+from isotherm.operators.partitioning import spread
 from isotherm.plans.registry.updates import valid_updates
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY
@@ -27,6 +28,10 @@ MIN_NEIGHBOUR_DAYS = 365
 # With one neighbour there is no telling which of the two sites has shifted.
 MIN_REPORTING_NEIGHBOURS = 2
 
+# A crowd of sites at one spot all want the same few neighbours. Those records are first copied
+# across the cluster, so that no task has to hand one out more often than about this.
+_LINKS_PER_COPY = 256
+
 _FINDINGS = (
     "station_id string, wban string, days array<int>, anomalies array<float>, "
     "step_days array<int>, step_sizes array<double>"
@@ -46,27 +51,21 @@ def find_shifts(
     ``updates`` give positions to unlisted sites, and document days on which a shift is likely.
     """
     updates = valid_updates(updates)
+    records = records.where(F.size("days") >= MIN_RECORD_DAYS)
     listed = stations.select(*SITE, *POSITION).union(updates.select(*SITE, *POSITION))
-    examined = records.where(F.size("days") >= MIN_RECORD_DAYS)
-    sites = examined.select(*SITE, F.size("days").alias("length")).join(placed_sites(listed), SITE)
-    sites = materialize(sites, "sites")
-    links = nearest_others(sites, sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS), neighbours)
-    links = materialize(links.select(*SITE, *NEIGHBOUR), "links")
+    links = _links(records, placed_sites(listed), neighbours)
 
     documented = updates.groupBy(*SITE).agg(
         F.collect_set(F.unix_date("effective_date")).alias("documented")
     )
-    examined = examined.join(documented, SITE, "left")
-    findings = _examine(examined.withColumn("nearby", F.lit(None).cast("array<int>")), rules)
+    records = records.join(documented, SITE, "left")
+    findings = _examine(records.withColumn("nearby", F.array().cast("array<int>")), rules)
     for _ in range(passes):
-        offered = findings.select(*SITE, F.struct("days", "anomalies")).toDF(*NEIGHBOUR, "record")
-        nearby = links.join(offered, NEIGHBOUR).groupBy(*SITE)
-        nearby = nearby.agg(F.collect_list("record").alias("nearby"))
-        findings = _examine(examined.join(nearby, SITE), rules)
-
-    steps = findings.select(*SITE, F.inline(F.arrays_zip("step_days", "step_sizes")))
-    return steps.selectExpr(
-        *SITE, "date_from_unix_date(step_days) AS shift_day", "step_sizes AS shift"
+        findings = _examine(records.join(_nearby(links, findings), SITE), rules)
+
+    steps = F.inline(F.arrays_zip("step_days", "step_sizes")).alias("day", "shift")
+    return findings.select(*SITE, steps).select(
+        *SITE, F.date_from_unix_date("day").alias("shift_day"), "shift"
     )
 
 
@@ -85,13 +84,30 @@ def adjust(records: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
+    """Link each site to its nearest long-running ones, and to one ``copy`` of each's record."""
+    sites = records.select(*SITE, F.size("days").alias("length")).join(positions, SITE)
+    sites = materialize(sites, "sites")
+    links = nearest_others(sites, sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS), count)
+    demand = links.groupBy(*NEIGHBOUR).agg(F.ceil(F.count("*") / _LINKS_PER_COPY).alias("copies"))
+    copy = F.pmod(F.xxhash64(*SITE), "copies").alias("copy")
+    return materialize(links.join(demand, NEIGHBOUR).select(*SITE, *NEIGHBOUR, copy), "links")
+
+
+def _nearby(links: DataFrame, findings: DataFrame) -> DataFrame:
+    """Gather for each site the days and anomalies of its neighbours."""
+    copy = [*NEIGHBOUR, "copy"]
+    offered = findings.select(*SITE, F.struct("days", "anomalies")).toDF(*NEIGHBOUR, "record")
+    copies = spread(offered.join(links.select(copy).distinct(), NEIGHBOUR), *copy)
+    return links.join(copies, copy).groupBy(*SITE).agg(F.collect_list("record").alias("nearby"))
+
+
 def _examine(records: DataFrame, rules: StepRules) -> DataFrame:
     """Find each record's steps against those ``nearby``, and its anomalies without the steps."""
 
     def examine(site) -> tuple:
-        nearby = [] if site.nearby is None else site.nearby
         documented = [] if site.documented is None else site.documented
-        weather = shared_weather(site.days, nearby, MIN_REPORTING_NEIGHBOURS)
+        weather = shared_weather(site.days, site.nearby, MIN_REPORTING_NEIGHBOURS)
         known = np.isfinite(weather)
         departures = (site.temps - weather)[known]
         step_days, sizes = find_steps(site.days[known], departures, documented, rules)

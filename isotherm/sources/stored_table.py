@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Collection
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,12 @@ _PARTITION = "part"
 _WHOLE_TABLE = ""
 
 
+class _Version(NamedTuple):
+    number: int
+    batches: list[str]
+    folders: dict[str, list[str]]
+
+
 class StoredTable:
     """A table made of immutable Parquet folders, and numbered lists of the current ones.
 
@@ -33,12 +40,13 @@ class StoredTable:
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = None if partition_by is None else partition_by.cast("string")
+        self._seen = _Version(0, [], {})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows as of now. A table that was never written is empty."""
         paths = [
             f"{self._path}/{folder}"
-            for partition, folders in self._latest()["folders"].items()
+            for partition, folders in self._latest().folders.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
@@ -49,11 +57,11 @@ class StoredTable:
 
     def has_batch(self, batch: str) -> bool:
         """Tell whether a change of this name has been applied."""
-        return batch in self._latest()["batches"]
+        return batch in self._latest().batches
 
     def partitions(self) -> list[str]:
         """Return the partitions that hold rows."""
-        return list(self._latest()["folders"])
+        return list(self._latest().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the partitions into which ``rows`` fall."""
@@ -71,30 +79,38 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Return the data folders that the current version does not need, for housekeeping."""
-        current = self._latest()["folders"].values()
+        current = self._latest().folders.values()
         used = {folder.split("/")[1] for folders in current for folder in folders}
         written = files.list_names(self._spark, f"{self._path}/data")
         return [f"{self._path}/data/{name}" for name in written if name not in used]
 
-    def _latest(self) -> dict:
-        names = files.list_names(self._spark, f"{self._path}/versions")
-        if not names:
-            return {"version": 0, "batches": [], "folders": {}}
-        return json.loads(files.read_text(self._spark, f"{self._path}/versions/{names[-1]}"))
+    def _latest(self) -> _Version:
+        """Return the newest version, listing the folder only until one has been seen."""
+        number = self._seen.number
+        if number == 0:
+            names = files.list_names(self._spark, f"{self._path}/versions")
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while files.exists(self._spark, self._version_path(number + 1)):
+            number += 1
+        if number != self._seen.number:
+            text = files.read_text(self._spark, self._version_path(number))
+            self._seen = _Version(**json.loads(text))
+        return self._seen
+
+    def _version_path(self, number: int) -> str:
+        return f"{self._path}/versions/{number:012d}.json"
 
     def _commit(self, rows: DataFrame, batch: str | None, replaced: Collection[str] | None) -> None:
-        state = self._latest()
-        if batch in state["batches"]:
+        old = self._latest()
+        if batch in old.batches:
             return
-        for partition in list(state["folders"]) if replaced is None else replaced:
-            state["folders"].pop(partition, None)
+        kept = [] if replaced is None else [name for name in old.folders if name not in replaced]
+        folders = {partition: list(old.folders[partition]) for partition in kept}
         for partition, folder in self._write(rows).items():
-            state["folders"].setdefault(partition, []).append(folder)
-        if batch is not None:
-            state["batches"].append(batch)
-        state["version"] += 1
-        path = f"{self._path}/versions/{state['version']:012d}.json"
-        files.write_new_text(self._spark, path, json.dumps(state))
+            folders.setdefault(partition, []).append(folder)
+        batches = old.batches if batch is None else [*old.batches, batch]
+        new = _Version(old.number + 1, batches, folders)
+        files.write_new_text(self._spark, self._version_path(new.number), json.dumps(new._asdict()))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new data folder, and return the folder of each partition in it."""

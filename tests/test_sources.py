@@ -129,6 +129,12 @@ class TestStoredTable:
         [unused] = table.unused_folders()
         assert Path(unused).name in before.inputFiles()[0]
 
+    def test_changes_through_another_handle_are_seen(self, spark, tmp_path, rows):
+        one, other = (StoredTable(spark, str(tmp_path), "line_no bigint") for _ in range(2))
+        for number, handle in enumerate([one, other, other, one]):
+            handle.append(rows(("a", number)))
+        assert rows_of(one.read()) == rows_of(other.read()) == [(0,), (1,), (2,), (3,)]
+
     def test_a_failed_change_is_invisible(self, spark, table, rows):
         table.append(rows(("a", 1)))
         failing_last = "if(id < 7, id, raise_error('lost')) AS line_no"

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
-import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from isotherm.catalog import all_queries
@@ -16,13 +18,12 @@ from isotherm.session import job_session
 from isotherm.sources.files import refuse_existing
 from isotherm.sources.tables import read_table
 from isotherm.sources.text import scan_stations
+from isotherm.sources.workspace import temporary_results
 from isotherm.streaming.alerts import RecordHighs, StationOutages
 from isotherm.streaming.job import LiveJob, watch_feed, watch_lines
 from isotherm.streaming.landing import DailyStateMeans, FeedLanding
 from isotherm.streaming.reports import AllReadingsReport, LastReadingReport
 
-log = logging.getLogger("isotherm")
-
 _FEED_JOBS = ("land", "last-reading-report", "daily-means", "record-highs", "outages")
 
 
@@ -31,8 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(args)
-    except Exception:
-        log.exception("%s failed", args.command)
+    except (OSError, ValueError, PySparkException, Py4JError) as error:
+        print(f"isotherm {args.command}: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -41,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("isotherm", description="Weather-station analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         return sub
@@ -91,8 +92,10 @@ def _report(args: argparse.Namespace) -> None:
 
 def _validate(args: argparse.Namespace) -> None:
     """Count the lines of reading files by verdict, and show the first of each."""
-    for row in sorted(validate_files(_session(args), args.readings).collect()):
-        print(*row, sep="\t")
+    spark = _session(args)
+    with temporary_results(spark):
+        for row in sorted(validate_files(spark, args.readings).collect()):
+            print(*row, sep="\t")
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -143,4 +146,5 @@ def _run(args: argparse.Namespace) -> None:
     spark, query = _session(args), all_queries()[args.query]
     refuse_existing(spark, args.output)
     options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
-    query(spark, args.data, **options).write.parquet(f"{args.output}/result")
+    with temporary_results(spark):
+        query(spark, args.data, **options).write.parquet(f"{args.output}/result")

@@ -18,6 +18,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The standard deviation of normal noise per unit of median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
 
+# A typical value lies within this many deviations, plus degrees, of the median of this many days.
+_TYPICAL_SIGMAS = 4
+_TYPICAL_DEGREES = 1
+_RUNNING_DAYS = 45
+
 
 @dataclass(frozen=True)
 class StepRules:
@@ -29,7 +34,7 @@ class StepRules:
     min_documented_score: float = 10.0
 
 
-def design_matrix(days: np.ndarray, step_days=()) -> np.ndarray:
+def design_matrix(days: np.ndarray, step_days: Sequence[int] = ()) -> np.ndarray:
     """Return the columns of a level, an annual cycle, and a step on each given day number."""
     angle = 2 * np.pi * days / 365.25
     steps = [days >= day for day in step_days]
@@ -38,16 +43,18 @@ def design_matrix(days: np.ndarray, step_days=()) -> np.ndarray:
 
 def is_typical(values: np.ndarray) -> np.ndarray:
     """Mark the values near their running median, as opposed to spikes and short faults."""
-    running = pd.Series(values).rolling(45, center=True, min_periods=1).median().to_numpy()
-    gaps = np.abs(values - running)
-    return gaps <= 4 * _MAD_TO_SIGMA * np.median(gaps) + 1
+    running = pd.Series(values).rolling(_RUNNING_DAYS, center=True, min_periods=1).median()
+    gaps = np.abs(values - running.to_numpy())
+    return gaps <= _TYPICAL_SIGMAS * _MAD_TO_SIGMA * np.median(gaps) + _TYPICAL_DEGREES
 
 
 def shared_weather(days: np.ndarray, neighbours: Sequence[dict], min_reporting: int) -> np.ndarray:
     """Return the neighbours' median anomaly on each day; NaN where too few of them report."""
     aligned = np.full((len(neighbours), len(days)), np.nan)
     for row, other in zip(aligned, neighbours):
-        _, here, there = np.intersect1d(days, other["days"], True, return_indices=True)
+        _, here, there = np.intersect1d(
+            days, other["days"], assume_unique=True, return_indices=True
+        )
         row[here] = other["anomalies"][there]
     covered = np.isfinite(aligned).sum(axis=0) >= min_reporting
     weather = np.full(len(days), np.nan)
@@ -89,12 +96,14 @@ def find_steps(
     while True:
         design = design_matrix(days, step_days)
         sizes, scores = _candidate_steps(design, values)
-        # A slow drift also looks like a step in the middle, until the drift is fitted as well.
-        sizes_beside_drift, _ = _candidate_steps(np.column_stack([design, drift]), values)
-        too_small = np.minimum(np.abs(sizes), np.abs(sizes_beside_drift)) < rules.min_size
         scores[scores < needed] = 0
         best = int(scores.argmax())
-        if scores[best] == 0 or too_small[best]:
+        size = abs(sizes[best])
+        if scores[best] and not documented[best]:
+            # A slow drift also looks like a step in the middle, until it is fitted as well.
+            sizes_beside_drift, _ = _candidate_steps(np.column_stack([design, drift]), values)
+            size = min(size, abs(sizes_beside_drift[best]))
+        if not scores[best] or size < rules.min_size:
             fit = np.linalg.lstsq(design, values)[0]
             return step_days, fit[len(fit) - len(step_days) :]
         step_days.append(int(days[best]))

@@ -37,9 +37,17 @@ _TOP_CELLS = [row << _AXIS_BITS | column for row in range(2) for column in range
 _SLACK = 0.002 / EARTH_RADIUS_KM
 _DIAMETER = 2.0
 
+_LOCATION = [*POSITION, "x", "y", "z"]
+
 # The least and the greatest distance from x, y, z to the box around a cell's targets.
-_NEAR = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0d), 2)" for a in "xyz")
-_FAR = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in "xyz")
+_NEAR = """sqrt(
+    pow(greatest(min_x - x, x - max_x, 0), 2)
+    + pow(greatest(min_y - y, y - max_y, 0), 2)
+    + pow(greatest(min_z - z, z - max_z, 0), 2))"""
+_FAR = """sqrt(
+    pow(greatest(x - min_x, max_x - x), 2)
+    + pow(greatest(y - min_y, max_y - y), 2)
+    + pow(greatest(z - min_z, max_z - z), 2))"""
 
 
 def with_spot(points: DataFrame) -> DataFrame:
@@ -126,15 +134,20 @@ def _build_tree(targets: DataFrame) -> DataFrame:
 
 
 def _start_search(origins: DataFrame, tree: DataFrame, depth: int, count: int) -> DataFrame:
-    """Give each origin the top cells, and as reach the best of its own cells with enough."""
+    """Pair each origin with the top cells in reach.
+
+    The first reach covers the smallest cell around the origin that holds enough targets.
+    """
     own_cells = _with_cells(origins, depth).join(tree.where(F.col("size") >= count), "cell", "left")
-    reach = F.coalesce(F.sqrt(F.min(F.expr(_FAR))), F.lit(_DIAMETER)) + _SLACK
-    location = [F.first(name).alias(name) for name in [*POSITION, *"xyz"]]
+    reach = F.coalesce(F.min(F.expr(_FAR)), F.lit(_DIAMETER)) + _SLACK
     return (
         own_cells.groupBy("spot")
-        .agg(*location, reach.alias("reach"))
+        .agg(*(F.first(name).alias(name) for name in _LOCATION), reach.alias("reach"))
         .withColumn("cell", F.explode(F.lit(_TOP_CELLS).cast("array<bigint>")))
-        .withColumns({"known": F.lit(0), "near": F.lit(0.0), "far": F.lit(_DIAMETER)})
+        .join(F.broadcast(tree.where(F.col("level") == 0)), "cell")
+        .withColumns({"known": F.col("size"), "near": F.expr(_NEAR), "far": F.expr(_FAR)})
+        .where(F.col("near") <= F.col("reach"))
+        .select("spot", *_LOCATION, "reach", "cell", "known", "near", "far")
     )
 
 
@@ -149,13 +162,12 @@ def _descend(search: DataFrame, parts: DataFrame, count: int) -> DataFrame:
         .join(parts, "parent", "left")
         .selectExpr(
             "spot",
-            *POSITION,
-            *"xyz",
+            *_LOCATION,
             "reach",
             "coalesce(cell, parent) AS cell",
             "coalesce(size, known) AS known",
-            f"if(cell IS NULL, near, sqrt({_NEAR})) AS near",
-            f"if(cell IS NULL, far, sqrt({_FAR})) AS far",
+            f"if(cell IS NULL, near, {_NEAR}) AS near",
+            f"if(cell IS NULL, far, {_FAR}) AS far",
         )
         .where(within_reach)
         .withColumn("known_so_far", F.sum("known").over(by_far))

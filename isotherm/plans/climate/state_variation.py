@@ -23,17 +23,20 @@ def month_distribution(
     """Give each state and month its weighted mean, deviation, exact quartiles and extremes."""
     counts = histogram(state_readings(readings, stations, country), STATE_MONTH, F.col("obs_count"))
     counts = materialize(counts, "histogram")
-    temp, weight = F.col("temp"), F.col("weight")
-    mean = weighted_avg(temp, weight)
-    variance = weighted_avg(temp * temp, weight) - mean * mean
-    moments = counts.groupBy(*STATE_MONTH).agg(
-        mean.alias("mean_temp"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd_temp"),
-        F.min(temp).alias("min_temp"),
-        F.max(temp).alias("max_temp"),
-    )
-    return moments.join(weighted_quantiles(counts, STATE_MONTH, _QUARTILES), STATE_MONTH).select(
-        *STATE_MONTH, "mean_temp", "sd_temp", "min_temp", *_QUARTILES, "max_temp"
+    quartiles = weighted_quantiles(counts, STATE_MONTH, _QUARTILES)
+    # Squares are taken around the median, which keeps a small variance from cancelling away.
+    gap, weight = F.col("temp") - F.col("median_temp"), F.col("weight")
+    variance = weighted_avg(gap * gap, weight) - weighted_avg(gap, weight) ** 2
+    return (
+        counts.join(quartiles, STATE_MONTH)
+        .groupBy(*STATE_MONTH)
+        .agg(
+            weighted_avg(F.col("temp"), weight).alias("mean_temp"),
+            F.sqrt(variance).alias("sd_temp"),
+            F.min("temp").alias("min_temp"),
+            *(F.first(name).alias(name) for name in _QUARTILES),
+            F.max("temp").alias("max_temp"),
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.operators.cleaning import daily_readings, unusable_readings
 from isotherm.schema import ddl
 from isotherm.sources.stored_table import StoredTable
@@ -25,5 +26,8 @@ class DailyTable:
 
     def rebuild(self, readings: DataFrame) -> None:
         """Replace both tables with what the raw archive gives."""
-        self.quarantine.replace(unusable_readings(readings))
-        self.days.replace(daily_readings(readings))
+        side_by_side(
+            readings.sparkSession,
+            lambda: self.days.replace(daily_readings(readings)),
+            lambda: self.quarantine.replace(unusable_readings(readings)),
+        )

@@ -8,7 +8,7 @@ from isotherm.operators.cleaning import daily_readings, usable_readings, with_ca
 from isotherm.operators.joins import with_states
 from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, SITE, SITE_DAY
 from isotherm.sources.stored_table import StoredTable
-from isotherm.sources.workspace import staged
+from isotherm.sources.workspace import materialize, temporary_results
 
 _MONTH = ["year", "month"]
 _SITE_MONTH = [*SITE, *_MONTH]
@@ -56,7 +56,8 @@ class MonthlyTotals:
         """Apply a batch of messages to the months that it touches."""
         incoming = with_calendar(usable_readings(messages))
         self._versions.append(incoming, batch)
-        with staged(messages.sparkSession, incoming.select(*_SITE_MONTH).distinct()) as touched:
+        with temporary_results(messages.sparkSession):
+            touched = materialize(incoming.select(*_SITE_MONTH).distinct(), "touched")
             years = self.totals.partitions_of(touched)
             versions = self._versions.read(years).join(touched, _SITE_MONTH, "semi")
             site_totals = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)

@@ -16,6 +16,7 @@ from isotherm.operators.parsing import (
 )
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.text import file_name_of, number_lines, scan_readings
+from isotherm.sources.workspace import temporary_results
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ class LoadedReadings:
         malformed = lines.withColumn("reason", layout_defect()).dropna(subset="reason")
         accepted = lines.where(layout_defect().isNull()).drop("line")
         self.quarantine.replace(malformed, partitions=names)
-        self.readings.replace(number_lines(accepted), partitions=names)
+        with temporary_results(self._spark):
+            self.readings.replace(number_lines(accepted), partitions=names)
 
 
 class LastReadings:

@@ -51,7 +51,8 @@ def examples(
     return (
         usable_readings(readings)
         .join(labels, "seq", "left")
-        .join(context, SITE_DAY)
+        # Spark does not see that unpacking the records multiplies them, and might broadcast.
+        .join(context.hint("merge"), SITE_DAY)
         .withColumn("held_out", F.year("obs_day") >= first_test_year)
         .drop(*SITE_DAY, "obs_count")
     )

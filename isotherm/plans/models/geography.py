@@ -1,13 +1,13 @@
 """Estimating monthly temperature from position and elevation, where there is no station."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.numbers import is_finite
+from isotherm.concurrency import side_by_side
 from isotherm.operators.aggregates import grouped_totals, weighted_mean
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.nearest import POSITION
@@ -15,7 +15,8 @@ from isotherm.plans.models.training import fit_pipeline
 from isotherm.plans.spatial.sites import placed_sites
 from isotherm.schema import SITE
 
-UNKNOWN_ELEVATION = -999.9
+# Station lists give an unknown elevation as null or as -999.9.
+_KNOWN_ELEVATION = "if(elevation <> -999.9 AND abs(elevation) < 10000, elevation, NULL)"
 
 # The Earth's mean surface temperature in degrees Fahrenheit: the estimate when nothing is known.
 _GLOBAL_MEAN_TEMP = 59.0
@@ -25,8 +26,8 @@ _GLOBAL_MEAN_TEMP = 59.0
 _FEATURES = {
     "poleward": "abs(latitude)",
     "polar": "pow(sin(radians(latitude)), 2)",
-    "height": "coalesce(elevation, 0)",
-    "height_unknown": "double(elevation IS NULL)",
+    "height": f"coalesce({_KNOWN_ELEVATION}, 0)",
+    "height_unknown": f"double({_KNOWN_ELEVATION} IS NULL)",
     "season_cos": "sin(radians(latitude)) * cos(month * pi() / 6)",
     "season_sin": "sin(radians(latitude)) * sin(month * pi() / 6)",
 }
@@ -34,18 +35,16 @@ _FEATURES = {
 
 def site_months(readings: DataFrame, stations: DataFrame, min_readings: int = 10) -> DataFrame:
     """Return ``observed_temp`` per placed site and calendar month, with the site's geography."""
-    elevation = F.col("elevation")
-    known = F.when(is_finite(elevation) & (elevation != UNKNOWN_ELEVATION), elevation)
     totals = grouped_totals(with_calendar(usable_readings(readings)), [*SITE, "month"])
     return (
         weighted_mean(totals.where(F.col("reading_rows") >= min_readings), "observed_temp")
-        .join(placed_sites(stations, elevation=F.min(known)), SITE)
+        .join(placed_sites(stations, elevation=F.min(F.expr(_KNOWN_ELEVATION))), SITE)
         .select(*SITE, *POSITION, "elevation", "month", "observed_temp")
     )
 
 
 def fit(examples: DataFrame) -> PipelineModel:
-    """Fit a model that needs ``latitude``, ``longitude``, ``elevation`` (or null) and ``month``."""
+    """Fit a model of ``latitude``, ``elevation`` (which may be unknown) and ``month``."""
     learner = LinearRegression(labelCol="observed_temp", regParam=0.01, solver="normal")
     return fit_pipeline(examples, _FEATURES, learner, _GLOBAL_MEAN_TEMP)
 
@@ -53,10 +52,11 @@ def fit(examples: DataFrame) -> PipelineModel:
 def predict_unseen(examples: DataFrame, folds: int = 3) -> DataFrame:
     """Add ``predicted_temp`` to every site from a model fitted without that site."""
     fold = F.pmod(F.xxhash64(*SITE), F.lit(folds))
-    parts = [
-        fit(examples.where(fold != unseen)).transform(examples.where(fold == unseen))
-        for unseen in range(folds)
-    ]
+
+    def predict(unseen: int) -> DataFrame:
+        return fit(examples.where(fold != unseen)).transform(examples.where(fold == unseen))
+
+    parts = side_by_side(examples.sparkSession, *(partial(predict, n) for n in range(folds)))
     return reduce(DataFrame.unionByName, parts).selectExpr(
         *SITE, "month", "observed_temp", "prediction AS predicted_temp"
     )

@@ -6,6 +6,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from isotherm.concurrency import side_by_side
 from isotherm.sources.files import new_output
 
 # Models that are tested on later data learn only from the years before this one.
@@ -29,8 +30,11 @@ def fit_pipeline(
 def save_model(model: PipelineModel, metrics: DataFrame, path: str) -> None:
     """Write a ``pipeline`` and the table of its ``metrics`` to a new folder, both or neither."""
     with new_output(metrics.sparkSession, path) as draft:
-        model.save(f"{draft}/pipeline")
-        metrics.write.parquet(f"{draft}/metrics")
+        side_by_side(
+            metrics.sparkSession,
+            lambda: model.save(f"{draft}/pipeline"),
+            lambda: metrics.write.parquet(f"{draft}/metrics"),
+        )
 
 
 def _adding(columns: Mapping[str, str]) -> SQLTransformer:

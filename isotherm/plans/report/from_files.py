@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.filters import eligible_stations, rejected_rows
 from isotherm.operators.joins import join_stations
@@ -30,7 +31,7 @@ from isotherm.plans.report.from_tables import (
 from isotherm.schema import DEFAULT_COUNTRY, MEASURES
 from isotherm.sources import files
 from isotherm.sources.text import scan_readings, scan_stations, write_report
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import materialize, temporary_results
 
 # The files of the closed years, which the standard report covers.
 CLOSED_YEAR_FILES = ("2006.txt", "2007.txt", "2008.txt", "2009.txt")
@@ -50,14 +51,18 @@ def run_report(
     Later paths override earlier ones. The job fails, leaving no output, if ``output`` exists,
     an input is missing, any reading line is malformed or a reported month is not 1 to 12.
     """
-    with files.new_output(spark, output) as draft:
+    with files.new_output(spark, output) as draft, temporary_results(spark):
         stations = eligible_stations(parse_stations(scan_stations(spark, station_path)), country)
         readings = parse_readings(scan_readings(spark, reading_paths))
         last = materialize(last_per_key(readings, ["station_id"]).drop("seq"), "last-readings")
 
         means = region_month_means(stations, station_month_totals(last))
-        write_report(label_report(means), f"{draft}/report")
-        rejected_rows(join_stations(stations, last), *MEASURES).write.parquet(f"{draft}/rejected")
+        rejected = rejected_rows(join_stations(stations, last), *MEASURES)
+        side_by_side(
+            spark,
+            lambda: write_report(label_report(means), f"{draft}/report"),
+            lambda: rejected.write.parquet(f"{draft}/rejected"),
+        )
 
 
 def run_report_with_quarantine(
@@ -82,16 +87,19 @@ def run_report_with_quarantine(
     if files.exists(spark, note) and json.loads(files.read_text(spark, note)) == inputs:
         return
 
-    with files.new_output(spark, output) as draft:
+    with files.new_output(spark, output) as draft, temporary_results(spark):
         stations = eligible_stations(parse_stations(scan_stations(spark, station_path)), country)
         lines = drop_header_lines(scan_readings(spark, reading_paths), READING_HEADER)
         kept = materialize(_last_and_malformed_lines(lines), "last-lines")
         malformed, last = kept.where("malformed"), kept.where(~F.col("malformed"))
         unreadable = last.where(F.col("reason").isNotNull()).join(stations, "station_id", "semi")
 
-        write_report(report_over(stations, last), f"{draft}/report")
         quarantine = malformed.unionByName(unreadable).select("file_name", "line", "reason")
-        quarantine.write.parquet(f"{draft}/quarantine")
+        side_by_side(
+            spark,
+            lambda: write_report(report_over(stations, last), f"{draft}/report"),
+            lambda: quarantine.write.parquet(f"{draft}/quarantine"),
+        )
         files.write_new_text(spark, f"{draft}/{_INPUTS_NOTE}", json.dumps(inputs))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.functions.dates import bad_month_error, is_calendar_month, month_name, month_of
 from isotherm.functions.numbers import weighted_total
 from isotherm.functions.text import report_label
@@ -132,13 +133,16 @@ def publish_report(
 ) -> DataFrame:
     """Write ``report`` (text) and ``rejected`` (Parquet) to a new folder; return the report."""
     _check_inputs(stations, readings)
-    eligible = eligible_stations(stations, country)
-    with new_output(readings.sparkSession, output) as draft:
+    spark, eligible = readings.sparkSession, eligible_stations(stations, country)
+    with new_output(spark, output) as draft:
         last = materialize(last_readings(readings), "last-readings")
-        report = materialize(report_over(eligible, last, strict).select(REPORT_COLUMNS), "report")
+        report, _ = side_by_side(
+            spark,
+            lambda: materialize(report_over(eligible, last, strict), "report"),
+            lambda: rejected_pairs(eligible, last).write.parquet(f"{draft}/rejected"),
+        )
         write_report(report, f"{draft}/report")
-        rejected_pairs(eligible, last).write.parquet(f"{draft}/rejected")
-    return report
+    return report.select(REPORT_COLUMNS)
 
 
 def country_reports(stations: DataFrame, readings: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """The reports, run over a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.concurrency import side_by_side
 from isotherm.operators import filters
 from isotherm.operators.joins import join_stations
 from isotherm.plans.report import from_files, from_tables
@@ -24,9 +27,8 @@ def state_month_report_from_files(
 ) -> DataFrame:
     """The report from the raw files of the closed years, failing on damaged input."""
     output = output or new_folder(spark, "report")
-    readings, stations = read_tables(spark, data_dir, "reading_lines", "station_lines")
-    reading_paths = restore_files(readings, from_files.CLOSED_YEAR_FILES)
-    from_files.run_report(spark, reading_paths, restore_folder(stations), output)
+    reading_paths, station_path = _restore(spark, data_dir, from_files.CLOSED_YEAR_FILES)
+    from_files.run_report(spark, reading_paths, station_path, output)
     return read_report(spark, f"{output}/report")
 
 
@@ -35,10 +37,8 @@ def state_month_report_with_quarantine(
 ) -> DataFrame:
     """The report from all raw files, with damaged lines set aside."""
     output = output or new_folder(spark, "report")
-    readings, stations = read_tables(spark, data_dir, "reading_lines", "station_lines")
-    from_files.run_report_with_quarantine(
-        spark, restore_files(readings), restore_folder(stations), output
-    )
+    reading_paths, station_path = _restore(spark, data_dir)
+    from_files.run_report_with_quarantine(spark, reading_paths, station_path, output)
     return read_report(spark, f"{output}/report").drop("position")
 
 
@@ -78,6 +78,14 @@ def report_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_tables.report_contributions(*read_tables(spark, data_dir, "stations", "readings"))
 
 
+def _restore(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> list:
+    return side_by_side(
+        spark,
+        lambda: restore_files(read_table(spark, data_dir, "reading_lines"), names),
+        lambda: restore_folder(read_table(spark, data_dir, "station_lines")),
+    )
+
+
 def _publish(report: DataFrame, output: str, folder_per: str | None = None) -> DataFrame:
     with new_output(report.sparkSession, output) as draft:
         report = materialize(report, "report")

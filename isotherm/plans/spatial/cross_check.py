@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.functions.numbers import array_median, known_values
 from isotherm.operators.cleaning import usable_readings
 from isotherm.operators.projection import with_columns_once
@@ -22,12 +23,16 @@ def disagreements(
     max_difference: float = 20.0,
 ) -> DataFrame:
     """Flag site days that differ by over ``max_difference`` from their neighbours' median."""
-    links = materialize(nearest_sites(stations, neighbours).select(*SITE, *NEIGHBOUR), "links")
-    blocks = materialize(_daily_blocks(readings), "day-blocks")
+    links, blocks = side_by_side(
+        readings.sparkSession,
+        lambda: materialize(nearest_sites(stations, neighbours).select(*SITE, *NEIGHBOUR), "links"),
+        lambda: materialize(_daily_blocks(readings), "day-blocks"),
+    )
+    wanted = blocks.select(*SITE, "block").join(links, SITE)
+    # Blocks compress so well that their size on disk is no guide to a safe broadcast.
+    blocks = blocks.hint("merge")
     nearby = (
-        blocks.select(*SITE, "block")
-        .join(links, SITE)
-        .join(blocks.toDF(*NEIGHBOUR, "block", "temps"), [*NEIGHBOUR, "block"])
+        wanted.join(blocks.toDF(*NEIGHBOUR, "block", "temps"), [*NEIGHBOUR, "block"])
         .groupBy(*SITE, "block")
         .agg(F.collect_list("temps").alias("nearby"))
         .where(F.size("nearby") >= min_reporting)

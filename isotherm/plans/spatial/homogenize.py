@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.steps import StepRules, anomalies, find_steps, shared_weather
+from isotherm.functions.changepoints import StepRules, anomalies, find_steps, shared_weather
 from isotherm.operators.nearest import POSITION
 from isotherm.operators.partitioning import spread
 from isotherm.plans.registry.updates import valid_updates

@@ -20,13 +20,15 @@ def job_session(app_name: str) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
-    """Return a single-machine session with one shuffle partition per core."""
+    """Return a single-machine session that spreads even small tables over its cores."""
     return (
         SparkSession.builder.appName("isotherm")
         .master(f"local[{cores}]")
         .config(map=_SETTINGS)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from isotherm.sources.files import scratch_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for intermediate results.
@@ -29,7 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder, without creating it."""
-    return f"{shared_folder(spark)}/isotherm/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Discard, when the block ends, whatever it has put in the shared folder.
+
+    It suits a job that writes its own outputs, as no DataFrame of the block may be used later.
+    """
+    with scratch_folder(spark, shared_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def save_table(df: DataFrame, path: str) -> DataFrame:
@@ -45,11 +62,3 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     size, so a later join broadcasts it exactly when it is small enough.
     """
     return save_table(df, new_folder(df.sparkSession, purpose))
-
-
-@contextmanager
-def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark`` and kept only for the length of a block."""
-    with scratch_folder(spark, f"{shared_folder(spark)}/isotherm") as folder:
-        df.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")

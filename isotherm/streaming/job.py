@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from isotherm.schema import ddl
-from isotherm.sources.workspace import staged
+from isotherm.sources.workspace import new_folder, temporary_results
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,7 +69,9 @@ class LiveJob(ABC):
         """Return the result as of the last finished batch."""
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
-        # Staging evaluates the batch once, and hands it from the stream's session to the job's,
-        # in which joins adapt to its size and skew.
-        with staged(self._spark, rows) as stored:
-            self.apply(stored, f"batch {number}")
+        with temporary_results(self._spark):
+            # Writing evaluates the batch once. Reading it back hands it from the stream's session
+            # to the job's, in which joins adapt to its size and skew.
+            folder = new_folder(self._spark, "batch")
+            rows.write.parquet(folder)
+            self.apply(self._spark.read.schema(rows.schema).parquet(folder), f"batch {number}")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.functions.dates import utc_day
 from isotherm.operators.aggregates import reading_totals, summed_totals, weighted_mean
 from isotherm.operators.cleaning import unusable_readings, usable_readings
 from isotherm.operators.joins import with_states
 from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, SITE, ddl
 from isotherm.sources.stored_table import StoredTable
-from isotherm.sources.workspace import staged
+from isotherm.sources.workspace import materialize
 from isotherm.streaming.job import LiveJob
 
 # A day's reading is due on the next day.
@@ -53,9 +54,12 @@ class FeedLanding(LiveJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         delay = F.datediff(utc_day(F.col("received_at")), "obs_day")
         status = F.when(delay > MAX_DELAY_DAYS, "late").otherwise("on_time")
-        usable = self.landed.unseen(usable_readings(rows))
-        self.landed.append(usable.withColumns({"delay_days": delay, "status": status}), batch)
-        self.quarantine.append(self.quarantine.unseen(unusable_readings(rows)), batch)
+        typed = usable_readings(rows).withColumns({"delay_days": delay, "status": status})
+        side_by_side(
+            self._spark,
+            lambda: self.landed.append(self.landed.unseen(typed), batch),
+            lambda: self.quarantine.append(self.quarantine.unseen(unusable_readings(rows)), batch),
+        )
 
     def result(self) -> DataFrame:
         """Return all messages; a quarantined one has that ``status`` and no typed values."""
@@ -87,15 +91,15 @@ class DailyStateMeans(LiveJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         keys, latest = ["state", "obs_day"], F.max("received_at").alias("received_at")
-        with staged(self._spark, self._counted.unseen(rows)) as new:
-            years = self._days.partitions_of(new)
-            in_states = with_states(new, self._stations, self._country)
-            added = in_states.groupBy(*keys).agg(*reading_totals(), latest)
-            days = self._days.read(years).unionByName(added).groupBy(*keys)
-            # The totals go first: were the messages logged first, a stop in between would make
-            # them look counted.
-            self._days.replace(days.agg(*summed_totals(), latest), batch, years)
-            self._counted.append(new, batch)
+        new = materialize(self._counted.unseen(rows), "new-messages")
+        years = self._days.partitions_of(new)
+        in_states = with_states(new, self._stations, self._country)
+        added = in_states.groupBy(*keys).agg(*reading_totals(), latest)
+        days = self._days.read(years).unionByName(added).groupBy(*keys)
+        # The totals go first: were the messages logged first, a stop in between would make them
+        # look counted.
+        self._days.replace(days.agg(*summed_totals(), latest), batch, years)
+        self._counted.append(new, batch)
 
     def result(self) -> DataFrame:
         return weighted_mean(self._days.read(), "mean_temp").selectExpr(

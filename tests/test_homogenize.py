@@ -1,10 +1,13 @@
 """Homogenisation recovers shifts planted in a made-up network, and invents none."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from isotherm.functions.changepoints import StepRules, find_steps
+from isotherm.plans.spatial import homogenize
 from isotherm.plans.spatial.queries import homogenize_site_series
 from tests.building import daily, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of, shared_view
@@ -38,7 +41,8 @@ def output(spark, tmp_path_factory):
 
     folder = tmp_path_factory.mktemp("network")
     data_dir = write_tables(folder, readings=numbered(readings), stations=stations)
-    homogenize_site_series(spark, data_dir, str(folder / "out"))
+    with patch.object(homogenize, "_LINKS_PER_COPY", 3):
+        homogenize_site_series(spark, data_dir, str(folder / "out"))
     return folder / "out"
 
 
@@ -66,3 +70,10 @@ def test_every_site_day_is_kept(spark, data_dir):
     expected = shared_view(data_dir, "daily_temps").itertuples(index=False, name=None)
     assert_same_rows(rows_of(series.select("station_id", "wban", "obs_day", "temp")), expected)
     assert series.where("adjustment IS NULL OR NOT abs(adjustment) < 40").isEmpty()
+
+
+def test_a_faint_shift_counts_only_on_a_documented_day():
+    days = np.arange(1461)
+    values = np.where(days % 2, 7.0, -7.0) + 1.5 * (days >= 730)
+    assert find_steps(days, values, [], StepRules())[0] == []
+    assert find_steps(days, values, [100, 730], StepRules())[0] == [730]

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from isotherm.plans.models import clusters, queries, regressions
+from isotherm.plans.quality.queries import celsius_stretches
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of, shared_view
 from tests.odd_tables import odd_tables
@@ -151,6 +152,13 @@ def test_fault_scores_rank_held_out_faults_first(spark, sample_dir, tmp_path):
     assert recorded.area_under_roc == pytest.approx(area, abs=1e-3)
 
 
+def test_manual_checks_confirm_the_celsius_stretches(spark, sample_dir):
+    stretches = celsius_stretches(spark, sample_dir).toPandas()
+    checked = shared_view(sample_dir, "usable JOIN reading_reviews USING (seq)").merge(stretches)
+    verdicts = checked[checked.obs_day.between(checked.start_day, checked.end_day)].faulty.dropna()
+    assert len(verdicts) > 50 and verdicts.mean() > 0.9
+
+
 def test_held_out_verdicts_do_not_move_any_score(spark, odd_dir, tmp_path):
     tables = odd_tables()
     held_out = {row[0] for row in tables["readings"] if row[3] >= "2009"}

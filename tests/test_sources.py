@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.parsing import parse_readings
 from isotherm.sources import files, workspace
@@ -74,12 +76,27 @@ def test_replayed_batches_cover_every_row_once(spark, keys):
 def test_intermediate_results_go_to_the_configured_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({workspace.SHARED_FOLDER_SETTING: str(tmp_path)})
-    with workspace.staged(spark, spark.range(3)) as staged:
-        assert staged.count() == 3 and list(tmp_path.rglob("*.parquet"))
-    assert not list(tmp_path.rglob("*.parquet"))
+    write_lines(tmp_path / "other.txt", ["not ours"])
+    with workspace.temporary_results(spark):
+        assert workspace.materialize(spark.range(3), "test").count() == 3
+        assert list(tmp_path.rglob("*.parquet"))
+    assert [path.name for path in tmp_path.iterdir()] == ["other.txt"]
     assert str(tmp_path) in workspace.materialize(spark.range(3), "test").inputFiles()[0]
 
 
+def test_side_by_side_actions_share_the_temporary_folder_and_all_end(spark):
+    folders = []
+
+    def slow():
+        time.sleep(0.2)
+        folders.append(workspace.new_folder(spark, "slow"))
+
+    with workspace.temporary_results(spark), pytest.raises(ZeroDivisionError):
+        folders.append(workspace.new_folder(spark, "caller"))
+        side_by_side(spark, lambda: 1 / 0, slow)
+    assert Path(folders[0]).parent == Path(folders[1]).parent
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -107,6 +107,18 @@ def test_unusable_messages_are_quarantined_unchanged_and_once(spark, tmp_path, d
     assert rows_of(job.quarantine.read().select("temp", "reason")) == [(" 9999.9", "bad_temp")]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path, inbox):
+    message = (1, NEW_YEAR, "1", "0", "20091231", "5", "4")
+    pq.write_table(arrow_table("reading_feed", [message]), inbox / "first.parquet")
+    job = FeedLanding(spark, str(tmp_path / "store"))
+    running = job.start(watch_feed(spark, str(inbox)), interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.isActive and job.result().count() == 1
+    finally:
+        running.stop()
+
+
 def test_every_raw_file_counts_once_across_a_stop(spark, tmp_path, inbox):
     def catch_up():
         job = AllReadingsReport(frame(spark, "stations", [station("1")]), str(tmp_path / "store"))

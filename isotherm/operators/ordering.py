@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import report_key
-from isotherm.operators.partitioning import salt
 
 
 def order_report(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -33,5 +32,5 @@ def top_per_group(
         return rows.withColumn("position", position).where(F.col("position") <= count)
 
     if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = cut(df, *keys, salt(df, *df.columns))
+        df = cut(df, *keys, F.spark_partition_id())
     return cut(df, *keys)

@@ -1,16 +1,8 @@
 """Spreading work over the cluster where Spark would not do so by itself."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt(df: DataFrame, *columns: str) -> Column:
-    """Return a repeatable key that splits a hot group over all shuffle partitions."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_shuffle_partitions(df)))
+from isotherm.sources.workspace import materialize
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -18,4 +10,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     This suits rows that are few but each start a lot of work.
     """
-    return df.repartition(_shuffle_partitions(df), *keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own keys, to rows that may have a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which the result
+    of an aggregate does not. A stored table does, unless it proves small enough to broadcast.
+    """
+    return materialize(aggregate, "lookup")

@@ -13,6 +13,7 @@ from isotherm.operators.parsing import (
     is_short_row,
     station_field,
 )
+from isotherm.operators.partitioning import as_lookup
 from isotherm.operators.projection import with_columns_once
 from isotherm.schema import DEFAULT_COUNTRY, MEASURES
 
@@ -43,7 +44,7 @@ def line_outcomes(
         station_field(line, "station_id").alias("station_id"),
         outcome.alias("dropped_as"),
     )
-    return lines.join(verdicts, "station_id", "left").select(
+    return lines.join(as_lookup(verdicts), "station_id", "left").select(
         "file_name",
         "line_no",
         F.coalesce("dropped_as", "verdict", F.lit("no_reading")).alias("outcome"),

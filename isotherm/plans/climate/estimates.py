@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.numbers import weighted_avg
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.ordering import top_per_group
+from isotherm.operators.partitioning import as_lookup
 from isotherm.operators.states import state_readings
 from isotherm.schema import DEFAULT_COUNTRY, SITE, STATE_MONTH
 from isotherm.sources.workspace import materialize
@@ -84,7 +85,7 @@ def stratified_sample(
     # Only low lots can win, so only they are ranked (Meng, "Scalable simple random sampling and
     # stratified sampling", 2013). The chance that too few pass this margin is below 1e-21.
     hopeful = F.col("lot") * F.col("reading_rows") <= size + 50 + math.sqrt(2500 + 100 * size)
-    lots = lots.join(materialize(sizes, "strata"), STATE_MONTH).where(hopeful)
+    lots = materialize(lots.join(as_lookup(sizes), STATE_MONTH).where(hopeful), "low-lots")
     return top_per_group(lots, STATE_MONTH, ["lot", "seq"], size).drop("lot", "position")
 
 

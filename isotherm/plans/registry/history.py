@@ -13,6 +13,7 @@ from isotherm.operators.aggregates import (
 )
 from isotherm.operators.cleaning import usable_readings
 from isotherm.operators.filters import eligible_stations
+from isotherm.operators.partitioning import as_lookup
 from isotherm.plans.registry.updates import UPSERT, valid_updates
 from isotherm.schema import DEFAULT_COUNTRY, SITE, STATE_MONTH
 
@@ -86,6 +87,6 @@ def _totals_between_changes(usable: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.select(*SITE, month_start(F.col("day")).alias("month")).distinct()
     day = F.when(F.col("changed"), F.col("obs_day")).otherwise(F.col("month"))
     marked = usable.withColumn("month", month_start(F.col("obs_day"))).join(
-        changed.withColumn("changed", F.lit(True)), [*SITE, "month"], "left"
+        as_lookup(changed).withColumn("changed", F.lit(True)), [*SITE, "month"], "left"
     )
     return grouped_totals(marked, [*SITE, day.alias("day")])

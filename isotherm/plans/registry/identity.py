@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.components import connected_components
+from isotherm.operators.partitioning import as_lookup
 from isotherm.schema import SITE
 from isotherm.sources.workspace import materialize
 
@@ -34,7 +35,7 @@ def identity_groups(stations: DataFrame) -> DataFrame:
         first["wban"].alias("group_wban"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "component").drop("component")
+    return members.join(as_lookup(groups), "component").drop("component")
 
 
 def _node(name: str) -> Column:

@@ -92,7 +92,8 @@ def run_report_with_quarantine(
         lines = drop_header_lines(scan_readings(spark, reading_paths), READING_HEADER)
         kept = materialize(_last_and_malformed_lines(lines), "last-lines")
         malformed, last = kept.where("malformed"), kept.where(~F.col("malformed"))
-        unreadable = last.where(F.col("reason").isNotNull()).join(stations, "station_id", "semi")
+        listed = stations.select("station_id").distinct()
+        unreadable = last.where(F.col("reason").isNotNull()).join(listed, "station_id")
 
         quarantine = malformed.unionByName(unreadable).select("file_name", "line", "reason")
         side_by_side(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.concurrency import side_by_side
 from isotherm.operators import filters
 from isotherm.operators.joins import join_stations
+from isotherm.operators.partitioning import as_lookup
 from isotherm.plans.report import from_files, from_tables
 from isotherm.schema import MEASURES
 from isotherm.sources.files import new_output
@@ -60,7 +61,8 @@ def country_reports(spark: SparkSession, data_dir: str, output: str | None = Non
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The last readings that the report skips because a measure is not a number."""
     stations, readings = read_tables(spark, data_dir, "stations", "readings")
-    pairs = join_stations(filters.eligible_stations(stations), from_tables.last_readings(readings))
+    last = as_lookup(from_tables.last_readings(readings))
+    pairs = join_stations(filters.eligible_stations(stations), last)
     rejected = filters.rejected_rows(pairs, *MEASURES)
     return save_table(
         rejected.select("station_id", "state", "seq", *MEASURES, "reason"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.changepoints import StepRules, anomalies, find_steps, shared_weather
 from isotherm.operators.nearest import POSITION
-from isotherm.operators.partitioning import spread
+from isotherm.operators.partitioning import as_lookup, spread
 from isotherm.plans.registry.updates import valid_updates
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY
@@ -91,7 +91,8 @@ def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
     links = nearest_others(sites, sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS), count)
     demand = links.groupBy(*NEIGHBOUR).agg(F.ceil(F.count("*") / _LINKS_PER_COPY).alias("copies"))
     copy = F.pmod(F.xxhash64(*SITE), "copies").alias("copy")
-    return materialize(links.join(demand, NEIGHBOUR).select(*SITE, *NEIGHBOUR, copy), "links")
+    links = links.join(as_lookup(demand), NEIGHBOUR)
+    return materialize(links.select(*SITE, *NEIGHBOUR, copy), "links")
 
 
 def _nearby(links: DataFrame, findings: DataFrame) -> DataFrame:

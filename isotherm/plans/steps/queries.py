@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import dates, numbers, text
 from isotherm.operators import aggregates, filters, joins, ordering, parsing
+from isotherm.operators.partitioning import as_lookup
 from isotherm.plans.report import from_tables
 from isotherm.schema import MEASURES, READING_FIELDS
 from isotherm.sources import line_archive
@@ -81,7 +82,8 @@ def last_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible station row with its station's last reading."""
-    return joins.join_stations(require_non_empty(spark, data_dir), last_per_key(spark, data_dir))
+    last = as_lookup(last_per_key(spark, data_dir))
+    return joins.join_stations(require_non_empty(spark, data_dir), last)
 
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:

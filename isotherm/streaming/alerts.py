@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import usable_readings, with_calendar
-from isotherm.operators.partitioning import salt
 from isotherm.schema import FEED_ORDER, SITE
 from isotherm.sources.stored_table import StoredTable
 from isotherm.streaming.job import LiveJob
@@ -48,7 +47,7 @@ class RecordHighs(LiveJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         months = self._records.partitions_of(rows)
         # A record is also one within any subset, so a busy station is first thinned out in parts.
-        contenders = _records_among(rows, F.lit(None), salt(rows, "message_id"))
+        contenders = _records_among(rows, F.lit(None), F.spark_partition_id())
         rivals = self._records.read(months).unionByName(contenders)
         rivals = rivals.join(self._archive_highs.read(), _STATION_MONTH, "left")
         self._records.replace(_records_among(rivals, F.col("archive_high")), batch, months)

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.parsing import parse_stations
-from isotherm.schema import FEED_ORDER
 from isotherm.sources.files import refuse_existing
 from isotherm.sources.line_archive import restore_folder
 from isotherm.sources.replay import REPLAY_BATCHES
@@ -74,8 +73,7 @@ def _job_path(spark: SparkSession, output: str | None) -> str:
 
 def _replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, inbox = read_table(spark, data_dir, "reading_feed"), new_folder(spark, "feed")
-    files = max(REPLAY_BATCHES, feed.rdd.getNumPartitions())
-    feed.repartitionByRange(files, *FEED_ORDER).write.parquet(inbox)
+    feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / REPLAY_BATCHES)).parquet(inbox)
     return watch_feed(spark, inbox, _files_per_batch(spark, inbox))
 
 

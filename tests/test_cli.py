@@ -25,7 +25,8 @@ def stations(tmp_path):
     return write_lines(tmp_path / "stations.csv", ["1,0,N,XA,S1"])
 
 
-def test_report_exit_status(spark, tmp_path, readings, stations):
+def test_report_exit_status(spark, tmp_path, monkeypatch, readings, stations):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     command = ["report", "--readings", readings, "--stations", stations, "--country", "XA"]
     command += ["--output", str(tmp_path / "out")]
     process = [sys.executable, "-m", "isotherm", *command]

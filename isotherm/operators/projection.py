@@ -12,5 +12,4 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     generator, and this one yields exactly one row. Filters on other columns still reach the scan.
     """
     kept = [name for name in df.columns if name not in columns]
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*kept, F.inline(F.array(values)))
+    return df.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.concurrency import side_by_side
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.parsing import (
     READING_HEADER,
@@ -64,9 +65,12 @@ class LoadedReadings:
         lines = split_reading_lines(drop_header_lines(lines, READING_HEADER))
         malformed = lines.withColumn("reason", layout_defect()).dropna(subset="reason")
         accepted = lines.where(layout_defect().isNull()).drop("line")
-        self.quarantine.replace(malformed, partitions=names)
         with temporary_results(self._spark):
-            self.readings.replace(number_lines(accepted), partitions=names)
+            side_by_side(
+                self._spark,
+                lambda: self.readings.replace(number_lines(accepted), partitions=names),
+                lambda: self.quarantine.replace(malformed, partitions=names),
+            )
 
 
 class LastReadings:

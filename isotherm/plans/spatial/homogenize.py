@@ -85,7 +85,7 @@ def adjust(records: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
-    """Link each site to its nearest long-running ones, and to one ``copy`` of each's record."""
+    """Link each site to its nearest long-running ones, naming the ``copy`` that will serve it."""
     sites = records.select(*SITE, F.size("days").alias("length")).join(positions, SITE)
     sites = materialize(sites, "sites")
     links = nearest_others(sites, sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS), count)

@@ -31,17 +31,21 @@ def scan_readings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     if isinstance(paths, str) or not paths:
         raise ValueError("expected a non-empty list of reading paths")
-    scans = [
-        spark.read.text(path).select(
-            F.lit(file_name_of(path)).alias("file_name"),
-            _input_order(rank).alias("seq"),
-            F.col("value").alias("line"),
-        )
-        for rank, path in enumerate(paths)
-    ]
+    scans = [_scan_file(spark, path, rank) for rank, path in enumerate(paths)]
     return reduce(DataFrame.unionByName, scans)
 
 
+def _scan_file(spark: SparkSession, path: str, rank: int) -> DataFrame:
+    lines = spark.read.text(path)
+    if len({posixpath.dirname(part) for part in lines.inputFiles()}) > 1:
+        raise ValueError(f"{path} spans several folders, so its lines have no order")
+    return lines.select(
+        F.lit(file_name_of(path)).alias("file_name"),
+        _input_order(rank).alias("seq"),
+        F.col("value").alias("line"),
+    )
+
+
 def _input_order(rank: int) -> Column:
     part = F.col("_metadata.file_name")
     split = F.struct(

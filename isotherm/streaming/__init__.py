@@ -2,5 +2,5 @@
 
 Messages can be weeks late and none may be dropped, so no job uses a watermark. Spark's state
 store holds only what the number of stations bounds. History that grows with the feed lies in
-stored tables, of which a batch reads only the partitions it touches.
+stored tables, and a batch reads only those partitions of the messages that it touches.
 """

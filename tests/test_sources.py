@@ -48,6 +48,13 @@ def test_parts_are_read_by_number_and_compressed_files_too(spark, tmp_path):
     assert in_order == ["first", "", "third", "fourth", "fifth"]
 
 
+def test_parts_in_several_folders_are_refused(spark, tmp_path):
+    for year in (2006, 2007):
+        write_lines(tmp_path / f"year={year}" / "part-00000", ["line"])
+    with pytest.raises(ValueError, match="several folders"):
+        scan_readings(spark, [str(tmp_path)])
+
+
 def test_a_line_archive_round_trips_through_many_parts(spark, configure, odd_dir):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     archive = read_table(spark, odd_dir, "reading_lines")

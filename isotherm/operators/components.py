@@ -5,33 +5,37 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 """
 
 import itertools
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.sources.workspace import materialize
 
-# Once contraction has left no more edges than this, one task finishes them.
-MAX_LOCAL_EDGES = 100_000
+_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """Return ``node, component`` for undirected edges between the text nodes ``a`` and ``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return ``node, component`` for undirected edges between the nodes ``a`` and ``b``.
 
     In each pass every node takes the label of whichever of itself and its neighbours has the
-    least hash, and equally labelled nodes merge. That is a map-side aggregate, so a hub with
-    any number of neighbours is no burden. A component is named after one of its nodes.
+    least hash, and equally labelled nodes merge, until no edge is left. That is a map-side
+    aggregate, so a hub with any number of neighbours is no burden. A component is named after
+    one of its nodes.
     """
     levels = []
+    edges = materialize(edges.select("a", "b"), "edges")
     for seed in itertools.count():
-        labels = materialize(_least_neighbours(edges, seed), "labels")
-        levels.append(labels)
-        edges = materialize(_merge_nodes(edges, labels), "edges")
-        if edges.count() <= max_local_edges:
+        # The graph shrinks quickly, and the number of tasks and files shrinks with it.
+        tasks = math.ceil(edges.count() / _EDGES_PER_TASK)
+        if not tasks:
             break
+        edges = edges.coalesce(tasks)
+        labels = materialize(_least_neighbours(edges, seed).coalesce(tasks), "labels")
+        levels.append(labels)
+        edges = materialize(_merge_nodes(edges, labels).coalesce(tasks), "edges")
 
-    components = _finish(edges)
+    components = edges.toDF("node", "component")
     for labels in reversed(levels):
         parents = components.withColumnRenamed("node", "label")
         # A label that left the graph was a whole component, so none of its nodes live on.
@@ -59,24 +63,3 @@ def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
         .toDF("a", "b")
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the components of a graph of checked size by union-find."""
-
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, component string")

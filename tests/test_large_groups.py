@@ -38,12 +38,11 @@ def test_top_rows_beyond_the_count_that_spark_cuts_early(spark):
     assert rows_of(top.groupBy("group").agg(F.max("position"))) == [(False, 500), (True, 1_200)]
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 20])
-def test_components_of_a_long_chain_and_a_hub(spark, max_local_edges):
+def test_components_of_a_long_chain_and_a_hub(spark):
     chain = [f"c{number}" for number in random.Random(0).sample(range(300), 300)]
     spokes = [f"s{number}" for number in range(150)]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), ("x", "x"), ("y", "z")]
-    labelled = connected_components(spark.createDataFrame(edges, ["a", "b"]), max_local_edges)
+    labelled = connected_components(spark.createDataFrame(edges, ["a", "b"]))
 
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     expected = [chain, ["hub", *spokes], ["x"], ["y", "z"]]

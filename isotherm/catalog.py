@@ -12,16 +12,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import isotherm
+from isotherm import plans, streaming
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions of all ``queries`` modules."""
-    found = {}
-    for entry in pkgutil.walk_packages(isotherm.__path__, f"{isotherm.__name__}."):
-        if entry.name.endswith(".queries"):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
-    return found
+    """Return the public functions of the ``queries`` modules of the batch and live jobs."""
+    modules = [
+        importlib.import_module(entry.name)
+        for package in (plans, streaming)
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if entry.name.endswith(".queries")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

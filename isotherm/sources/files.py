@@ -54,11 +54,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file, which appears whole or not at all."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     draft = _draft_beside(path)
     fs, location = _locate(spark, draft)
     stream = fs.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _publish(spark, draft, path)

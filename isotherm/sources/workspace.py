@@ -69,16 +69,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
+def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
-    df.write.parquet(path, mode="errorifexists")
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, cutting its lineage.
 
     Unlike a cache, the table survives lost executors. It also shows the planner its true
     size, so a later join broadcasts it exactly when it is small enough.
     """
-    return save_table(df, new_folder(df.sparkSession, purpose))
+    return save_table(df, new_folder(df.sparkSession, purpose), partition_by)

@@ -25,8 +25,8 @@ def bounded_runs(sizes: np.ndarray) -> Iterator[slice]:
         start = stop
 
 
-def _runs_of(values: pa.Array) -> Iterator[slice]:
-    return bounded_runs(pc.binary_length(values).fill_null(0).to_numpy())
+def _runs_of(*columns: pa.Array) -> Iterator[slice]:
+    return bounded_runs(sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns))
 
 
 def batch_column(compute: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
@@ -44,15 +44,17 @@ def map_batches(
     df: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
-    sized_by: str = "text",
+    *sized_by: str,
 ) -> DataFrame:
-    """Like ``mapInArrow``, with batches that are bounded by the bytes of one column."""
+    """Like ``mapInArrow``, with batches bounded by the bytes of some columns, by default the text."""
 
-    def run(batches):
-        return compute(batch[part] for batch in batches for part in _runs_of(batch[sized_by]))
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _runs_of(*batch.select(sized_by or ["text"]).columns):
+                yield batch[part]
 
     ship_library(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: compute(bounded(batches)), schema)
 
 
 def struct_of(**fields) -> pa.StructArray:

@@ -3,10 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import decontamination, mixing, quality, simhash, token_store
+from isotherm.llm import (
+    decontamination,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    quality,
+    simhash,
+    substring_dedup,
+    token_store,
+    toxicity,
+    unigrams,
+)
 from isotherm.llm.boosted_trees import BoostedTrees
+from isotherm.llm.frames import document_key
 from isotherm.llm.subwords import Subwords
 from isotherm.llm.tables import read_corpus_table
+from isotherm.llm.web_pages import visible_text
 from isotherm.sources.workspace import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -20,6 +33,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_corpus_table(spark, data_dir, "documents")).usage()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and under word unigrams.
+
+    Both learn from the same six sevenths of the documents.
+    """
+    docs = _texts(spark, data_dir).withColumns({"held_out": _in_fold(7, 2), "key": document_key()})
+    counts = unigrams.count_words(docs.where(~F.col("held_out")))
+    base = unigrams.score_with_unigrams(docs, counts)
+    corpus = lm_scoring.encode_corpus(docs, Subwords.load(spark))
+    model = lm_scoring.train_language_model(corpus.where("held_out", False))
+    scores = lm_scoring.score_corpus(corpus, model).drop("doc_id", "held_out")
+    return base.join(scores.dropDuplicates(["key"]), "key").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+        "perplexity",
+    )
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's visible text without the lines that most pages of its host have."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", visible_text(F.col("html")).alias("text"))
+    return line_dedup.remove_boilerplate(texts)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, from which, and where."""
     found = decontamination.find_benchmark_overlap(
@@ -40,6 +84,21 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     return store_and_check(_texts(spark, data_dir), output)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with evidence. A fifth of the labels is held out."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "terms", "neighbours"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 words or more that an earlier document has."""
+    return substring_dedup.remove_repeated_passages(_texts(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules and the trained trees keep it."""
     judged = quality.judge_quality(_texts(spark, data_dir), quality_model(spark, data_dir))

@@ -103,7 +103,7 @@ def link_fingerprints(
     probes = trees.select("shard", F.col("fingerprints").alias("probes"))
     nodes = trees.agg(F.sum(F.octet_length("fingerprints") / 8)).first()[0] or 0
     paired = probes.join(F.broadcast(trees) if nodes <= max_broadcast_nodes else trees, "shard")
-    return map_batches(paired, partial(_search, max_distance), "a long, b long", sized_by="probes")
+    return map_batches(paired, partial(_search, max_distance), "a long, b long", "probes")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -142,7 +142,7 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
     mask (Manku, Jain and Das Sarma, 2007). That repeats for the shards that are still crowded.
     """
     members = fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint")
-    finished = []
+    members, finished = materialize(members, "shards"), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         crowded = as_lookup(

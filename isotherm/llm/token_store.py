@@ -114,7 +114,7 @@ class TokenStore:
 
         segments = self._segments.select("start", "doc_ids", "lengths", "codes")
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return map_batches(segments, decode, schema, sized_by="codes")
+        return map_batches(segments, decode, schema, "codes")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """Return ``position, token_id`` for each distinct ``position`` that the store holds."""

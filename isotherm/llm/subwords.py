@@ -3,8 +3,8 @@
 import os
 import re
 import string
-from array import array
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,15 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from isotherm.llm.batches import binaries_of, flat_bytes
+from isotherm.llm.batches import binaries_of, flat_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker forgets the pieces it has encoded once they take about this much memory.
 _MEMO_BYTES = 128 * 2**20
-_MEMO_ENTRY_BYTES = 130
+_MEMO_ENTRY_BYTES = 110
+
+_PIECES_PER_CALL = 64
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -28,9 +31,8 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _LETTERS = _byte_set(string.ascii_letters.encode())
-_PUNCTUATION = b".,;:!?"
-_BLANKS = b" \n"
-_CUT_CANDIDATES = _byte_set(_BLANKS + _PUNCTUATION).tobytes()
+_BLANKS = _byte_set(b" \n")
+_PUNCTUATION = _byte_set(b".,;:!?")
 # The bytes of UTF-8 that begin a character, but neither white space nor a special token.
 _VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 _VISIBLE[ord("<")] = False
@@ -53,72 +55,99 @@ class Subwords(NamedTuple):
         return cls(spark.sparkContext.broadcast(tokenizer.to_str()), size)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts, each followed by ``end_id``, and the offsets between them."""
+        """Return the ids of all texts, each followed by ``end_id``, and the texts' offsets."""
         ids, offsets = _encoder(self.definition.value).encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 class PieceEncoder:
-    """Gives exactly the tokenizer's ids, without special tokens, but asks it once per word.
+    """Gives exactly the tokenizer's ids, adding no special tokens, but asks it once per word.
 
-    Texts are cut into pieces only where a byte-level tokenizer is sure to cut them too. Any
+    Texts are cut into pieces only where a byte-level tokenizer is sure to cut them too: before
+    a blank that precedes something visible, and before punctuation that follows a letter. Any
     other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._may_cut = _cuts_between_words(self._tokenizer)
-        self._memo: dict[str, bytes] = {}
+        self._may_cut = _is_plain_byte_level(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of never-null texts, and the offsets between the texts."""
+        """Return the ids of never-null texts, and the offsets that delimit the texts."""
+        if not self._may_cut:
+            return self._ask_tokenizer(texts)
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[_word_cuts(data)] = True
-            # The last byte of a text was judged by the first of the next one.
-            is_cut[text_offsets - 1] = False
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _cuts(data, text_offsets)
         pieces = pc.dictionary_encode(binaries_of(data, cuts))
-        distinct = pieces.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
-        ids, piece_offsets = flat_bytes(self._ids_of(distinct.tolist()).take(pieces.indices))
+        ids, piece_offsets = flat_bytes(self._recall(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _ids_of(self, pieces: list[str]) -> pa.Array:
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """Return the packed ids of distinct pieces, encoding those that are not remembered."""
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, pieces))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast(
-            [pieces[place] for place in unknown], add_special_tokens=False
-        )
-        for place, encoding in zip(unknown, encodings):
-            ids = packed[place] = self._memo[pieces[place]] = array("I", encoding.ids).tobytes()
-            self._memo_bytes += _MEMO_ENTRY_BYTES + 2 * len(ids)
-        return pa.array(packed, pa.large_binary())
+        known = pa.array(list(map(self._memo.get, _as_list(pieces))), pa.binary())
+        new = pieces.filter(known.is_null())
+        packed = self._encode_pieces(new)
+        self._memo.update(zip(_as_list(new), _as_list(packed)))
+        self._memo_bytes += _MEMO_ENTRY_BYTES * len(new) + new.nbytes + packed.nbytes
+        return pc.replace_with_mask(known, known.is_null(), packed)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """String pieces together where they would be cut apart again, as calls are costly."""
+        data, offsets = flat_bytes(pieces)
+        joins = np.diff(offsets) > 1
+        joins[joins] = _opens_word(data, offsets[:-1][joins])
+        joins[::_PIECES_PER_CALL] = False
+        ids, _ = self._ask_tokenizer(binaries_of(data, offsets[np.append(~joins, True)]))
+        return binaries_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _ask_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = _as_list(texts.cast(pa.large_string()))
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
 
 
 _encoder = lru_cache(maxsize=1)(PieceEncoder)
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Find the blanks that precede something visible, and the punctuation that follows a letter."""
-    marks = np.frombuffer(data[1:-1].tobytes().translate(_CUT_CANDIDATES), bool)
-    at = np.flatnonzero(marks) + 1
-    return at[np.where(data[at] <= max(_BLANKS), _VISIBLE[data[at + 1]], _LETTERS[data[at - 1]])]
+def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    marks = data[1:-1].tobytes().translate((_BLANKS | _PUNCTUATION).tobytes())
+    at = np.flatnonzero(np.frombuffer(marks, bool)) + 1
+    closes_word = _PUNCTUATION.take(data.take(at)) & _LETTERS.take(data.take(at - 1))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[at] = _opens_word(data, at) | closes_word
+    # The last byte of a text was judged by the first of the next one.
+    is_cut[text_offsets - 1] = False
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _opens_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return _BLANKS.take(data.take(at)) & _VISIBLE.take(data.take(at + 1))
+
+
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _cuts_between_words(tokenizer: Tokenizer) -> bool:
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content, re.ASCII) for token in added)
     )

@@ -45,7 +45,10 @@ def site_months(readings: DataFrame, stations: DataFrame, min_readings: int = 10
 
 def fit(examples: DataFrame) -> PipelineModel:
     """Fit a model of ``latitude``, ``elevation`` (which may be unknown) and ``month``."""
-    learner = LinearRegression(labelCol="observed_temp", regParam=0.01, solver="normal")
+    # In a small region the latitude terms barely vary. Standardised, they would escape the ridge.
+    learner = LinearRegression(
+        labelCol="observed_temp", regParam=0.01, solver="normal", standardization=False
+    )
     return fit_pipeline(examples, _FEATURES, learner, _GLOBAL_MEAN_TEMP)
 
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from isotherm.plans.models import clusters, queries, regressions
+from isotherm.plans.models import clusters, geography, queries, regressions
 from isotherm.plans.quality.queries import celsius_stretches
+from isotherm.sources.tables import read_tables
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of, shared_view
 from tests.odd_tables import odd_tables
@@ -104,6 +105,18 @@ def test_a_site_has_no_say_in_its_own_prediction(spark, odd_dir, tmp_path):
     assert_same_rows(*own, tolerance=1e-6)
 
 
+def test_the_order_of_training_rows_moves_no_prediction(spark, odd_dir):
+    examples = geography.site_months(*read_tables(spark, odd_dir, "readings", "stations")).toArrow()
+    near_the_pole = spark.createDataFrame(examples).where("latitude < -88")
+    one, other = (
+        geography.fit(near_the_pole.repartition(parts).sortWithinPartitions(F.rand(parts)))
+        .transform(near_the_pole)
+        .select("station_id", "wban", "month", "prediction")
+        for parts in (1, 5)
+    )
+    assert_same_rows(rows_of(one), rows_of(other), tolerance=1e-7)
+
+
 def test_the_forecast_beats_repeating_yesterday(spark, sample_dir, tmp_path):
     found = queries.next_day_forecast(spark, sample_dir, str(tmp_path)).toPandas()
     days = shared_view(sample_dir, "daily_temps")

@@ -1,16 +1,18 @@
 """What it costs that the report keeps only each station's last reading."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import day_of
-from isotherm.functions.numbers import weighted_avg
+from isotherm.functions.numbers import is_finite, weighted_avg
 from isotherm.operators.aggregates import reading_totals, weighted_mean
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.filters import require_non_empty
 from isotherm.operators.joins import with_states
 from isotherm.schema import DEFAULT_COUNTRY, MEASURES, STATE_MONTH
 
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 def last_reading_bias(
     readings: DataFrame, stations: DataFrame, country: str = DEFAULT_COUNTRY
@@ -68,16 +70,14 @@ def report_stability(contributions: DataFrame) -> DataFrame:
     ``standard_error`` is the jackknife estimate over stations. It is null, like the range of
     the means without one station, where a single station feeds the figure.
     """
+    totals = {"total_temp": F.col("weighted_total"), "total_count": F.col("weight")}
     rows = contributions.groupBy(*STATE_MONTH).agg(
         F.count("*").alias("stations"),
-        F.sum("weighted_total").alias("total_temp"),
-        F.sum("weight").alias("total_count"),
+        *(F.sum(part).alias(name) for name, part in totals.items()),
+        *(_sum_by_kind(part).alias(f"{name}_by_kind") for name, part in totals.items()),
     )
     others = contributions.join(weighted_mean(rows), STATE_MONTH).withColumns(
-        {
-            "total_temp": F.col("total_temp") - F.col("weighted_total"),
-            "total_count": F.col("total_count") - F.col("weight"),
-        }
+        {name: _sum_without(F.col(f"{name}_by_kind"), part) for name, part in totals.items()}
     )
     without_one = F.when(F.col("stations") > 1, F.col("others_mean"))
     return (
@@ -91,3 +91,21 @@ def report_stability(contributions: DataFrame) -> DataFrame:
             F.max(without_one).alias("highest_without_one"),
         )
     )
+
+
+def _sum_by_kind(part: Column) -> Column:
+    """Sum the finite parts and count the others, which could not be subtracted again."""
+    counts = (F.count_if(part == float(kind)).alias(kind) for kind in _NON_FINITE)
+    return F.struct(F.sum(_if_finite(part)).alias("finite"), *counts)
+
+
+def _sum_without(by_kind: Column, part: Column) -> Column:
+    total = by_kind["finite"] - _if_finite(part)
+    for kind in _NON_FINITE:
+        elsewhere = by_kind[kind] > (part == float(kind)).cast("int")
+        total += F.when(elsewhere, float(kind)).otherwise(0.0)
+    return total
+
+
+def _if_finite(part: Column) -> Column:
+    return F.when(is_finite(part), part).otherwise(0.0)

@@ -3,10 +3,11 @@ WITH parts AS (
     FROM last_pairs WHERE t IS NOT NULL AND n IS NOT NULL GROUP BY ALL
 ), left_out AS (
     SELECT state, month, avg_temp,
-           CASE WHEN count(*) OVER (PARTITION BY state, month) > 1
-                THEN (total_temp - total) / if(total_count = weight, 1, total_count - weight)
-           END AS mean
+           sum(total) OVER others
+               / if(sum(weight) OVER others = 0, 1, sum(weight) OVER others) AS mean
     FROM parts JOIN last_means USING (state, month)
+    WINDOW others AS (PARTITION BY state, month
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 ), centred AS (
     SELECT *, mean - avg(mean) OVER (PARTITION BY state, month) AS deviation FROM left_out
 )

@@ -2,7 +2,7 @@
 
 A *histogram* has one row per group and distinct ``temp``, with that value's ``weight``.
 Instruments report in tenths of a degree, so even a group of billions of readings usually makes
-a few thousand rows. Nothing relies on that without checking it.
+a few thousand rows. Finer values are narrowed down by bands before they are looked at.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from isotherm.sources.workspace import materialize
-
-# The longest histogram that one task may take whole.
-MAX_LOCAL_VALUES = 200_000
-
 _BANDS_PER_DEGREE = 16
+ROUNDING = 0.5 / _BANDS_PER_DEGREE
 
 
 def histogram(df: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
@@ -25,11 +21,6 @@ def histogram(df: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
     return df.groupBy(*keys, "temp").agg(F.sum(weight).alias("weight"))
 
 
-def has_few_temps(df: DataFrame, limit: int = MAX_LOCAL_VALUES) -> bool:
-    """Tell whether ``temp`` has about ``limit`` values at most, which bounds every histogram."""
-    return df.agg(F.approx_count_distinct("temp")).first()[0] <= limit
-
-
 def weighted_quantiles(
     counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float], midpoint: bool = False
 ) -> DataFrame:
@@ -69,22 +60,56 @@ def _weight_before(order: WindowSpec) -> Column:
     return F.coalesce(F.sum("weight").over(earlier), F.lit(0))
 
 
-def median_and_mad(counts: DataFrame, keys: Sequence[str], short: bool) -> DataFrame:
-    """Return each group's ``median_temp`` and ``weight``, and its gaps to that median.
+def median_and_mad(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return each group's ``weight``, ``median_temp``, median gap to it (``mad``) and ``widest``.
+
+    ``middle`` and ``middle_gap`` hold the ``low`` and ``high`` values whose means the medians are.
+    A group's histogram is sorted in one task, so its values should be ``rounded`` or ``sharpened``.
+    """
+    group = Window.partitionBy(*keys)
+    half = F.sum("weight").over(group) / 2
+
+    def with_middle(rows: DataFrame, value: str, name: str) -> DataFrame:
+        rows = rows.withColumn("below", _weight_before(group.orderBy(value)))
+        low = F.max(F.when(F.col("below") < F.col("half"), F.col(value))).over(group)
+        high = F.max(F.when(F.col("below") <= F.col("half"), F.col(value))).over(group)
+        return rows.withColumn(name, F.struct(low.alias("low"), high.alias("high")))
+
+    gaps = (
+        with_middle(counts.withColumn("half", half), "temp", "middle")
+        .withColumn("median_temp", F.expr("(middle.low + middle.high) / 2"))
+        .withColumn("gap", F.abs(F.col("temp") - F.col("median_temp")))
+    )
+    return (
+        with_middle(gaps, "gap", "middle_gap")
+        .groupBy(*keys)
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("median_temp").alias("median_temp"),
+            F.max("gap").alias("widest"),
+            *(
+                F.struct(*(F.max(f"{name}.{end}").alias(end) for end in ("low", "high"))).alias(name)
+                for name in ("middle", "middle_gap")
+            ),
+        )
+        .withColumn("mad", F.expr("(middle_gap.low + middle_gap.high) / 2"))
+    )
+
+
+def rounded(temp: Column) -> Column:
+    """Move a temperature by at most ``ROUNDING`` to one of a few thousand values.
 
-    ``mad`` is the median gap and ``widest`` the greatest. ``short`` says that every histogram
-    is known to fit a task, in which case one shuffle is enough.
+    A median then moves by no more than that, and a gap to it by no more than twice that.
     """
-    gap = F.abs(F.col("temp") - F.col("median_temp"))
-    figures = [F.sum("weight").alias("weight"), F.max("temp").alias("widest")]
-    if short:
-        median = F.percentile("temp", 0.5, F.col("weight"))
-        centred = counts.withColumn("median_temp", median.over(Window.partitionBy(*keys)))
-        gaps = centred.withColumn("temp", gap)
-        return gaps.groupBy(*keys, "median_temp").agg(*figures, median.alias("mad"))
-
-    counts = materialize(counts, "histogram")
-    medians = weighted_quantiles(counts, keys, {"median_temp": 0.5}, midpoint=True)
-    gaps = materialize(counts.join(medians, list(keys)).withColumn("temp", gap), "gaps")
-    mads = weighted_quantiles(gaps, keys, {"mad": 0.5}, midpoint=True)
-    return gaps.groupBy(*keys, "median_temp").agg(*figures).join(mads, list(keys))
+    return F.floor(temp * _BANDS_PER_DEGREE + 0.5) / _BANDS_PER_DEGREE
+
+
+def sharpened(temp: Column) -> Column:
+    """Round only where that cannot matter, given the ``median_and_mad`` of the rounded values."""
+
+    def near(value: Column, middle: str) -> Column:
+        margin = 8 * ROUNDING
+        return value.between(F.col(f"{middle}.low") - margin, F.col(f"{middle}.high") + margin)
+
+    decisive = near(temp, "middle") | near(F.abs(temp - F.col("median_temp")), "middle_gap")
+    return F.when(decisive, temp).otherwise(rounded(temp))

@@ -1,21 +1,29 @@
-WITH surrounded AS (
-    SELECT *, [lag(d, 20) OVER days, lag(d, 15) OVER days, lag(d, 10) OVER days,
-               lag(d, 5) OVER days, lead(d, 5) OVER days, lead(d, 10) OVER days,
-               lead(d, 15) OVER days, lead(d, 20) OVER days] AS others
-    FROM daily_temps d
+WITH sides AS (
+    SELECT *, obs_day - lag(obs_day) OVER days AS apart, lag(t) OVER days AS previous,
+           median(t) OVER (days ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS earlier,
+           median(t) OVER (days ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS later
+    FROM daily_temps
     WINDOW days AS (PARTITION BY station_id, wban ORDER BY obs_day)
-), suspects AS (
-    SELECT *,
-           obs_day - row_number() OVER (PARTITION BY station_id, wban ORDER BY obs_day)::INTEGER
-               AS run
-    FROM (
-        SELECT *, list_median([o.t FOR o IN others IF abs(o.obs_day - obs_day) <= 45]) AS usual
-        FROM surrounded
-    )
-    WHERE abs(t - usual) - abs(t * 1.8 + 32 - usual) > 15.000001
+), jumps AS (
+    SELECT station_id, wban, obs_day AS start_day,
+           CASE WHEN apart IS NULL OR apart > 14 THEN 'silence'
+                WHEN least(abs(t - previous) - abs(t * 1.8 + 32 - previous),
+                           abs(later - earlier) - abs(later * 1.8 + 32 - earlier)) > 15.000001
+                THEN 'down'
+                WHEN least(abs(t - previous) - abs(previous * 1.8 + 32 - t),
+                           abs(later - earlier) - abs(earlier * 1.8 + 32 - later)) > 15.000001
+                THEN 'up'
+           END AS opening
+    FROM sides
+), runs AS (
+    SELECT *, lead(opening, 1, 'silence') OVER (PARTITION BY station_id, wban ORDER BY start_day)
+                  AS closing
+    FROM jumps WHERE opening IS NOT NULL
 )
-SELECT station_id, wban, min(obs_day) AS start_day, max(obs_day) AS end_day,
+SELECT d.station_id, d.wban, start_day, max(obs_day) AS end_day,
        count(*)::INTEGER AS run_days, avg(t) AS reported_mean, avg(t * 1.8 + 32) AS converted_mean
-FROM suspects
-GROUP BY station_id, wban, run
-HAVING count(*) >= 3
+FROM daily_temps d
+ASOF JOIN runs r ON d.station_id = r.station_id AND d.wban = r.wban AND obs_day >= start_day
+GROUP BY d.station_id, d.wban, start_day, opening, closing
+HAVING opening || ' to ' || closing IN ('down to up', 'down to silence', 'silence to up')
+       AND count(*) >= 3 AND max(t) <= 50

@@ -1,34 +1,29 @@
 """Means that shed missing-value codes and spikes by sigma clipping, with no fixed range.
 
-Clipping needs only each group's histogram, so the readings are scanned once however many passes
-follow. Short histograms are clipped inside a task; longer ones by repeated aggregation.
+Clipping needs only each group's histogram, so the readings are scanned once however many rounds
+follow. What a group keeps is always a range of temperatures, so a round aggregates the histogram
+within those ranges and writes one row per group.
 """
 
 import itertools
 import sys
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import weighted_avg
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.operators.joins import with_states
-from isotherm.operators.quantiles import MAX_LOCAL_VALUES, has_few_temps
 from isotherm.schema import DEFAULT_COUNTRY, STATE_MONTH, TEMP_TOLERANCE
 from isotherm.sources.workspace import materialize
 
-_RESULT = "state string, month int, kept bigint, removed bigint, rounds int, mean_temp double"
+# Dividing by a power of two loses no digits, and keeps sums of the greatest doubles finite.
+_HEADROOM = 2.0**256
 
 
 def clipped_means(
-    readings: DataFrame,
-    stations: DataFrame,
-    country: str = DEFAULT_COUNTRY,
-    sigmas: float = 3.0,
-    max_local_values: int = MAX_LOCAL_VALUES,
+    readings: DataFrame, stations: DataFrame, country: str = DEFAULT_COUNTRY, sigmas: float = 3.0
 ) -> DataFrame:
     """Per state and month, drop readings beyond ``sigmas`` deviations until none is left."""
     if sigmas < 1:
@@ -40,51 +35,50 @@ def clipped_means(
         .agg(F.count("*").alias("rows"), F.sum("obs_count").alias("weight"))
     )
     counts = materialize(counts, "histogram")
-    clip = _clip_in_tasks if has_few_temps(counts, max_local_values) else _clip_across_tasks
-    return clip(counts, sigmas)
 
-
-def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        temp, weight, rows = (group[name].to_numpy() for name in ("temp", "weight", "rows"))
-        for passes in itertools.count():
-            mean = np.average(temp, weights=weight)
-            deviation = np.sqrt(np.average((temp - mean) ** 2, weights=weight))
-            far = np.abs(temp - mean) > sigmas * deviation + TEMP_TOLERANCE
-            if not far.any():
-                kept = rows.sum()
-                return pd.DataFrame([(*key, kept, group["rows"].sum() - kept, passes, mean)])
-            temp, weight, rows = temp[~far], weight[~far], rows[~far]
-
-    return counts.groupBy(*STATE_MONTH).applyInPandas(clip, _RESULT)
-
-
-def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    temp, weight = F.col("temp"), F.col("weight")
-    gap = F.abs(temp - F.col("mean_temp"))
-    reach = sigmas * F.sqrt(weighted_avg(gap * gap, weight)) + TEMP_TOLERANCE
-    settled = F.col("widest") <= F.col("reach")
-
-    remaining, results = counts, []
-    for passes in itertools.count():
-        means = remaining.groupBy(*STATE_MONTH).agg(weighted_avg(temp, weight).alias("mean_temp"))
-        groups = (
-            remaining.join(materialize(means, "means"), STATE_MONTH)
-            .groupBy(*STATE_MONTH, "mean_temp")
-            .agg(F.sum("rows").alias("kept"), reach.alias("reach"), F.max(gap).alias("widest"))
-        )
-        groups = materialize(groups, "clipping-bounds")
-        results.append(groups.where(settled).withColumn("rounds", F.lit(passes)))
-        unsettled = groups.where(~settled)
+    remaining, history = counts, []
+    for rounds in itertools.count():
+        ranges = materialize(_ranges(remaining, sigmas), "clipping-ranges")
+        history.append(ranges.withColumn("rounds", F.lit(rounds)))
+        unsettled = ranges.where(~F.col("settled")).select(*STATE_MONTH, "low", "high")
         if unsettled.isEmpty():
             break
-        inside = remaining.join(unsettled, STATE_MONTH).where(gap <= F.col("reach"))
-        remaining = materialize(inside.select(counts.columns), "histogram")
+        inside = F.col("temp").between(F.col("low"), F.col("high"))
+        remaining = counts.join(unsettled, STATE_MONTH).where(inside).select(counts.columns)
 
-    sizes = counts.groupBy(*STATE_MONTH).agg(F.sum("rows").alias("rows"))
-    removed = (F.col("rows") - F.col("kept")).alias("removed")
     return (
-        reduce(DataFrame.unionByName, results)
-        .join(sizes, STATE_MONTH)
-        .select(*STATE_MONTH, "kept", removed, "rounds", "mean_temp")
+        reduce(DataFrame.unionByName, history)
+        .groupBy(*STATE_MONTH)
+        .agg(
+            F.min("kept").alias("kept"),
+            (F.max("kept") - F.min("kept")).alias("removed"),
+            F.max("rounds").alias("rounds"),
+            F.max_by("mean_temp", "rounds").alias("mean_temp"),
+        )
+    )
+
+
+def _ranges(counts: DataFrame, sigmas: float) -> DataFrame:
+    """Return each group's mean, the range that it keeps, and whether that is all it has."""
+    temp, weight, mean = F.col("temp"), F.col("weight"), F.col("mean_temp")
+    lowest, highest = F.min(temp), F.max(temp)
+    average = weighted_avg(temp / _HEADROOM, weight) * _HEADROOM
+    means = counts.groupBy(*STATE_MONTH).agg(
+        F.least(F.greatest(average, lowest), highest).alias("mean_temp"),
+        F.greatest(-lowest, highest, F.lit(1.0)).alias("scale"),
+    )
+    # Gaps are squared in units of the greatest magnitude, so that they cannot overflow.
+    gap = temp / F.col("scale") - mean / F.col("scale")
+    reach = sigmas * F.sqrt(weighted_avg(gap * gap, weight)) * F.max("scale") + TEMP_TOLERANCE
+    low, high = F.greatest(F.max(mean) - reach, lowest), F.least(F.max(mean) + reach, highest)
+    return (
+        counts.join(means, STATE_MONTH)
+        .groupBy(*STATE_MONTH)
+        .agg(
+            F.sum("rows").alias("kept"),
+            F.max(mean).alias("mean_temp"),
+            low.alias("low"),
+            high.alias("high"),
+            ((low == lowest) & (high == highest)).alias("settled"),
+        )
     )

@@ -1,36 +1,46 @@
 """Instrument faults: spikes, stuck values, wrong units and lasting shifts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.numbers import array_median, known_values
 from isotherm.operators.cleaning import daily_temps, usable_readings, with_calendar
 from isotherm.operators.joins import with_states
-from isotherm.operators.projection import with_columns_once
-from isotherm.operators.quantiles import MAX_LOCAL_VALUES, has_few_temps, histogram, median_and_mad
-from isotherm.operators.records import record_days, season_median, site_records
+from isotherm.operators.partitioning import as_lookup
+from isotherm.operators.quantiles import ROUNDING, histogram, median_and_mad, rounded, sharpened
 from isotherm.operators.series import best_split, day_runs, score_splits
 from isotherm.schema import DEFAULT_COUNTRY, SITE, TEMP_TOLERANCE
 from isotherm.sources.workspace import materialize
 
+# No daily mean in Celsius is higher than this.
+_MAX_CELSIUS = 50.0
 
-def outliers(
-    readings: DataFrame,
-    max_mads: float = 6.0,
-    min_readings: int = 10,
-    max_local_values: int = MAX_LOCAL_VALUES,
-) -> DataFrame:
-    """Flag readings over ``max_mads`` median absolute deviations from their station's month."""
-    keys = ["station_id", "month"]
-    usable = with_calendar(usable_readings(readings))
-    counts = histogram(usable, keys, F.lit(1))
-    limit = max_mads * F.col("mad") + TEMP_TOLERANCE
-    # Few groups hold an outlier at all, and only those are joined back to the readings.
-    suspects = median_and_mad(counts, keys, has_few_temps(readings, max_local_values)).where(
-        (F.col("weight") >= min_readings) & (F.col("mad") > 0) & (F.col("widest") > limit)
+# Across a longer silence, a change of level may be one of season.
+_MAX_JUMP_DAYS = 14
+
+
+def outliers(readings: DataFrame, max_mads: float = 6.0, min_readings: int = 10) -> DataFrame:
+    """Flag readings over ``max_mads`` median absolute deviations from their station's month.
+
+    The first scan finds, from rounded values, the few groups that may hold an outlier at all.
+    The second fetches their readings, to make the figures exact.
+    """
+    keys, temp = ["station_id", "month"], F.col("temp")
+
+    def figures(rows: DataFrame, values: Column) -> DataFrame:
+        return median_and_mad(histogram(rows.withColumn("temp", values), keys, F.lit(1)), keys)
+
+    usable = with_calendar(usable_readings(readings)).select("seq", *keys, "temp")
+    suspects = figures(usable, rounded(temp)).where(
+        (F.col("weight") >= min_readings)
+        & (F.col("widest") + 2 * ROUNDING > max_mads * (F.col("mad") - 2 * ROUNDING))
     )
+    rows = usable.join(as_lookup(suspects), keys)
+    rows = materialize(rows.select(*usable.columns, sharpened(temp).alias("sharp")), "suspects")
+    limit = max_mads * F.col("mad") + TEMP_TOLERANCE
     return (
-        usable.join(materialize(suspects, "suspect-months"), keys)
-        .where(F.abs(F.col("temp") - F.col("median_temp")) > limit)
+        rows.join(as_lookup(figures(rows, F.col("sharp")).where(F.col("mad") > 0)), keys)
+        .where(F.abs(temp - F.col("median_temp")) > limit)
         .select("seq", *keys, "temp", "median_temp", "mad")
     )
 
@@ -42,20 +52,57 @@ def stuck_runs(readings: DataFrame, min_days: int = 4) -> DataFrame:
 
 
 def celsius_runs(readings: DataFrame, min_days: int = 3, min_gain: float = 15.0) -> DataFrame:
-    """Find runs of ``min_days`` or more that a site seems to have reported in Celsius.
+    """Find runs of ``min_days`` or more reported days that a site seems to have sent in Celsius.
 
-    On such a day, converting to Fahrenheit brings the temperature over ``min_gain`` degrees
-    nearer to the site's usual one. In deep cold the two scales are too close to tell.
+    A change of unit is a jump that converting one side shrinks by over ``min_gain`` degrees,
+    between the two days and also between the medians of three on each side, which a spike does
+    not move. A run lasts from a jump down to the next jump up, however far away that is, or to
+    or from an end of the record or a long silence. In deep cold the scales are too close to tell.
     """
-    days = with_columns_once(record_days(site_records(readings)), usual=season_median())
-    temp, usual = F.col("temp"), F.col("usual")
-    converted = temp * 1.8 + 32
-    gain = F.abs(temp - usual) - F.abs(converted - usual)
-    suspects = days.where(gain > min_gain + TEMP_TOLERANCE)
-    runs = day_runs(
-        suspects, SITE, min_days, reported_mean=F.avg(temp), converted_mean=F.avg(converted)
+    record = Window.partitionBy(*SITE).orderBy("obs_day")
+    near = {step: F.col(f"temp{step:+}") for step in range(-3, 3)}
+    before, after = (
+        array_median(known_values([near[step] for step in side]))
+        for side in (range(-3, 0), range(3))
+    )
+
+    def shrinks(celsius: Column, fahrenheit: Column) -> Column:
+        gain = F.abs(celsius - fahrenheit) - F.abs(_as_fahrenheit(celsius) - fahrenheit)
+        return gain > min_gain + TEMP_TOLERANCE
+
+    jump = (
+        F.when(F.col("apart").isNull() | (F.col("apart") > _MAX_JUMP_DAYS), "silence")
+        .when(shrinks(near[0], near[-1]) & shrinks(after, before), "down")
+        .when(shrinks(near[-1], near[0]) & shrinks(before, after), "up")
+    )
+    runs = (
+        daily_temps(readings)
+        .withColumns({f"temp{step:+}": F.lead("temp", step).over(record) for step in near})
+        .withColumn("apart", F.datediff("obs_day", F.lag("obs_day").over(record)))
+        .withColumn("jump", jump)
+        .withColumns(
+            {"run": F.count("jump").over(record), "next": F.lead("jump", 1, "silence").over(record)}
+        )
+        .groupBy(*SITE, "run")
+        .agg(
+            F.min("obs_day").alias("start_day"),
+            F.max("obs_day").alias("end_day"),
+            F.count("*").cast("int").alias("run_days"),
+            F.avg("temp").alias("reported_mean"),
+            F.max("temp").alias("highest"),
+            F.concat_ws(" to ", F.max("jump"), F.max("next")).alias("ends"),
+        )
     )
-    return runs.withColumnRenamed("days", "run_days")
+    return (
+        runs.where(F.col("ends").isin("down to up", "down to silence", "silence to up"))
+        .where((F.col("run_days") >= min_days) & (F.col("highest") <= _MAX_CELSIUS))
+        .drop("run", "highest", "ends")
+        .withColumn("converted_mean", _as_fahrenheit(F.col("reported_mean")))
+    )
+
+
+def _as_fahrenheit(celsius: Column) -> Column:
+    return celsius * 1.8 + 32
 
 
 def level_shifts(

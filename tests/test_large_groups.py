@@ -1,4 +1,4 @@
-"""The paths that only very large groups take give the same results as the usual ones."""
+"""Jobs stay exact where a group has many rows, many distinct values or long chains."""
 
 import random
 
@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from isotherm.operators.components import connected_components
 from isotherm.operators.ordering import top_per_group
 from isotherm.operators.quantiles import weighted_quantiles
-from isotherm.plans.quality import clipping, faults, queries
-from isotherm.sources.tables import read_table, read_tables
+from isotherm.plans.quality import queries
+from tests.building import numbered, station, write_tables
 from tests.comparing import assert_as_defined, rows_of
 
 
-def test_outliers_from_banded_histograms(spark, sample_dir):
-    outliers = faults.outliers(read_table(spark, sample_dir, "readings"), max_local_values=0)
-    assert_as_defined(outliers, queries.outlier_readings, sample_dir)
-
-
-def test_clipping_by_repeated_aggregation(spark, odd_dir):
-    tables = read_tables(spark, odd_dir, "readings", "stations")
-    means = clipping.clipped_means(*tables, max_local_values=0)
-    assert_as_defined(means, queries.sigma_clipped_means, odd_dir)
+@pytest.mark.parametrize("query", [queries.outlier_readings, queries.sigma_clipped_means])
+def test_temperatures_that_are_all_distinct(spark, tmp_path, query):
+    draw = random.Random(0)
+    shapes = [(20_000, 5), (500, 0.001), *((10 + n % 7, 0.02 * n) for n in range(1, 200))]
+    readings = numbered(
+        (str(name), "0", "20060101", str(draw.gauss(50, spread * draw.choice([1, 1, 1, 3]))), "4")
+        for name, (size, spread) in enumerate(shapes)
+        for _ in range(size)
+    )
+    data_dir = write_tables(tmp_path, readings=readings, stations=[station("0")])
+    assert_as_defined(query(spark, data_dir), query, data_dir)
 
 
 @pytest.mark.parametrize(("midpoint", "expected"), [(False, (1.0, 1.01)), (True, (1.005, 4.505))])

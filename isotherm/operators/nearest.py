@@ -3,12 +3,14 @@
 The targets are indexed by a tree of map cells that is deep only where they are dense. All
 origins descend it together, one equi-join per level. Each carries its ``reach``, a distance
 known to contain enough targets, and forgets the cells that lie beyond it. So an origin meets a
-few dozen targets, whether it lies in a city or in the middle of an ocean.
+few dozen targets, whether it lies in a city or in the middle of an ocean. Targets that are equally
+far to the metre are ranked by name, so in a crowd cells are ruled out by their least name as well.
 
 Reaches are straight lines through the unit sphere, which rank like great-circle distances.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,20 +24,22 @@ from isotherm.sources.workspace import materialize
 POSITION = ["latitude", "longitude"]
 
 # Level 0 has eight cells of 90 degrees. A cell that holds more than _LEAF_SIZE targets is cut
-# into four by four, down to cells of about 60 cm on the last level.
-_LAST_LEVEL = 12
+# into four by four, down to a seventh of a micrometre on the last level. The tree is built a few
+# levels at a time, and only below the cells that are still full.
+_LAST_LEVEL = 23
+_LEVELS_AT_ONCE = 6
 _LEAF_SIZE = 32
 
 # The upper levels have too few cells to shuffle origins by. This many take about 8 MB.
 _MAX_BROADCAST_CELLS = 100_000
 
-# A cell's id packs its level, its row and its column into one number.
-_AXIS_BITS = 28
-_TOP_CELLS = [row << _AXIS_BITS | column for row in range(2) for column in range(4)]
+_TOP_CELLS = """transform(
+    sequence(0L, 7L), n -> named_struct('level', 0, 'row', n div 4, 'column', n % 4))"""
 
 # Distances tie when they agree to the metre, so every reach is extended by two metres.
 _SLACK = 0.002 / EARTH_RADIUS_KM
 _DIAMETER = 2.0
+_ROUNDING_ERROR = 4e-15
 
 _LOCATION = [*POSITION, "x", "y", "z"]
 
@@ -65,13 +69,20 @@ def nearest(
     ``position`` from 1, ``distance_km``, and a struct ``target`` of the ``tie_break`` columns,
     which order the targets that are equally far to the metre.
     """
+    met = contests(origins, targets, count, tie_break)
+    return top_per_group(met, ["spot"], [whole_metres(F.col("distance_km")), "target"], count)
+
+
+def contests(
+    origins: DataFrame, targets: DataFrame, count: int, tie_break: Sequence[str]
+) -> DataFrame:
+    """Return the ``spot, target, distance_km`` that ``nearest`` has to rank."""
     # Targets at one spot are equally far from everything, so only the first few can ever win.
-    contenders = top_per_group(targets, POSITION, tie_break, count).select(
-        *POSITION, F.struct(*tie_break).alias("target")
-    )
+    contenders = top_per_group(
+        targets.withColumn("finest_cell", _cell(str(_LAST_LEVEL))), ["finest_cell"], tie_break, count
+    ).select(*POSITION, F.struct(*tie_break).alias("target"))
     contenders = materialize(contenders, "targets")
-    tree = materialize(_build_tree(contenders), "cell-tree")
-    cells_per_level = dict(tree.groupBy("level").count().collect())
+    tree, cells_per_level = _build_tree(contenders)
     depth = max(cells_per_level, default=0)
 
     spots = spread(with_spot(origins.select(*POSITION).distinct()), "spot")
@@ -80,53 +91,67 @@ def nearest(
         parts = tree.where(F.col("level") == level)
         is_small = cells_per_level[level] <= _MAX_BROADCAST_CELLS
         search = _descend(search, F.broadcast(parts) if is_small else parts, count)
+        if level % _LEVELS_AT_ONCE == 0:
+            search = spread(materialize(search, "search"), "spot")
 
     leaves = tree.where((F.col("size") <= _LEAF_SIZE) | (F.col("level") == _LAST_LEVEL))
     residents = (
-        _with_cells(contenders, depth)
+        _with_cells(contenders, 0, depth)
         .join(leaves, "cell", "semi")
         .select("cell", "target", *POSITION)
         .toDF("cell", "target", "target_latitude", "target_longitude")
     )
     distance = distance_km(*map(F.col, [*POSITION, "target_latitude", "target_longitude"]))
-    met = (
+    return (
         with_columns_once(search.join(residents, "cell"), distance_km=distance)
         .where(2 * F.sin(F.col("distance_km") / (2 * EARTH_RADIUS_KM)) <= F.col("reach"))
         .select("spot", "target", "distance_km")
     )
-    return top_per_group(met, ["spot"], [whole_metres(F.col("distance_km")), "target"], count)
 
 
 def _cell(level: str) -> Column:
-    """Return the id of the cell in which a row's position lies on the given level."""
+    """Return the cell in which a row's position lies on the given level."""
 
     def index(degrees: str, quadrants: int) -> str:
         per_quadrant = f"shiftleft(1L, 2 * ({level}))"
         return f"least(floor(({degrees}) / 90 * {per_quadrant}), {quadrants} * {per_quadrant} - 1)"
 
     row, column = index("latitude + 90", 2), index("longitude + 180", 4)
-    return F.expr(
-        f"shiftleft(shiftleft(bigint({level}), {_AXIS_BITS}) + {row}, {_AXIS_BITS}) + {column}"
-    )
+    return F.expr(f"named_struct('level', {level}, 'row', {row}, 'column', {column})")
 
 
-def _with_cells(points: DataFrame, depth: int) -> DataFrame:
-    """Repeat each point for every ``level`` down to ``depth``, with its ``cell`` and vector."""
+def _with_cells(points: DataFrame, top: int, bottom: int) -> DataFrame:
+    """Repeat each point for every ``level`` of a range, with its ``cell`` and vector."""
     return (
         points.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+        .withColumn("level", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
         .withColumn("cell", _cell("level"))
     )
 
 
-def _build_tree(targets: DataFrame) -> DataFrame:
-    """Return the ``size`` and bounding box of every top cell and of every part of a full one."""
+def _build_tree(targets: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Return every top cell and every part of a full one, and their number on each level."""
+    tiers, cells_per_level = [], {}
+    for top in range(0, _LAST_LEVEL, _LEVELS_AT_ONCE):
+        bottom = top + _LEVELS_AT_ONCE - 1
+        tiers.append(materialize(_describe_cells(targets, top, bottom), "cell-tree"))
+        levels = tiers[-1].groupBy("level").agg(F.count("*"), F.max("size")).collect()
+        cells_per_level |= {level: cells for level, cells, _ in levels}
+        if not any(level == bottom and size > _LEAF_SIZE for level, _, size in levels):
+            break
+        full = tiers[-1].where((F.col("level") == bottom) & (F.col("size") > _LEAF_SIZE))
+        targets = targets.join(full.select("cell"), _cell(str(bottom)) == F.col("cell"), "semi")
+    return reduce(DataFrame.unionByName, tiers), cells_per_level
+
+
+def _describe_cells(targets: DataFrame, top: int, bottom: int) -> DataFrame:
+    """Return the ``size``, ``least_target`` and bounding box of the cells of some levels."""
     box = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"]
     parent = F.when(F.col("level") > 0, _cell("level - 1"))
     return (
-        _with_cells(targets, _LAST_LEVEL)
+        _with_cells(targets, top, bottom)
         .groupBy("level", "cell", parent.alias("parent"))
-        .agg(F.count("*").alias("size"), *box)
+        .agg(F.count("*").alias("size"), F.min("target").alias("least_target"), *box)
         .withColumn("parent_size", F.sum("size").over(Window.partitionBy("parent")))
         .where((F.col("level") == 0) | (F.col("parent_size") > _LEAF_SIZE))
         .drop("parent_size")
@@ -138,25 +163,30 @@ def _start_search(origins: DataFrame, tree: DataFrame, depth: int, count: int) -
 
     The first reach covers the smallest cell around the origin that holds enough targets.
     """
-    own_cells = _with_cells(origins, depth).join(tree.where(F.col("size") >= count), "cell", "left")
+    sufficient = tree.where(F.col("size") >= count)
+    own_cells = _with_cells(origins, 0, depth).join(sufficient, "cell", "left")
     reach = F.coalesce(F.min(F.expr(_FAR)), F.lit(_DIAMETER)) + _SLACK
     return (
         own_cells.groupBy("spot")
         .agg(*(F.first(name).alias(name) for name in _LOCATION), reach.alias("reach"))
-        .withColumn("cell", F.explode(F.lit(_TOP_CELLS).cast("array<bigint>")))
+        .withColumn("cell", F.explode(F.expr(_TOP_CELLS)))
         .join(F.broadcast(tree.where(F.col("level") == 0)), "cell")
         .withColumns({"known": F.col("size"), "near": F.expr(_NEAR), "far": F.expr(_FAR)})
         .where(F.col("near") <= F.col("reach"))
-        .select("spot", *_LOCATION, "reach", "cell", "known", "near", "far")
+        .withColumnRenamed("least_target", "leader")
+        .select("spot", *_LOCATION, "reach", "cell", "known", "leader", "near", "far")
     )
 
 
 def _descend(search: DataFrame, parts: DataFrame, count: int) -> DataFrame:
-    """Replace each origin's full cells by their parts, then shorten its reach."""
+    """Replace each origin's full cells by their parts, then shorten its reach.
+
+    A cell is also dropped if the leaders of ``count`` others are sure to rank before its own.
+    """
     within_reach = F.col("near") <= F.col("reach")
-    by_far = Window.partitionBy("spot").orderBy("far")
+    by_far = Window.partitionBy("spot").orderBy("at_worst")
     all_cells = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sufficient = F.when(F.col("known_so_far") >= count, F.col("far") + _SLACK)
+    sufficient = F.when(F.sum("known").over(by_far) >= count, F.max("far").over(by_far) + _SLACK)
     return (
         search.withColumnRenamed("cell", "parent")
         .join(parts, "parent", "left")
@@ -166,12 +196,26 @@ def _descend(search: DataFrame, parts: DataFrame, count: int) -> DataFrame:
             "reach",
             "coalesce(cell, parent) AS cell",
             "coalesce(size, known) AS known",
+            "coalesce(least_target, leader) AS leader",
             f"if(cell IS NULL, near, {_NEAR}) AS near",
             f"if(cell IS NULL, far, {_FAR}) AS far",
         )
         .where(within_reach)
-        .withColumn("known_so_far", F.sum("known").over(by_far))
-        .withColumn("reach", F.least("reach", F.min(sufficient).over(all_cells)))
+        .withColumn("at_worst", _rank(F.col("far") + _ROUNDING_ERROR))
+        .withColumn("sufficient", sufficient)
+        .withColumns(
+            {
+                "reach": F.least("reach", F.min("sufficient").over(all_cells)),
+                "bar": F.nth_value("at_worst", count).over(all_cells),
+            }
+        )
         .where(within_reach)
-        .drop("known_so_far")
+        .where(F.col("bar").isNull() | (_rank(F.col("near") - _ROUNDING_ERROR) <= F.col("bar")))
+        .drop("at_worst", "sufficient", "bar")
     )
+
+
+def _rank(line: Column) -> Column:
+    """Return what a cell's leader would be ranked by, at the end of this straight line."""
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.least(line / _DIAMETER, F.lit(1.0)))
+    return F.struct(whole_metres(distance).alias("metres"), "leader")

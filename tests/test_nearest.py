@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from isotherm.operators.nearest import contests
 from isotherm.plans.spatial import queries
-from tests.building import station, write_tables
+from tests.building import frame, station, write_tables
 from tests.comparing import assert_as_defined
 
 
@@ -46,3 +47,9 @@ def test_search_is_exact(spark, tmp_path, query, name):
     ]
     data_dir = write_tables(tmp_path, stations=stations)
     assert_as_defined(query(spark, data_dir), query, data_dir)
+
+
+def test_a_crowd_within_a_metre_is_not_compared_pair_by_pair(spark):
+    points = np.random.default_rng(0).normal((40, -100), 1e-6, (5_000, 2)).tolist()
+    sites = frame(spark, "stations", [station(str(n), position=at) for n, at in enumerate(points)])
+    assert contests(sites, sites, 6, ["station_id"]).count() < 200 * len(points)

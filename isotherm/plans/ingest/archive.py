@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.dates import day_of, month_start
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.filters import require_non_empty
 from isotherm.schema import FEED_ORDER, MEASURES, READING_FIELDS, SITE, ddl
 from isotherm.sources.stored_table import StoredTable
+from isotherm.sources.workspace import materialize, temporary_results
 
 _KEY = [*SITE, "obs_date"]
 
@@ -19,12 +21,12 @@ class ReadingArchive:
 
     Corrections are scattered over all years, so rewriting every partition that a batch touches
     would rewrite the archive each time. A merge therefore stores only the batch's winners.
-    Readers lay those over the years they touch, until ``compact`` does so for good.
+    Readers lay those over the months they touch, until ``compact`` does so for good.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        year = F.coalesce(F.substring("obs_date", 1, 4).try_cast("int"), F.lit(0))
-        self._settled = StoredTable(spark, f"{path}/settled", _ROW, partition_by=year)
+        month = F.coalesce(month_start(day_of(F.col("obs_date"))).cast("string"), F.lit("undated"))
+        self._settled = StoredTable(spark, f"{path}/settled", _ROW, month, gather=True)
         self._recent = StoredTable(spark, f"{path}/recent", _ROW)
 
     def start_from(self, readings: DataFrame) -> None:
@@ -39,10 +41,11 @@ class ReadingArchive:
         self._recent.append(winners.withColumn("archived", F.lit(False)), batch)
 
     def compact(self) -> None:
-        """Rewrite the years that merges have touched, so that reading them needs no shuffle."""
+        """Rewrite the months that merges have touched, so that reading them needs no join."""
         recent = self._recent.read()
-        years = self._settled.partitions_of(recent)
-        self._settled.replace(_overlay(self._settled.read(years), recent), partitions=years)
+        months = self._settled.partitions_of(recent)
+        with temporary_results(recent.sparkSession):
+            self._settled.replace(_overlay(self._settled.read(months), recent), partitions=months)
         self._recent.replace(recent.limit(0))
 
     def current(self) -> DataFrame:
@@ -60,5 +63,8 @@ class ReadingArchive:
 
 
 def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    versions = settled.unionByName(recent)
-    return last_per_key(versions, _KEY, FEED_ORDER, archived=F.bool_or("archived"))
+    """Shuffle only the rows that have rivals. Spark broadcasts the keys if they are few enough."""
+    keys = materialize(recent.select(*_KEY).distinct(), "recent-keys")
+    rivals = settled.join(keys, _KEY, "semi").unionByName(recent)
+    winners = last_per_key(rivals, _KEY, FEED_ORDER, archived=F.bool_or("archived"))
+    return settled.join(keys, _KEY, "anti").unionByName(winners)

@@ -19,27 +19,28 @@ class MonthlyTotals:
     """Totals per state, year and month over one usable reading per site and day.
 
     Three tables feed each other: every version of every site day, totals per site and month,
-    and totals per state and month. A batch recomputes only the rows it touches in the last two.
-    Nothing is ever subtracted, so the totals do not drift, and batches may be repeated or
-    reordered at will.
+    and totals per state and month. All are partitioned by month, as ``yyyyMM``, and a batch
+    reads and rewrites only the months it touches. Nothing is ever subtracted, so the totals do
+    not drift, and batches may be repeated or reordered at will.
     """
 
     def __init__(self, stations: DataFrame, path: str, country: str = DEFAULT_COUNTRY) -> None:
-        def by_year(name: str, schema: str) -> StoredTable:
-            return StoredTable(stations.sparkSession, f"{path}/{name}", schema, F.col("year"))
+        def by_month(name: str, schema: str) -> StoredTable:
+            month = 100 * F.col("year") + F.col("month")
+            return StoredTable(stations.sparkSession, f"{path}/{name}", schema, month, gather=True)
 
         self._stations, self._country = stations, country
         site_month = "station_id string, wban string, year int, month int"
-        self._versions = by_year(
+        self._versions = by_month(
             "site_days",
             f"{site_month}, obs_day date, temp double, obs_count double, "
             "received_at timestamp, message_id bigint",
         )
-        self._site_months = by_year(
+        self._site_months = by_month(
             "site_months",
             f"{site_month}, reading_rows bigint, total_temp double, total_count double",
         )
-        self.totals = by_year(
+        self.totals = by_month(
             "totals",
             "state string, year int, month int, site_days bigint, total_count double, "
             "mean_temp double",
@@ -58,22 +59,14 @@ class MonthlyTotals:
         self._versions.append(incoming, batch)
         with temporary_results(messages.sparkSession):
             touched = materialize(incoming.select(*_SITE_MONTH).distinct(), "touched")
-            years = self.totals.partitions_of(touched)
-            versions = self._versions.read(years).join(touched, _SITE_MONTH, "semi")
-            site_totals = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)
-            _upsert(self._site_months, years, touched, site_totals)
-
-            months = touched.select(*_MONTH).distinct()
-            site_totals = self._site_months.read(years).join(months, _MONTH, "semi")
-            _upsert(self.totals, years, months, self._by_state(site_totals))
+            months = self.totals.partitions_of(touched)
+            versions = self._versions.read(months).join(touched, _SITE_MONTH, "semi")
+            changed = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)
+            unchanged = self._site_months.read(months).join(touched, _SITE_MONTH, "anti")
+            self._site_months.replace(unchanged.unionByName(changed), partitions=months)
+            self.totals.replace(self._by_state(self._site_months.read(months)), partitions=months)
 
     def _by_state(self, site_months: DataFrame) -> DataFrame:
         in_states = with_states(site_months, self._stations, self._country)
         means = weighted_mean(merge_totals(in_states, ["state", *_MONTH]), "mean_temp")
         return means.withColumnRenamed("reading_rows", "site_days").drop("total_temp")
-
-
-def _upsert(table: StoredTable, years: list[str], keys: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in the place of those that match ``keys``, all of which lie in ``years``."""
-    unchanged = table.read(years).join(keys, keys.columns, "anti")
-    table.replace(unchanged.unionByName(rows), partitions=years)

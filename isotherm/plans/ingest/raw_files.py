@@ -15,9 +15,18 @@ from isotherm.operators.parsing import (
     split_reading_lines,
     value_defect,
 )
+from isotherm.sources import files
 from isotherm.sources.stored_table import StoredTable
-from isotherm.sources.text import file_name_of, number_lines, scan_readings
-from isotherm.sources.workspace import temporary_results
+from isotherm.sources.text import (
+    count_in_tasks,
+    file_name_of,
+    number_lines,
+    same_tasks,
+    scan_readings,
+    split_sizes,
+    with_positions,
+)
+from isotherm.sources.workspace import materialize, temporary_results
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -57,18 +66,27 @@ class LoadedReadings:
         )
 
     def load(self, paths: Sequence[str]) -> None:
-        """Load files, replacing the rows of any loaded before under the same names."""
+        """Load files, replacing the rows of any loaded before under the same names.
+
+        One pass counts the readings of each split and finds the malformed lines. The second
+        can then number the readings as it writes them.
+        """
         names = [file_name_of(path) for path in paths]
         if len(set(names)) < len(names):
             raise ValueError(f"the files of one load need distinct names: {names}")
         lines = scan_readings(self._spark, paths)
         lines = split_reading_lines(drop_header_lines(lines, READING_HEADER))
-        malformed = lines.withColumn("reason", layout_defect()).dropna(subset="reason")
-        accepted = lines.where(layout_defect().isNull()).drop("line")
-        with temporary_results(self._spark):
+        well_formed = F.col("reason").isNull()
+        lines = count_in_tasks(lines.withColumn("reason", layout_defect()), well_formed)
+        with temporary_results(self._spark), same_tasks(self._spark):
+            bad_line = F.when(~well_formed, F.col("line")).alias("line")
+            sizes = materialize(split_sizes(lines, "reason", bad_line), "split-sizes")
+            numbered = with_positions(lines.where(well_formed), sizes.where(well_formed))
+            copy = F.explode(F.sequence(F.lit(1), "rows"))
+            malformed = sizes.where(~well_formed).withColumn("copy", copy)
             side_by_side(
                 self._spark,
-                lambda: self.readings.replace(number_lines(accepted), partitions=names),
+                lambda: self.readings.replace(numbered, partitions=names),
                 lambda: self.quarantine.replace(malformed, partitions=names),
             )
 
@@ -86,12 +104,21 @@ class LastReadings:
         )
 
     def load(self, path: str) -> None:
-        """Upsert one file, in any order. A file whose name is recorded as done is not read."""
+        """Upsert one file, in any order.
+
+        A file whose name is recorded as done is not read; if its size has changed, that is an error.
+        """
         name = file_name_of(path)
-        if self.table.has_batch(name):
+        loaded_bytes = self.table.batch_number(name)
+        if loaded_bytes is not None and not files.exists(self._spark, path):
+            return
+        size = files.describe(self._spark, path)["bytes"]
+        if loaded_bytes == size:
             return
+        if loaded_bytes is not None:
+            raise ValueError(f"{name} had {loaded_bytes} bytes when it was loaded, and has {size}")
         readings = parse_readings(scan_readings(self._spark, [path]), skip_malformed=True)
         arrived = last_per_key(readings.drop("wban"), ["station_id"], lines_seen=F.count("*"))
         rivals = self.table.read().unionByName(arrived.drop("seq"))
         merged = last_per_key(rivals, ["station_id"], "file_name", lines_seen=F.sum("lines_seen"))
-        self.table.replace(merged, batch=name)
+        self.table.replace(merged, batch=(name, size))

@@ -1,6 +1,7 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a file, as opposed to a folder or nothing."""
+    fs, location = _locate(spark, path)
+    return fs.isFile(location)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Return a path's full URI, without an empty authority. The file system is not asked."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets and stars for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder, without those that Spark treats as hidden."""
     fs, location = _locate(spark, folder)

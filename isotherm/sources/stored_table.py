@@ -14,10 +14,13 @@ from isotherm.sources import files
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
+# A change is named, or numbered within a named series whose numbers only rise.
+Batch = str | tuple[str, int]
+
 
 class _Version(NamedTuple):
     number: int
-    batches: list[str]
+    batches: dict[str, int]
     folders: dict[str, list[str]]
 
 
@@ -26,21 +29,28 @@ class StoredTable:
 
     A change writes new folders and then publishes the next list. Readers therefore see all of
     it or none, and a change may be computed from the table it replaces. A change that names a
-    ``batch`` is recorded in the same list, and skipped if it comes again. Nothing is ever
-    deleted. A table has one writer at a time.
+    ``batch`` is recorded in the same list, and skipped if it comes again; of a series only the
+    highest number is kept. Nothing is ever deleted. A table has one writer at a time.
 
     With ``partition_by``, a never-null expression of few values, readers and writers can
-    confine themselves to some partitions, which they name by those values as text.
+    confine themselves to some partitions, which they name by those values as text. Where there
+    are dozens, ``gather`` shuffles rows before a write, so that not every task writes to each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Column | None = None,
+        gather: bool = False,
     ) -> None:
         self._spark = spark
+        self._gather = gather
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = None if partition_by is None else partition_by.cast("string")
-        self._seen = _Version(0, [], {})
+        self._seen = _Version(0, {}, {})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows as of now. A table that was never written is empty."""
@@ -55,9 +65,14 @@ class StoredTable:
             return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
-    def has_batch(self, batch: str) -> bool:
-        """Tell whether a change of this name has been applied."""
-        return batch in self._latest().batches
+    def has_batch(self, batch: Batch) -> bool:
+        """Tell whether this change, or a later one of its series, has been applied."""
+        name, number = _numbered(batch)
+        return self._latest().batches.get(name, number - 1) >= number
+
+    def batch_number(self, name: str) -> int | None:
+        """Return the number with which a change of this name was last applied."""
+        return self._latest().batches.get(name)
 
     def partitions(self) -> list[str]:
         """Return the partitions that hold rows."""
@@ -67,16 +82,23 @@ class StoredTable:
         """Return the partitions into which ``rows`` fall."""
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
         self._commit(rows, batch, replaced=())
 
     def replace(
-        self, rows: DataFrame, batch: str | None = None, partitions: Collection[str] | None = None
+        self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Put ``rows`` in the place of the given partitions, by default of the whole table."""
         self._commit(rows, batch, replaced=partitions)
 
+    def compact(self, partitions: Collection[str], max_folders: int = 8) -> None:
+        """Rewrite those of some partitions that appends have spread over too many folders."""
+        folders = self._latest().folders
+        scattered = [name for name in partitions if len(folders.get(name, [])) > max_folders]
+        if scattered:
+            self.replace(self.read(scattered), partitions=scattered)
+
     def unused_folders(self) -> list[str]:
         """Return the data folders that the current version does not need, for housekeeping."""
         current = self._latest().folders.values()
@@ -100,15 +122,17 @@ class StoredTable:
     def _version_path(self, number: int) -> str:
         return f"{self._path}/versions/{number:012d}.json"
 
-    def _commit(self, rows: DataFrame, batch: str | None, replaced: Collection[str] | None) -> None:
-        old = self._latest()
-        if batch in old.batches:
+    def _commit(
+        self, rows: DataFrame, batch: Batch | None, replaced: Collection[str] | None
+    ) -> None:
+        if batch is not None and self.has_batch(batch):
             return
+        old = self._latest()
         kept = [] if replaced is None else [name for name in old.folders if name not in replaced]
         folders = {partition: list(old.folders[partition]) for partition in kept}
         for partition, folder in self._write(rows).items():
             folders.setdefault(partition, []).append(folder)
-        batches = old.batches if batch is None else [*old.batches, batch]
+        batches = old.batches if batch is None else old.batches | dict([_numbered(batch)])
         new = _Version(old.number + 1, batches, folders)
         files.write_new_text(self._spark, self._version_path(new.number), json.dumps(new._asdict()))
 
@@ -120,8 +144,14 @@ class StoredTable:
         if self._partition_by is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
-        rows.withColumn(_PARTITION, self._partition_by).write.partitionBy(_PARTITION).parquet(path)
+        rows = rows.withColumn(_PARTITION, self._partition_by)
+        rows = rows.hint("rebalance", _PARTITION) if self._gather else rows
+        rows.write.partitionBy(_PARTITION).parquet(path)
         return {
             unquote(name.removeprefix(f"{_PARTITION}=")): f"{folder}/{name}"
             for name in files.list_names(self._spark, path)
         }
+
+
+def _numbered(batch: Batch) -> tuple[str, int]:
+    return (batch, 0) if isinstance(batch, str) else batch

@@ -2,15 +2,19 @@
 
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.text import before_tab
+from isotherm.session import session_setting
+from isotherm.sources import files
 from isotherm.sources.workspace import materialize
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _PARTITION_PREFIX = "file_name="
 
 
@@ -25,37 +29,64 @@ def file_name_of(path: str) -> str:
 def scan_readings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read reading files as one sequence of ``file_name, seq, line``.
 
-    Each path is a text file, or a folder that holds one in numbered parts; a missing path is
-    an error. ``seq`` sorts the lines by path, in the order given, and then by their place in
-    the file, however Spark splits and schedules it. It is not a line number.
+    Each path is a text file, or a folder that holds one in numbered parts. A missing path is an
+    error, and so is one that Spark would skip for its name. All paths make a single scan.
+    ``seq`` sorts the lines by path, in the order given, and then by their place in the file,
+    however Spark splits and schedules it. It is not a line number.
     """
     if isinstance(paths, str) or not paths:
         raise ValueError("expected a non-empty list of reading paths")
-    scans = [_scan_file(spark, path, rank) for rank, path in enumerate(paths)]
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _scan_file(spark: SparkSession, path: str, rank: int) -> DataFrame:
-    lines = spark.read.text(path)
-    if len({posixpath.dirname(part) for part in lines.inputFiles()}) > 1:
-        raise ValueError(f"{path} spans several folders, so its lines have no order")
-    return lines.select(
-        F.lit(file_name_of(path)).alias("file_name"),
-        _input_order(rank).alias("seq"),
-        F.col("value").alias("line"),
+    lines = _scan(spark, paths)
+    # Spark holds this list of files in one process already, so it is small enough to broadcast.
+    parts = F.broadcast(_ranked_parts(spark, paths, lines.inputFiles()))
+    rank = F.coalesce("rank", F.raise_error(F.concat(F.lit("unexpected file "), "uri")))
+    return (
+        lines.selectExpr(
+            "value AS line",
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS start",
+            "monotonically_increasing_id() AS row",
+        )
+        .join(parts, "uri", "left")
+        .withColumn("split", F.struct(rank.alias("rank"), "start"))
+        .select("file_name", F.struct("split", "row").alias("seq"), "line")
     )
 
 
-def _input_order(rank: int) -> Column:
-    part = F.col("_metadata.file_name")
-    split = F.struct(
-        F.lit(rank).alias("rank"),
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    distinct = {files.uri_of(spark, path): files.literal(path) for path in paths}
+    return spark.read.text(list(distinct.values()), recursiveFileLookup=True)
+
+
+def _ranked_parts(spark: SparkSession, paths: Sequence[str], found: list[str]) -> DataFrame:
+    """Return the ``uri, rank, file_name`` of the files found, ranked in input order."""
+    uris = [files.uri_of(spark, path) for path in paths]
+    parts_of = {uri: [] for uri in uris}
+    for part in (uri.replace(":///", ":/", 1) for uri in found):
+        owners = {part, posixpath.dirname(part)} & parts_of.keys()
+        if len(owners) != 1:
+            raise ValueError(f"{part} lies in several folders of the input, so it has no order")
+        parts_of[owners.pop()].append(part)
+
+    ranked = []
+    for path, uri in zip(paths, uris):
+        if not parts_of[uri]:
+            _refuse_skipped(spark, path)
         # Shorter names go first, so that part-99999 precedes part-100000.
-        F.octet_length(part).alias("part_width"),
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
-    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row"))
+        ranked += [(part, path) for part in sorted(parts_of[uri], key=lambda p: (len(p), p))]
+    rows = [
+        {"uri": spelling, "rank": rank, "file_name": file_name_of(path)}
+        for rank, (part, path) in enumerate(ranked)
+        for spelling in (part, part.replace(":/", ":///", 1))
+    ]
+    schema = pa.schema({"uri": pa.string(), "rank": pa.int32(), "file_name": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _refuse_skipped(spark: SparkSession, path: str) -> None:
+    """Fail if a path in which Spark found no file is itself a file with content."""
+    if files.is_file(spark, path) and files.describe(spark, path)["bytes"]:
+        raise ValueError(f"Spark takes {path} for a hidden file; rename it to have it read")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -65,22 +96,43 @@ def number_lines(lines: DataFrame) -> DataFrame:
     counted where they were read, and only one count per file split is sorted, so no file has
     to pass through a single task.
     """
-    counted = lines.select("*", "seq.split", F.monotonically_increasing_id().alias("row"))
-    counted = materialize(counted.drop("seq"), "counted-lines")
+    counted = materialize(count_in_tasks(lines, F.lit(True)), "counted-lines")
+    return with_positions(counted, split_sizes(counted))
+
+
+def count_in_tasks(lines: DataFrame, counts: Column) -> DataFrame:
+    """Replace ``seq`` by its ``split``, and a ``row`` that rises by one on each row that counts."""
+    row = F.when(counts, F.monotonically_increasing_id())
+    return lines.select("*", "seq.split", row.alias("row")).drop("seq")
+
+
+def split_sizes(counted: DataFrame, *also_by: str | Column) -> DataFrame:
+    """Return the number of ``rows`` and the ``last_row`` of each split."""
+    sizes = F.count("*").alias("rows"), F.max("row").alias("last_row")
+    return counted.groupBy("file_name", "split", *also_by).agg(*sizes)
+
+
+def with_positions(counted: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Turn ``split`` and ``row`` into the ``position`` within the file."""
     so_far = Window.partitionBy("file_name").orderBy("split")
-    splits = (
-        counted.groupBy("file_name", "split")
-        .agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-        .select("split", (F.sum("rows").over(so_far) - F.col("last_row")).alias("offset"))
-    )
-    rest = [name for name in lines.columns if name not in ("file_name", "seq")]
+    offsets = sizes.select("split", (F.sum("rows").over(so_far) - F.col("last_row")).alias("offset"))
+    rest = [name for name in counted.columns if name not in ("file_name", "split", "row")]
     position = (F.col("row") + F.col("offset")).alias("position")
-    return counted.join(splits, "split").select("file_name", position, *rest)
+    # There is one offset per split, and Spark has planned each of those in one process already.
+    return counted.join(F.broadcast(offsets), "split").select("file_name", position, *rest)
+
+
+def same_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have all scans of a block deal files to tasks alike, even if executors come or go."""
+    least = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return session_setting(spark, _MIN_SPLITS_SETTING, str(least))
 
 
 def scan_stations(spark: SparkSession, path: str) -> DataFrame:
     """Read a station file, or every file under a folder, as ``line`` cut at its first tab."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = _scan(spark, [path])
+    if not lines.inputFiles():
+        _refuse_skipped(spark, path)
     return lines.select(before_tab(F.col("value")).alias("line"))
 
 

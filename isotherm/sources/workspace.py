@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.session import session_setting
 from isotherm.sources.files import scratch_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,18 +56,12 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, not at some garbage collection.
 
     A job that materializes step after step then needs disk for its largest step only.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def save_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The loading jobs under reruns, stops and reordered input. Raw lines are made up."""
 
-from datetime import UTC, datetime
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -12,10 +13,12 @@ from isotherm.plans.ingest.raw_files import LastReadings, LoadedReadings
 from isotherm.plans.registry.queries import apply_station_updates
 from isotherm.plans.registry.updates import StationList
 from isotherm.sources.tables import read_table
-from tests.building import frame, numbered, station, write_lines
+from tests.building import daily, frame, numbered, station, write_lines
 from tests.comparing import assert_as_defined, rows_of
 from tests.incremental import Stopped, shuffled_batches, stopping_at_commit
 
+CORRECTION = (1, datetime(2010, 1, 1, tzinfo=UTC), "1", "0", "20060101", "20", "1")
+
 
 def batches_of(spark, data_dir, table):
     return [spark.createDataFrame(batch) for batch in shuffled_batches(data_dir, table, 3)]
@@ -57,12 +60,12 @@ def test_last_readings_survive_a_stop_a_replay_and_files_out_of_order(spark, tmp
 
 
 def test_the_daily_table_accounts_for_every_reading_after_a_rerun(spark, odd_dir, tmp_path):
-    readings, daily = read_table(spark, odd_dir, "readings"), DailyTable(spark, str(tmp_path))
-    daily.rebuild(readings)
-    daily.rebuild(readings)
+    readings, table = read_table(spark, odd_dir, "readings"), DailyTable(spark, str(tmp_path))
+    table.rebuild(readings)
+    table.rebuild(readings)
 
-    quarantine = daily.quarantine.read()
-    versions = sum(row.versions for row in daily.days.read().collect())
+    quarantine = table.quarantine.read()
+    versions = sum(row.versions for row in table.days.read().collect())
     assert versions + quarantine.count() == readings.count()
     assert quarantine.drop("reason").exceptAll(readings).isEmpty()
     assert quarantine.where("reason IS NULL").isEmpty()
@@ -97,17 +100,52 @@ def test_monthly_totals_ignore_batching_and_stops(spark, odd_dir, tmp_path):
     assert_as_defined(monthly.totals.read(), queries.refresh_monthly_totals, odd_dir)
 
 
-def test_a_correction_leaves_no_trace_and_other_years_alone(spark, tmp_path):
+def test_a_correction_leaves_no_trace_and_other_months_alone(spark, tmp_path):
     readings = [("1", "0", "20060101", "10", "1e30"), ("1", "0", "20060102", "30", "1")]
-    readings += [("1", "0", "20070101", "70", "2")]
+    readings += [("1", "0", "20060201", "50", "2"), ("1", "0", "20070101", "70", "2")]
     monthly = MonthlyTotals(frame(spark, "stations", [station("1")]), str(tmp_path))
     monthly.start_from(frame(spark, "readings", numbered(readings)))
-    untouched = monthly.totals.read(["2007"]).inputFiles()
+    before = set(tmp_path.rglob("*.parquet"))
+
+    monthly.merge(frame(spark, "reading_feed", [CORRECTION]))
+    assert rows_of(monthly.totals.read()) == [
+        ("CA", 2006, 1, 2, 2, 25),
+        ("CA", 2006, 2, 1, 2, 50),
+        ("CA", 2007, 1, 1, 2, 70),
+    ]
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert {path.parent.name for path in written} == {"part=200601"}
 
-    correction = (1, datetime(2010, 1, 1, tzinfo=UTC), "1", "0", "20060101", "20", "1")
-    monthly.merge(frame(spark, "reading_feed", [correction]))
-    assert rows_of(monthly.totals.read()) == [("CA", 2006, 1, 2, 2, 25), ("CA", 2007, 1, 1, 2, 70)]
-    assert monthly.totals.read(["2007"]).inputFiles() == untouched
+
+def test_a_small_feed_is_laid_over_the_archive_without_shuffling_it(spark, tmp_path, capsys):
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.start_from(frame(spark, "readings", numbered(daily("1", date(2006, 1, 1), range(90)))))
+    archive.merge(frame(spark, "reading_feed", [CORRECTION]))
+    archive.current().explain()
+    joins = re.findall(r"(\w+Join) .*(Left\w+)", capsys.readouterr().out)
+    assert joins == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
+
+    before = set(tmp_path.glob("settled/**/*.parquet"))
+    archive.compact()
+    written = set(tmp_path.glob("settled/**/*.parquet")) - before
+    assert {path.parent.name for path in written} == {"part=2006-01-01"}
+
+
+def test_a_finished_file_that_has_grown_is_refused(spark, tmp_path):
+    last = LastReadings(spark, str(tmp_path / "store"))
+    last.load(write_lines(tmp_path / "2010.txt", ["1 0 201001 5 4"]))
+    with pytest.raises(ValueError, match="2010.txt had 15 bytes"):
+        last.load(write_lines(tmp_path / "2010.txt", ["1 0 201001 5 4", "1 0 201002 6 4"]))
+
+
+def test_loaded_positions_skip_malformed_lines_in_every_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    lines = [f"{number} 0 200601 5 4" if number % 3 else "cut" for number in range(300)]
+    loaded = LoadedReadings(spark, str(tmp_path / "store"))
+    loaded.load([write_lines(tmp_path / "a.txt", lines)])
+    kept = sorted(loaded.readings.read().select("position", "station_id").collect())
+    assert kept == numbered((line.split()[0],) for line in lines if line != "cut")
+    assert rows_of(loaded.quarantine.read()) == [("a.txt", "cut", "too_few_fields")] * 100
 
 
 def test_the_station_list_ignores_batching_and_repeats(spark, odd_dir, tmp_path):

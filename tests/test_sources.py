@@ -18,7 +18,7 @@ from isotherm.sources.line_archive import restore_files
 from isotherm.sources.replay import split_by_range
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.tables import read_table
-from isotherm.sources.text import number_lines, scan_readings
+from isotherm.sources.text import number_lines, scan_readings, scan_stations
 from tests.building import frame, write_lines
 from tests.comparing import rows_of
 
@@ -39,6 +39,30 @@ def test_input_order_survives_any_splitting(spark, configure, tmp_path, split_by
     assert dict(last.collect()) == {line.split()[0]: line.split()[3] for *_, line in positions}
 
 
+def test_hundreds_of_paths_make_one_scan_in_list_order(spark, tmp_path, capsys):
+    names = [str(number) for number in random.Random(0).sample(range(300), 300)]
+    lines = scan_readings(spark, [write_lines(tmp_path / name, [name]) for name in names + ["7"]])
+    lines.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert [row.line for row in lines.orderBy("seq").collect()] == names + ["7"]
+
+
+def test_a_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    names = ["2007[b].txt", "2007b.txt", "*.txt", "{a,b} 100%20é?.txt"]
+    lines = scan_readings(spark, [write_lines(tmp_path / name, [name]) for name in names])
+    assert [row[::2] for row in lines.orderBy("seq").collect()] == list(zip(names, names))
+
+
+@pytest.mark.parametrize("name", ["_2007.txt", ".2007.txt"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    empty, hidden = write_lines(tmp_path / "2006.txt", []), write_lines(tmp_path / name, ["line"])
+    assert scan_readings(spark, [empty]).collect() == []
+    with pytest.raises(ValueError, match=name):
+        scan_readings(spark, [empty, hidden])
+    with pytest.raises(ValueError, match=name):
+        scan_stations(spark, hidden)
+
+
 def test_parts_are_read_by_number_and_compressed_files_too(spark, tmp_path):
     write_lines(tmp_path / "2006.txt" / "part-100000", ["third", "fourth"])
     write_lines(tmp_path / "2006.txt" / "part-99999", ["first", ""])

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from isotherm.operators.cleaning import usable_readings, with_calendar
 from isotherm.schema import FEED_ORDER, SITE
-from isotherm.sources.stored_table import StoredTable
+from isotherm.sources.stored_table import Batch, StoredTable
+from isotherm.sources.workspace import materialize
 from isotherm.streaming.job import LiveJob
 
 _STATION_MONTH = ["station_id", "month"]
 _MICROSECOND = timedelta(microseconds=1)
+_PERIOD = timedelta(days=28) // _MICROSECOND
+_OUTAGE = [*SITE, "silent_from", "resumed_at"]
 
 
 class RecordHighs(LiveJob):
@@ -44,7 +47,7 @@ class RecordHighs(LiveJob):
         messages = with_calendar(usable_readings(stream))
         return messages.select(*_STATION_MONTH, *FEED_ORDER, "obs_day", "temp")
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         months = self._records.partitions_of(rows)
         # A record is also one within any subset, so a busy station is first thinned out in parts.
         contenders = _records_among(rows, F.lit(None), F.spark_partition_id())
@@ -69,38 +72,80 @@ def _records_among(messages: DataFrame, first_high: Column, *subsets: Column) ->
 class StationOutages(LiveJob):
     """Silences of a site that last longer than ``max_silence``, closed or still open.
 
-    Signs of life are stored as spans without such a silence. Spans merge in any order, so a
-    late message shortens, splits or removes an outage, and there is only one more span per site
-    than it has outages.
+    A batch is merged with the sites that it has heard from, and with those of their outages that
+    it can reach in time; a late message shortens, splits or removes one. Closed outages are stored
+    by period and only appended to, unless one is overturned. Each site's running silence is stored
+    apart, in one of ``buckets`` partitions, whose number must stay the same when a job resumes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, max_silence: timedelta = timedelta(hours=72)
+        self,
+        spark: SparkSession,
+        path: str,
+        max_silence: timedelta = timedelta(hours=72),
+        buckets: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self._max_silence = max_silence // _MICROSECOND
         site = "station_id string, wban string"
-        self._spans = StoredTable(spark, f"{path}/spans", f"{site}, first bigint, last bigint")
-        self._outages = StoredTable(
+        self.running = StoredTable(
             spark,
-            f"{path}/outages",
-            f"{site}, silent_from timestamp, resumed_at timestamp, silent_hours double",
+            f"{path}/running",
+            f"{site}, first bigint, last bigint",
+            partition_by=F.pmod(F.xxhash64(*SITE), F.lit(buckets)),
+            gather=True,
+        )
+        self.closed = StoredTable(
+            spark,
+            f"{path}/closed",
+            f"{site}, silent_from bigint, resumed_at bigint",
+            partition_by=F.expr(f"resumed_at div {_PERIOD}"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SITE, F.unix_micros("received_at").alias("heard"))
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        # No outage fits in a slot of the allowed silence, so a slot's messages make one span.
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """No outage fits in a slot of the allowed silence, so a slot's messages make one span."""
         slots = rows.groupBy(*SITE, F.expr(f"heard div {self._max_silence} AS slot"))
-        arrived = slots.agg(F.min("heard").alias("first"), F.max("heard").alias("last"))
-        spans = self._spans.read().unionByName(arrived.drop("slot"))
-        self._spans.replace(self._merged(spans), batch)
-        self._outages.replace(self._silences(self._spans.read()), batch)
+        return slots.agg(F.min("heard").alias("first"), F.max("heard").alias("last")).drop("slot")
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        since = rows.agg(F.expr(f"min(first) div {_PERIOD}")).first()[0]
+        if since is None:
+            return
+        buckets = self.running.partitions_of(rows)
+        running = self.running.read(buckets)
+        periods = sorted(self.closed.partitions(), key=int)
+        known = self.closed.read([period for period in periods if int(period) >= since])
+        known = known.join(rows, SITE, "semi")
+
+        spans = _spans_between(running.join(rows, SITE, "semi"), known).unionByName(rows)
+        changes = materialize(_differences(known, _gaps(self._merged(spans))), "outages")
+        overturned = changes.where(~F.col("is_new"))
+        rewritten = self.closed.partitions_of(overturned)
+        kept = self.closed.read(rewritten).join(overturned, _OUTAGE, "anti")
+        # The outages go first, as they are derived from the running silences before this batch.
+        self.closed.replace(kept.union(changes.where("is_new").select(_OUTAGE)), batch, rewritten)
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        self.running.replace(running.unionByName(rows).groupBy(*SITE).agg(*ends), batch, buckets)
+        self.closed.compact(periods[:-1])
 
     def result(self) -> DataFrame:
         """Return the outages; ``resumed_at`` is null while the site is still silent."""
-        return self._outages.read()
+        running = self.running.read().select(*SITE, F.col("last").alias("silent_from"))
+        now = self.running.read().agg(F.max("last")).scalar()
+        return (
+            self.closed.read()
+            .unionByName(running, allowMissingColumns=True)
+            .withColumn("silence", F.coalesce("resumed_at", now) - F.col("silent_from"))
+            .where(F.col("silence") > self._max_silence)
+            .select(
+                *SITE,
+                *(F.timestamp_micros(name).alias(name) for name in ("silent_from", "resumed_at")),
+                (F.col("silence") / (timedelta(hours=1) // _MICROSECOND)).alias("silent_hours"),
+            )
+        )
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*SITE).orderBy("first")
@@ -112,18 +157,25 @@ class StationOutages(LiveJob):
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
 
-    def _silences(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*SITE).orderBy("first")
-        now = spans.agg(F.max("last")).scalar()
-        silence = F.coalesce("resumed", now) - F.col("last")
-        return (
-            spans.withColumn("resumed", F.lead("first").over(in_order))
-            .withColumn("silence", silence)
-            .where(F.col("silence") > self._max_silence)
-            .select(
-                *SITE,
-                F.timestamp_micros("last").alias("silent_from"),
-                F.timestamp_micros("resumed").alias("resumed_at"),
-                (F.col("silence") / (timedelta(hours=1) // _MICROSECOND)).alias("silent_hours"),
-            )
-        )
+
+def _spans_between(lives: DataFrame, outages: DataFrame) -> DataFrame:
+    """Cut each site's life, from its ``first`` to its ``last`` sign, at the given outages."""
+    breaks = (
+        outages.select(*_OUTAGE)
+        .union(lives.select(*SITE, F.lit(None), "first"))
+        .union(lives.select(*SITE, "last", F.lit(None)))
+    )
+    last = F.lead("silent_from").over(Window.partitionBy(*SITE).orderBy("silent_from"))
+    return breaks.select(*SITE, F.col("resumed_at").alias("first"), last.alias("last")).dropna()
+
+
+def _gaps(spans: DataFrame) -> DataFrame:
+    resumed = F.lead("first").over(Window.partitionBy(*SITE).orderBy("first"))
+    return spans.select(*SITE, "last", resumed).toDF(*_OUTAGE).dropna()
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Return the outages that only one side has, and whether that ``is_new``."""
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    counted = sides.groupBy(*_OUTAGE).agg(F.max("is_new").alias("is_new"), F.count("*").alias("n"))
+    return counted.where(F.col("n") == 1).drop("n")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from isotherm.schema import ddl
+from isotherm.sources.stored_table import Batch
 from isotherm.sources.workspace import new_folder, temporary_results
 
 
@@ -30,7 +31,7 @@ class LiveJob(ABC):
     """A streaming job that keeps its checkpoint and its stored tables under one ``path``.
 
     Starting a job again on the same path resumes it. Spark then repeats an unfinished batch
-    under its old name, and each stored table skips the batches it already has.
+    under its old number, and each stored table skips the batches it already has.
     """
 
     output_mode = "append"
@@ -60,8 +61,12 @@ class LiveJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Return the streaming part of the job."""
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Reduce one batch of prepared rows to what ``apply`` needs of it."""
+        return rows
+
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
     @abstractmethod
@@ -72,6 +77,6 @@ class LiveJob(ABC):
         with temporary_results(self._spark):
             # Writing evaluates the batch once. Reading it back hands it from the stream's session
             # to the job's, in which joins adapt to its size and skew.
-            folder = new_folder(self._spark, "batch")
+            folder, rows = new_folder(self._spark, "batch"), self.condense(rows)
             rows.write.parquet(folder)
-            self.apply(self._spark.read.schema(rows.schema).parquet(folder), f"batch {number}")
+            self.apply(self._spark.read.schema(rows.schema).parquet(folder), ("stream", number))

@@ -9,7 +9,7 @@ from isotherm.operators.aggregates import reading_totals, summed_totals, weighte
 from isotherm.operators.cleaning import unusable_readings, usable_readings
 from isotherm.operators.joins import with_states
 from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, SITE, ddl
-from isotherm.sources.stored_table import StoredTable
+from isotherm.sources.stored_table import Batch, StoredTable
 from isotherm.sources.workspace import materialize
 from isotherm.streaming.job import LiveJob
 
@@ -27,6 +27,11 @@ class MessageLog(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path, schema, F.trunc(utc_day(F.col("received_at")), "week"))
 
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add messages, and gather the many small folders of the weeks that are over."""
+        super().append(rows, batch)
+        self.compact(sorted(self.partitions())[:-1])
+
     def unseen(self, messages: DataFrame) -> DataFrame:
         """Return one copy of each message that the log lacks."""
         seen = self.read(self.partitions_of(messages))
@@ -51,7 +56,7 @@ class FeedLanding(LiveJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         delay = F.datediff(utc_day(F.col("received_at")), "obs_day")
         status = F.when(delay > MAX_DELAY_DAYS, "late").otherwise("on_time")
         typed = usable_readings(rows).withColumns({"delay_days": delay, "status": status})
@@ -89,7 +94,7 @@ class DailyStateMeans(LiveJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_readings(stream.drop("wban"))
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         keys, latest = ["state", "obs_day"], F.max("received_at").alias("received_at")
         new = materialize(self._counted.unseen(rows), "new-messages")
         years = self._days.partitions_of(new)

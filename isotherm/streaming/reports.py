@@ -1,68 +1,108 @@
-"""The state and month reports, kept live."""
+"""The state and month reports, kept live at a cost that follows the batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.aggregates import last_per_key
-from isotherm.operators.filters import eligible_stations, require_non_empty
+from isotherm.operators.aggregates import grouped_totals, last_per_key, merge_totals, weighted_mean
+from isotherm.operators.filters import cast_measures, eligible_stations, require_non_empty
+from isotherm.operators.joins import count_listings, join_stations
 from isotherm.operators.parsing import parse_readings
 from isotherm.plans.report.from_tables import (
     calendar_months,
-    region_month_means,
-    report_over,
+    label_report,
     station_month_totals,
+    with_month,
 )
-from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, MEASURES
-from isotherm.sources.stored_table import StoredTable
+from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, MEASURES, STATE_MONTH
+from isotherm.sources.stored_table import Batch, StoredTable
+from isotherm.sources.workspace import materialize
 from isotherm.streaming.job import LiveJob
 
 
 class LastReadingReport(LiveJob):
     """The last-reading report over the feed.
 
-    The state is each station's latest message. The report is published anew from it after every
-    batch, so a row disappears when its last station moves on to another month.
+    The stream's state is each station's latest message, and it emits only the stations heard
+    from. Their contributions are stored by state, so a batch recomputes the report rows of those
+    stations' states and no others. A row disappears when its last station moves on.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, stations: DataFrame, path: str, country: str = DEFAULT_COUNTRY) -> None:
         super().__init__(stations.sparkSession, path)
         self._stations = eligible_stations(stations, country)
-        schema = "position int, label string, pairs bigint, avg_temp double"
-        self._report = StoredTable(self._spark, f"{path}/report", schema)
+        self.contributions = StoredTable(
+            self._spark,
+            f"{path}/contributions",
+            "state string, station_id string, listings bigint, "
+            "month string, temp string, obs_count string",
+            partition_by=F.hex("state"),
+            gather=True,
+        )
+        self._report = StoredTable(
+            self._spark,
+            f"{path}/report",
+            "position int, label string, state string, month string, pairs bigint, avg_temp double",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = require_non_empty(stream.drop("wban"), *MEASURES)
-        return last_per_key(messages, ["station_id"], FEED_ORDER)
+        return with_month(last_per_key(messages, ["station_id"], FEED_ORDER))
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        self._report.replace(report_over(self._stations, rows), batch)
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        changed = materialize(_with_listings(rows, self._stations), "contributions")
+        states = self.contributions.partitions_of(changed)
+        unchanged = self.contributions.read(states).join(changed, "station_id", "anti")
+        current = unchanged.unionByName(changed.select(unchanged.columns))
+        self.contributions.replace(current, batch, states)
+
+        counted = calendar_months(cast_measures(current, *MEASURES))
+        totals = grouped_totals(counted, [*STATE_MONTH, "listings"])
+        means = _means(merge_totals(totals, STATE_MONTH, copies="listings"))
+        others = self._report.read().where(~F.hex("state").isin(states)).select(means.columns)
+        self._report.replace(label_report(others.unionByName(means)), batch)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self._report.read().drop(*STATE_MONTH)
 
 
 class AllReadingsReport(LiveJob):
     """State and month means over every line of the raw reading files that have arrived.
 
-    The state is twelve totals per station.
+    Nothing is ever withdrawn, so the stream keeps no state: a batch's totals are added to those
+    of the report, which has twelve rows per state.
     """
 
-    output_mode = "complete"
-
     def __init__(self, stations: DataFrame, path: str, country: str = DEFAULT_COUNTRY) -> None:
         super().__init__(stations.sparkSession, path)
         self._stations = eligible_stations(stations, country)
-        schema = "state string, month int, pairs bigint, avg_temp double"
-        self._means = StoredTable(self._spark, f"{path}/means", schema)
+        self._totals = StoredTable(
+            self._spark,
+            f"{path}/totals",
+            "state string, month string, reading_rows bigint, total_temp double, "
+            "total_count double",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return station_month_totals(parse_readings(stream, skip_malformed=True))
+        return parse_readings(stream, skip_malformed=True)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        means = region_month_means(self._stations, calendar_months(rows))
-        self._means.replace(means.withColumn("month", F.col("month").cast("int")), batch)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return calendar_months(station_month_totals(rows))
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        added = merge_totals(_with_listings(rows, self._stations), STATE_MONTH, copies="listings")
+        totals = merge_totals(self._totals.read().unionByName(added), STATE_MONTH)
+        self._totals.replace(totals, batch)
 
     def result(self) -> DataFrame:
-        return self._means.read()
+        return _means(self._totals.read()).withColumn("month", F.col("month").cast("int"))
+
+
+def _with_listings(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``state`` and ``listings``, counting only the stations that the rows name."""
+    return join_stations(count_listings(stations.join(rows, "station_id", "semi"), "state"), rows)
+
+
+def _means(totals: DataFrame) -> DataFrame:
+    return weighted_mean(totals).selectExpr(*STATE_MONTH, "reading_rows AS pairs", "avg_temp")

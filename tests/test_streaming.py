@@ -10,7 +10,7 @@ from isotherm.sources.tables import read_table
 from isotherm.streaming import queries
 from isotherm.streaming.alerts import RecordHighs, StationOutages
 from isotherm.streaming.job import watch_feed, watch_lines
-from isotherm.streaming.landing import DailyStateMeans, FeedLanding
+from isotherm.streaming.landing import DailyStateMeans, FeedLanding, MessageLog
 from isotherm.streaming.reports import AllReadingsReport, LastReadingReport
 from tests.building import arrow_table, frame, station, write_lines
 from tests.comparing import assert_as_defined, rows_of
@@ -53,7 +53,7 @@ def open_job(kind, spark, data_dir, path):
 @pytest.mark.parametrize(
     ("kind", "query", "last_commit_of_second_batch"),
     [
-        (LastReadingReport, queries.stream_last_reading_report, 2),
+        (LastReadingReport, queries.stream_last_reading_report, 4),
         (DailyStateMeans, queries.stream_daily_state_means, 4),
         (FeedLanding, queries.stream_land_feed, 4),
         (RecordHighs, queries.stream_record_highs, 2),
@@ -82,6 +82,57 @@ def test_a_report_row_goes_with_its_last_station(spark, tmp_path, deliver):
     assert rows_of(deliver(job, (12, "20100202", "n/a"), (7, "20100131", "35"))) == []
 
 
+def after_a_message_from_each_station(spark, job, inbox):
+    rows = [
+        (-1, NEW_YEAR + timedelta(day), str(name), "0", "20100101", "10", "4")
+        for name in range(60)
+        for day in (-9, 0)
+    ]
+    pq.write_table(arrow_table("reading_feed", rows), inbox / "all.parquet")
+    job.catch_up(watch_feed(spark, str(inbox)))
+    return job
+
+
+def files_by_partition(table):
+    return {name: set(table.read([name]).inputFiles()) for name in table.partitions()}
+
+
+def rewritten(before, table):
+    after = files_by_partition(table)
+    return [name for name in before if not before[name] <= after[name]]
+
+
+def test_one_message_rewrites_only_its_own_state(spark, tmp_path, inbox, deliver):
+    stations = frame(spark, "stations", [station(str(name), "ABC"[name % 3]) for name in range(60)])
+    job = LastReadingReport(stations, str(tmp_path / "store"))
+    before = files_by_partition(after_a_message_from_each_station(spark, job, inbox).contributions)
+    assert rows_of(deliver(job, (5, "20100201", "40"))) == [
+        (1, "A January", 20, 10.0),
+        (2, "B January", 19, 10.0),
+        (3, "B February", 1, 40.0),
+        (4, "C January", 20, 10.0),
+    ]
+    assert len(before) == 3 and len(rewritten(before, job.contributions)) == 1
+
+
+def test_one_message_rewrites_no_closed_outage(spark, tmp_path, inbox, deliver):
+    job = after_a_message_from_each_station(spark, StationOutages(spark, f"{tmp_path}/s"), inbox)
+    closed, running = files_by_partition(job.closed), files_by_partition(job.running)
+    outages = deliver(job, (100, "", None)).selectExpr("resumed_at IS NULL AS open", "silent_hours")
+    counts = outages.groupBy(outages.columns).count()
+    assert sorted(counts.collect()) == [(False, 100, 1), (False, 216, 60), (True, 100, 59)]
+    assert rewritten(closed, job.closed) == [] and len(rewritten(running, job.running)) == 1
+
+
+def test_a_log_gathers_the_folders_of_a_week_that_is_over(spark, tmp_path):
+    log = MessageLog(spark, str(tmp_path), "message_id bigint, received_at timestamp")
+    for number, day in enumerate([0] * 9 + [7]):
+        message = frame(spark, "reading_feed", [(number, NEW_YEAR + timedelta(day))])
+        log.append(message, ("stream", number))
+    assert log.read().count() == 10 and len(log.unused_folders()) == 9
+    assert log.has_batch(("stream", 3)) and not log.has_batch(("stream", 10))
+
+
 def test_a_late_message_overturns_an_alert(spark, tmp_path, deliver):
     job = RecordHighs(spark, str(tmp_path / "store"))
     job.start_from(frame(spark, "readings", [(1, "1", "0", "20060115", "50", "4")]))

@@ -4,16 +4,11 @@ The test is the standard normal homogeneity test (Alexandersson, 1986) in regres
 that a difference in the annual cycle is not mistaken for a step.
 """
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-
-# Tasks receive these helpers with their closure, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The standard deviation of normal noise per unit of median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
@@ -33,6 +28,11 @@ class StepRules:
     min_score: float = 25.0
     min_documented_score: float = 10.0
 
+    @property
+    def min_days(self) -> int:
+        """The length of the shortest series in which a step can be found."""
+        return 2 * self.min_segment_days
+
 
 def design_matrix(days: np.ndarray, step_days: Sequence[int] = ()) -> np.ndarray:
     """Return the columns of a level, an annual cycle, and a step on each given day number."""
@@ -84,7 +84,7 @@ def find_steps(
     until none is significant. One on a documented day needs less evidence.
     """
     step_days = []
-    if len(days) < 2 * rules.min_segment_days:
+    if len(days) < rules.min_days:
         return step_days, np.zeros(0)
     typical = is_typical(values)
     days, values = days[typical], values[typical]
@@ -95,7 +95,10 @@ def find_steps(
 
     while True:
         design = design_matrix(days, step_days)
-        sizes, scores = _candidate_steps(design, values)
+        sizes, explained = _candidate_steps(design, values)
+        # A large step must not count as noise, or it would hide itself in a short record.
+        likeliest = days[np.where(np.isfinite(needed), explained, 0).argmax()]
+        scores = explained / _noise(design_matrix(days, [*step_days, likeliest]), values)
         scores[scores < needed] = 0
         best = int(scores.argmax())
         size = abs(sizes[best])
@@ -111,7 +114,7 @@ def find_steps(
 
 
 def _candidate_steps(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the size and score that one more step would have at every index."""
+    """Return the size of one more step at every index, and the squares that it would explain."""
 
     def from_here_on(rows: np.ndarray) -> np.ndarray:
         return np.cumsum(rows[::-1], axis=0)[::-1]
@@ -122,8 +125,12 @@ def _candidate_steps(design: np.ndarray, values: np.ndarray) -> tuple[np.ndarray
     novelty = np.arange(len(values), 0, -1) - (from_here_on(basis) ** 2).sum(axis=1)
     novelty = np.maximum(novelty, 1e-6)
     sizes = from_here_on(residuals) / novelty
+    return sizes, sizes**2 * novelty
+
 
-    # Weather persists, so successive days are less evidence than independent ones would be.
+def _noise(design: np.ndarray, values: np.ndarray) -> float:
+    """Return the variance left by a fit, raised because weather persists from day to day."""
+    residuals = values - design @ np.linalg.lstsq(design, values)[0]
     variance = max(np.mean(residuals**2), 1e-9)
     persistence = np.clip(np.mean(residuals[1:] * residuals[:-1]) / variance, 0, 0.7)
-    return sizes, sizes**2 * novelty / variance * (1 - persistence) / (1 + persistence)
+    return variance * (1 + persistence) / (1 - persistence)

@@ -2,11 +2,18 @@
 
 Weather moves nearby sites together, so a lasting step in a site's difference from its
 neighbours is not weather. Each pass compares every record with the median anomaly of its
-nearest long-running sites, as adjusted by the pass before. The most recent level is taken as
-true. Records that are short, unplaced or without reporting neighbours stay as they are.
+nearest long-running sites, as adjusted so far. Passes go on, for the sites whose neighbours
+changed, until no steps change any more. The most recent level is taken as true.
+
+Every site ends with a ``status``:
+
+* ``adjusted`` or ``clean``: it was tested, and has steps or none;
+* ``unsettled``: its steps kept coming and going with its neighbours', and the last ones stand;
+* ``too_short``, ``unplaced`` or ``no_neighbours``: it could not be tested, and stays as it is.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,96 +21,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.changepoints import StepRules, anomalies, find_steps, shared_weather
+from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.nearest import POSITION
-from isotherm.operators.partitioning import as_lookup, spread
 from isotherm.plans.registry.updates import valid_updates
+from isotherm.plans.spatial.neighbours import gather_nearby, with_copies
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY
+from isotherm.shipping import ship_library
 from isotherm.sources.workspace import materialize
 
-# Days that a record needs to be examined, and to serve as a neighbour for others.
-MIN_RECORD_DAYS = 180
+# A record needs a whole annual cycle to serve as a neighbour for others.
 MIN_NEIGHBOUR_DAYS = 365
 
 # With one neighbour there is no telling which of the two sites has shifted.
 MIN_REPORTING_NEIGHBOURS = 2
 
-# A crowd of sites at one spot all want the same few neighbours. Those records are first copied
-# across the cluster, so that no task has to hand one out more often than about this.
-_LINKS_PER_COPY = 256
+# A site that changes back to steps that it has already had this often is going round in circles.
+_MAX_RETURNS = 2
 
 _FINDINGS = (
-    "station_id string, wban string, days array<int>, anomalies array<float>, "
-    "step_days array<int>, step_sizes array<double>"
+    "station_id string, wban string, days array<int>, anomalies array<float>, status string, "
+    "step_days array<int>, step_sizes array<double>, history array<string>, changed boolean"
 )
 
 
-def find_shifts(
+def examine_sites(
     records: DataFrame,
     stations: DataFrame,
     updates: DataFrame,
     neighbours: int = 8,
-    passes: int = 3,
     rules: StepRules = StepRules(),
 ) -> DataFrame:
-    """Return a row per site and ``shift_day``, with the ``shift`` in level on that day.
+    """Return every site with its ``status`` and its ``shifts``, each a ``shift_day, shift``.
 
-    ``updates`` give positions to unlisted sites, and document days on which a shift is likely.
+    ``updates`` give positions to unplaced sites, and document days on which a shift is likely.
     """
-    updates = valid_updates(updates)
-    records = records.where(F.size("days") >= MIN_RECORD_DAYS)
-    listed = stations.select(*SITE, *POSITION).union(updates.select(*SITE, *POSITION))
-    links = _links(records, placed_sites(listed), neighbours)
-
+    updates, listed = valid_updates(updates), placed_sites(stations)
+    positions = listed.unionByName(placed_sites(updates).join(listed, SITE, "anti"))
+    positions = materialize(positions, "positions")
+    links = _links(records, positions, neighbours)
     documented = updates.groupBy(*SITE).agg(
         F.collect_set(F.unix_date("effective_date")).alias("documented")
     )
     records = records.join(documented, SITE, "left")
-    findings = _examine(records.withColumn("nearby", F.array().cast("array<int>")), rules)
-    for _ in range(passes):
-        findings = _examine(records.join(_nearby(links, findings), SITE), rules)
 
-    steps = F.inline(F.arrays_zip("step_days", "step_sizes")).alias("day", "shift")
-    return findings.select(*SITE, steps).select(
-        *SITE, F.date_from_unix_date("day").alias("shift_day"), "shift"
+    alone = records.withColumns(dict.fromkeys(["nearby", "history"], F.array().cast("array<string>")))
+    passes, due = [_examine(alone, rules, 0)], links
+    while not due.isEmpty():
+        findings = reduce(DataFrame.unionByName, passes)
+        sites = _latest(findings.select(*SITE, "pass", "status", "history").join(due, SITE, "semi"))
+        sites = sites.where(F.col("status") != "unsettled").join(_nearby(due, findings), SITE)
+        passes.append(_examine(records.join(sites, SITE), rules, len(passes)))
+        changed = passes[-1].where("changed").select(*SITE).toDF(*NEIGHBOUR)
+        due = materialize(links.join(links.join(changed, NEIGHBOUR), SITE, "semi"), "due-links")
+
+    findings = _latest(reduce(DataFrame.unionByName, passes).drop("days", "anomalies"))
+    unplaced = F.col("latitude").isNull() & (F.col("status") != "too_short")
+    shifts = F.zip_with(
+        "step_days",
+        "step_sizes",
+        lambda day, size: F.struct(F.date_from_unix_date(day).alias("shift_day"), size.alias("shift")),
+    )
+    return findings.join(positions, SITE, "left").select(
+        *SITE,
+        F.when(unplaced, "unplaced").otherwise(F.col("status")).alias("status"),
+        F.sort_array(shifts).alias("shifts"),
     )
 
 
-def adjust(records: DataFrame, shifts: DataFrame) -> DataFrame:
+def adjust(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Return every site day with the ``adjustment`` that brings it to the site's latest level."""
-    per_site = shifts.groupBy(*SITE).agg(
-        F.sort_array(F.collect_list(F.struct("shift_day", "shift"))).alias("shifts")
-    )
     later_shifts = "aggregate(shifts, 0d, (sum, s) -> sum + if(s.shift_day > obs_day, s.shift, 0))"
+    days = F.inline(F.arrays_zip("days", "temps")).alias("day", "temp")
     return (
-        records.join(per_site, SITE, "left")
-        .select(*SITE, "shifts", F.inline(F.arrays_zip("days", "temps")).alias("day", "temp"))
+        records.join(sites, SITE)
+        .select(*SITE, "shifts", "status", days)
         .withColumn("obs_day", F.date_from_unix_date("day"))
-        .select(*SITE_DAY, "temp", F.expr(f"coalesce({later_shifts}, 0d) AS adjustment"))
-        .withColumn("adjusted_temp", F.col("temp") + F.col("adjustment"))
+        .withColumn("adjustment", F.expr(later_shifts))
+        .selectExpr(*SITE_DAY, "temp", "adjustment", "temp + adjustment AS adjusted_temp", "status")
     )
 
 
+def _latest(findings: DataFrame) -> DataFrame:
+    return last_per_key(findings, SITE, "pass")
+
+
 def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
-    """Link each site to its nearest long-running ones, naming the ``copy`` that will serve it."""
+    """Link each placed site to its nearest long-running ones."""
     sites = records.select(*SITE, F.size("days").alias("length")).join(positions, SITE)
     sites = materialize(sites, "sites")
-    links = nearest_others(sites, sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS), count)
-    demand = links.groupBy(*NEIGHBOUR).agg(F.ceil(F.count("*") / _LINKS_PER_COPY).alias("copies"))
-    copy = F.pmod(F.xxhash64(*SITE), "copies").alias("copy")
-    links = links.join(as_lookup(demand), NEIGHBOUR)
-    return materialize(links.select(*SITE, *NEIGHBOUR, copy), "links")
+    long_running = sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS)
+    return with_copies(nearest_others(sites, long_running, count))
 
 
 def _nearby(links: DataFrame, findings: DataFrame) -> DataFrame:
-    """Gather for each site the days and anomalies of its neighbours."""
-    copy = [*NEIGHBOUR, "copy"]
-    offered = findings.select(*SITE, F.struct("days", "anomalies")).toDF(*NEIGHBOUR, "record")
-    copies = spread(offered.join(links.select(copy).distinct(), NEIGHBOUR), *copy)
-    return links.join(copies, copy).groupBy(*SITE).agg(F.collect_list("record").alias("nearby"))
+    """Gather for each site the days and the latest anomalies of its neighbours."""
+    wanted = findings.join(links.select(*NEIGHBOUR).toDF(*SITE), SITE, "semi")
+    offered = wanted.select(*SITE, "pass", F.struct("days", "anomalies").alias("record"))
+    return gather_nearby(links, _latest(offered))
 
 
-def _examine(records: DataFrame, rules: StepRules) -> DataFrame:
+def _examine(records: DataFrame, rules: StepRules, number: int) -> DataFrame:
     """Find each record's steps against those ``nearby``, and its anomalies without the steps."""
 
     def examine(site) -> tuple:
@@ -114,10 +132,22 @@ def _examine(records: DataFrame, rules: StepRules) -> DataFrame:
         step_days, sizes = find_steps(site.days[known], departures, documented, rules)
         adjusted = site.temps + np.less.outer(site.days, step_days) @ sizes
         own = anomalies(site.days, adjusted, weather)
-        return site.station_id, site.wban, site.days, own, step_days, sizes
+
+        history, outcome = list(site.history), str(sorted(step_days)) if known.any() else "alone"
+        changed = history[-1:] != [outcome]
+        if known.sum() < rules.min_days:
+            status = "too_short" if len(site.days) < rules.min_days else "no_neighbours"
+        elif changed and history.count(outcome) >= _MAX_RETURNS:
+            status = "unsettled"
+        else:
+            status = "adjusted" if step_days else "clean"
+        history += [outcome] * changed
+        return site.station_id, site.wban, site.days, own, status, step_days, sizes, history, changed
 
     def examine_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(map(examine, batch.itertuples()))
 
-    return materialize(records.mapInPandas(examine_all, _FINDINGS), "findings")
+    ship_library(records.sparkSession)
+    findings = materialize(records.mapInPandas(examine_all, _FINDINGS), "findings")
+    return findings.withColumn("pass", F.lit(number))

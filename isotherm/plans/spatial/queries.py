@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators.records import site_records
-from isotherm.plans.spatial import cross_check, grid, homogenize, sites
+from isotherm.plans.spatial import (
+    cross_check,
+    daily_map,
+    events,
+    grid,
+    homogenize,
+    reconstruction,
+    sites,
+    thinning,
+)
 from isotherm.sources.tables import read_table, read_tables
 from isotherm.sources.workspace import materialize, new_folder, save_table
 
@@ -38,5 +47,39 @@ def homogenize_site_series(
     output = output or new_folder(spark, "homogenized")
     readings, *listings = read_tables(spark, data_dir, "readings", "stations", "station_updates")
     records = materialize(site_records(readings), "records")
-    shifts = save_table(homogenize.find_shifts(records, *listings), f"{output}/shifts")
-    return save_table(homogenize.adjust(records, shifts), f"{output}/series")
+    examined = save_table(homogenize.examine_sites(records, *listings), f"{output}/sites")
+    return save_table(homogenize.adjust(records, examined), f"{output}/series")
+
+
+def daily_temperature_map(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A stored daily map at whole degrees, from the sites within 150 km of each point."""
+    points = daily_map.daily_map(*read_tables(spark, data_dir, "readings", "stations"))
+    return save_table(points, f"{output or new_folder(spark, 'daily-map')}/map")
+
+
+def regional_temperature_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A stored catalogue of warm and cold waves, with their duration, extent and peak."""
+    anomalies = events.cell_anomalies(*read_tables(spark, data_dir, "readings", "stations"))
+    path = f"{output or new_folder(spark, 'events')}/events"
+    return save_table(events.catalogue(anomalies), path)
+
+
+def reference_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A stored list of reference sites over 100 km apart, and the one that stands for each site."""
+    network = thinning.reference_sites(*read_tables(spark, data_dir, "readings", "stations"))
+    return save_table(network, f"{output or new_folder(spark, 'network')}/network")
+
+
+def reconstruct_site_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every day of each site's record, as observed and as estimated from other sites."""
+    output = output or new_folder(spark, "completed-records")
+    days = reconstruction.reconstruct(*read_tables(spark, data_dir, "readings", "stations"))
+    stored = save_table(reconstruction.with_best_temp(days), f"{output}/records")
+    save_table(reconstruction.errors(stored), f"{output}/errors")
+    return stored.select(days.columns)

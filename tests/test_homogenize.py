@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from isotherm.functions.changepoints import StepRules, find_steps
-from isotherm.plans.spatial import homogenize
+from isotherm.plans.spatial import neighbours
 from isotherm.plans.spatial.queries import homogenize_site_series
 from tests.building import daily, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of, shared_view
@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, rows_of, shared_view
 START, DAYS = date(2006, 1, 1), 1100
 
 # Per station, the offset in days and the size of each planted shift.
-PLANTED = {"0": {400: 4.0}, "1": {250: -5.0, 800: 3.0}, "2": {700: -3.0}}
+PLANTED = {"0": {400: 4.0}, "1": {250: -5.0, 800: 3.0}, "2": {700: -3.0}, "brief": {360: 15.0}}
 
 
 @pytest.fixture(scope="module")
@@ -38,16 +38,21 @@ def output(spark, tmp_path_factory):
         readings += daily(str(index), START, reported)
         stations.append(station(str(index), position=(40 + index / 10, -100.0)))
     readings += daily("unplaced", START, [10] * 300 + [20] * 300) + daily("3", START, [7], "short")
+    brief = 50 + weather + 15 * (day >= 360) - 20 * np.cos(2 * np.pi * day / 365.25)
+    readings += daily("brief", START + timedelta(300), (brief + draw.normal(0, 0.5, DAYS))[300:420])
+    readings += daily("late", START + timedelta(DAYS), [10] * 100 + [20] * 100)
+    stations += [station(name, position=(40.5, -100.1)) for name in ("brief", "late")]
 
     folder = tmp_path_factory.mktemp("network")
     data_dir = write_tables(folder, readings=numbered(readings), stations=stations)
-    with patch.object(homogenize, "_LINKS_PER_COPY", 3):
+    with patch.object(neighbours, "_LINKS_PER_COPY", 3):
         homogenize_site_series(spark, data_dir, str(folder / "out"))
     return folder / "out"
 
 
 def test_exactly_the_planted_shifts_are_found(spark, output):
-    found = sorted(spark.read.parquet(str(output / "shifts")).collect())
+    sites = spark.read.parquet(str(output / "sites"))
+    found = sorted(sites.selectExpr("station_id", "inline(shifts)").collect())
     planted = [(name, *shift) for name, shifts in PLANTED.items() for shift in shifts.items()]
     assert [row.station_id for row in found] == [name for name, _, _ in planted]
     for row, (_, offset, size) in zip(found, planted):
@@ -55,6 +60,17 @@ def test_exactly_the_planted_shifts_are_found(spark, output):
         assert row.shift == pytest.approx(size, abs=0.5)
 
 
+def test_every_site_says_whether_it_was_tested(spark, output):
+    sites = spark.read.parquet(str(output / "series")).select("station_id", "wban", "status")
+    assert rows_of(sites.where("status <> 'clean'").distinct()) == [
+        *((name, "0", "adjusted") for name in "012"),
+        ("3", "short", "too_short"),
+        ("brief", "0", "adjusted"),
+        ("late", "0", "no_neighbours"),
+        ("unplaced", "0", "unplaced"),
+    ]
+
+
 def test_records_are_brought_to_their_latest_level(spark, output):
     series = spark.read.parquet(str(output / "series")).toPandas()
     wanted = [

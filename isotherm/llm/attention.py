@@ -76,7 +76,8 @@ class Network:
         self.symbol_of = np.full(len(id_counts), len(seen), np.int32)
         self.symbol_of[seen] = np.arange(len(seen))
         self._counts = np.append(id_counts[seen], 1).astype(float)
-        self._log_share = np.append(np.zeros(len(seen)), -np.log(max(len(id_counts) - len(seen), 1)))
+        unseen = max(len(id_counts) - len(seen), 1)
+        self._log_share = np.append(np.zeros(len(seen)), -np.log(unseen))
 
         # Classes of equal root frequency minimise the expected size of the two softmaxes.
         roots = np.sqrt(self._counts / self._counts.sum())
@@ -196,7 +197,7 @@ class Network:
         return order, targets.take(order)
 
     def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Yield the outputs and the targets of each softmax, and the flat places where they meet."""
+        """Yield each softmax's outputs and targets, and the flat places of its right scores."""
         classes, numbers = self._class_of.take(targets).astype(np.intp), np.arange(len(targets))
 
         def softmax(low: int, high: int, first: int, stop: int, choices: np.ndarray) -> tuple:
@@ -206,7 +207,7 @@ class Network:
         bounds = self._class_bounds.tolist()
         for first in range(0, len(targets), _TOKENS_AT_ONCE):
             stop = min(first + _TOKENS_AT_ONCE, len(targets))
-            yield softmax(bounds[-1], bounds[-1] + len(bounds) - 1, first, stop, classes[first:stop])
+            yield softmax(bounds[-1], self._shapes["output"][0], first, stop, classes[first:stop])
         starts = np.searchsorted(classes, np.arange(len(bounds))).tolist()
         for low, high, first, stop in zip(bounds, bounds[1:], starts, starts[1:]):
             if stop > first and high - low > 1:

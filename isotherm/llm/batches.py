@@ -46,7 +46,7 @@ def map_batches(
     schema: str,
     *sized_by: str,
 ) -> DataFrame:
-    """Like ``mapInArrow``, with batches bounded by the bytes of some columns, by default the text."""
+    """Like ``mapInArrow``, with batches bounded by the bytes of ``text`` or of other columns."""
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

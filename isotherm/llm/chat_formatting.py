@@ -8,6 +8,7 @@ lost markers, and with lines that merely look like markers.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +47,7 @@ class TranscriptModel(NamedTuple):
             return []
         lines = observe(split_lines(transcript.strip("\r\n")))
         unknown = np.zeros(_STATES)
-        scores = [sum(self.emissions.get(name, unknown) for name in line.features) for line in lines]
+        scores = [sum(self.emissions.get(f, unknown) for f in line.features) for line in lines]
         turns = []
         for line, state in zip(lines, viterbi(self.first, self.transitions, np.array(scores))):
             role, continues = divmod(state, 2)
@@ -57,7 +58,9 @@ class TranscriptModel(NamedTuple):
         return [{"role": role, "text": "\n".join(parts).strip("\n")} for role, parts in turns]
 
 
-def train_transcript_model(examples: DataFrame, max_features: int = MAX_FEATURES) -> TranscriptModel:
+def train_transcript_model(
+    examples: DataFrame, max_features: int = MAX_FEATURES
+) -> TranscriptModel:
     """Count states and features in all rows of ``turns``, an array of ``role, text``.
 
     Each ``text`` is a turn as it stands in its transcript, marker and following empty lines
@@ -67,7 +70,7 @@ def train_transcript_model(examples: DataFrame, max_features: int = MAX_FEATURES
     """
     ship_library(examples.sparkSession)
     is_transition = F.col("feature").startswith(f"{_TRANSITION}=")
-    per_state = [F.sum(F.when(F.col("state") == n, F.col("count")).otherwise(0)) for n in range(_STATES)]
+    per_state = [F.expr(f"sum(if(state = {state}, count, 0))") for state in range(_STATES)]
     rows = (
         examples.select("turns")
         .mapInArrow(_count_features, "feature string, state long, count long")
@@ -81,7 +84,7 @@ def train_transcript_model(examples: DataFrame, max_features: int = MAX_FEATURES
     for row in rows:
         families[row.feature.partition("=")[0]][row.feature] = row.counts
     *transitions, first = _transition_logs(families.pop(_TRANSITION, {}))
-    emissions = {name: logs for counts in families.values() for name, logs in _emission_logs(counts)}
+    emissions = dict(chain.from_iterable(map(_emission_logs, families.values())))
     return TranscriptModel(first, np.array(transitions), emissions)
 
 
@@ -134,7 +137,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts.update(_labelled_features([turn for turn in turns.as_py() or [] if turn]))
         if counts:
             features, states = zip(*counts)
-            yield pa.record_batch({"feature": features, "state": states, "count": [*counts.values()]})
+            columns = [features, states, list(counts.values())]
+            yield pa.record_batch(columns, ["feature", "state", "count"])
 
 
 def _labelled_features(turns: list[dict]) -> Iterator[tuple[str, int]]:

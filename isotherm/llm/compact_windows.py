@@ -98,7 +98,8 @@ def band_stretches(words: Words, rules: PassageRules) -> list[Stretches]:
         signatures, ends = np.zeros(len(starts), np.uint64), np.full(len(starts), len(words))
         for first, last, least in intervals:
             window = np.searchsorted(first, starts, side="right") - 1
-            signatures, ends = rehash(signatures ^ least[window], band), np.minimum(ends, last[window])
+            signatures = rehash(signatures ^ least[window], band)
+            ends = np.minimum(ends, last[window])
         bands.append(Stretches(signatures, starts, ends + rules.passage_words))
     return bands
 
@@ -144,7 +145,8 @@ def _similar_passages(
 ) -> tuple[np.ndarray, np.ndarray]:
     length = rules.passage_shingles
     shared_before = offsets_of(places >= 0)
-    starts = starts[shared_before[starts + length] - shared_before[starts] >= rules.min_similarity * length]
+    shared_counts = shared_before[starts + length] - shared_before[starts]
+    starts = starts[shared_counts >= rules.min_similarity * length]
     shared = np.flatnonzero(places >= 0)
     anchors = shared[shared_before[starts]], shared[shared_before[starts + length] - 1]
     sources = words.owners[starts] + (len(words.bounds) - 1) // 2
@@ -155,8 +157,10 @@ def _similar_passages(
         aligned = np.minimum(aligned, words.bounds[sources + 1] - rules.passage_words)
         pending = np.flatnonzero(~similar & (aligned >= words.bounds[sources]))
         for offset in range(0, len(pending), _PASSAGES_AT_ONCE):
-            part, rows = pending[offset : offset + _PASSAGES_AT_ONCE], sliding_window_view(shingles, length)
-            similar[part] = _jaccard(rows[starts[part]], rows[aligned[part]]) >= rules.min_similarity
+            part = pending[offset : offset + _PASSAGES_AT_ONCE]
+            passages = sliding_window_view(shingles, length)
+            similarity = _jaccard(passages[starts[part]], passages[aligned[part]])
+            similar[part] = similarity >= rules.min_similarity
     return anchors[0][similar], anchors[1][similar] + rules.shingle_words
 
 

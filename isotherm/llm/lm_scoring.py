@@ -64,7 +64,7 @@ class LanguageModel(NamedTuple):
     overlap: int
 
     def log10_probabilities(self, ids: pa.Array) -> np.ndarray:
-        """Score encoded texts, each token once and after at least ``overlap`` of its forerunners."""
+        """Score encoded texts: each token once, after at least ``overlap`` of its forerunners."""
         windows = _windows(self.network, ids, self.overlap)
         sums = [
             self.network.log_probabilities(self.parameters, batch).sum(axis=1)
@@ -117,7 +117,11 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     ``score`` is the log10 probability of the whole text and its end; a null or empty text is
     the end alone. Rows are scored by their texts only, so ids may be null or repeated.
     """
-    score = batch_column(lambda ids: pa.array(model.log10_probabilities(ids)), "double", F.col("ids"))
+
+    def log10_probabilities(ids: pa.Array) -> pa.Array:
+        return pa.array(model.log10_probabilities(ids))
+
+    score = batch_column(log10_probabilities, "double", F.col("ids"))
     length = (F.octet_length("ids") / np.min_scalar_type(corpus.end_id).itemsize).cast("long")
     scored = corpus.table.select("row", length.alias("n_subwords"), score.alias("score"))
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_subwords"))

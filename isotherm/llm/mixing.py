@@ -88,7 +88,8 @@ def plan_mix(
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
 
     target = F.least(F.col("cap").cast("double"), F.col("weight") * _water_level(sources, budget))
-    documents = _join_sources(sized, sources.select("source", "source_size", target.alias("target")))
+    targets = sources.select("source", "source_size", target.alias("target"))
+    documents = _join_sources(sized, targets)
     return Mix(documents, _serve(_queues(documents, seed), budget))
 
 

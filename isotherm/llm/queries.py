@@ -129,7 +129,7 @@ def store_and_check(docs: DataFrame, output: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     path = output or new_folder(spark, "token-store")
     store = token_store.write_token_store(docs, path, Subwords.load(spark), END_ID)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

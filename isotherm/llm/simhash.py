@@ -142,7 +142,7 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
     mask (Manku, Jain and Das Sarma, 2007). That repeats for the shards that are still crowded.
     """
     members = fingerprints.select(F.lit(0).cast("long").alias("shard"), "fingerprint")
-    members, finished = materialize(members, "shards"), []
+    members, finished = materialize(members.distinct(), "shards"), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         crowded = as_lookup(

@@ -60,7 +60,8 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
         # The place after the last term counts all rows.
         rows = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            rows += np.bincount(count_terms(batch["text"], vocabulary)[0].terms, minlength=len(rows))
+            counts, _ = count_terms(batch["text"], vocabulary)
+            rows += np.bincount(counts.terms, minlength=len(rows))
             rows[-1] += len(batch)
         yield pa.record_batch({"term": np.arange(len(rows)), "rows": rows})
 
@@ -86,9 +87,10 @@ def telling_terms(examples: DataFrame, folds: int, max_terms: int) -> tuple[pa.A
             cell = 2 * batch["fold"].to_numpy().astype(np.int64) + batch["label"].to_numpy()
             places = cell[owners_of(counts.bounds)] * len(vocabulary) + counts.terms
             table = np.bincount(places, minlength=len(cells) * len(vocabulary))
-            yield pa.record_batch([vocabulary, *np.split(table, len(cells))], ["term", *names.values()])
+            columns = dict(zip(names.values(), np.split(table, len(cells))))
+            yield pa.record_batch({"term": vocabulary, **columns})
 
-    sizes = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
+    sizes = {row[:2]: row["count"] for row in examples.groupBy("fold", "label").count().collect()}
 
     def evidence(without: int) -> Column:
         others = [fold for fold in range(folds) if fold != without]

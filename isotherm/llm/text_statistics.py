@@ -68,8 +68,8 @@ def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = flat_bytes(texts)
-    histograms = np.array([np.bincount(part, minlength=256) for part in np.split(data, offsets[1:-1])])
-    return {name: histograms[:, list(members)].sum(1) for name, members in _CHARACTER_CLASSES.items()}
+    counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])])
+    return {name: counts[:, list(members)].sum(1) for name, members in _CHARACTER_CLASSES.items()}
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -124,7 +124,7 @@ class TokenStore:
             return pa.array([found.astype(np.int64) for found in ids], pa.list_(pa.int64()))
 
         buckets = f"sequence(start div {_BUCKET_TOKENS}, (start + size - 1) div {_BUCKET_TOKENS})"
-        directory = self._segments.select("start", "size", F.explode(F.expr(buckets)).alias("bucket"))
+        directory = self._segments.selectExpr("start", "size", f"explode({buckets}) AS bucket")
         offset = F.col("position") - F.col("start")
         wanted = (
             positions.select(F.col("position").cast("long"))

@@ -29,7 +29,7 @@ _BATCHES_PER_MERGE = 32
 
 
 class WordCounts(NamedTuple):
-    """A stored table of ``word, count``, its sum and its length. The end token is the empty word."""
+    """A stored table of ``word, count``, its sum and its length. The end is the empty word."""
 
     table: DataFrame
     tokens: int
@@ -89,7 +89,8 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.table({"word": words, "count": np.append(np.bincount(places), len(batch))})
 
     while tables := list(map(count, islice(batches, _BATCHES_PER_MERGE))):
-        sums = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
+        sums = by_word.aggregate([("count", "sum")])
         yield from sums.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
 
@@ -113,4 +114,5 @@ def _look_up_common(common: pa.Table) -> Column:
             rest=pc.binary_join(rest, " "),
         )
 
-    return batch_column(look_up, "n_tokens long, known long, logs double, rest string", whole_text())
+    schema = "n_tokens long, known long, logs double, rest string"
+    return batch_column(look_up, schema, whole_text())

@@ -78,7 +78,7 @@ class Words:
         """Map ranges of words to their texts and their offsets there, in code points."""
         texts = np.searchsorted(self.bounds, first, side="right") - 1
         origin = self._code_points(self._text_offsets + 1)[texts]
-        starts, ends = self._code_points(self._starts[first]), self._code_points(self._ends[stop - 1])
+        starts, ends = map(self._code_points, (self._starts[first], self._ends[stop - 1]))
         return texts, (starts - origin).astype(np.int32), (ends - origin).astype(np.int32)
 
     def _code_points(self, byte_offsets: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ def subwords(spark) -> Subwords:
 def odd_corpus(tmp_path_factory) -> str:
     """A folder of odd texts, copies, and a benchmark with short, empty and repeated items."""
     texts = [*ODD_TEXTS, *(prose(seed % 25, 20 + 7 * (seed % 25)) for seed in range(34))]
-    sources = ["b", "B", None, "é", "", "￿", "😀"]
+    sources = ["b", "B", None, "é", "", "\uffff", "😀"]
     quoted = prose(3, 41).split()
     items = [" ".join(quoted[5:20]).upper(), ", ".join(quoted[12:30]), "two words", None, "?!", "x"]
     return write_corpus(

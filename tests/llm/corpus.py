@@ -43,8 +43,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "ÉCOLE École école İ ß ǅ K",
-    "no break em　wide\u0085next\x1fseparator\x00null",
-    "😀 astral 𝒳 and 漢字 with é marks \U0010ffff",
+    "no\u00a0break\u2003em\u3000wide\u0085next\x1fseparator\x00null",
+    "😀 astral 𝒳 and 漢字 with e\u0301 marks \U0010ffff",
     "it's  they'll\n\n\n  'quoted'. Why?! <|endoftext|> a<|endoftext|>b  \n<|endoftext|>  ",
     "#*$%&|<> ### | | a_b-c 3.14 x\r\nx\r\nx\n \n \nx",
     "a b c d e a b c d e a b c d e f",

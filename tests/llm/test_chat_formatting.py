@@ -46,7 +46,7 @@ def parsed(model, text):
 
 def test_viterbi_finds_the_best_of_all_paths():
     for draw in map(np.random.default_rng, range(10)):
-        first, moves, scores = draw.normal(size=3), draw.normal(size=(3, 3)), draw.normal(size=(5, 3))
+        first, moves, scores = (draw.normal(size=shape) for shape in (3, (3, 3), (5, 3)))
         best = max(
             map(list, itertools.product(range(3), repeat=5)),
             key=lambda s: first[s[0]] + moves[s[:-1], s[1:]].sum() + scores[range(5), s].sum(),

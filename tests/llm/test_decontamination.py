@@ -32,9 +32,11 @@ def test_questions_and_answers_are_mapped_back_to_the_original_text(spark):
 def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     words = prose(1, 60).split()
     items = [(first, " ".join(words[first : first + 12])) for first in (0, 8, 30, 42)]
-    docs, benchmark = documents(spark, [prose(1, 60), prose(2, 60)]), frame(spark, "benchmark", items)
+    docs = documents(spark, [prose(1, 60), prose(2, 60)])
+    benchmark = frame(spark, "benchmark", items)
     whole, in_parts = (
-        rows_of(find_benchmark_overlap(docs, benchmark, max_item_bytes=size)) for size in (9999, 100)
+        rows_of(find_benchmark_overlap(docs, benchmark, max_item_bytes=size))
+        for size in (9999, 100)
     )
     assert whole == in_parts
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs.where("doc_id = 1"))

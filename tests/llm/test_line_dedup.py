@@ -29,7 +29,8 @@ class Reader(HTMLParser):
         self.text += "" if self.cdata_elem else re.sub(r"[ \t-\r]", " ", data)
 
     def lines(self):
-        return [re.sub(" +", " ", line).strip(" ") for line in self.text.split("\n") if line.strip()]
+        lines = re.sub(" +", " ", self.text).split("\n")
+        return [line.strip(" ") for line in lines if line.strip()]
 
 
 def test_sample_pages_against_brute_force(spark, sample_dir):
@@ -75,7 +76,8 @@ def test_visible_text(spark):
     cases = {
         "<P class='a>b'>one <b>t</b>wo\n three</P><br/>four<pre>x</pre>": "one two three\nfour\nx",
         "a<script>if (1<2) '</p>'</SCRIPT>b<!-- <p> -->c<style>never closed": "abc",
-        "&amp;lt; &copy; &#39; &#x1F600; &#xD800; &#0; &no; R&D": "&lt; © ' 😀 &#xD800; &#0; &no; R&D",
+        "&amp;lt; &copy; &#39; &#x1F600;": "&lt; © ' 😀",
+        "lt; &#xD800; &#0; &no; R&D &&": "lt; &#xD800; &#0; &no; R&D &&",
         "1 < 2 > 0 <param>and <a": "1 < 2 > 0 and <a",
         "<a " * 50_000: "<a " * 49_999 + "<a",
         "": "",

@@ -25,7 +25,8 @@ def parameters(network):
 
 
 def one_window(inputs, targets):
-    return Windows(np.array([inputs]), np.array([targets]), np.ones((1, CONTEXT), bool), np.zeros(1))
+    scored = np.ones((1, CONTEXT), bool)
+    return Windows(np.array([inputs]), np.array([targets]), scored, np.zeros(1))
 
 
 @pytest.mark.parametrize("overlap", [0, 2, 5])
@@ -49,8 +50,8 @@ def test_the_probabilities_of_all_ids_sum_to_one(network, parameters):
 
 def test_a_prediction_sees_the_past_and_not_the_future(network, parameters):
     before, after = (
-        network.log_probabilities(parameters, one_window([0, 1, 2, changed, 4, 5], [3] * CONTEXT))[0]
-        for changed in (3, 8)
+        network.log_probabilities(parameters, one_window([0, 1, 2, fourth, 4, 5], [3] * CONTEXT))[0]
+        for fourth in (3, 8)
     )
     assert list(before != after) == [False, False, False, True, True, True]
 

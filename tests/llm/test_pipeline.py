@@ -46,7 +46,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
         return {row.doc_id for row in query(spark, sample_dir).where(condition).collect()}
 
     assert set(good) == where(queries.quality_verdicts, "kept")
-    assert set(good) > set(distinct) >= set(good) & where(queries.simhash_groups, "doc_id = component_id")
+    leaders = where(queries.simhash_groups, "doc_id = component_id")
+    assert set(good) > set(distinct) >= set(good) & leaders
     assert set(clean) == set(distinct) - where(queries.benchmark_overlap, "contaminated")
     assert len(clean) < len(distinct) and set(mixed) < set(clean) and set(mixed.values()) == {1, 2}
     assert stored == mixed

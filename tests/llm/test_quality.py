@@ -65,7 +65,7 @@ def test_the_trees_catch_unseen_junk_that_the_fixed_rules_let_through(spark, sam
 
 def test_without_labels_only_the_fixed_rules_reject(spark):
     run = "v w x y z"
-    texts = [prose(1, 9), prose(1, 10), f"{run} {prose(2, 39)} {run}", f"{run} {prose(2, 40)} {run}"]
+    texts = [prose(1, 9), prose(1, 10), *(f"{run} {prose(2, words)} {run}" for words in (39, 40))]
     docs = documents(spark, texts)
     judged = judge_quality(docs, train_quality_model(docs, frame(spark, "labels", [])))
     assert [row.kept for row in judged.orderBy("doc_id").collect()] == [False, True, False, True]

@@ -52,7 +52,8 @@ def test_trees_find_exactly_what_lies_within_the_radius(radius):
     bounds = np.array([0, 1, 3, 250, 600])
     trees = owners_of(bounds)
     found = Forest.build(values, bounds).within(values, trees, radius)
-    expected = [(values[a], values[b]) for a, b in near_pairs(values, radius) if trees[a] == trees[b]]
+    pairs = near_pairs(values, radius)
+    expected = [(values[a], values[b]) for a, b in pairs if trees[a] == trees[b]]
     assert sorted(zip(*found)) == sorted(expected)
 
 

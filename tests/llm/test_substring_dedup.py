@@ -47,7 +47,8 @@ def test_stretches_group_the_passages_that_share_all_min_hashes_of_a_band():
 
 def test_every_verbatim_repeat_is_cut_and_every_cut_has_its_source(spark, corpus_dir):
     texts = texts_of(corpus_dir)
-    result = {row.doc_id: row for row in queries.documents_without_repeats(spark, corpus_dir).collect()}
+    rows = queries.documents_without_repeats(spark, corpus_dir).collect()
+    result = {row.doc_id: row for row in rows}
     assert result.keys() == texts.keys() and any(row.spans for row in result.values())
     earlier = set()
     for doc_id, text in texts.items():
@@ -84,7 +85,8 @@ def test_earlier_fragments_cannot_hide_a_repeat(spark):
     passages = [prose(seed, 50) for seed in range(10)]
     fragments = [edited(passage, 0, 1, 48, 49) for passage in passages]
     result = cleaned(spark, fragments + passages + passages)
-    assert [(row.text, row.source_ids) for row in result[20:]] == [("", [10 + n]) for n in range(10)]
+    assert [row.source_ids for row in result[20:]] == [[source] for source in range(10, 20)]
+    assert not any(row.text for row in result[20:])
 
 
 def test_a_passage_in_many_documents_gives_one_link_each(spark, configure):
@@ -94,5 +96,6 @@ def test_a_passage_in_many_documents_gives_one_link_each(spark, configure):
     rows += [rows[0], rows[7], (7, "another text"), (None, shared)]
     result = remove_repeated_passages(frame(spark, "documents", rows)).collect()
     assert sum(len(row.spans) for row in result) == 1500
-    assert sorted(row.text for row in result if row.doc_id == 7) == ["another text", *["😀7  end7"] * 2]
+    namesakes = sorted(row.text for row in result if row.doc_id == 7)
+    assert namesakes == ["another text", "😀7  end7", "😀7  end7"]
     assert not any(row.n_removed for row in result if not row.doc_id)

@@ -18,7 +18,7 @@ from isotherm.llm.subwords import DEFAULT_TOKENIZER, PieceEncoder
 from isotherm.llm.token_store import write_token_store
 from tests.llm.corpus import ODD_TEXTS, frame, prose, texts_of
 
-FRAGMENTS = [*"ab sZ'.,!<1é漢😀\n\t\r\x00\x1c\x85  ", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"ab sZ'.,!<1é漢😀\n\t\r\x00\x1c\x85\u00a0\u2003", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -36,7 +36,7 @@ def plain_ids(text, name=DEFAULT_TOKENIZER):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1))
 def test_encoding_by_pieces_gives_the_tokenizers_own_ids(name, texts):
     ids, offsets = tokenizer_and_encoder(name)[1].encode(pa.array(texts))
-    assert [list(part) for part in np.split(ids, offsets[1:-1])] == [plain_ids(t, name) for t in texts]
+    assert list(map(list, np.split(ids, offsets[1:-1]))) == [plain_ids(t, name) for t in texts]
 
 
 @pytest.mark.parametrize(
@@ -73,7 +73,8 @@ def test_single_positions_across_shards_and_segments(spark, subwords, tmp_path,
 
     ids = [token for _, text in rows for token in [*plain_ids(text or ""), 70_000]]
     positions = [*range(40), *range(0, len(ids), 997), len(ids) - 1]
-    asked = spark.createDataFrame([(at,) for at in [*positions, -1, len(ids), None]], "position long")
-    assert sorted(store.tokens_at(asked).collect()) == [(at, ids[at]) for at in sorted(set(positions))]
+    asked = spark.createDataFrame([*positions, -1, len(ids), None], "long").toDF("position")
+    found = sorted(store.tokens_at(asked).collect())
+    assert found == [(position, ids[position]) for position in sorted(set(positions))]
     with pytest.raises(FileExistsError):
         write_token_store(docs, path, subwords, end_id=2)

@@ -55,7 +55,8 @@ def test_new_inflections_are_caught_and_a_crowd_of_copies_misleads_nothing(spark
     toxic = [f"{prose(-seed, 80)} snarg{seed} Blorf!" for seed in range(300, 340)]
     crowd = [edited(f"{prose('crowd', 200)} teapot blorf", place) for place in range(150)]
     labels = [(n, None, int(n >= len(clean))) for n in range(430)]
-    model = train_toxicity_model(documents(spark, clean + toxic + crowd), frame(spark, "labels", labels))
+    docs = documents(spark, clean + toxic + crowd)
+    model = train_toxicity_model(docs, frame(spark, "labels", labels))
 
     texts = [f"{prose(999, 70)} SNARGLES", f"{prose('crowd', 200)} teapot", None]
     scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()

@@ -16,7 +16,7 @@ from tests.llm.corpus import frame
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aB é😀\n\t\x0b\x1f ", max_size=12), min_size=1, max_size=5))
+@given(st.lists(st.text("aB é😀\n\t\x0b\x1f\u00a0", max_size=12), min_size=1, max_size=5))
 def test_words_and_their_offsets(texts):
     words = Words(pa.array(["left off", *texts])[1:])
     found = [(n, m) for n, text in enumerate(texts) for m in re.finditer(WORD_PATTERN, text)]
@@ -41,7 +41,7 @@ def test_ranges_merge_when_they_nest_overlap_or_touch():
 
 def test_a_row_beyond_the_batch_size_stands_alone():
     sizes = np.array([0, BATCH_BYTES - 1, 1, 1, 3 * BATCH_BYTES, 5])
-    assert [(run.start, run.stop) for run in bounded_runs(sizes)] == [(0, 3), (3, 4), (4, 5), (5, 6)]
+    assert list(bounded_runs(sizes)) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 6)]
 
 
 def test_running_totals_of_a_group_that_spans_tasks(spark, configure):
@@ -55,7 +55,8 @@ def test_running_totals_of_a_group_that_spans_tasks(spark, configure):
 
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
-    docs = frame(spark, "documents", [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    labels = frame(spark, "labels", [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4,), (9, 1), (None, 1)])
+    texts = [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")]
+    marks = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4,), (9, 1), (None, 1)]
+    docs, labels = frame(spark, "documents", texts), frame(spark, "labels", marks)
     assert rows_of(labelled_sample(docs, labels, "quality", 10)) == [(1, 1, "a"), (2, 0, "")]
     assert labelled_sample(docs, labels, "quality", 1).count() == 1

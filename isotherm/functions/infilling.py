@@ -59,7 +59,8 @@ def _offsets_from_other_months(differences: np.ndarray) -> tuple[np.ndarray, np.
     memory = (apart > 0) / (1 + (apart / _MEMORY_MONTHS) ** 2)
     design = np.column_stack([months**0, np.cos(months * np.pi / 6), np.sin(months * np.pi / 6)])
     weighted = shared[..., None] * design[known]
-    gram = np.einsum("mj,njab->nmab", memory, weighted[..., None] * design[known, None], optimize=True)
+    products = weighted[..., None] * design[known, None]
+    gram = np.einsum("mj,njab->nmab", memory, products, optimize=True)
     moments = memory @ (weighted * medians[..., None])
     evidence = np.where(gram[..., 0, 0] > 0, gram[..., 0, 0], np.nan)
     ridge = np.diag([1e-12, _CYCLE_RIDGE_DAYS, _CYCLE_RIDGE_DAYS])

@@ -78,9 +78,10 @@ def contests(
 ) -> DataFrame:
     """Return the ``spot, target, distance_km`` that ``nearest`` has to rank."""
     # Targets at one spot are equally far from everything, so only the first few can ever win.
-    contenders = top_per_group(
-        targets.withColumn("finest_cell", _cell(str(_LAST_LEVEL))), ["finest_cell"], tie_break, count
-    ).select(*POSITION, F.struct(*tie_break).alias("target"))
+    located = targets.withColumn("finest_cell", _cell(str(_LAST_LEVEL)))
+    contenders = top_per_group(located, ["finest_cell"], tie_break, count).select(
+        *POSITION, F.struct(*tie_break).alias("target")
+    )
     contenders = materialize(contenders, "targets")
     tree, cells_per_level = _build_tree(contenders)
     depth = max(cells_per_level, default=0)

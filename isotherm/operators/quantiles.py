@@ -88,7 +88,7 @@ def median_and_mad(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("median_temp").alias("median_temp"),
             F.max("gap").alias("widest"),
             *(
-                F.struct(*(F.max(f"{name}.{end}").alias(end) for end in ("low", "high"))).alias(name)
+                F.expr(f"struct(max({name}.low) AS low, max({name}.high) AS high) AS {name}")
                 for name in ("middle", "middle_gap")
             ),
         )

@@ -106,7 +106,7 @@ class LastReadings:
     def load(self, path: str) -> None:
         """Upsert one file, in any order.
 
-        A file whose name is recorded as done is not read; if its size has changed, that is an error.
+        A file whose name is recorded as done is not read, and is refused if its size has changed.
         """
         name = file_name_of(path)
         loaded_bytes = self.table.batch_number(name)

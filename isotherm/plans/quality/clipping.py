@@ -1,7 +1,7 @@
 """Means that shed missing-value codes and spikes by sigma clipping, with no fixed range.
 
-Clipping needs only each group's histogram, so the readings are scanned once however many rounds
-follow. What a group keeps is always a range of temperatures, so a round aggregates the histogram
+Clipping needs only each group's histogram, so the readings are scanned once however many passes
+follow. What a group keeps is always a range of temperatures, so a pass aggregates the histogram
 within those ranges and writes one row per group.
 """
 

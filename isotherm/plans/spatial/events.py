@@ -19,7 +19,9 @@ _CELL = ["cell_y", "cell_x"]
 _STEPS = [list(step) for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
 
 
-def cell_anomalies(readings: DataFrame, stations: DataFrame, min_normal_days: int = 60) -> DataFrame:
+def cell_anomalies(
+    readings: DataFrame, stations: DataFrame, min_normal_days: int = 60
+) -> DataFrame:
     """Average, per cell and day, the sites' departures from their own mean of that month."""
     column = F.floor(F.col("longitude") / _CELL_DEGREES)
     cells = placed_sites(stations).select(

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.changepoints import StepRules, anomalies, find_steps, shared_weather
 from isotherm.operators.aggregates import last_per_key
-from isotherm.operators.nearest import POSITION
 from isotherm.plans.registry.updates import valid_updates
 from isotherm.plans.spatial.neighbours import gather_nearby, with_copies
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
@@ -36,7 +35,7 @@ MIN_NEIGHBOUR_DAYS = 365
 # With one neighbour there is no telling which of the two sites has shifted.
 MIN_REPORTING_NEIGHBOURS = 2
 
-# A site that changes back to steps that it has already had this often is going round in circles.
+# A site that changes back to steps that it has already had this often will never settle.
 _MAX_RETURNS = 2
 
 _FINDINGS = (
@@ -65,7 +64,8 @@ def examine_sites(
     )
     records = records.join(documented, SITE, "left")
 
-    alone = records.withColumns(dict.fromkeys(["nearby", "history"], F.array().cast("array<string>")))
+    nothing = F.array().cast("array<string>")
+    alone = records.withColumns({"nearby": nothing, "history": nothing})
     passes, due = [_examine(alone, rules, 0)], links
     while not due.isEmpty():
         findings = reduce(DataFrame.unionByName, passes)
@@ -77,10 +77,9 @@ def examine_sites(
 
     findings = _latest(reduce(DataFrame.unionByName, passes).drop("days", "anomalies"))
     unplaced = F.col("latitude").isNull() & (F.col("status") != "too_short")
-    shifts = F.zip_with(
-        "step_days",
-        "step_sizes",
-        lambda day, size: F.struct(F.date_from_unix_date(day).alias("shift_day"), size.alias("shift")),
+    shifts = F.expr(
+        "zip_with(step_days, step_sizes,"
+        " (day, size) -> struct(date_from_unix_date(day) AS shift_day, size AS shift))"
     )
     return findings.join(positions, SITE, "left").select(
         *SITE,
@@ -142,7 +141,8 @@ def _examine(records: DataFrame, rules: StepRules, number: int) -> DataFrame:
         else:
             status = "adjusted" if step_days else "clean"
         history += [outcome] * changed
-        return site.station_id, site.wban, site.days, own, status, step_days, sizes, history, changed
+        verdict = status, step_days, sizes, history, changed
+        return site.station_id, site.wban, site.days, own, *verdict
 
     def examine_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

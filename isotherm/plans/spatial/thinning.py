@@ -1,7 +1,7 @@
 """Thinning the network to well-spaced reference sites with the longest records.
 
 The result is that of going through the sites by rank and selecting each that has no selected one
-within reach. It is computed in rounds, each of which selects all sites that outrank every
+within reach. It is computed in passes, each of which selects all sites that outrank every
 undecided one within reach. Sites are never paired with each other, only with the leaders of the
 few small cubes of space around them, so a crowd costs no more than its size.
 """
@@ -22,7 +22,9 @@ from isotherm.schema import SITE
 from isotherm.sources.workspace import materialize
 
 
-def reference_sites(readings: DataFrame, stations: DataFrame, spacing_km: float = 100.0) -> DataFrame:
+def reference_sites(
+    readings: DataFrame, stations: DataFrame, spacing_km: float = 100.0
+) -> DataFrame:
     """Tell for each placed site that reports whether it is selected, and its nearest that is.
 
     Sites rank by most days reported and then by their ids, which also decides between equally
@@ -74,7 +76,8 @@ def _within(sites: DataFrame, sparse: DataFrame, reach_km: float) -> DataFrame:
     others = sparse.select("rank", *POSITION, F.explode(F.array_distinct(F.array(*corners))))
     others = others.toDF("other", "other_latitude", "other_longitude", "cube")
     pairs = sites.withColumn("cube", _cube(2 * half, (0, 0, 0))).join(others, "cube")
-    metres = whole_metres(distance_km(*map(F.col, [*POSITION, "other_latitude", "other_longitude"])))
+    ends = map(F.col, [*POSITION, "other_latitude", "other_longitude"])
+    metres = whole_metres(distance_km(*ends))
     return with_columns_once(pairs, km=metres / 1000).where(F.col("km") <= reach_km)
 
 

@@ -115,7 +115,8 @@ def split_sizes(counted: DataFrame, *also_by: str | Column) -> DataFrame:
 def with_positions(counted: DataFrame, sizes: DataFrame) -> DataFrame:
     """Turn ``split`` and ``row`` into the ``position`` within the file."""
     so_far = Window.partitionBy("file_name").orderBy("split")
-    offsets = sizes.select("split", (F.sum("rows").over(so_far) - F.col("last_row")).alias("offset"))
+    offset = F.sum("rows").over(so_far) - F.col("last_row")
+    offsets = sizes.select("split", offset.alias("offset"))
     rest = [name for name in counted.columns if name not in ("file_name", "split", "row")]
     position = (F.col("row") + F.col("offset")).alias("position")
     # There is one offset per split, and Spark has planned each of those in one process already.

@@ -176,6 +176,6 @@ def _gaps(spans: DataFrame) -> DataFrame:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Return the outages that only one side has, and whether that ``is_new``."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
     counted = sides.groupBy(*_OUTAGE).agg(F.max("is_new").alias("is_new"), F.count("*").alias("n"))
     return counted.where(F.col("n") == 1).drop("n")

@@ -4,7 +4,6 @@ import itertools
 from collections import defaultdict
 from datetime import date, timedelta
 
-import numpy as np
 import pandas as pd
 import pytest
 

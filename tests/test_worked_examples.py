@@ -130,7 +130,8 @@ class TestQuality:
         readings = [reading("1", f"20060{m}01", t, 24) for m in spikes for t in range(100)]
         readings += [reading("2", f"20060{m}01", t, 24) for m in spikes for t in spikes[m]]
         readings += [reading("1", 20060301, 1e300, count) for count in (3, 7, 0.1)]
-        expected = [("CA", 1, 100, 1, 1, 49.5), ("CA", 2, 100, 3, 2, 49.5), ("CA", 3, 3, 0, 0, 1e300)]
+        expected = [("CA", 1, 100, 1, 1, 49.5), ("CA", 2, 100, 3, 2, 49.5)]
+        expected += [("CA", 3, 3, 0, 0, 1e300)]
         check("sigma_clipped_means", expected, readings)
 
     def test_celsius_stretches_are_found_whole_at_any_length(self, check):
@@ -138,7 +139,8 @@ class TestQuality:
         readings += daily("brief", jan(1), [68] * 9 + [20] * 2 + [68] * 9)
         readings += daily("open", jan(1), [68] * 9 + [20, None, 20, 20])
         expected = [("open", "0", jan(10), jan(13), 3, 20.0, 68.0)]
-        for days, last in [(3, jan(12)), (21, jan(30)), (45, date(2006, 2, 23)), (90, date(2006, 4, 9))]:
+        last_days = {3: jan(12), 21: jan(30), 45: date(2006, 2, 23), 90: date(2006, 4, 9)}
+        for days, last in last_days.items():
             usual = [66, 70, 68] * 3
             readings += daily(str(days), jan(1), usual + [18, 22, 20] * (days // 3) + usual)
             expected.append((str(days), "0", jan(10), last, days, 20.0, 68.0))
@@ -303,8 +305,8 @@ class TestMaps:
     def test_the_map_weighs_by_inverse_squared_distance(self, check):
         readings = [reading("1", 20060101, 10), reading("2", 20060101, 60)]
         expected = [
-            (0, 179, jan(1), 2, 55.597, (10 / 55_597**2 + 60 / 138_994**2) / (55_597**-2 + 138_994**-2)),
-            (0, -180, jan(1), 2, 27.799, (10 / 55_597**2 + 60 / 27_799**2) / (55_597**-2 + 27_799**-2)),
+            (0, 179, jan(1), 2, 55.597, 10 + 50 / (1 + (138_994 / 55_597) ** 2)),
+            (0, -180, jan(1), 2, 27.799, 10 + 50 / (1 + (27_799 / 55_597) ** 2)),
             (0, -179, jan(1), 1, 83.396, 60.0),
         ]
         check("daily_temperature_map", expected, readings, self.EQUATOR, where="latitude = 0")

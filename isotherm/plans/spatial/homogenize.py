@@ -69,13 +69,14 @@ def examine_sites(
     passes, due = [_examine(alone, rules, 0)], links
     while not due.isEmpty():
         findings = reduce(DataFrame.unionByName, passes)
-        sites = _latest(findings.select(*SITE, "pass", "status", "history").join(due, SITE, "semi"))
+        sites = _latest_of(findings.select(*SITE, "pass", "status", "history"), due.select(*SITE))
         sites = sites.where(F.col("status") != "unsettled").join(_nearby(due, findings), SITE)
         passes.append(_examine(records.join(sites, SITE), rules, len(passes)))
         changed = passes[-1].where("changed").select(*SITE).toDF(*NEIGHBOUR)
         due = materialize(links.join(links.join(changed, NEIGHBOUR), SITE, "semi"), "due-links")
 
-    findings = _latest(reduce(DataFrame.unionByName, passes).drop("days", "anomalies"))
+    findings = reduce(DataFrame.unionByName, passes).drop("days", "anomalies")
+    findings = last_per_key(findings, SITE, "pass")
     unplaced = F.col("latitude").isNull() & (F.col("status") != "too_short")
     shifts = F.expr(
         "zip_with(step_days, step_sizes,"
@@ -101,8 +102,9 @@ def adjust(records: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _latest(findings: DataFrame) -> DataFrame:
-    return last_per_key(findings, SITE, "pass")
+def _latest_of(findings: DataFrame, sites: DataFrame) -> DataFrame:
+    # Spark 4.1 would push a semi-join into every pass, and then group the passes one by one.
+    return last_per_key(findings.join(sites.toDF(*SITE).distinct(), SITE), SITE, "pass")
 
 
 def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
@@ -115,9 +117,8 @@ def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
 
 def _nearby(links: DataFrame, findings: DataFrame) -> DataFrame:
     """Gather for each site the days and the latest anomalies of its neighbours."""
-    wanted = findings.join(links.select(*NEIGHBOUR).toDF(*SITE), SITE, "semi")
-    offered = wanted.select(*SITE, "pass", F.struct("days", "anomalies").alias("record"))
-    return gather_nearby(links, _latest(offered))
+    offered = findings.select(*SITE, "pass", F.struct("days", "anomalies").alias("record"))
+    return gather_nearby(links, _latest_of(offered, links.select(*NEIGHBOUR)))
 
 
 def _examine(records: DataFrame, rules: StepRules, number: int) -> DataFrame:

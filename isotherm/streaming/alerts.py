@@ -118,7 +118,9 @@ class StationOutages(LiveJob):
         running = self.running.read(buckets)
         periods = sorted(self.closed.partitions(), key=int)
         known = self.closed.read([period for period in periods if int(period) >= since])
-        known = known.join(rows, SITE, "semi")
+        # Stored, so that the unions below are shuffled. Spark 4.1 groups a union of sides that were
+        # all shuffled by one key in place, even after it has merged their partitions differently.
+        known = materialize(known.join(rows, SITE, "semi"), "known-outages")
 
         spans = _spans_between(running.join(rows, SITE, "semi"), known).unionByName(rows)
         changes = materialize(_differences(known, _gaps(self._merged(spans))), "outages")

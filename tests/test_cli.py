@@ -12,7 +12,8 @@ import isotherm
 from isotherm.catalog import all_queries
 from isotherm.cli import main
 from isotherm.plans.ingest.raw_files import LastReadings, LoadedReadings
-from tests.building import arrow_table, report_lines, write_lines
+from isotherm.streaming.reports import AllReadingsReport
+from tests.building import arrow_table, frame, report_lines, write_lines
 
 
 @pytest.fixture
@@ -66,8 +67,9 @@ def test_watch_feed(spark, odd_dir, tmp_path, job):
 def test_watch_files(spark, tmp_path, stations):
     write_lines(tmp_path / "inbox" / "2010.txt", ["1 0 20100101 50 4"])
     folders = ["--inbox", str(tmp_path / "inbox"), "--store", str(tmp_path / "store")]
-    assert main(["watch-files", "--stations", stations, *folders]) == 0
-    assert list((tmp_path / "store").glob("means/versions/*.json"))
+    assert main(["watch-files", "--stations", stations, "--country", "XA", *folders]) == 0
+    reopened = AllReadingsReport(frame(spark, "stations", []), str(tmp_path / "store"))
+    assert reopened.result().collect() == [("S1", 1, 1, 50.0)]
 
 
 @pytest.mark.parametrize("query", ["state_month_report", "station_match_coverage"])

@@ -9,6 +9,7 @@ import pytest
 from isotherm.functions.changepoints import StepRules, find_steps
 from isotherm.plans.spatial import neighbours
 from isotherm.plans.spatial.queries import homogenize_site_series
+from isotherm.session import session_setting
 from tests.building import daily, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of, shared_view
 
@@ -45,7 +46,8 @@ def output(spark, tmp_path_factory):
 
     folder = tmp_path_factory.mktemp("network")
     data_dir = write_tables(folder, readings=numbered(readings), stations=stations)
-    with patch.object(neighbours, "_LINKS_PER_COPY", 3):
+    without_broadcasts = session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch.object(neighbours, "_LINKS_PER_COPY", 3), without_broadcasts:
         homogenize_site_series(spark, data_dir, str(folder / "out"))
     return folder / "out"
 

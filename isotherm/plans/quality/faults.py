@@ -56,8 +56,9 @@ def celsius_runs(readings: DataFrame, min_days: int = 3, min_gain: float = 15.0)
 
     A change of unit is a jump that converting one side shrinks by over ``min_gain`` degrees,
     between the two days and also between the medians of three on each side, which a spike does
-    not move. A run lasts from a jump down to the next jump up, however far away that is, or to
-    or from an end of the record or a long silence. In deep cold the scales are too close to tell.
+    not move. A run lasts from a jump down to the next jump up, however far away that is. It may
+    instead begin or end at a long silence or an end of the record; with only one jump to show, its
+    whole mean must then fit the other side too. In deep cold the scales are too close to tell.
     """
     record = Window.partitionBy(*SITE).orderBy("obs_day")
     near = {step: F.col(f"temp{step:+}") for step in range(-3, 3)}
@@ -75,13 +76,18 @@ def celsius_runs(readings: DataFrame, min_days: int = 3, min_gain: float = 15.0)
         .when(shrinks(near[0], near[-1]) & shrinks(after, before), "down")
         .when(shrinks(near[-1], near[0]) & shrinks(before, after), "up")
     )
+    outside = F.when(F.col("jump") == "down", before).when(F.col("next") == "up", F.col("later"))
     runs = (
         daily_temps(readings)
         .withColumns({f"temp{step:+}": F.lead("temp", step).over(record) for step in near})
         .withColumn("apart", F.datediff("obs_day", F.lag("obs_day").over(record)))
         .withColumn("jump", jump)
         .withColumns(
-            {"run": F.count("jump").over(record), "next": F.lead("jump", 1, "silence").over(record)}
+            {
+                "run": F.count("jump").over(record),
+                "next": F.lead("jump", 1, "silence").over(record),
+                "later": F.lead(F.when(F.col("jump") == "up", after)).over(record),
+            }
         )
         .groupBy(*SITE, "run")
         .agg(
@@ -90,13 +96,16 @@ def celsius_runs(readings: DataFrame, min_days: int = 3, min_gain: float = 15.0)
             F.count("*").cast("int").alias("run_days"),
             F.avg("temp").alias("reported_mean"),
             F.max("temp").alias("highest"),
+            F.max(outside).alias("outside"),
             F.concat_ws(" to ", F.max("jump"), F.max("next")).alias("ends"),
         )
     )
+    half_open = F.col("ends").isin("down to silence", "silence to up")
+    fits = shrinks(F.col("reported_mean"), F.col("outside"))
     return (
-        runs.where(F.col("ends").isin("down to up", "down to silence", "silence to up"))
+        runs.where((F.col("ends") == "down to up") | half_open & fits)
         .where((F.col("run_days") >= min_days) & (F.col("highest") <= _MAX_CELSIUS))
-        .drop("run", "highest", "ends")
+        .drop("run", "highest", "outside", "ends")
         .withColumn("converted_mean", _as_fahrenheit(F.col("reported_mean")))
     )
 

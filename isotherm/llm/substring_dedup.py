@@ -6,8 +6,8 @@
 3. The overlapping links between two documents are joined into intervals, which are cut from
    both texts and verified word by word.
 4. The first document with a signature may hold only part of a passage that two later ones share.
-   So the candidates' passages that their source lacks go round once more, under a hash of all
-   their words. No word-for-word repeat is therefore ever missed.
+   So the candidates' passages that their source lacks are linked once more, under a hash of
+   all their words. No word-for-word repeat is therefore ever missed.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,13 @@ from isotherm.llm.compact_windows import PassageRules, Stretches, band_stretches
 from isotherm.llm.frames import unpacked, whole_text
 from isotherm.llm.words import LOWER_CASE, Words, rehash
 from isotherm.operators.partitioning import as_lookup, spread
-from isotherm.sources.workspace import materialize, releasing_shuffles
+from isotherm.sources.workspace import (
+    materialize,
+    new_folder,
+    releasing_shuffles,
+    save_table,
+    temporary_results,
+)
 
 # A much-copied source is dealt to several tasks, each of which serves about this many intervals.
 _INTERVALS_PER_COPY = 512
@@ -43,13 +49,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with releasing_shuffles(docs.sparkSession):
-        stretches = map_batches(texts, partial(_sign, rules), f"{_STRETCH}, band int")
-        stretches = materialize(stretches, "stretches", partition_by="band")
-        bands = [_shared(stretches.where(F.col("band") == band)) for band in range(rules.bands)]
-        near = _verify(_intervals(reduce(DataFrame.unionByName, bands)), texts, rules)
-        near = materialize(near, "near-repeats")
-        exact = _verify(_intervals(_shared(near.dropna(subset="signature"))), texts, rules)
-        exact = materialize(exact.dropna(subset="source_id"), "exact-repeats")
+        near = materialize(_verify(_candidates(texts, rules), texts, rules), "near-repeats")
+        again = materialize(_intervals(_shared(near.dropna(subset="signature"))), "intervals")
+        exact = materialize(_verify(again, texts, rules).dropna(subset="source_id"), "repeats")
     repeats = near.dropna(subset="source_id").unionByName(exact)
     return repeats.select("doc_id", "digest", "start", "end", "source_id")
 
@@ -105,6 +107,16 @@ def _between(text: Column, start: Column, end: Column) -> Column:
     return F.substring(text, start + 1, F.greatest(end - start, F.lit(0)))
 
 
+def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Return the stored intervals to verify. The stretches are larger than the corpus, and go."""
+    path = new_folder(texts.sparkSession, "intervals")
+    with temporary_results(texts.sparkSession):
+        stretches = map_batches(texts, partial(_sign, rules), f"{_STRETCH}, band int")
+        stretches = materialize(stretches, "stretches", partition_by="band")
+        bands = [_shared(stretches.where(F.col("band") == band)) for band in range(rules.bands)]
+        return save_table(_intervals(reduce(DataFrame.unionByName, bands)), path)
+
+
 def _sign(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = Words(batch["text"], LOWER_CASE)
@@ -153,7 +165,7 @@ def _intervals(shared: DataFrame) -> DataFrame:
         | (F.col("source_start") > F.lag("source_end").over(along))
         | (F.col("source_end") < F.lag("source_start").over(along))
     )
-    intervals = (
+    return (
         shared.where(~is_source)
         .join(as_lookup(sources), "signature")
         .withColumn("apart", apart)
@@ -163,12 +175,12 @@ def _intervals(shared: DataFrame) -> DataFrame:
             *(F.min(name).alias(name) for name in ("start", "source_start")),
             *(F.max(name).alias(name) for name in ("end", "source_end")),
         )
+        .drop("interval")
     )
-    return materialize(intervals.drop("interval"), "intervals")
 
 
 def _verify(intervals: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return the repeats, which have a ``source_id``, and the other passages with a ``signature``."""
+    """Return the repeats, with a ``source_id``, and the other passages, with a ``signature``."""
     copies = F.ceil(F.count("*") / _INTERVALS_PER_COPY).alias("copies")
     demand = as_lookup(intervals.groupBy("source_id").agg(copies))
     sources = texts.toDF("source_id", "source").join(demand, "source_id")
@@ -197,10 +209,10 @@ def _check(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
         origin = batch["start"].to_numpy()[pairs]
         repeats = pa.array(pairs, mask=np.arange(len(pairs)) >= len(first))
-        signatures = [pa.nulls(len(first), pa.int64()), pa.array(unmatched.signatures.view(np.int64))]
+        signatures = pa.array(unmatched.signatures.view(np.int64))
         yield pa.record_batch(
             {
-                "signature": pa.concat_arrays(signatures),
+                "signature": pa.concat_arrays([pa.nulls(len(first), pa.int64()), signatures]),
                 "doc_id": batch["doc_id"].take(pairs),
                 "start": origin + start,
                 "end": origin + end,

@@ -33,7 +33,7 @@ from isotherm.sources.workspace import (
 )
 
 # A much-copied source is dealt to several tasks, each of which serves about this many intervals.
-_INTERVALS_PER_COPY = 512
+_INTERVALS_PER_COPY = 64
 
 _STRETCH = "signature long, doc_id long, start int, end int"
 _PAIR = ["doc_id", "source_id"]
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     ).withColumn("digest", F.xxhash64("original"))
     own = F.filter("cuts", lambda cut: cut["digest"] == F.col("digest"))["span"]
     cut = (
-        rows.join(involved, "doc_id", "left")
+        rows.join(as_lookup(involved), "doc_id", "left")
         .withColumn("spans", F.coalesce(F.sort_array(own), F.array()))
         .withColumn("text", _without_spans(F.col("original"), F.col("spans")))
     )

@@ -23,7 +23,7 @@ _OTHER_TAG = f"<(?!{_BLOCK_NAME})[a-zA-Z/!?]{_TAG_REST}"
 _HIDDEN = r"<(?is:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 _SPACE_TO_FOLD = r"\s(?:\s+|(?<! ))"
 
-_ENTITY = r"^&(?:([a-zA-Z][a-zA-Z0-9]{1,7})|#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6}));"
+_ENTITY = r"^(?:([a-zA-Z][a-zA-Z0-9]{1,7})|#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6}));"
 _NAMED_CHARACTERS = {"apos": "'"} | {name: chr(code) for name, code in name2codepoint.items()}
 
 
@@ -37,15 +37,17 @@ def visible_text(html: Column) -> Column:
     shown = F.regexp_replace(F.regexp_replace(html, _HIDDEN, ""), _OTHER_TAG, "")
     blocks = F.split(F.regexp_replace(shown, _SPACE_TO_FOLD, " "), _BLOCK_TAG)
     text = F.array_join(F.array_remove(F.transform(blocks, lambda line: F.trim(line)), ""), "\n")
-    return F.array_join(F.transform(F.split(text, "(?=&)"), _decode_leading_entity), "")
+    return F.array_join(F.transform(F.split(text, "&"), _decode_piece), "")
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    head = F.left(piece, F.lit(10))
+def _decode_piece(piece: Column, number: Column) -> Column:
+    """Restore a piece of text that was split at ampersands, decoding the entity that it opens."""
+    head = F.left(piece, F.lit(9))
     name, decimal, hexadecimal = (F.regexp_extract(head, _ENTITY, group) for group in (1, 2, 3))
     named = F.from_json(F.lit(json.dumps(_NAMED_CHARACTERS)), "map<string, string>")
     code = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
     character = F.coalesce(F.try_element_at(named, name), numbered)
-    return F.coalesce(F.concat(character, F.substr(piece, F.instr(head, ";") + 1)), piece)
+    decoded = F.concat(character, F.substr(piece, F.instr(head, ";") + 1))
+    return F.when(number == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))

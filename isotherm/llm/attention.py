@@ -4,11 +4,12 @@ A token's embedding and position go through one masked attention head with a res
 connection, and then through tanh. The next token is predicted by an exact softmax in two levels,
 first of its frequency class and then within that class (Goodman, 2001), which costs about the
 root of the vocabulary. The last hidden feature is always 1 and carries the output biases.
+Scores are in bits, because powers of two are the cheapest to compute.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -19,10 +20,10 @@ from isotherm.llm.batches import offsets_of, owners_of
 _MAX_CLASS_SIZE = 512
 
 # Scores within this limit can be exponentiated and summed in single precision as they are.
-_MAX_SCORE = 64.0
+_MAX_SCORE = 96.0
 
 # The first softmax takes this many tokens at a time, so that its scores stay in the CPU's cache.
-_TOKENS_AT_ONCE = 1024
+_TOKENS_AT_ONCE = 2000
 
 
 class Windows(NamedTuple):
@@ -77,7 +78,7 @@ class Network:
         self.symbol_of[seen] = np.arange(len(seen))
         self._counts = np.append(id_counts[seen], 1).astype(float)
         unseen = max(len(id_counts) - len(seen), 1)
-        self._log_share = np.append(np.zeros(len(seen)), -np.log(unseen))
+        self._log_share = np.append(np.zeros(len(seen)), -np.log2(unseen))
 
         # Classes of equal root frequency minimise the expected size of the two softmaxes.
         roots = np.sqrt(self._counts / self._counts.sum())
@@ -85,6 +86,7 @@ class Network:
         symbols = len(self._counts)
         self._class_bounds = np.unique([*steps, *range(0, symbols, _MAX_CLASS_SIZE), symbols])
         self._class_of = owners_of(self._class_bounds).astype(np.uint16)
+        # The outputs of the symbols are followed by those of the classes.
         outputs = symbols + len(self._class_bounds) - 1
         self._shapes = {
             "embedding": (symbols, width),
@@ -101,7 +103,7 @@ class Network:
         output = self._named(parameters).output
         classes = np.add.reduceat(self._counts, self._class_bounds[:-1])
         output[:] = 0
-        output[:, -1] = np.log([*self._counts / classes[self._class_of], *classes / classes.sum()])
+        output[:, -1] = np.log2([*self._counts / classes[self._class_of], *classes / classes.sum()])
         return parameters
 
     def restrain(self, parameters: np.ndarray) -> None:
@@ -110,43 +112,36 @@ class Network:
         reach = np.abs(output) @ np.full(self.width, 1 / _MAX_SCORE, output.dtype)
         output[reach > 1] /= reach[reach > 1, None]
 
-    def log_probabilities(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
-        """Return the natural logarithm of each scored target's probability, and 0 elsewhere."""
+    def log2_probabilities(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
+        """Return the binary logarithm of each scored target's probability, and 0 elsewhere."""
         named = self._named(parameters)
         order, targets = self._by_class(windows)
-        features = self._attend(named, windows.inputs).hidden.take(order, axis=0).T.copy()
-        logs = self._log_share.take(targets)
-        for outputs, columns, right in self._softmaxes(targets):
+        hidden = self._attend(named, windows.inputs).hidden.take(order, axis=0)
+        logs = (hidden * self._right_outputs(named, targets)) @ np.ones(self.width, hidden.dtype)
+        features, ones = hidden.T.copy(), np.ones(len(named.output), hidden.dtype)
+        for outputs, columns in self._softmaxes(targets):
             scores = named.output[outputs] @ features[:, columns]
-            chosen = scores.take(right)
-            logs[columns] += chosen - np.log(_column_sums(np.exp(scores, out=scores)))
+            logs[columns] -= np.log2(ones[outputs] @ np.exp2(scores, out=scores))
         result = np.zeros(windows.scored.shape)
-        result.ravel()[order] = logs
+        result.ravel()[order] = logs + self._log_share.take(targets)
         return result
 
     def gradient(self, parameters: np.ndarray, windows: Windows) -> np.ndarray:
-        """Return the gradient of the negated sum of the ``log_probabilities``."""
+        """Return the gradient of the negated sum of the ``log2_probabilities``."""
         gradient = np.zeros_like(parameters)
         named, slope = self._named(parameters), self._named(gradient)
         layer = self._attend(named, windows.inputs)
         order, targets = self._by_class(windows)
-        hidden = layer.hidden.take(order, axis=0)
-        features = hidden.T.copy()
         # The extra row stays zero, for the positions that are not scored.
-        d_sorted = np.zeros((len(order) + 1, self.width), hidden.dtype)
-        for outputs, columns, right in self._softmaxes(targets):
-            errors = _softmax(named.output[outputs] @ features[:, columns])
-            errors.ravel()[right] -= 1
-            slope.output[outputs] += errors @ hidden[columns]
-            d_sorted[columns] += errors.T @ named.output[outputs]
+        d_sorted = np.zeros((len(order) + 1, self.width), parameters.dtype)
+        features = layer.hidden.take(order, axis=0).T.copy()
+        d_sorted[:-1] = self._predict_backwards(named, features, targets, slope)
 
         ranks = np.full(len(layer.hidden), len(order))
         ranks[order] = np.arange(len(order))
         d_tokens = self._attend_backwards(named, layer, d_sorted.take(ranks, axis=0), slope)
         slope.position[:] = d_tokens.reshape(layer.tokens.shape).sum(axis=0)
-        inputs = windows.inputs.ravel().astype(np.intp)
-        for column, values in zip(slope.embedding.T, d_tokens.T.copy()):
-            np.add.at(column, inputs, values)
+        _add_columns(slope.embedding, windows.inputs.ravel(), d_tokens.T.copy())
         return gradient
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
@@ -163,8 +158,9 @@ class Network:
         rows = tokens.reshape(-1, self.width)
         weights = _all_products(tokens, named.query.T @ rows.T)
         np.clip(weights, -_MAX_SCORE, _MAX_SCORE, out=weights)
-        weights += _causal_mask(*inputs.shape)
-        _softmax(weights.reshape(self.context, -1))
+        np.exp2(weights, out=weights)
+        weights *= _causal_mask(*inputs.shape)
+        weights *= np.reciprocal(weights.sum(axis=0))
         mixed = (weights.transpose(1, 2, 0) @ tokens).reshape(rows.shape)
         hidden = mixed @ named.value
         hidden += rows
@@ -178,7 +174,7 @@ class Network:
         tokens, weights = layer.tokens, layer.weights
         d *= 1 - np.square(layer.hidden)
         slope.value[:] = layer.mixed.T @ d
-        d_scores = _all_products(tokens, named.value @ d.T)
+        d_scores = _all_products(tokens, math.log(2) * named.value @ d.T)
         d_scores -= np.einsum("kwq,kwq->wq", d_scores, weights)
         d_scores *= weights
         d_values = (weights.transpose(1, 0, 2) @ d.reshape(tokens.shape)).reshape(d.shape)
@@ -196,22 +192,48 @@ class Network:
         order = places.take(np.argsort(self._class_of.take(targets.take(places)), kind="stable"))
         return order, targets.take(order)
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Yield each softmax's outputs and targets, and the flat places of its right scores."""
-        classes, numbers = self._class_of.take(targets).astype(np.intp), np.arange(len(targets))
-
-        def softmax(low: int, high: int, first: int, stop: int, choices: np.ndarray) -> tuple:
-            right = choices * (stop - first) + numbers[: stop - first]
-            return slice(low, high), slice(first, stop), right
-
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """Yield the outputs of each softmax, and the targets that face it."""
         bounds = self._class_bounds.tolist()
         for first in range(0, len(targets), _TOKENS_AT_ONCE):
-            stop = min(first + _TOKENS_AT_ONCE, len(targets))
-            yield softmax(bounds[-1], self._shapes["output"][0], first, stop, classes[first:stop])
-        starts = np.searchsorted(classes, np.arange(len(bounds))).tolist()
+            yield slice(bounds[-1], None), slice(first, first + _TOKENS_AT_ONCE)
+        starts = np.searchsorted(targets, self._class_bounds.astype(targets.dtype)).tolist()
         for low, high, first, stop in zip(bounds, bounds[1:], starts, starts[1:]):
-            if stop > first and high - low > 1:
-                yield softmax(low, high, first, stop, targets[first:stop] - low)
+            if stop > first:
+                yield slice(low, high), slice(first, stop)
+
+    def _right_outputs(self, named: SimpleNamespace, targets: np.ndarray) -> np.ndarray:
+        """Return for each target the sum of its own output and that of its class."""
+        of_symbols, of_classes = np.split(named.output, [len(self._counts)])
+        return (of_symbols + of_classes.take(self._class_of, axis=0)).take(targets, axis=0)
+
+    def _predict_backwards(
+        self,
+        named: SimpleNamespace,
+        features: np.ndarray,
+        targets: np.ndarray,
+        slope: SimpleNamespace,
+    ) -> np.ndarray:
+        """Return the gradient at the hidden features: the expected outputs less the right ones."""
+        of_symbols, of_classes = np.split(slope.output, [len(self._counts)])
+        _add_columns(of_symbols, targets, -features)
+        of_classes[:] = np.add.reduceat(of_symbols, self._class_bounds[:-1])
+
+        # The constant feature needs no gradient, so its row collects each softmax's divisor.
+        summands = named.output.T.copy()
+        summands[-1] = 1
+        sums, computed = np.empty((2, *features.shape), features.dtype), []
+        for outputs, columns in self._softmaxes(targets):
+            level = int(outputs.start < len(of_symbols))
+            odds = named.output[outputs] @ features[:, columns]
+            np.matmul(summands[:, outputs], np.exp2(odds, out=odds), out=sums[level, :, columns])
+            computed.append((outputs, odds, (level, slice(None), columns)))
+        scales = np.reciprocal(sums[:, -1:])
+        scaled = features * scales
+        for outputs, odds, place in computed:
+            slope.output[outputs] += odds @ scaled[place].T
+        sums *= scales
+        return sums.sum(axis=0).T.copy() - self._right_outputs(named, targets)
 
 
 def _all_products(keys: np.ndarray, query_columns: np.ndarray) -> np.ndarray:
@@ -226,21 +248,11 @@ def _all_products(keys: np.ndarray, query_columns: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def _causal_mask(windows: int, length: int) -> np.ndarray:
     """Hide from each query the keys that come after it."""
-    mask = np.where(np.tri(length, k=-1, dtype=bool), -np.inf, 0).astype(np.float32)
-    return np.repeat(mask[:, None, :], windows, axis=1)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Turn each column of limited scores into probabilities, in place."""
-    np.exp(scores, out=scores)
-    scores *= np.reciprocal(_column_sums(scores))
-    return scores
-
-
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return _ones(len(matrix)) @ matrix
+    return np.repeat(np.tri(length, dtype=np.float32).T[:, None, :], windows, axis=1)
 
 
-@cache
-def _ones(length: int) -> np.ndarray:
-    return np.ones(length, np.float32)
+def _add_columns(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    """Add each of ``columns`` to its row of a table."""
+    rows = rows.astype(np.intp)
+    for total, values in zip(table.T, columns):
+        np.add.at(total, rows, values)

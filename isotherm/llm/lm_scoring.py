@@ -67,10 +67,10 @@ class LanguageModel(NamedTuple):
         """Score encoded texts: each token once, after at least ``overlap`` of its forerunners."""
         windows = _windows(self.network, ids, self.overlap)
         sums = [
-            self.network.log_probabilities(self.parameters, batch).sum(axis=1)
+            self.network.log2_probabilities(self.parameters, batch).sum(axis=1)
             for batch in windows.batches(_BATCH_TOKENS)
         ]
-        return np.bincount(windows.texts, np.concatenate(sums)) / math.log(10)
+        return np.bincount(windows.texts, np.concatenate(sums)) * math.log10(2)
 
 
 def encode_corpus(docs: DataFrame, subwords: Subwords) -> EncodedCorpus:

@@ -42,17 +42,15 @@ def test_windows_score_each_token_once_and_with_context(overlap):
 
 def test_the_probabilities_of_all_ids_sum_to_one(network, parameters):
     logs = [
-        network.log_probabilities(parameters, one_window([0, 3, 5, 1, 10, 2], [symbol] * CONTEXT))
+        network.log2_probabilities(parameters, one_window([0, 3, 5, 1, 10, 2], [symbol] * CONTEXT))
         for symbol in network.symbol_of
     ]
-    assert np.exp(logs).sum(axis=0) == pytest.approx(1)
+    assert np.exp2(logs).sum(axis=0) == pytest.approx(1)
 
 
 def test_a_prediction_sees_the_past_and_not_the_future(network, parameters):
-    before, after = (
-        network.log_probabilities(parameters, one_window([0, 1, 2, fourth, 4, 5], [3] * CONTEXT))[0]
-        for fourth in (3, 8)
-    )
+    windows = (one_window([0, 1, 2, fourth, 4, 5], [3] * CONTEXT) for fourth in (3, 8))
+    before, after = (network.log2_probabilities(parameters, window)[0] for window in windows)
     assert list(before != after) == [False, False, False, True, True, True]
 
 
@@ -61,7 +59,7 @@ def test_the_gradient_matches_finite_differences(network, parameters):
     windows = Windows.over(symbols, np.array([0, 17, 18, 40]), CONTEXT, overlap=2)
 
     def loss(at):
-        return -network.log_probabilities(at, windows).sum()
+        return -network.log2_probabilities(at, windows).sum()
 
     steps = 1e-6 * np.eye(network.size)
     estimate = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
@@ -71,7 +69,7 @@ def test_the_gradient_matches_finite_differences(network, parameters):
 def test_huge_parameters_are_restrained_to_finite_scores(network, parameters):
     huge = (1e4 * parameters).astype(np.float32)
     network.restrain(huge)
-    assert np.isfinite(network.log_probabilities(huge, one_window(range(6), range(5, 11)))).all()
+    assert np.isfinite(network.log2_probabilities(huge, one_window(range(6), range(5, 11)))).all()
 
 
 def test_the_query_scores_every_document(spark, corpus_dir):

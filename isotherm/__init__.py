@@ -4,4 +4,4 @@
 writers, ``plans`` the batch jobs made of them, and ``streaming`` the live jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

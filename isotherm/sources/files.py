@@ -22,12 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Tell whether a path is a file, as opposed to a folder or nothing."""
-    fs, location = _locate(spark, path)
-    return fs.isFile(location)
-
-
 def uri_of(spark: SparkSession, path: str) -> str:
     """Return a path's full URI, without an empty authority. The file system is not asked."""
     fs, location = _locate(spark, path)

@@ -84,9 +84,9 @@ def _ranked_parts(spark: SparkSession, paths: Sequence[str], found: list[str]) -
 
 
 def _refuse_skipped(spark: SparkSession, path: str) -> None:
-    """Fail if a path in which Spark found no file is itself a file with content."""
-    if files.is_file(spark, path) and files.describe(spark, path)["bytes"]:
-        raise ValueError(f"Spark takes {path} for a hidden file; rename it to have it read")
+    """Fail if a path in which Spark found no file has content all the same."""
+    if files.describe(spark, path)["bytes"]:
+        raise ValueError(f"{path} would not be read: Spark skips names that start with _ or .")
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

@@ -61,6 +61,9 @@ def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
         scan_readings(spark, [empty, hidden])
     with pytest.raises(ValueError, match=name):
         scan_stations(spark, hidden)
+    write_lines(tmp_path / "parts" / name, ["line"])
+    with pytest.raises(ValueError, match="parts would not be read"):
+        scan_readings(spark, [str(tmp_path / "parts")])
 
 
 def test_parts_are_read_by_number_and_compressed_files_too(spark, tmp_path):

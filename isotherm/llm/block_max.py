@@ -38,8 +38,9 @@ class BlockMaxIndex:
     """Each term's postings, cut into blocks of rows, with the greatest weight in each block."""
 
     def __init__(self, vectors: Vectors, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
-        # Rows with the same heaviest term share blocks, which keeps the bounds tight.
-        by_weight = np.lexsort((-vectors.weights, owners_of(vectors.bounds)))
+        # Rows with the same most distinctive term share blocks, which keeps the bounds tight.
+        rarity = np.log(vectors.n_rows / np.bincount(vectors.terms)[vectors.terms])
+        by_weight = np.lexsort((-vectors.weights * rarity, owners_of(vectors.bounds)))
         filled = np.flatnonzero(np.diff(vectors.bounds))
         order = filled[np.argsort(vectors.terms[by_weight[vectors.bounds[filled]]], kind="stable")]
         self._rows = np.append(order, np.full(-len(order) % block_size, -1)).reshape(-1, block_size)

@@ -99,20 +99,21 @@ def telling_terms(examples: DataFrame, folds: int, max_terms: int) -> tuple[pa.A
         return _g_statistic(present, rows)
 
     schema = ", ".join(["term string", *(f"{name} long" for name in names.values())])
+    bar = 2 * np.log(2 + sum(sizes.values()))
     chosen = (
         map_batches(examples.select("text", "label", "fold"), count, schema)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names.values()))
         .select("term", F.array(*map(evidence, range(folds + 1))).alias("evidence"))
+        .where(F.array_max("evidence") >= bar)
         .orderBy(F.array_max("evidence").desc(), "term")
         .limit(max_terms)
         .toArrow()
     )
     evidence_rows = chosen["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, folds + 1)
-    qualifies = evidence_rows.T >= 2 * np.log(2 + sum(sizes.values()))
-    needed = qualifies.any(axis=0)
-    terms = chosen["term"].cast(pa.string()).combine_chunks().filter(needed)
-    return pa.concat_arrays([_EMPTY_STEM, terms]), np.insert(qualifies[:, needed], 0, True, axis=1)
+    terms = chosen["term"].cast(pa.string()).combine_chunks()
+    qualifies = np.insert(evidence_rows.T >= bar, 0, True, axis=1)
+    return pa.concat_arrays([_EMPTY_STEM, terms]), qualifies
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:

@@ -94,6 +94,8 @@ def format_chats(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     A null or blank transcript has no turns and renders as the empty text. Each row is parsed by
     itself, whole and without a shuffle, so it needs no id and may be repeated. Of equally likely
     readings the same one is always chosen.
+
+    An empty table gives no rows, and other columns stay unless an added one has their name.
     """
 
     def parse(texts: pa.Array) -> pa.Array:

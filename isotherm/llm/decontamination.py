@@ -47,6 +47,9 @@ def find_benchmark_overlap(
 
     Each row is judged by itself, whatever its id. Null and wordless items match nothing. An
     item without an id hits words but is not listed.
+
+    A null text has no words, and a long one is scanned whole. An empty benchmark hits nothing. An
+    empty table gives no rows, and other columns stay unless an added one has their name.
     """
     packed = _scan(docs, benchmark, fields, window, max_item_bytes)
     lengths = F.col("overlap.spans.n_words")

@@ -28,6 +28,9 @@ def remove_boilerplate(
 
     Only hashes are shuffled to count lines, after adding them up in each task. The few joins
     that a large host makes lopsided are of the kind that Spark splits.
+
+    A page costs time in proportion to its lines, however many. An empty table gives no rows, and
+    other columns stay unless an added one has their name.
     """
     text = F.nullif(whole_text(), F.lit(""))
     split = pages.select(

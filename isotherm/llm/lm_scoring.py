@@ -116,6 +116,9 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text and its end; a null or empty text is
     the end alone. Rows are scored by their texts only, so ids may be null or repeated.
+
+    A long text takes as many windows as it needs. An empty table gives no rows, and other columns
+    stay unless an added one has their name.
     """
 
     def log10_probabilities(ids: pa.Array) -> pa.Array:

@@ -71,6 +71,9 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight gets nothing, and a
     document without words is never served. Rows equal in id, source and text count as one
     document. Ties are broken by source and id, so the same ``seed`` always gives the same mix.
+
+    A long document is served whole or not at all. An empty table gives an empty mix, and other
+    columns play no part in it.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")

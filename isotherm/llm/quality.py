@@ -55,6 +55,9 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5)
     over a fifth of their words in repeated runs. The others are ``kept`` if the model scores
     them at ``min_score`` or more. Each row is judged by its text alone, without a shuffle, so
     ids may be null or repeated.
+
+    Texts of any length are counted whole. An empty table gives no rows, and other columns stay
+    unless an added one has their name.
     """
     return with_fields(docs, _verdict(model, min_score))
 

@@ -68,6 +68,9 @@ def near_duplicate_groups(
     ``component_id`` is the least id that links can reach. Texts without words link like any
     others. A repeated row is returned again. A row without an id links others but names no
     component, so ``component_id`` is null only if no member has an id.
+
+    A null text has no words, and a long one is hashed whole. An empty table gives no rows, and
+    other columns are ignored.
     """
     members = _with_keepers(docs, shingle_words, max_distance)
     return members.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

@@ -64,6 +64,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Repeats within one id are not looked for, so repeated rows all get the same result. A row
     without an id, or shorter than a passage, is neither cut nor a source. Null texts become empty.
+
+    Texts of any length are searched whole. An empty table gives no rows, and other columns stay
+    unless an added one has their name.
     """
     repeats = find_repeated_passages(docs, rules)
     span = F.struct("digest", F.struct("start", "end", "source_id").alias("span"))

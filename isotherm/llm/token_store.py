@@ -42,6 +42,9 @@ def write_token_store(
     without an id come first, and rows that share an id are ordered by a hash of their texts.
     An existing ``path`` is refused. Texts are shuffled once and encoded once, into at most one
     shard per shuffle partition.
+
+    A long text gets a segment of its own. An empty table gives an empty store, and other columns
+    are not stored.
     """
     spark = docs.sparkSession
     refuse_existing(spark, path)

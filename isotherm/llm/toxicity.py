@@ -108,6 +108,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Equally near examples are ranked by id. A null or empty text scores like any other without a
     telling term, and a model without examples predicts 0. Only the text is read, so ids may be
     null or repeated, and equal texts get equal scores.
+
+    Texts of any length are scored whole. An empty table gives no rows, and other columns stay
+    unless an added one has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = batch_column(lambda texts: shared.value.score(texts), _SCORE, whole_text())

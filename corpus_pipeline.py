@@ -1,7 +1,8 @@
 """From raw documents to a store of training tokens.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with their columns unchanged.
+All but the last return documents with their columns unchanged, whatever those are named and
+whichever are null. Every stage reads whole texts, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

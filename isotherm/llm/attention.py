@@ -4,7 +4,7 @@ A token's embedding and position go through one masked attention head with a res
 connection, and then through tanh. The next token is predicted by an exact softmax in two levels,
 first of its frequency class and then within that class (Goodman, 2001), which costs about the
 root of the vocabulary. The last hidden feature is always 1 and carries the output biases.
-Scores are in bits, because powers of two are the cheapest to compute.
+Scores are in bits.
 """
 
 import math
@@ -14,6 +14,7 @@ from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from isotherm.llm.batches import offsets_of, owners_of
 
@@ -118,10 +119,13 @@ class Network:
         order, targets = self._by_class(windows)
         hidden = self._attend(named, windows.inputs).hidden.take(order, axis=0)
         logs = (hidden * self._right_outputs(named, targets)) @ np.ones(self.width, hidden.dtype)
-        features, ones = hidden.T.copy(), np.ones(len(named.output), hidden.dtype)
-        for outputs, columns in self._softmaxes(targets):
+        power, bit = _exponential()
+        features, ones = (bit * hidden).T.copy(), np.ones(len(named.output), hidden.dtype)
+        divisors = np.empty((2, len(targets)), hidden.dtype)
+        for level, outputs, columns in self._softmaxes(targets):
             scores = named.output[outputs] @ features[:, columns]
-            logs[columns] -= np.log2(ones[outputs] @ np.exp2(scores, out=scores))
+            np.matmul(ones[outputs], power(scores, out=scores), out=divisors[level, columns])
+        logs -= np.log(divisors).sum(axis=0) / math.log(2)
         result = np.zeros(windows.scored.shape)
         result.ravel()[order] = logs + self._log_share.take(targets)
         return result
@@ -156,9 +160,10 @@ class Network:
         tokens = named.embedding.take(inputs, axis=0)
         tokens += named.position
         rows = tokens.reshape(-1, self.width)
-        weights = _all_products(tokens, named.query.T @ rows.T)
-        np.clip(weights, -_MAX_SCORE, _MAX_SCORE, out=weights)
-        np.exp2(weights, out=weights)
+        power, bit = _exponential()
+        weights = _all_products(tokens, bit * named.query.T @ rows.T)
+        np.clip(weights, -bit * _MAX_SCORE, bit * _MAX_SCORE, out=weights)
+        power(weights, out=weights)
         weights *= _causal_mask(*inputs.shape)
         weights *= np.reciprocal(weights.sum(axis=0))
         mixed = (weights.transpose(1, 2, 0) @ tokens).reshape(rows.shape)
@@ -192,15 +197,15 @@ class Network:
         order = places.take(np.argsort(self._class_of.take(targets.take(places)), kind="stable"))
         return order, targets.take(order)
 
-    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """Yield the outputs of each softmax, and the targets that face it."""
+    def _softmaxes(self, targets: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """Yield the level and the outputs of each softmax, and the targets that face it."""
         bounds = self._class_bounds.tolist()
         for first in range(0, len(targets), _TOKENS_AT_ONCE):
-            yield slice(bounds[-1], None), slice(first, first + _TOKENS_AT_ONCE)
+            yield 0, slice(bounds[-1], None), slice(first, first + _TOKENS_AT_ONCE)
         starts = np.searchsorted(targets, self._class_bounds.astype(targets.dtype)).tolist()
         for low, high, first, stop in zip(bounds, bounds[1:], starts, starts[1:]):
             if stop > first:
-                yield slice(low, high), slice(first, stop)
+                yield 1, slice(low, high), slice(first, stop)
 
     def _right_outputs(self, named: SimpleNamespace, targets: np.ndarray) -> np.ndarray:
         """Return for each target the sum of its own output and that of its class."""
@@ -223,10 +228,11 @@ class Network:
         summands = named.output.T.copy()
         summands[-1] = 1
         sums, computed = np.empty((2, *features.shape), features.dtype), []
-        for outputs, columns in self._softmaxes(targets):
-            level = int(outputs.start < len(of_symbols))
-            odds = named.output[outputs] @ features[:, columns]
-            np.matmul(summands[:, outputs], np.exp2(odds, out=odds), out=sums[level, :, columns])
+        power, bit = _exponential()
+        exponents = bit * named.output
+        for level, outputs, columns in self._softmaxes(targets):
+            odds = exponents[outputs] @ features[:, columns]
+            np.matmul(summands[:, outputs], power(odds, out=odds), out=sums[level, :, columns])
             computed.append((outputs, odds, (level, slice(None), columns)))
         scales = np.reciprocal(sums[:, -1:])
         scaled = features * scales
@@ -236,6 +242,17 @@ class Network:
         return sums.sum(axis=0).T.copy() - self._right_outputs(named, targets)
 
 
+@lru_cache(maxsize=1)
+def _exponential() -> tuple[np.ufunc, float]:
+    """Return this CPU's fastest exponential, and the exponent that makes it double.
+
+    Powers of two are the cheapest where NumPy has vector code for them, which takes AVX-512.
+    Elsewhere they cost up to twice as much as powers of e.
+    """
+    kernel = opt_func_info("^exp2$").get("exp2", {}).get("ff", {}).get("current", "baseline")
+    return (np.exp, math.log(2)) if kernel.startswith("baseline") else (np.exp2, 1.0)
+
+
 def _all_products(keys: np.ndarray, query_columns: np.ndarray) -> np.ndarray:
     """Return dot products by key, window and query: with keys first, sums over them vectorise."""
     windows, length, width = keys.shape

@@ -1,9 +1,11 @@
 """The attention model against its mathematics, and its scores on held-out documents."""
 
+import math
+
 import numpy as np
 import pytest
 
-from isotherm.llm import queries
+from isotherm.llm import attention, queries
 from isotherm.llm.attention import Network, Windows
 from isotherm.llm.batches import offsets_of
 from isotherm.llm.lm_scoring import encode_corpus, score_corpus, train_language_model
@@ -66,6 +68,16 @@ def test_the_gradient_matches_finite_differences(network, parameters):
     assert network.gradient(parameters, windows) == pytest.approx(estimate, abs=1e-5)
 
 
+def test_either_exponential_gives_the_same_model(network, parameters, monkeypatch):
+    def computed_with(*exponential):
+        monkeypatch.setattr(attention, "_exponential", lambda: exponential)
+        window = one_window(range(6), range(5, 11))
+        logs = network.log2_probabilities(parameters, window)
+        return np.append(logs, network.gradient(parameters, window))
+
+    assert computed_with(np.exp, math.log(2)) == pytest.approx(computed_with(np.exp2, 1.0))
+
+
 def test_huge_parameters_are_restrained_to_finite_scores(network, parameters):
     huge = (1e4 * parameters).astype(np.float32)
     network.restrain(huge)

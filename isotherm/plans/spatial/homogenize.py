@@ -58,7 +58,7 @@ def examine_sites(
     updates, listed = valid_updates(updates), placed_sites(stations)
     positions = listed.unionByName(placed_sites(updates).join(listed, SITE, "anti"))
     positions = materialize(positions, "positions")
-    links = _links(records, positions, neighbours)
+    links = _links(records, positions, neighbours, rules)
     documented = updates.groupBy(*SITE).agg(
         F.collect_set(F.unix_date("effective_date")).alias("documented")
     )
@@ -107,12 +107,17 @@ def _latest_of(findings: DataFrame, sites: DataFrame) -> DataFrame:
     return last_per_key(findings.join(sites.toDF(*SITE).distinct(), SITE), SITE, "pass")
 
 
-def _links(records: DataFrame, positions: DataFrame, count: int) -> DataFrame:
-    """Link each placed site to its nearest long-running ones."""
+def _links(records: DataFrame, positions: DataFrame, count: int, rules: StepRules) -> DataFrame:
+    """Link placed sites to their nearest long-running ones.
+
+    A record with no room for a step, and too short to be a neighbour, has the same finding
+    whatever its neighbours report, so their records are not sent to it.
+    """
     sites = records.select(*SITE, F.size("days").alias("length")).join(positions, SITE)
     sites = materialize(sites, "sites")
     long_running = sites.where(F.col("length") >= MIN_NEIGHBOUR_DAYS)
-    return with_copies(nearest_others(sites, long_running, count))
+    comparable = sites.where(F.col("length") >= min(rules.min_days, MIN_NEIGHBOUR_DAYS))
+    return with_copies(nearest_others(comparable, long_running, count))
 
 
 def _nearby(links: DataFrame, findings: DataFrame) -> DataFrame:

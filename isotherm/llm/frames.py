@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.operators.partitioning import as_lookup
 from isotherm.sources.workspace import materialize
 
 
@@ -22,9 +23,19 @@ def document_key(*also: str) -> Column:
     return F.struct("doc_id", F.xxhash64(F.col("text").isNull(), "text", *also).alias("digest"))
 
 
-def keyed(docs: DataFrame, key: Column) -> DataFrame:
-    """Return ``key, row``, where ``row`` packs all columns out of the way of a job's own."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+def chosen_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """Return, for each ``key, repeated, copies`` of ``chosen``, so many copies of its document.
+
+    ``repeated`` marks the keys that several rows have, and only those rows are reduced to one.
+    All others move once for the join, or not at all if the keys are few enough to broadcast.
+    """
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    chosen = as_lookup(chosen)
+    found = rows.join(chosen.where(~F.col("repeated")), "key")
+    repeated = chosen.where("repeated")
+    if not repeated.isEmpty():
+        found = found.unionByName(rows.join(as_lookup(repeated), "key").dropDuplicates(["key"]))
+    return found.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:

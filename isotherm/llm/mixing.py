@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.frames import document_key, keyed, running_totals, whole_text
+from isotherm.llm.frames import chosen_rows, document_key, running_totals, whole_text
 from isotherm.llm.words import WORD_PATTERN
 from isotherm.sources.workspace import materialize
 
@@ -27,6 +27,7 @@ class Mix(NamedTuple):
     ``documents`` has ``key, source, size, source_size, target`` for every document.
     ``schedule`` has a row for each copy that is served: ``key, source, size, epoch``, its
     ``finish`` time, its ``position`` in the mix from 1, and the words ``served`` up to its end.
+    In both, ``repeated`` marks the documents that the input has in several rows.
     """
 
     documents: DataFrame
@@ -47,12 +48,10 @@ class Mix(NamedTuple):
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return the rows of the planned ``docs``, each as often as the mix serves it."""
-        rows = keyed(docs, document_key("source")).dropDuplicates(["key"])
-        repeated = F.array_repeat("row", F.col("copies").cast("int"))
-        return rows.join(self._copies(), "key").select(F.inline(repeated))
+        return chosen_rows(docs, document_key("source"), self._copies())
 
     def _copies(self) -> DataFrame:
-        return self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        return self.schedule.groupBy("key", "repeated").agg(F.count("*").alias("copies"))
 
 
 def plan_mix(
@@ -79,7 +78,8 @@ def plan_mix(
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     sized = docs.select(document_key("source").alias("key"), "source", size.alias("size"))
-    sized = materialize(sized.distinct(), "sizes")
+    sized = sized.groupBy(sized.columns).agg((F.count("*") > 1).alias("repeated"))
+    sized = materialize(sized, "sizes")
 
     sources = _join_sources(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -136,8 +136,8 @@ def _queues(documents: DataFrame, seed: int) -> DataFrame:
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
     )
     queued = running_totals(copies, ["epoch", "draw", "key"], ["source"], sent=F.col("size"))
-    return queued.where(F.col("sent") - F.col("size") < F.col("target")).select(
-        "key", "source", "size", "epoch", (F.col("sent") / F.col("target")).alias("finish")
+    return queued.where(F.col("sent") - F.col("size") < F.col("target")).selectExpr(
+        "key", "source", "size", "repeated", "epoch", "sent / target AS finish"
     )
 
 

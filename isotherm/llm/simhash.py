@@ -25,7 +25,7 @@ from isotherm.llm.batches import (
     owners_of,
 )
 from isotherm.llm.bk_trees import Forest
-from isotherm.llm.frames import document_key, keyed, whole_text
+from isotherm.llm.frames import chosen_rows, document_key, whole_text
 from isotherm.operators.components import connected_components
 from isotherm.operators.partitioning import as_lookup
 from isotherm.shipping import ship_library
@@ -81,9 +81,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with the least id, of each of the ``near_duplicate_groups``."""
     members = _with_keepers(docs, shingle_words, max_distance)
-    keepers = members.where(F.col("key") == F.col("keeper")).select("key")
-    rows = keyed(docs, document_key()).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    keepers = members.where(F.col("key") == F.col("keeper")).groupBy("key")
+    keepers = keepers.agg((F.count("*") > 1).alias("repeated"), F.lit(1).alias("copies"))
+    return chosen_rows(docs, document_key(), keepers)
 
 
 def link_fingerprints(

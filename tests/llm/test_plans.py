@@ -1,5 +1,7 @@
 """How often texts are shuffled, which decides what the corpus jobs cost at scale."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -23,3 +25,11 @@ def plan_of(spark, odd_corpus, configure, capsys):
 def test_filters_judge_each_text_once_and_where_it_lies(plan_of, stage):
     plan = plan_of(stage)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.mix_sources]
+)
+def test_chosen_texts_move_only_for_their_join(plan_of, stage):
+    plan = plan_of(stage)
+    assert re.findall(r"\w+Join|\w+Aggregate|Exchange", plan) == ["SortMergeJoin", *["Exchange"] * 2]

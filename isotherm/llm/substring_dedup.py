@@ -8,6 +8,8 @@
 4. The first document with a signature may hold only part of a passage that two later ones share.
    So the candidates' passages that their source lacks are linked once more, under a hash of
    all their words. No word-for-word repeat is therefore ever missed.
+5. Two later holders may also nearly repeat each other. The intervals linked to one source are
+   pooled, and whatever is still uncut is compared with the earlier ones (``other_holders``).
 """
 
 from collections.abc import Iterator
@@ -16,14 +18,17 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import map_batches
+from isotherm.llm.batches import BATCH_BYTES, bounded_runs, map_batches
 from isotherm.llm.compact_windows import PassageRules, Stretches, band_stretches, check_pairs
 from isotherm.llm.frames import unpacked, whole_text
+from isotherm.llm.other_holders import HolderSearch
 from isotherm.llm.words import LOWER_CASE, Words, rehash
 from isotherm.operators.partitioning import as_lookup, spread
+from isotherm.shipping import ship_library
 from isotherm.sources.workspace import (
     materialize,
     new_folder,
@@ -36,6 +41,7 @@ from isotherm.sources.workspace import (
 _INTERVALS_PER_COPY = 64
 
 _STRETCH = "signature long, doc_id long, start int, end int"
+_REPEAT = "doc_id long, digest long, start int, end int, source_id long"
 _PAIR = ["doc_id", "source_id"]
 
 
@@ -49,11 +55,15 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with releasing_shuffles(docs.sparkSession):
-        near = materialize(_verify(_candidates(texts, rules), texts, rules), "near-repeats")
+        candidates = _candidates(texts, rules)
+        near = materialize(_verify(candidates, texts, rules), "near-repeats")
         again = materialize(_intervals(_shared(near.dropna(subset="signature"))), "intervals")
         exact = materialize(_verify(again, texts, rules).dropna(subset="source_id"), "repeats")
-    repeats = near.dropna(subset="source_id").unionByName(exact)
-    return repeats.select("doc_id", "digest", "start", "end", "source_id")
+        repeats = near.dropna(subset="source_id").unionByName(exact)
+        repeats = repeats.select("doc_id", "digest", "start", "end", "source_id")
+        excerpts = materialize(_pooled_excerpts(candidates, texts, repeats), "excerpts")
+        further = materialize(_repeats_within_pools(excerpts, rules), "further-repeats")
+    return repeats.unionByName(further)
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -223,3 +233,86 @@ def _check(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "source_id": batch["source_id"].take(repeats),
             }
         )
+
+
+def _pooled_excerpts(intervals: DataFrame, texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Return the ``text`` and ``cuts`` of the intervals whose source, the ``pool``, has others.
+
+    All holders of a signature were linked to the same source, so they meet in its pool.
+    """
+    several = (F.min("doc_id") < F.max("doc_id")).alias("several")
+    pools = as_lookup(intervals.groupBy("source_id").agg(several).where("several"))
+    interval = F.struct(F.col("source_id").alias("pool"), "start", "end")
+    pooled = intervals.join(pools, "source_id").select("doc_id", interval.alias("interval"))
+    cuts = repeats.select("doc_id", F.struct("start", "end", "digest").alias("cut"))
+    wanted = (
+        pooled.unionByName(cuts, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(F.collect_set("interval").alias("intervals"), F.collect_set("cut").alias("cuts"))
+        .where(F.size("intervals") > 0)
+    )
+    start, end, digest = F.col("start"), F.col("end"), F.col("digest")
+    own = F.filter("cuts", lambda c: (c.digest == digest) & (c.start < end) & (c.end > start))
+    return (
+        texts.join(as_lookup(wanted), "doc_id")
+        .withColumn("digest", F.xxhash64("text"))
+        .select("doc_id", "digest", "text", "cuts", F.inline("intervals"))
+        .withColumns({"text": _between(F.col("text"), start, end), "cuts": own})
+        .withColumn("settled", F.exists("cuts", lambda c: (c.start <= start) & (c.end >= end)))
+    )
+
+
+def _repeats_within_pools(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Compare the unsettled excerpts of each pool with the first of all its distinct ones.
+
+    Both sides of a large pool are dealt into blocks, and each pair of blocks is searched apart.
+    """
+    asking = excerpts.where("NOT settled").drop("end", "settled")
+    offers = excerpts.groupBy("pool", "text").agg(F.min("doc_id").alias("doc_id"))
+    sides = asking.unionByName(offers, allowMissingColumns=True)
+    sides = materialize(sides.withColumn("offered", F.col("digest").isNull()), "pools")
+    offered, size = F.col("offered"), F.octet_length("text")
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, size + 1)) / BATCH_BYTES)
+
+    def dealt(side: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id", "text"), count) + 1)
+        return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(1), count)))
+
+    shape = blocks(~offered).alias("rows"), blocks(offered).alias("columns")
+    member = F.struct("doc_id", "offered", "text", "digest", "start", "cuts")
+    cells = (
+        sides.join(as_lookup(sides.groupBy("pool").agg(*shape).dropna()), "pool")
+        .withColumn("row", dealt(~offered, "rows"))
+        .withColumn("column", dealt(offered, "columns"))
+        .transform(spread, "pool", "row", "column")
+        .groupBy("pool", "row", "column")
+        # In this order the offers before an excerpt are exactly those with a smaller id.
+        .agg(F.sort_array(F.collect_list(member)).alias("members"), F.sum(size).alias("size"))
+    )
+    ship_library(excerpts.sparkSession)
+    return cells.mapInArrow(partial(_search_pools, rules), _REPEAT)
+
+
+def _search_pools(
+    rules: PassageRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in bounded_runs(batch["size"].to_numpy()):
+            members = batch["members"][part]
+            ids, offered, texts, digests, origins, cuts = members.flatten().flatten()
+            pools, cut_rows = (pc.list_parent_indices(of).to_numpy() for of in (members, cuts))
+            search = HolderSearch(texts, pools, offered.to_numpy(zero_copy_only=False), rules)
+            origins, edges = origins.fill_null(0).to_numpy(), cuts.flatten().flatten()[:2]
+            search.cut(cut_rows, *(edge.to_numpy() - origins[cut_rows] for edge in edges))
+            for rows, start, end, sources in search.repeats():
+                yield pa.record_batch(
+                    {
+                        "doc_id": ids.take(rows),
+                        "digest": digests.take(rows),
+                        "start": (origins[rows] + start).astype(np.int32),
+                        "end": (origins[rows] + end).astype(np.int32),
+                        "source_id": ids.take(sources),
+                    }
+                )

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from isotherm.llm import queries
-from isotherm.llm.compact_windows import PassageRules, band_stretches, compact_windows
+from isotherm.llm import queries, substring_dedup
+from isotherm.llm.compact_windows import PassageRules, band_stretches, check_pairs, compact_windows
+from isotherm.llm.other_holders import HolderSearch
 from isotherm.llm.substring_dedup import remove_repeated_passages
 from isotherm.llm.words import Words, rehash, run_hashes
 from tests.llm.corpus import documents, edited, frame, prose, texts_of
@@ -89,6 +91,37 @@ def test_earlier_fragments_cannot_hide_a_repeat(spark):
     assert not any(row.text for row in result[20:])
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 2**11])
+def test_earlier_variants_cannot_hide_a_near_repeat(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BATCH_BYTES", block_bytes, raising=False)
+    passages = [prose(seed, 60) for seed in range(30)]
+    variants = [edited(text, n % 10, 50 + n // 2) for text in passages for n in range(20)]
+    pairs = passages + [edited(text, 30) for text in passages]
+    alone = cleaned(spark, [""] * len(variants) + pairs)[-30:]
+    behind = cleaned(spark, variants + pairs)[-30:]
+    found = [n for n, row in enumerate(alone) if not row.text]
+    assert len(found) >= 25
+    assert [n for n in found if behind[n].text or 600 + n not in behind[n].source_ids] == []
+
+
+@pytest.mark.parametrize("refrains", [1, 3])
+def test_the_search_of_a_pool_cuts_what_checking_all_its_pairs_would(refrains):
+    draw, base = np.random.default_rng(0), " ".join([prose("base", 120 // refrains)] * refrains)
+    texts = pa.array([edited(base, *draw.integers(0, 110, 3)) for _ in range(80)])
+    later, earlier = np.tril_indices(len(texts), -1)
+    words = Words(texts.take(np.append(later, earlier)))
+    pairs, start, end = words.spans(*check_pairs(words, PassageRules())[:2])
+
+    def covered(*spans):
+        return {(row, at) for row, start, end in zip(*spans) for at in range(start, end)}
+
+    ids, offered = np.divmod(np.arange(2 * len(texts)), 2)
+    search = HolderSearch(texts.take(ids), 0 * ids, offered == 1, PassageRules())
+    rows, *edges, sources = np.hstack(list(search.repeats()))
+    assert len(rows) and (ids[sources] < ids[rows]).all()
+    assert covered(ids[rows], *edges) == covered(later[pairs], start, end)
+
+
 def test_a_passage_in_many_documents_gives_one_link_each(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shared = prose("shared", 60)

@@ -14,12 +14,14 @@ _CYCLE_RIDGE_DAYS = 10
 _FAULT_DEGREES = 5
 
 
-def estimate_days(days: np.ndarray, temps: np.ndarray, neighbours: Sequence[dict]) -> np.ndarray:
+def estimate_days(
+    days: np.ndarray, temps: np.ndarray, neighbours: Sequence[dict]
+) -> tuple[np.ndarray, np.ndarray]:
     """Estimate every day from a record's first to its last, without its own month's values.
 
     Each neighbour offers its temperature plus the offset that the two sites show in the other
     months, and weighs by how steady that offset is. Where none reports, the site's own level and
-    annual cycle stand in. A record of a single month gives NaN.
+    annual cycle stand in, and the second result is true. A record of a single month gives NaN.
     """
     span = np.arange(days[0], days[-1] + 1).astype("datetime64[D]")
     months = span.astype("datetime64[M]")
@@ -38,12 +40,13 @@ def estimate_days(days: np.ndarray, temps: np.ndarray, neighbours: Sequence[dict
     offsets, scatter = _offsets_from_other_months(own - others)
     climate, *offers = (others + offsets[..., None])[:, month, slot]
     if not offers:
-        return climate
+        return climate, np.isfinite(climate)
     offers = np.array(offers)
     agreement = 1 / (1 + ((offers - _median(offers.T)) / _FAULT_DEGREES) ** 4)
     weights = np.nan_to_num(agreement / scatter[1:, month] ** 4)
     total = weights.sum(axis=0)
-    return np.divide(np.nansum(weights * offers, axis=0), total, out=climate, where=total > 0)
+    temps = np.divide(np.nansum(weights * offers, axis=0), total, out=climate, where=total > 0)
+    return temps, np.isfinite(temps) & (total == 0)
 
 
 def _offsets_from_other_months(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Completing each site's record, through outages of any length, from the sites around it."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,16 +14,19 @@ from isotherm.operators.partitioning import spread
 from isotherm.operators.records import site_records
 from isotherm.plans.spatial.neighbours import gather_nearby, with_copies
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
-from isotherm.schema import SITE, SITE_DAY
+from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY
 from isotherm.shipping import ship_library
 from isotherm.sources.workspace import materialize
 
 # A shorter record cannot show how it differs from another.
 MIN_NEIGHBOUR_DAYS = 30
 
+# Each further search looks at this many times as many sites.
+_WIDENING = 8
+
 _COMPLETED = (
     "station_id string, wban string, first_day int, "
-    "observed_temp array<double>, estimated_temp array<double>"
+    "observed_temp array<double>, estimated_temp array<double>, unserved array<int>"
 )
 
 
@@ -31,15 +35,24 @@ def reconstruct(readings: DataFrame, stations: DataFrame, neighbours: int = 24)
 
     No estimate depends on the site's own readings of that year and month, so those of observed
     days show how good the others are. Only a record within a single month has none.
+
+    Days that none of the nearest ``neighbours`` can serve are estimated from ever more sites,
+    however far. The site's own annual cycle stands in only if no donor at all can serve the day.
     """
     records = materialize(site_records(readings).join(placed_sites(stations), SITE), "records")
     donors = records.where(F.size("days") >= MIN_NEIGHBOUR_DAYS)
-    places = (sites.select(*SITE, *POSITION) for sites in (records, donors))
-    links = with_copies(nearest_others(*places, neighbours))
-    nearby = gather_nearby(links, donors.withColumn("record", F.struct("days", "temps")))
-
     ship_library(readings.sparkSession)
-    completed = spread(records, *SITE).join(nearby, SITE, "left").mapInPandas(_complete, _COMPLETED)
+
+    latest = _estimate(records, donors, _nearest_donors(records, donors, neighbours))
+    finished, n_donors, is_open = [], donors.count(), F.size("unserved") > 0
+    while neighbours < n_donors and not latest.where(is_open).isEmpty():
+        neighbours = max(neighbours, 1) * _WIDENING
+        finished.append(latest.where(~is_open))
+        sites = latest.where(is_open).join(records, SITE)
+        links = _able_to_serve(_nearest_donors(sites, donors, neighbours), sites, donors)
+        latest = _estimate(sites, donors, links)
+
+    completed = reduce(DataFrame.unionByName, finished, latest)
     temps = ("observed_temp", "estimated_temp")
     return completed.select("*", F.posexplode(F.arrays_zip(*temps)).alias("offset", "day")).select(
         *SITE,
@@ -73,12 +86,38 @@ def errors(days: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_donors(sites: DataFrame, donors: DataFrame, count: int) -> DataFrame:
+    return nearest_others(*(side.select(*SITE, *POSITION) for side in (sites, donors)), count)
+
+
+def _able_to_serve(links: DataFrame, sites: DataFrame, donors: DataFrame) -> DataFrame:
+    """Keep the links to donors that report on an unserved day and share days with the site."""
+    able = (
+        links.join(sites.select(*SITE, "days", "unserved"), SITE)
+        .join(donors.select(*SITE, "days").toDF(*NEIGHBOUR, "reported"), NEIGHBOUR)
+        .where(F.arrays_overlap("unserved", "reported") & F.arrays_overlap("days", "reported"))
+    )
+    return materialize(able.select(*SITE, *NEIGHBOUR), "links")
+
+
+def _estimate(sites: DataFrame, donors: DataFrame, links: DataFrame) -> DataFrame:
+    """Complete the sites' records; of those completed before, only the ``unserved`` days change."""
+    offered = donors.withColumn("record", F.struct("days", "temps"))
+    sites = spread(sites, *SITE).join(gather_nearby(with_copies(links), offered), SITE, "left")
+    return materialize(sites.mapInPandas(_complete, _COMPLETED), "completed")
+
+
 def _complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def complete(site) -> tuple:
-        estimated = estimate_days(site.days, site.temps, [] if site.nearby is None else site.nearby)
+        nearby = [] if site.nearby is None else site.nearby
+        estimated, alone = estimate_days(site.days, site.temps, nearby)
+        span = np.arange(site.days[0], site.days[-1] + 1, dtype=np.int32)
+        if hasattr(site, "unserved"):
+            wanted = np.isin(span, site.unserved)
+            estimated, alone = np.where(wanted, estimated, site.estimated_temp), alone & wanted
         observed = np.full(len(estimated), np.nan)
         observed[site.days - site.days[0]] = site.temps
-        return site.station_id, site.wban, site.days[0], observed, estimated
+        return site.station_id, site.wban, site.days[0], observed, estimated, span[alone]
 
     for batch in batches:
         yield pd.DataFrame(map(complete, batch.itertuples()))

@@ -88,6 +88,19 @@ def test_completed_records_beat_repeating_the_day_before(spark, sample_dir, tmp_
     assert tuple(recorded) == pytest.approx((len(pairs), error, baseline))
 
 
+def test_a_day_that_the_nearest_sites_lack_is_estimated_from_a_farther_one(spark, tmp_path):
+    first, weather = date(2008, 1, 1), [30 + day * 7 % 23 for day in range(91)]
+    stations = [station(str(n), position=(40 + n / 1000, -100.0)) for n in range(202)]
+    readings = daily("0", first, weather[:70] + [None] * 10 + weather[80:])
+    readings += [row for n in range(1, 201) for row in daily(str(n), first, weather[:60])]
+    readings += daily("201", first, [temp + 5 for temp in weather[:90]])
+    data_dir = write_tables(tmp_path, stations=stations, readings=numbered(readings))
+    days = queries.reconstruct_site_records(spark, data_dir).where("station_id = '0'")
+    *served, last = (row.estimated_temp for row in days.orderBy("obs_day").collect())
+    assert served == pytest.approx(weather[:90], abs=0.01)
+    assert min(weather) < last < max(weather)
+
+
 def test_an_estimate_ignores_its_own_site_and_month(spark, odd_dir, tmp_path):
     tables = odd_tables()
     tables["readings"] = [

@@ -27,6 +27,7 @@ NEIGHBOURS = 10
 _FOLDS = 5
 _SKETCH_HASHES = 4
 _SKETCH_WORDS = 5
+_COPY_SIMILARITY = 0.8
 _SCORE = (
     "score double, predicted int, terms array<string>,"
     " neighbours array<struct<example_id: long, label: int, similarity: double>>"
@@ -143,13 +144,18 @@ def _calibrate(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hash of every run of a few words, and its text."""
+    words = Words(texts, LOWER_CASE)
+    whole = words.starts_run(_SKETCH_WORDS)
+    return run_hashes(words.hashes(), _SKETCH_WORDS)[whole], words.owners[whole]
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Keep the examples that share no min-hash with an earlier one of the same label."""
+    """Drop the near copies of earlier examples of the same label. Min-hashes name the suspects."""
 
     def sketch(texts: pa.Array) -> pa.Array:
-        words = Words(texts, LOWER_CASE)
-        whole = words.starts_run(_SKETCH_WORDS)
-        shingles, owners = run_hashes(words.hashes(), _SKETCH_WORDS)[whole], words.owners[whole]
+        shingles, owners = _shingles(texts)
         filled, firsts = np.unique(owners, return_index=True)
         least = [np.minimum.reduceat(rehash(shingles, n), firsts) for n in range(_SKETCH_HASHES)]
         least = np.column_stack(least).ravel().view(np.int64)
@@ -157,12 +163,50 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
     marks = F.array_append(batch_column(sketch, "array<long>", F.col("text")), F.xxhash64("text"))
     sample = materialize(sample.withColumn("marks", marks), "sample")
-    first = F.min("doc_id").over(Window.partitionBy("label", "mark"))
-    copies = sample.select("doc_id", "label", F.explode("marks").alias("mark"))
-    copies = copies.withColumn("first", first).where(F.col("doc_id") != F.col("first"))
+    holders = F.count("*").over(Window.partitionBy("label", "mark"))
+    suspects = sample.select("doc_id", "label", F.explode(F.array_distinct("marks")).alias("mark"))
+    copies = (
+        suspects.withColumn("holders", holders)
+        .where(F.col("holders") > 1)
+        .join(sample.select("doc_id", "text"), "doc_id")
+        .groupBy("label", "mark")
+        .applyInArrow(_near_copies, sample.select("doc_id").schema)
+    )
     return sample.join(copies, "doc_id", "left_anti").drop("marks")
 
 
+def _near_copies(suspects: pa.Table) -> pa.Table:
+    """Return the ids whose text equals any earlier one, or has similar shingles (Jaccard)."""
+    suspects = suspects.sort_by("doc_id")
+    texts = suspects["text"].combine_chunks().dictionary_encode()
+    shingles, owners = _shingles(texts.dictionary)
+    count = len(texts.dictionary)
+    postings = np.unique(np.unique(shingles, return_inverse=True)[1] * count + owners)
+    numbers, holders = np.divmod(postings, count)
+    heads = np.searchsorted(numbers, numbers)
+    bounds = offsets_of(np.bincount(holders, minlength=count))
+    entries = np.split(np.argsort(holders, kind="stable"), bounds[1:-1])
+
+    def similar(own: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(numbers[own], numbers[other], assume_unique=True))
+        return shared / (len(own) + len(other) - shared) >= _COPY_SIMILARITY
+
+    def is_copy(own: np.ndarray) -> bool:
+        # A similar text lacks few of these shingles, so it must have one of the rarest.
+        enough = len(own) - int(_COPY_SIMILARITY * len(own)) + 1
+        tried = np.zeros(count, bool)
+        for entry in own[np.argsort(own - heads[own])[:enough]]:
+            earlier = holders[heads[entry] : entry]
+            if any(similar(own, entries[other]) for other in earlier[~tried[earlier]]):
+                return True
+            tried[earlier] = True
+        return False
+
+    copies = np.ones(len(suspects), bool)
+    copies[np.unique(texts.indices.to_numpy(), return_index=True)[1]] = list(map(is_copy, entries))
+    return suspects.select(["doc_id"]).filter(copies)
+
+
 def _collect_examples(examples: DataFrame, vocabulary: pa.Array) -> tuple:
     """Return the ids, labels, folds and term counts of the examples, in the order of their ids."""
 

@@ -62,3 +62,12 @@ def test_new_inflections_are_caught_and_a_crowd_of_copies_misleads_nothing(spark
     scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [row.predicted for row in scored] == [1, 0, 0]
     assert "snarg-" in scored[0].terms and {near.label for near in scored[0].neighbours} == {1}
+
+
+def test_only_true_near_copies_are_dropped_from_the_examples(spark):
+    quoting = [f"{prose('quoted', 100)} {prose(seed, 40)}" for seed in range(30)]
+    distinct = [*quoting, "", "two words"]
+    copies = [*(edited(text, 120) for text in quoting), "", "two words"]
+    labels = frame(spark, "labels", [(n, None, 0) for n in range(64)])
+    model = train_toxicity_model(documents(spark, distinct + copies), labels)
+    assert list(model.example_ids) == list(range(32))

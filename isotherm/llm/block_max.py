@@ -11,6 +11,9 @@ BLOCK_SIZE = 64
 # A search holds an upper bound per block for this many queries at a time.
 _QUERIES_AT_ONCE = 512
 
+# Maxima are stored sparsely, and laid out in full for this many terms at a time.
+_TERMS_AT_ONCE = 2048
+
 # Products are rounded, so that the order of summation cannot decide a tie.
 _DECIMALS = 10
 
@@ -51,9 +54,12 @@ class BlockMaxIndex:
         lists = ordered.terms.astype(np.int64) * blocks + block
         by_list = np.argsort(lists, kind="stable")
         self._slots, self._weights = slot[by_list], ordered.weights[by_list]
-        self._list_bounds = offsets_of(np.bincount(lists, minlength=n_terms * blocks))
-        self._block_max = np.zeros((n_terms, blocks))
-        np.maximum.at(self._block_max.ravel(), lists, ordered.weights)
+        # Only lists with postings are kept. An empty one at the end stops every look-up.
+        lists, starts = np.unique(lists[by_list], return_index=True)
+        self._lists = np.append(lists, n_terms * blocks)
+        self._list_bounds = np.append(starts, [len(by_list)] * 2)
+        self._term_bounds = np.searchsorted(lists, np.arange(n_terms + 1) * blocks)
+        self._block_max = np.maximum.reduceat(self._weights, starts)
 
     def nearest(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Return each query's ``count`` best rows, the earlier on ties, and their dot products.
@@ -69,11 +75,7 @@ class BlockMaxIndex:
 
     def _search(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Visit blocks by falling upper bound, until none can beat a query's last neighbour."""
-        used, columns = np.unique(queries.terms, return_inverse=True)
-        dense = np.zeros((queries.n_rows, len(used)))
-        dense[owners_of(queries.bounds), columns] = queries.weights
-        ceilings = (dense @ self._block_max[used] * (1 + 1e-13)).round(_DECIMALS)
-
+        ceilings = self._ceilings(queries)
         rows, scores = np.full((queries.n_rows, count), -1), np.zeros((queries.n_rows, count))
         open_ = np.arange(queries.n_rows)
         earliest = np.broadcast_to(self._earliest_rows, ceilings.shape)
@@ -93,11 +95,30 @@ class BlockMaxIndex:
             scores[better] = np.take_along_axis(rival_scores, best, axis=1)
         return rows, scores
 
+    def _ceilings(self, queries: Vectors) -> np.ndarray:
+        """Return for each query and block a dot product that none of the block's rows exceeds."""
+        used, columns = np.unique(queries.terms, return_inverse=True)
+        owners, blocks = owners_of(queries.bounds), len(self._rows)
+        ceilings = np.zeros((queries.n_rows, blocks))
+        for start in range(0, len(used), _TERMS_AT_ONCE):
+            terms = used[start : start + _TERMS_AT_ONCE]
+            inside = (columns >= start) & (columns < start + len(terms))
+            dense, maxima = np.zeros((queries.n_rows, len(terms))), np.zeros((len(terms), blocks))
+            dense[owners[inside], columns[inside] - start] = queries.weights[inside]
+            lengths = self._term_bounds[terms + 1] - self._term_bounds[terms]
+            lists = ranges_of(self._term_bounds[terms], lengths)
+            cells = owners_of(offsets_of(lengths)), self._lists[lists] % blocks
+            maxima[cells] = self._block_max[lists]
+            ceilings += dense @ maxima
+        return (ceilings * (1 + 1e-13)).round(_DECIMALS)
+
     def _score_blocks(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
         """Return each query's dot products with the rows of its block."""
         owners, size = owners_of(queries.bounds), self._rows.shape[1]
-        lists = queries.terms.astype(np.int64) * len(self._rows) + blocks[owners]
+        wanted = queries.terms.astype(np.int64) * len(self._rows) + blocks[owners]
+        lists = np.searchsorted(self._lists, wanted)
         lengths = self._list_bounds[lists + 1] - self._list_bounds[lists]
+        lengths[self._lists[lists] != wanted] = 0
         postings = ranges_of(self._list_bounds[lists], lengths)
         cells = np.repeat(owners * size, lengths) + self._slots[postings]
         products = np.repeat(queries.weights, lengths) * self._weights[postings]

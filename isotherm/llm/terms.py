@@ -71,8 +71,8 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.nd
     return 1 + np.log((1 + rows[-1]) / (1 + rows[:-1]))
 
 
-def telling_terms(examples: DataFrame, folds: int, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """Choose the terms whose presence depends most on the label, from ``text, label, fold``.
+def telling_terms(examples: DataFrame, folds: int) -> tuple[pa.Array, np.ndarray]:
+    """Choose all the terms whose presence depends on the label, from ``text, label, fold``.
 
     Evidence is the G statistic (Dunning, 1993). More examples offer more terms that look telling
     by chance, so it must reach twice the logarithm of their number. The result is a vocabulary
@@ -105,10 +105,10 @@ def telling_terms(examples: DataFrame, folds: int, max_terms: int) -> tuple[pa.A
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names.values()))
         .select("term", F.array(*map(evidence, range(folds + 1))).alias("evidence"))
-        .where(F.array_max("evidence") >= bar)
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .limit(max_terms)
+        .withColumn("strongest", F.array_max("evidence"))
+        .where(F.col("strongest") >= bar)
         .toArrow()
+        .sort_by([("strongest", "descending"), ("term", "ascending")])
     )
     evidence_rows = chosen["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, folds + 1)
     terms = chosen["term"].cast(pa.string()).combine_chunks()

@@ -21,7 +21,6 @@ from isotherm.llm.words import LOWER_CASE, Words, rehash, run_hashes
 from isotherm.sources.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 10
 
 _FOLDS = 5
@@ -73,12 +72,11 @@ def train_toxicity_model(
     label: str = "toxic",
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from ``labels``, in which 1 marks a toxic document and 0 another.
 
-    The examples are a repeatable sample of at most ``max_examples`` labelled documents, over at
-    most ``max_terms`` terms; the two bound the model. Null and contradictory labels are ignored,
+    The examples are a repeatable sample of at most ``max_examples`` labelled documents, over all
+    the terms that tell their labels apart. Null and contradictory labels are ignored,
     and near copies count once, so that a crowd of them cannot make its own words look toxic.
     Document frequencies come from all of ``docs``. Votes are calibrated by cross-validation, in
     which a fold is judged by the examples and the choice of terms of the others.
@@ -86,7 +84,7 @@ def train_toxicity_model(
     examples = _without_near_copies(labelled_sample(docs, labels, label, max_examples))
     examples = examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(_FOLDS)))
     examples = materialize(examples, "examples")
-    vocabulary, qualifies = telling_terms(examples, _FOLDS, max_terms)
+    vocabulary, qualifies = telling_terms(examples, _FOLDS)
     idf = inverse_document_frequencies(docs, vocabulary)
     ids, marks, folds, counts = _collect_examples(examples, vocabulary)
 

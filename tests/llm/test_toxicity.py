@@ -71,3 +71,17 @@ def test_only_true_near_copies_are_dropped_from_the_examples(spark):
     labels = frame(spark, "labels", [(n, None, 0) for n in range(64)])
     model = train_toxicity_model(documents(spark, distinct + copies), labels)
     assert list(model.example_ids) == list(range(32))
+
+
+def test_rare_telling_terms_count_beside_thousands_of_common_ones(spark):
+    clean = [prose(seed, 80) for seed in range(200)]
+    common = [f"z{number}" for number in range(2100)]
+    toxic = [" ".join(np.random.default_rng(seed).permutation(common)) for seed in range(40)]
+    toxic += [f"{prose(seed, 80)} blorf" for seed in range(240, 260)]
+    labels = frame(spark, "labels", [(n, None, int(n >= len(clean))) for n in range(260)])
+    model = train_toxicity_model(documents(spark, clean + toxic), labels)
+
+    texts = [f"{prose(999, 80)} blorf", prose(999, 80), toxic[0]]
+    scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert "blorf" in scored[0].terms and [row.predicted for row in scored] == [1, 0, 1]
+    assert tuple(scored[2].neighbours[0]) == pytest.approx((200, 1, 1))

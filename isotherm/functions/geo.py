@@ -27,3 +27,13 @@ def unit_vector(latitude: Column, longitude: Column) -> dict[str, Column]:
     """Return ``x``, ``y`` and ``z`` on the unit sphere, which has no seam at longitude 180."""
     north, east = F.radians(latitude), F.radians(longitude)
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+
+
+def map_order(latitude: Column, longitude: Column) -> Column:
+    """Number positions along a Z-order curve, so that close numbers mostly lie close together."""
+
+    def spaced_bits(degrees: Column) -> Column:
+        # Binary digits read in base four leave every other bit free.
+        return F.conv(F.bin(F.floor(degrees * 2**16)), 4, 10).cast("long")
+
+    return 2 * spaced_bits(latitude + 90) + spaced_bits(longitude + 180)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import date_digits, date_from_digits
 from isotherm.functions.numbers import is_finite, to_double
 from isotherm.functions.text import is_filled
+from isotherm.operators.partitioning import spread_sites
 from isotherm.operators.projection import with_columns_once
 from isotherm.schema import MEASURES, SITE_DAY
 
@@ -76,7 +77,7 @@ def with_calendar(df: DataFrame) -> DataFrame:
 def daily_readings(readings: DataFrame) -> DataFrame:
     """Return the last usable reading of each site and day, and how many ``versions`` it had."""
     return (
-        usable_readings(readings)
+        spread_sites(usable_readings(readings), readings)
         .groupBy(*SITE_DAY)
         .agg(
             F.max("seq").alias("seq"),

@@ -1,16 +1,41 @@
 """Spreading work over the cluster where Spark would not do so by itself."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+from isotherm.schema import SITE
 from isotherm.sources.workspace import materialize
 
+# Sorting or grouping this many readings takes a task one or two hundred megabytes.
+_ROWS_PER_TASK = 1_000_000
+
+
+def task_count(df: DataFrame, rows: int = 0) -> int:
+    """Return the session's number of shuffle partitions, or more if so many ``rows`` need them."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(rows / _ROWS_PER_TASK))
+
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     """Hash rows to all shuffle partitions, which Spark then leaves unmerged however small.
 
-    This suits rows that are few but each start a lot of work.
+    This suits rows that are few but each start a lot of work. Given about how many ``rows`` there
+    are, it also bounds what a task has to sort or group.
+    """
+    return df.repartition(task_count(df, rows), *keys)
+
+
+def spread_sites(df: DataFrame, readings: DataFrame) -> DataFrame:
+    """Deal rows drawn from ``readings`` to tasks of bounded size, to be grouped by site and day.
+
+    Most such groups are single rows, so grouping them in the scan would hold a whole input split
+    in memory and save nothing. Sites stay together, which spares any further shuffle by site,
+    unless one resends more than a task's worth. The readings are counted at once to find out.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    sizes = readings.groupBy(*SITE).count().selectExpr("sum(count) AS rows", "max(count) AS most")
+    rows, most = sizes.fillna(0).first()
+    return spread(df, *(SITE if most <= _ROWS_PER_TASK else ["seq"]), rows=rows)
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:

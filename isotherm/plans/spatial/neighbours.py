@@ -1,15 +1,84 @@
-"""Bringing to each site the whole records of its neighbours."""
+"""Bringing to each site the whole records of its neighbours.
 
+Sites that lie close together want much the same records. They are therefore worked on in blocks,
+and a record travels once to each block that wants it rather than once to each site.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.partitioning import as_lookup, spread
+from isotherm.functions.geo import map_order
+from isotherm.operators.partitioning import as_lookup, spread, task_count
 from isotherm.schema import NEIGHBOUR, SITE
+from isotherm.shipping import ship_library
 from isotherm.sources.workspace import materialize
 
-# A crowd of sites at one spot all want the same few neighbours. Those records are first copied
-# across the cluster, so that no task has to hand one out more often than about this.
-_LINKS_PER_COPY = 256
+# This bounds the records that a task holds at once, even if no two sites share a neighbour.
+_LINKS_PER_COPY = 4096
+
+
+def in_blocks(sites: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """Store each placed site's ``block`` and the list of its ``count`` or fewer ``neighbours``."""
+    size = max(_LINKS_PER_COPY // (count + 1), 1)
+    listed = links.groupBy(*SITE).agg(F.collect_list(F.struct(*NEIGHBOUR)).alias("neighbours"))
+    blocks = (
+        sites.select(*SITE, map_order(F.col("latitude"), F.col("longitude")).alias("place"))
+        .repartitionByRange(task_count(sites), "place", *SITE)
+        .sortWithinPartitions("place", *SITE)
+        .selectExpr(*SITE, f"monotonically_increasing_id() div {size} AS block")
+        .join(listed, SITE, "left")
+        .withColumn("neighbours", F.coalesce(F.sort_array("neighbours"), F.array()))
+    )
+    return materialize(blocks, "blocks")
+
+
+def neighbours_of(sites: DataFrame) -> DataFrame:
+    """Return, as a site, each neighbour that a ``block`` wants."""
+    return sites.select("block", F.inline("neighbours")).toDF("block", *SITE).distinct()
+
+
+def deliver(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Copy a record once for each ``block`` that names it by the other columns of ``wanted``.
+
+    Its ``days`` travel as the ``gaps`` between them, which compress to almost nothing.
+    """
+    keys = wanted.drop("block").columns
+    blocks = as_lookup(wanted.groupBy(*keys).agg(F.collect_set("block").alias("block")))
+    gaps = F.expr("transform(days, (day, index) -> day - coalesce(get(days, index - 1), 0))")
+    packed = records.withColumn("gaps", gaps).drop("days")
+    return packed.join(blocks, keys).withColumn("block", F.explode("block"))
+
+
+def map_sites(
+    sites: DataFrame,
+    delivered: DataFrame,
+    function: Callable[[dict, list[dict]], tuple],
+    schema: str,
+) -> DataFrame:
+    """Make one row of each site and its neighbours, each with the columns delivered for it."""
+
+    def map_block(members: pd.DataFrame, records: pd.DataFrame) -> pd.DataFrame:
+        held = defaultdict(dict)
+        for record in records.to_dict("records"):
+            record["days"] = np.cumsum(record.pop("gaps"), dtype=np.int32)
+            filled = {name: value for name, value in record.items() if value is not None}
+            held[record["station_id"], record["wban"]] |= filled
+        return pd.DataFrame(
+            function(
+                site | held[site["station_id"], site["wban"]],
+                [held[tuple(other.values())] for other in site["neighbours"]],
+            )
+            for site in members.to_dict("records")
+        )
+
+    ship_library(sites.sparkSession)
+    members, records = (spread(side, "block").groupBy("block") for side in (sites, delivered))
+    return members.cogroup(records).applyInPandas(map_block, schema)
 
 
 def with_copies(links: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ def reconstruct_site_records(
     """Every day of each site's record, as observed and as estimated from other sites."""
     output = output or new_folder(spark, "completed-records")
     days = reconstruction.reconstruct(*read_tables(spark, data_dir, "readings", "stations"))
-    stored = save_table(reconstruction.with_best_temp(days), f"{output}/records")
-    save_table(reconstruction.errors(stored), f"{output}/errors")
-    return stored.select(days.columns)
+    records = days.drop("previous_temp")
+    stored = save_table(reconstruction.with_best_temp(records), f"{output}/records")
+    save_table(reconstruction.errors(days), f"{output}/errors")
+    return stored.select(records.columns)

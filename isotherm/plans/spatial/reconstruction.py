@@ -1,21 +1,17 @@
 """Completing each site's record, through outages of any length, from the sites around it."""
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.infilling import estimate_days
 from isotherm.operators.nearest import POSITION
-from isotherm.operators.partitioning import spread
 from isotherm.operators.records import site_records
-from isotherm.plans.spatial.neighbours import gather_nearby, with_copies
+from isotherm.plans.spatial.neighbours import deliver, in_blocks, map_sites, neighbours_of
 from isotherm.plans.spatial.sites import nearest_others, placed_sites
-from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY
-from isotherm.shipping import ship_library
+from isotherm.schema import NEIGHBOUR, SITE
 from isotherm.sources.workspace import materialize
 
 # A shorter record cannot show how it differs from another.
@@ -35,25 +31,30 @@ def reconstruct(readings: DataFrame, stations: DataFrame, neighbours: int = 24)
 
     No estimate depends on the site's own readings of that year and month, so those of observed
     days show how good the others are. Only a record within a single month has none.
+    ``previous_temp`` is what was observed on the day before.
 
     Days that none of the nearest ``neighbours`` can serve are estimated from ever more sites,
     however far. The site's own annual cycle stands in only if no donor at all can serve the day.
     """
     records = materialize(site_records(readings).join(placed_sites(stations), SITE), "records")
     donors = records.where(F.size("days") >= MIN_NEIGHBOUR_DAYS)
-    ship_library(readings.sparkSession)
 
-    latest = _estimate(records, donors, _nearest_donors(records, donors, neighbours))
+    links = _nearest_donors(records, donors, neighbours)
+    latest = _estimate(in_blocks(records, links, neighbours), records)
     finished, n_donors, is_open = [], donors.count(), F.size("unserved") > 0
     while neighbours < n_donors and not latest.where(is_open).isEmpty():
         neighbours = max(neighbours, 1) * _WIDENING
         finished.append(latest.where(~is_open))
-        sites = latest.where(is_open).join(records, SITE)
+        sites = latest.where(is_open).join(records.select(*SITE, *POSITION), SITE)
+        sites = materialize(sites, "open-sites")
         links = _able_to_serve(_nearest_donors(sites, donors, neighbours), sites, donors)
-        latest = _estimate(sites, donors, links)
+        so_far = sites.select(*SITE, "estimated_temp", "unserved")
+        latest = _estimate(in_blocks(sites, links, neighbours).join(so_far, SITE), records)
 
     completed = reduce(DataFrame.unionByName, finished, latest)
-    temps = ("observed_temp", "estimated_temp")
+    day_before = F.expr("slice(array_prepend(observed_temp, NULL), 1, size(observed_temp))")
+    completed = completed.withColumn("previous_temp", day_before)
+    temps = ("observed_temp", "estimated_temp", "previous_temp")
     return completed.select("*", F.posexplode(F.arrays_zip(*temps)).alias("offset", "day")).select(
         *SITE,
         F.date_from_unix_date(F.col("first_day") + F.col("offset")).alias("obs_day"),
@@ -74,9 +75,8 @@ def with_best_temp(days: DataFrame) -> DataFrame:
 
 def errors(days: DataFrame) -> DataFrame:
     """Return the mean absolute error on observed days, beside that of repeating the day before."""
-    previous = F.lag("observed_temp").over(Window.partitionBy(*SITE).orderBy("obs_day"))
     return (
-        days.select(*SITE_DAY, "observed_temp", "estimated_temp", previous.alias("previous_temp"))
+        days.select("observed_temp", "estimated_temp", "previous_temp")
         .dropna()
         .selectExpr(
             "count(*) AS site_days",
@@ -91,33 +91,28 @@ def _nearest_donors(sites: DataFrame, donors: DataFrame, count: int) -> DataFram
 
 
 def _able_to_serve(links: DataFrame, sites: DataFrame, donors: DataFrame) -> DataFrame:
-    """Keep the links to donors that report on an unserved day and share days with the site."""
-    able = (
-        links.join(sites.select(*SITE, "days", "unserved"), SITE)
+    """Keep the links to donors that report on an unserved day."""
+    return (
+        links.join(sites.select(*SITE, "unserved"), SITE)
         .join(donors.select(*SITE, "days").toDF(*NEIGHBOUR, "reported"), NEIGHBOUR)
-        .where(F.arrays_overlap("unserved", "reported") & F.arrays_overlap("days", "reported"))
+        .where(F.arrays_overlap("unserved", "reported"))
     )
-    return materialize(able.select(*SITE, *NEIGHBOUR), "links")
 
 
-def _estimate(sites: DataFrame, donors: DataFrame, links: DataFrame) -> DataFrame:
+def _estimate(sites: DataFrame, records: DataFrame) -> DataFrame:
     """Complete the sites' records; of those completed before, only the ``unserved`` days change."""
-    offered = donors.withColumn("record", F.struct("days", "temps"))
-    sites = spread(sites, *SITE).join(gather_nearby(with_copies(links), offered), SITE, "left")
-    return materialize(sites.mapInPandas(_complete, _COMPLETED), "completed")
-
-
-def _complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def complete(site) -> tuple:
-        nearby = [] if site.nearby is None else site.nearby
-        estimated, alone = estimate_days(site.days, site.temps, nearby)
-        span = np.arange(site.days[0], site.days[-1] + 1, dtype=np.int32)
-        if hasattr(site, "unserved"):
-            wanted = np.isin(span, site.unserved)
-            estimated, alone = np.where(wanted, estimated, site.estimated_temp), alone & wanted
-        observed = np.full(len(estimated), np.nan)
-        observed[site.days - site.days[0]] = site.temps
-        return site.station_id, site.wban, site.days[0], observed, estimated, span[alone]
-
-    for batch in batches:
-        yield pd.DataFrame(map(complete, batch.itertuples()))
+    wanted = sites.select("block", *SITE).unionByName(neighbours_of(sites))
+    completed = map_sites(sites, deliver(records.drop(*POSITION), wanted), _complete, _COMPLETED)
+    return materialize(completed, "completed")
+
+
+def _complete(site: dict, nearby: list[dict]) -> tuple:
+    days, temps = site["days"], site["temps"]
+    estimated, alone = estimate_days(days, temps, nearby)
+    span = np.arange(days[0], days[-1] + 1, dtype=np.int32)
+    if "unserved" in site:
+        wanted = np.isin(span, site["unserved"])
+        estimated, alone = np.where(wanted, estimated, site["estimated_temp"]), alone & wanted
+    observed = np.full(len(estimated), np.nan)
+    observed[days - days[0]] = temps
+    return site["station_id"], site["wban"], days[0], observed, estimated, span[alone]

@@ -79,19 +79,3 @@ def map_sites(
     ship_library(sites.sparkSession)
     members, records = (spread(side, "block").groupBy("block") for side in (sites, delivered))
     return members.cogroup(records).applyInPandas(map_block, schema)
-
-
-def with_copies(links: DataFrame) -> DataFrame:
-    """Store links from sites to neighbours, each naming the ``copy`` that will serve it."""
-    demand = links.groupBy(*NEIGHBOUR).agg(F.ceil(F.count("*") / _LINKS_PER_COPY).alias("copies"))
-    copy = F.pmod(F.xxhash64(*SITE), "copies").alias("copy")
-    links = links.join(as_lookup(demand), NEIGHBOUR)
-    return materialize(links.select(*SITE, *NEIGHBOUR, copy), "links")
-
-
-def gather_nearby(links: DataFrame, offered: DataFrame) -> DataFrame:
-    """List as ``nearby``, for each linked site, the ``record`` that each neighbour has offered."""
-    copy = [*NEIGHBOUR, "copy"]
-    offered = offered.select(*SITE, "record").toDF(*NEIGHBOUR, "record")
-    copies = spread(offered.join(links.select(copy).distinct(), NEIGHBOUR), *copy)
-    return links.join(copies, copy).groupBy(*SITE).agg(F.collect_list("record").alias("nearby"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import partitioning
 from isotherm.operators.cleaning import daily_readings
 from isotherm.operators.records import site_records
-from isotherm.plans.spatial import neighbours, queries, reconstruction
+from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.planning import plan_text
@@ -60,3 +60,9 @@ def test_a_site_that_resends_without_end_is_shared_by_tasks(spark, monkeypatch):
     tasks = partitioning.spread_sites(readings, readings).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in tasks.collect()) < 150
     assert rows_of(daily_readings(readings).select("temp", "versions")) == [(119.9, 1200)]
+
+
+def test_homogenisation_sends_a_block_each_record_and_its_anomalies(spark, network, monkeypatch):
+    sent = deliveries(monkeypatch, homogenize)
+    assert queries.homogenize_site_series(spark, network).count() == 370 * SITES
+    assert max(sent) == 2 * SITES

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.numbers import array_median, known_values
 from isotherm.operators.cleaning import daily_temps, usable_readings, with_calendar
 from isotherm.operators.joins import with_states
-from isotherm.operators.partitioning import as_lookup
+from isotherm.operators.partitioning import as_lookup, spread
 from isotherm.operators.quantiles import ROUNDING, histogram, median_and_mad, rounded, sharpened
 from isotherm.operators.series import best_split, day_runs, score_splits
 from isotherm.schema import DEFAULT_COUNTRY, SITE, TEMP_TOLERANCE
@@ -27,19 +27,22 @@ def outliers(readings: DataFrame, max_mads: float = 6.0, min_readings: int = 10)
     """
     keys, temp = ["station_id", "month"], F.col("temp")
 
-    def figures(rows: DataFrame, values: Column) -> DataFrame:
-        return median_and_mad(histogram(rows.withColumn("temp", values), keys, F.lit(1)), keys)
+    def figures(rows: DataFrame, values: Column, size: int) -> DataFrame:
+        # Few values recur in a station's month, so counting in the scan would hold a whole split.
+        rows = spread(rows.withColumn("temp", values), *keys, "temp", rows=size)
+        return median_and_mad(spread(histogram(rows, keys, F.lit(1)), *keys, rows=size), keys)
 
     usable = with_calendar(usable_readings(readings)).select("seq", *keys, "temp")
-    suspects = figures(usable, rounded(temp)).where(
+    suspects = figures(usable, rounded(temp), readings.count()).where(
         (F.col("weight") >= min_readings)
         & (F.col("widest") + 2 * ROUNDING > max_mads * (F.col("mad") - 2 * ROUNDING))
     )
     rows = usable.join(as_lookup(suspects), keys)
     rows = materialize(rows.select(*usable.columns, sharpened(temp).alias("sharp")), "suspects")
+    exact = figures(rows, F.col("sharp"), rows.count()).where(F.col("mad") > 0)
     limit = max_mads * F.col("mad") + TEMP_TOLERANCE
     return (
-        rows.join(as_lookup(figures(rows, F.col("sharp")).where(F.col("mad") > 0)), keys)
+        rows.join(as_lookup(exact), keys)
         .where(F.abs(temp - F.col("median_temp")) > limit)
         .select("seq", *keys, "temp", "median_temp", "mad")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import day_of, month_start
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.filters import require_non_empty
+from isotherm.operators.partitioning import spread_sites
 from isotherm.schema import FEED_ORDER, MEASURES, READING_FIELDS, SITE, ddl
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.workspace import materialize, temporary_results
@@ -31,7 +32,7 @@ class ReadingArchive:
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the last reading of each site and date, unless that has been done."""
-        rows = last_per_key(require_non_empty(readings, *MEASURES), _KEY)
+        rows = last_per_key(spread_sites(require_non_empty(readings, *MEASURES), readings), _KEY)
         rows = rows.withColumns({"archived": F.lit(True), **dict.fromkeys(FEED_ORDER, F.lit(None))})
         self._settled.replace(rows, batch="initial archive")
 
@@ -54,7 +55,7 @@ class ReadingArchive:
         touched = self._settled.partitions_of(recent)
         untouched = self._settled.read(set(self._settled.partitions()) - set(touched))
         origin = (
-            F.when(F.col("message_id").isNull(), "kept")
+            F.when(F.col("received_at").isNull() & F.col("message_id").isNull(), "kept")
             .when(F.col("archived"), "updated")
             .otherwise("inserted")
         )
@@ -63,8 +64,13 @@ class ReadingArchive:
 
 
 def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    """Shuffle only the rows that have rivals. Spark broadcasts the keys if they are few enough."""
-    keys = materialize(recent.select(*_KEY).distinct(), "recent-keys")
-    rivals = settled.join(keys, _KEY, "semi").unionByName(recent)
+    """Group only the rows that have rivals. Spark broadcasts the keys if they are few enough.
+
+    Otherwise both joins share one shuffle of ``settled``, provided that all its columns are used.
+    Plain equality would prevent that, as Spark would filter out null keys ahead of one join only.
+    """
+    keys = materialize(recent.select(*_KEY).dropna().distinct(), "recent-keys")
+    same_key = [settled[name].eqNullSafe(keys[name]) for name in _KEY]
+    rivals = settled.join(keys, same_key, "semi").unionByName(recent)
     winners = last_per_key(rivals, _KEY, FEED_ORDER, archived=F.bool_or("archived"))
-    return settled.join(keys, _KEY, "anti").unionByName(winners)
+    return settled.join(keys, same_key, "anti").unionByName(winners)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import partitioning
 from isotherm.operators.cleaning import daily_readings
 from isotherm.operators.records import site_records
+from isotherm.plans.ingest.archive import ReadingArchive
 from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -66,3 +67,16 @@ def test_homogenisation_sends_a_block_each_record_and_its_anomalies(spark, netwo
     sent = deliveries(monkeypatch, homogenize)
     assert queries.homogenize_site_series(spark, network).count() == 370 * SITES
     assert max(sent) == 2 * SITES
+
+
+def test_an_archive_is_shuffled_once_to_meet_a_large_feed(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.start_from(frame(spark, "readings", numbered(daily("1", START, [1, 2]))))
+    messages = [(n, n, *row) for n, row in enumerate(daily("1", START, [None, 3, 4]))]
+    archive.merge(frame(spark, "reading_feed", messages))
+    current = archive.current()
+    found = sorted((row.temp, row.origin) for row in current.collect())
+    assert found == [("1", "kept"), ("3", "updated"), ("4", "inserted")]
+    assert plan_text(current).partition("Initial Plan")[0].count("/settled/") == 1

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import weighted_total
+from isotherm.functions.packing import PACKED_NUMBERS, pack_head, tail_of, unpack
 
 TOTALS = ["reading_rows", "total_temp", "total_count"]
 
@@ -33,6 +34,30 @@ def last_per_key(
     )
 
 
+def last_of_many(df: DataFrame, keys: Sequence[str], counted: str | None = None) -> DataFrame:
+    """Keep each key's row of greatest ``seq``, with its number of rows if ``counted`` names that.
+
+    Spark sorts all of a task's rows to aggregate text, but needs only one entry per key for
+    numbers. So the rows are first thinned with their texts packed into numbers. What does not fit
+    joins the key, and ``last_per_key`` decides among the rows that remain.
+    """
+    texts = [name for name, kind in df.dtypes if kind == "string" and name not in keys]
+    tails = {name: f"{name}_tail" for name in texts}
+    heads = {name: [f"{name}_head_{part}" for part in range(PACKED_NUMBERS)] for name in texts}
+    packing = {tails[name]: tail_of(F.col(name)) for name in texts}
+    for name in texts:
+        packing.update(zip(heads[name], pack_head(F.col(name))))
+    packed, groups = df.withColumns(packing).drop(*texts), [*keys, *tails.values()]
+    latest = (F.max_by(name, "seq").alias(name) for name in packed.columns if name not in groups)
+    thinned = (
+        packed.groupBy(*groups)
+        .agg(*latest, F.count("*").alias(counted or "rows"))
+        .withColumns({name: unpack(*map(F.col, [tails[name], *heads[name]])) for name in texts})
+    )
+    totals = {counted: F.sum(counted)} if counted else {}
+    return last_per_key(thinned.select(*df.columns, *totals), keys, **totals)
+
+
 def reading_totals() -> list[Column]:
     """Return the aggregates that make totals out of numeric ``temp`` and ``obs_count``."""
     return [

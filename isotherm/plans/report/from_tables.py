@@ -17,7 +17,7 @@ from isotherm.concurrency import side_by_side
 from isotherm.functions.dates import bad_month_error, is_calendar_month, month_name, month_of
 from isotherm.functions.numbers import weighted_total
 from isotherm.functions.text import report_label
-from isotherm.operators.aggregates import grouped_totals, last_per_key, merge_totals, weighted_mean
+from isotherm.operators.aggregates import grouped_totals, last_of_many, merge_totals, weighted_mean
 from isotherm.operators.filters import (
     cast_measures,
     eligible_stations,
@@ -46,13 +46,14 @@ def with_month(readings: DataFrame) -> DataFrame:
 def last_readings(readings: DataFrame) -> DataFrame:
     """Return each station's last reading among those that have both measures."""
     filled = require_non_empty(readings.select(*_READING_COLUMNS), *MEASURES)
-    return last_per_key(filled, ["station_id"])
+    return last_of_many(filled, ["station_id"])
 
 
 def last_reading_lookup(readings: DataFrame) -> DataFrame:
     """Return each station's whole last reading, and how many others it has ``overwritten``."""
     filled = require_non_empty(readings, *MEASURES)
-    last = with_month(last_per_key(filled, ["station_id"], overwritten=F.count("*") - 1))
+    last = with_month(last_of_many(filled, ["station_id"], counted="reading_rows"))
+    last = last.withColumn("overwritten", F.col("reading_rows") - 1)
     return last.select("station_id", "seq", "wban", "obs_date", "month", *MEASURES, "overwritten")
 
 

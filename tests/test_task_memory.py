@@ -4,9 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotherm.catalog import all_queries
 from isotherm.operators import partitioning
+from isotherm.operators.aggregates import last_of_many, last_per_key
 from tests.building import daily, numbered, station, write_tables
 from tests.planning import job_plans, scan_stages
 
@@ -26,3 +28,31 @@ def test_outliers_are_counted_and_ranked_in_tasks_of_bounded_size(plans_of):
     assert "Aggregate" not in scan_stages(plans)
     assert re.search(r"hashpartitioning\(station_id#\d+, month#\d+, temp#\d+, 5\)", plans)
     assert re.search(r"hashpartitioning\(station_id#\d+, month#\d+, 5\)", plans)
+
+
+def test_thinning_keeps_every_text_as_it_is(spark):
+    # Made-up texts, of every length around those at which packing changes.
+    texts = [None, *(unit * size for unit in ("7", "\0", "é", "a😀", " ") for size in range(28))]
+    rows = [
+        (str(key), seq, texts[(key + 31 * seq) % len(texts)], seq / 2)
+        for key in range(len(texts))
+        for seq in (3, -1, 2)
+    ]
+    rows += [*rows[:9], (None, 1, "a", None), ("0", None, "b" * 30, 1.0), ("x", None, "c", 1.0)]
+    df = spark.createDataFrame(rows, "key string, seq long, text string, number double")
+    expected = last_per_key(df, ["key"], rows=F.count("*"))
+    found = last_of_many(df, ["key"], counted="rows")
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "last_reading_per_station",
+        "cast_measures",
+    ],
+)
+def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):
+    stages = scan_stages(plans_of(name))
+    assert "partial_max_by" in stages and "Sort" not in stages

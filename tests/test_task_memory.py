@@ -56,3 +56,15 @@ def test_thinning_keeps_every_text_as_it_is(spark):
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):
     stages = scan_stages(plans_of(name))
     assert "partial_max_by" in stages and "Sort" not in stages
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fill_missing_days",
+    ],
+)
+def test_site_days_are_grouped_in_tasks_of_bounded_size(plans_of, name):
+    plans = plans_of(name)
+    assert "Aggregate" not in scan_stages(plans)
+    assert re.search(r"hashpartitioning\(station_id#\d+, wban#\d+, 5\)", plans)

@@ -52,6 +52,7 @@ def test_thinning_keeps_every_text_as_it_is(spark):
         "last_reading_per_station",
         "cast_measures",
         "join_stations",
+        "last_per_key",
     ],
 )
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):

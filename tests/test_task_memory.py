@@ -54,6 +54,7 @@ def test_thinning_keeps_every_text_as_it_is(spark):
         "join_stations",
         "last_per_key",
         "state_month_report",
+        "month_name",
     ],
 )
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):

@@ -66,6 +66,7 @@ def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):
     "name",
     [
         "fill_missing_days",
+        "next_day_forecast",
     ],
 )
 def test_site_days_are_grouped_in_tasks_of_bounded_size(plans_of, name):

@@ -56,6 +56,7 @@ def test_thinning_keeps_every_text_as_it_is(spark):
         "state_month_report",
         "month_name",
         "rejected_rows",
+        "report_contributions",
     ],
 )
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):

@@ -57,6 +57,7 @@ def test_thinning_keeps_every_text_as_it_is(spark):
         "month_name",
         "rejected_rows",
         "report_contributions",
+        "report_label",
     ],
 )
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):

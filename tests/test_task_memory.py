@@ -59,6 +59,7 @@ def test_thinning_keeps_every_text_as_it_is(spark):
         "report_contributions",
         "report_label",
         "weighted_mean",
+        "report_stability",
     ],
 )
 def test_last_readings_are_picked_without_sorting_the_scan(plans_of, name):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import array_median, known_values
 from isotherm.operators.cleaning import daily_temps
+from isotherm.operators.partitioning import as_lookup
 from isotherm.schema import SITE
 
 
@@ -31,6 +32,19 @@ def record_days(records: DataFrame) -> DataFrame:
     return days.withColumn("obs_day", F.date_from_unix_date(F.get("days", "index")))
 
 
+def with_record(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Give rows of a recorded site and ``obs_day`` that record, for use with ``nearby_temp``."""
+    # For every day of a record's span, the index of the last reported day up to it.
+    indexes = F.expr(
+        "flatten(transform(days, (day, index) ->"
+        " array_repeat(index, coalesce(get(days, index + 1) - day, 1))))"
+    )
+    # Records are many times larger in memory than stored, so Spark must not broadcast them.
+    indexed = as_lookup(records).withColumn("indexes", indexes).hint("merge")
+    index = F.get("indexes", F.unix_date("obs_day") - F.get("days", 0))
+    return rows.join(indexed, SITE).withColumn("index", index).drop("indexes")
+
+
 def nearby_temp(step: int, max_days: int) -> Column:
     """Return the temperature ``step`` reported days on, if that is at most ``max_days`` away."""
     apart = f"abs(get(days, index + {step}) - get(days, index))"

@@ -10,12 +10,11 @@ from isotherm.operators.partitioning import spread
 from isotherm.operators.records import (
     nearby_median,
     nearby_temp,
-    record_days,
     season_median,
     site_records,
+    with_record,
 )
 from isotherm.plans.models.training import FIRST_TEST_YEAR, fit_pipeline
-from isotherm.schema import SITE_DAY
 
 _CLOSE_DAYS = {"before_2": -2, "before_1": -1, "after_1": 1, "after_2": 2}
 
@@ -37,24 +36,20 @@ def examples(
     readings: DataFrame, verdicts: DataFrame, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
     """Return every usable reading with the days around it, and its latest verdict as ``label``."""
-    context = record_days(site_records(readings)).select(
-        *SITE_DAY,
-        *(nearby_temp(step, max_days=7).alias(name) for name, step in _CLOSE_DAYS.items()),
-        nearby_median((-3, -2, -1, 1, 2, 3), max_days=7).alias("week_median"),
-        season_median().alias("season_median"),
-    )
     labels = (
         verdicts.where(F.col("faulty").isNotNull())
         .groupBy("seq")
         .agg(F.max_by("faulty", "review_id").alias("label"))
     )
-    return (
-        usable_readings(readings)
-        .join(labels, "seq", "left")
-        # Spark does not see that unpacking the records multiplies them, and might broadcast.
-        .join(context.hint("merge"), SITE_DAY)
-        .withColumn("held_out", F.year("obs_day") >= first_test_year)
-        .drop(*SITE_DAY, "obs_count")
+    labelled = usable_readings(readings).join(labels, "seq", "left")
+    return with_record(labelled, site_records(readings)).select(
+        "seq",
+        "temp",
+        "label",
+        *(nearby_temp(step, max_days=7).alias(name) for name, step in _CLOSE_DAYS.items()),
+        nearby_median((-3, -2, -1, 1, 2, 3), max_days=7).alias("week_median"),
+        season_median().alias("season_median"),
+        (F.year("obs_day") >= first_test_year).alias("held_out"),
     )
 
 

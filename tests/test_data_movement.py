@@ -1,5 +1,6 @@
 """Jobs move their large inputs through few shuffles. Every row is made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from isotherm.operators import partitioning
 from isotherm.operators.cleaning import daily_readings
 from isotherm.operators.records import site_records
 from isotherm.plans.ingest.archive import ReadingArchive
+from isotherm.plans.models import fault_scores
 from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -80,3 +82,16 @@ def test_an_archive_is_shuffled_once_to_meet_a_large_feed(spark, tmp_path, confi
     found = sorted((row.temp, row.origin) for row in current.collect())
     assert found == [("1", "kept"), ("3", "updated"), ("4", "inserted")]
     assert plan_text(current).partition("Initial Plan")[0].count("/settled/") == 1
+
+
+def test_the_days_around_a_reading_are_looked_up_after_the_shuffle(spark):
+    rows = daily("1", START, [10, None, 30, 40]) + daily("1", START, [None, None, 35])
+    readings, verdicts = frame(spark, "readings", numbered(rows)), [(1, 2, True)]
+    examples = fault_scores.examples(readings, frame(spark, "reading_reviews", verdicts))
+    assert not re.search(r"Exchange .*obs_day", plan_text(examples))
+    assert rows_of(examples.select("seq", "before_1", "temp", "after_1", "label")) == [
+        (1, None, 10, 35, None),
+        (2, 10, 30, 40, True),
+        (3, 35, 40, None, None),
+        (4, 10, 35, 40, None),
+    ]

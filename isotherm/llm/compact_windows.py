@@ -104,16 +104,25 @@ def band_stretches(words: Words, rules: PassageRules) -> list[Stretches]:
     return bands
 
 
-def check_pairs(words: Words, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, Stretches]:
+def hashed_runs(words: Words, rules: PassageRules) -> list[np.ndarray]:
+    """Return the hashes of the passages, and of the shingles, that start at each word."""
+    hashes = words.hashes()
+    return [run_hashes(hashes, length) for length in (rules.passage_words, rules.shingle_words)]
+
+
+def check_pairs(
+    words: Words, rules: PassageRules, hashed: list[np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, Stretches]:
     """Compare each text in the first half of a batch with its source in the second half.
 
     A passage is repeated if the source has it word for word, or has a passage in the place of
     its first or last shared shingle whose shingles reach ``min_similarity`` (Jaccard). The result
     is the first and stop words of the merged repeats, which are trimmed to shared shingles and
     must still be a passage long, and then the passages that are not in the source word for word.
+    ``hashed`` are the words' ``hashed_runs``, where they are known already.
     """
     pairs = (len(words.bounds) - 1) // 2
-    middle, hashes = words.bounds[pairs], words.hashes()
+    middle, (passages, shingles) = words.bounds[pairs], hashed or hashed_runs(words, rules)
     salts = rehash(np.arange(2 * pairs, dtype=np.uint64) % np.uint64(pairs))[words.owners]
 
     def locate(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +134,9 @@ def check_pairs(words: Words, rules: PassageRules) -> tuple[np.ndarray, np.ndarr
         places[numbers[in_source]] = in_source
         return numbers.astype(np.int32), np.where(whole[:middle], places[numbers[:middle]], -1)
 
-    passages = run_hashes(hashes, rules.passage_words)
     verbatim = locate(passages, rules.passage_words)[1] >= 0
     others = np.flatnonzero(words.starts_run(rules.passage_words)[:middle] & ~verbatim)
-    shingles, places = locate(run_hashes(hashes, rules.shingle_words), rules.shingle_words)
+    shingles, places = locate(shingles, rules.shingle_words)
     first, stop = _similar_passages(words, others, shingles, places, rules)
 
     first = np.concatenate([first, np.flatnonzero(verbatim)])
@@ -165,9 +173,7 @@ def _similar_passages(
 
 
 def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        rows = np.sort(rows, axis=1)
-        return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
-
-    union = distinct(np.hstack([a, b]))
-    return (distinct(a) + distinct(b) - union) / union
+    # The lowest bit names the side, so sorted neighbours differing only there are a shared value.
+    both = np.sort(np.hstack([2 * a, 2 * b + 1]), axis=1)
+    changes = both[:, 1:] ^ both[:, :-1]
+    return np.count_nonzero(changes == 1, axis=1) / (1 + np.count_nonzero(changes > 1, axis=1))

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from isotherm.llm.batches import bounded_runs, merge_ranges, offsets_of, ranges_of
-from isotherm.llm.compact_windows import PassageRules, check_pairs
-from isotherm.llm.words import LOWER_CASE, Words, rehash, run_hashes
+from isotherm.llm.compact_windows import PassageRules, check_pairs, hashed_runs
+from isotherm.llm.words import LOWER_CASE, Words, rehash
 
 
 class HolderSearch:
@@ -26,8 +26,10 @@ class HolderSearch:
         self._texts, self._offered, self._rules = texts, offered, rules
         self._words = words = Words(texts, LOWER_CASE)
         self._whole = words.starts_run(rules.shingle_words)
+        self._starts_passage = words.starts_run(rules.passage_words)
         salts = rehash(pools.astype(np.uint64))[words.owners]
-        numbers, _ = pd.factorize(run_hashes(words.hashes(), rules.shingle_words) + salts)
+        self._hashed = _, shingles = hashed_runs(words, rules)
+        numbers, _ = pd.factorize(shingles + salts)
         self._entries = numbers * len(texts) + words.owners
         self._recurs = pd.Index(self._entries).duplicated() & self._whole
         every = np.arange(len(words))
@@ -37,6 +39,8 @@ class HolderSearch:
 
     def cut(self, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Mark spans of code points as cut, and tell which of them held text that was not."""
+        if not len(rows):
+            return np.zeros(0, bool)
         origins = rows.astype(np.int64) << 32
         first, stop = (self._offsets.searchsorted(origins + at.clip(0)) for at in (start, end))
         first, stop = 2 * first, np.maximum(2 * stop - 1, 2 * first)
@@ -63,7 +67,7 @@ class HolderSearch:
         stops = postings.searchsorted(self._entries[places])
         probes = np.stack([places, nexts, stops])[:, nexts < stops]
         tried, stride = np.zeros(0, np.int64), 1
-        while (probes := probes[:, self._promising(probes[0], slack)]).size:
+        while probes.size and (probes := probes[:, self._promising(probes[0], slack)]).size:
             pairs = []
             for _ in range(stride):
                 pairs.append(pd.unique(owners[probes[0]] * count + postings[probes[1]] % count))
@@ -77,25 +81,32 @@ class HolderSearch:
     def _promising(self, places: np.ndarray, slack: int) -> np.ndarray:
         """Tell which shingles would lie in a repeat over uncut text, if one source had all."""
         rules, length = self._rules, self._rules.passage_shingles
+        # Only the excerpts that are still being searched are looked at.
+        rows = np.flatnonzero(np.diff(places.searchsorted(self._words.bounds)))
+        active = ranges_of(self._words.bounds[rows], self._words.counts[rows])
         held = np.zeros(len(self._words), bool)
         held[places] = True
-        held_before, lacked_before = offsets_of(held), offsets_of(~held & ~self._recurs)
-        starts = np.flatnonzero(self._words.starts_run(rules.passage_words))
+        held = held[active]
+        held_before, lacked_before = offsets_of(held), offsets_of(~held & ~self._recurs[active])
+        starts = np.flatnonzero(self._starts_passage[active])
         starts = starts[
             (held_before[starts + length] - held_before[starts] >= rules.min_similarity * length)
             & (lacked_before[starts + length] - lacked_before[starts] <= slack)
         ]
         lasts = places[held_before[starts + length] - 1] + rules.shingle_words - 1
         first, last = merge_ranges(places[held_before[starts]], lasts)
-        sizes, uncut_before = last + 1 - first, offsets_of(self._uncut)
-        uncut = uncut_before[2 * last + 1] > uncut_before[2 * first]
+        sizes, edges = last + 1 - first, np.column_stack([2 * first, 2 * last + 1])
+        uncut = np.logical_or.reduceat(self._uncut, edges.ravel())[::2]
         wanted = (sizes >= rules.passage_words) & uncut
         return np.isin(places, ranges_of(first[wanted], sizes[wanted]))
 
     def _verified(self, rows: np.ndarray, sources: np.ndarray) -> np.ndarray:
         sizes, found = pc.binary_length(self._texts).to_numpy(), [np.zeros((4, 0), np.int64)]
         for part in bounded_runs(sizes[rows] + sizes[sources]):
-            words = Words(self._texts.take(np.append(rows[part], sources[part])), LOWER_CASE)
-            pairs, start, end = words.spans(*check_pairs(words, self._rules)[:2])
+            both = np.append(rows[part], sources[part])
+            words = Words(self._texts.take(both), LOWER_CASE)
+            places = ranges_of(self._words.bounds[both], words.counts)
+            hashed = [hashes[places] for hashes in self._hashed]
+            pairs, start, end = words.spans(*check_pairs(words, self._rules, hashed)[:2])
             found.append([rows[part][pairs], start, end, sources[part][pairs]])
         return np.concatenate(found, axis=1)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.batches import BATCH_BYTES, bounded_runs, map_batches
+from isotherm.llm.batches import BATCH_BYTES, bounded_runs, lists_of, map_batches, struct_of
 from isotherm.llm.compact_windows import PassageRules, Stretches, band_stretches, check_pairs
 from isotherm.llm.frames import unpacked, whole_text
 from isotherm.llm.other_holders import HolderSearch
@@ -40,6 +40,10 @@ from isotherm.sources.workspace import (
 # A much-copied source is dealt to several tasks, each of which serves about this many intervals.
 _INTERVALS_PER_COPY = 64
 
+# The size of the bitmap that keeps texts out of a shuffle. However many ids it has, it takes 2 MB.
+_SCREEN_BITS = 2**24
+
+_SIGNED = "doc_id long, band int, stretches array<struct<signature: long, start: int, end: int>>"
 _STRETCH = "signature long, doc_id long, start int, end int"
 _REPEAT = "doc_id long, digest long, start int, end int, source_id long"
 _PAIR = ["doc_id", "source_id"]
@@ -113,7 +117,8 @@ def _without_spans(text: Column, spans: Column) -> Column:
     """However spans overlap, what is left lies between the n-th end and the next start."""
     resumes = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
     stops = F.concat(F.sort_array(spans["start"]), F.array(F.length(text)))
-    return F.array_join(F.zip_with(resumes, stops, lambda a, b: _between(text, a, b)), "")
+    left = F.array_join(F.zip_with(resumes, stops, lambda a, b: _between(text, a, b)), "")
+    return F.when(F.size(spans) == 0, text).otherwise(left)
 
 
 def _between(text: Column, start: Column, end: Column) -> Column:
@@ -124,8 +129,9 @@ def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Return the stored intervals to verify. The stretches are larger than the corpus, and go."""
     path = new_folder(texts.sparkSession, "intervals")
     with temporary_results(texts.sparkSession):
-        stretches = map_batches(texts, partial(_sign, rules), f"{_STRETCH}, band int")
-        stretches = materialize(stretches, "stretches", partition_by="band")
+        signed = map_batches(texts, partial(_sign, rules), _SIGNED)
+        signed = materialize(signed, "stretches", partition_by="band")
+        stretches = signed.select("doc_id", "band", F.inline("stretches"))
         bands = [_shared(stretches.where(F.col("band") == band)) for band in range(rules.bands)]
         return save_table(_intervals(reduce(DataFrame.unionByName, bands)), path)
 
@@ -135,12 +141,13 @@ def _sign(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         words = Words(batch["text"], LOWER_CASE)
         for band, stretches in enumerate(band_stretches(words, rules)):
             # The margin lets verification follow a near repeat beyond the passages that agreed.
-            rows = _stretch_rows(words, batch["doc_id"], stretches, rules.passage_words // 2)
-            yield rows.append_column("band", pa.array(np.full(len(rows), band, np.int32)))
+            lists = _stretch_lists(words, stretches, rules.passage_words // 2)
+            bands = np.full(len(lists), band, np.int32)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "band": bands, "stretches": lists})
 
 
-def _stretch_rows(words: Words, ids: pa.Array, stretches: Stretches, margin: int) -> pa.RecordBatch:
-    """Return one row per text and signature, which spans all its stretches and a margin."""
+def _stretch_lists(words: Words, stretches: Stretches, margin: int) -> pa.ListArray:
+    """List each text's signatures, each with a span over all its stretches and a margin."""
     owners = words.owners[stretches.first]
     numbers, distinct = pd.factorize(stretches.signatures + rehash(owners.astype(np.uint64)))
     earliest, latest = np.full(len(distinct), len(numbers)), np.zeros(len(distinct), np.int64)
@@ -150,9 +157,7 @@ def _stretch_rows(words: Words, ids: pa.Array, stretches: Stretches, margin: int
     stop = np.minimum(stretches.stop[latest] + margin, words.bounds[owners[earliest] + 1])
     texts, start, end = words.spans(first, stop)
     signatures = stretches.signatures[earliest].view(np.int64)
-    return pa.record_batch(
-        {"signature": signatures, "doc_id": ids.take(texts), "start": start, "end": end}
-    )
+    return lists_of(struct_of(signature=signatures, start=start, end=end), texts, len(words.counts))
 
 
 def _shared(stretches: DataFrame) -> DataFrame:
@@ -163,8 +168,9 @@ def _shared(stretches: DataFrame) -> DataFrame:
         .where(F.col("source_id") < F.col("last_id"))
         .drop("last_id")
     )
-    shared = stretches.select("signature", "doc_id", "start", "end").join(firsts, "signature")
-    return materialize(shared, "shared-stretches")
+    # Most stretches find no partner, and a hash join drops them without sorting them first.
+    shared = stretches.select("signature", "doc_id", "start", "end")
+    return materialize(shared.join(firsts.hint("shuffle_hash"), "signature"), "shared-stretches")
 
 
 def _intervals(shared: DataFrame) -> DataFrame:
@@ -180,7 +186,7 @@ def _intervals(shared: DataFrame) -> DataFrame:
     )
     return (
         shared.where(~is_source)
-        .join(as_lookup(sources), "signature")
+        .join(as_lookup(sources).hint("shuffle_hash"), "signature")
         .withColumn("apart", apart)
         .withColumn("interval", F.count_if("apart").over(along))
         .groupBy(*_PAIR, "interval")
@@ -192,11 +198,22 @@ def _intervals(shared: DataFrame) -> DataFrame:
     )
 
 
+def _screened(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most of the texts that a join on ``ids`` would shuffle in vain, and none it needs."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_SCREEN_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("flags")
+    bitmap = ids.toDF("doc_id").groupBy(word.alias("word")).agg(flags)
+    is_set = (word == F.col("word")) & (F.getbit("flags", bit) == 1)
+    return texts.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def _verify(intervals: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Return the repeats, with a ``source_id``, and the other passages, with a ``signature``."""
     copies = F.ceil(F.count("*") / _INTERVALS_PER_COPY).alias("copies")
     demand = as_lookup(intervals.groupBy("source_id").agg(copies))
-    sources = texts.toDF("source_id", "source").join(demand, "source_id")
+    sources = _screened(texts, demand.select("source_id"))
+    sources = sources.toDF("source_id", "source").join(demand, "source_id")
     sources = sources.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
     copy = F.pmod(F.xxhash64("doc_id", "start"), "copies") + 1
     wanted = intervals.join(demand, "source_id").withColumn("copy", copy)
@@ -204,7 +221,7 @@ def _verify(intervals: DataFrame, texts: DataFrame, rules: PassageRules) -> Data
         spread(wanted, "source_id", "copy")
         .join(sources, ["source_id", "copy"])
         .withColumn("source", _between(F.col("source"), F.col("source_start"), F.col("source_end")))
-        .join(texts, "doc_id")
+        .join(_screened(texts, intervals.select("doc_id")), "doc_id")
         .withColumn("digest", F.xxhash64("text"))
         .withColumn("text", _between(F.col("text"), F.col("start"), F.col("end")))
         .select(*_PAIR, "digest", "start", "text", "source")
@@ -245,7 +262,7 @@ def _pooled_excerpts(intervals: DataFrame, texts: DataFrame, repeats: DataFrame)
     interval = F.struct(F.col("source_id").alias("pool"), "start", "end")
     pooled = intervals.join(pools, "source_id").select("doc_id", interval.alias("interval"))
     cuts = repeats.select("doc_id", F.struct("start", "end", "digest").alias("cut"))
-    wanted = (
+    wanted = as_lookup(
         pooled.unionByName(cuts, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("interval").alias("intervals"), F.collect_set("cut").alias("cuts"))
@@ -254,7 +271,8 @@ def _pooled_excerpts(intervals: DataFrame, texts: DataFrame, repeats: DataFrame)
     start, end, digest = F.col("start"), F.col("end"), F.col("digest")
     own = F.filter("cuts", lambda c: (c.digest == digest) & (c.start < end) & (c.end > start))
     return (
-        texts.join(as_lookup(wanted), "doc_id")
+        _screened(texts, wanted.select("doc_id"))
+        .join(wanted, "doc_id")
         .withColumn("digest", F.xxhash64("text"))
         .select("doc_id", "digest", "text", "cuts", F.inline("intervals"))
         .withColumns({"text": _between(F.col("text"), start, end), "cuts": own})

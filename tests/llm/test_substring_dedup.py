@@ -132,3 +132,20 @@ def test_a_passage_in_many_documents_gives_one_link_each(spark, configure):
     namesakes = sorted(row.text for row in result if row.doc_id == 7)
     assert namesakes == ["another text", "😀7  end7", "😀7  end7"]
     assert not any(row.n_removed for row in result if not row.doc_id)
+
+
+def test_a_pool_is_hashed_once_however_many_pairs_are_checked(monkeypatch):
+    base, hashed, hashes = prose("base", 120), [], Words.hashes
+    texts = pa.array([edited(base, place) for place in (20, 40, 60, 80)])
+    monkeypatch.setattr(Words, "hashes", lambda words: hashed.append(len(words)) or hashes(words))
+    search = HolderSearch(texts, np.zeros(4, int), np.arange(4) < 2, PassageRules())
+    assert set(np.hstack(list(search.repeats()))[0]) == {2, 3}
+    assert hashed == [len(Words(texts))]
+
+
+@pytest.mark.parametrize(("bits", "most"), [(2**24, 100), (128, 700)])
+def test_texts_that_no_interval_names_stay_out_of_the_shuffle(spark, monkeypatch, bits, most):
+    monkeypatch.setattr(substring_dedup, "_SCREEN_BITS", bits)
+    texts, ids = spark.range(-500, 500).toDF("doc_id"), spark.range(-500, 500, 10)
+    kept = [row.doc_id for row in substring_dedup._screened(texts, ids.union(ids)).collect()]
+    assert set(kept) >= set(range(-500, 500, 10)) and len(kept) <= most

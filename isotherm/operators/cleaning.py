@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import date_digits, date_from_digits
 from isotherm.functions.numbers import is_finite, to_double
 from isotherm.functions.text import is_filled
-from isotherm.operators.partitioning import spread_sites
+from isotherm.operators.partitioning import reduce_sites
 from isotherm.operators.projection import with_columns_once
 from isotherm.schema import MEASURES, SITE_DAY
 
@@ -76,14 +76,15 @@ def with_calendar(df: DataFrame) -> DataFrame:
 
 def daily_readings(readings: DataFrame) -> DataFrame:
     """Return the last usable reading of each site and day, and how many ``versions`` it had."""
-    return (
-        spread_sites(usable_readings(readings), readings)
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.max("seq").alias("seq"),
-            *(F.max_by(name, "seq").alias(name) for name in MEASURES),
-            F.count("*").alias("versions"),
-        )
+    versions = usable_readings(readings).withColumn("versions", F.lit(1))
+    return reduce_sites(versions, readings, SITE_DAY, _last_versions)
+
+
+def _last_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
+    return versions.groupBy(*keys).agg(
+        F.max("seq").alias("seq"),
+        *(F.max_by(name, "seq").alias(name) for name in MEASURES),
+        F.sum("versions").alias("versions"),
     )
 
 

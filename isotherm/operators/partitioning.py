@@ -1,8 +1,10 @@
 """Spreading work over the cluster where Spark would not do so by itself."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm.schema import SITE
 from isotherm.sources.workspace import materialize
@@ -10,6 +12,8 @@ from isotherm.sources.workspace import materialize
 # Sorting or grouping this many readings takes a task one or two hundred megabytes.
 _ROWS_PER_TASK = 1_000_000
 
+_SHARE = "site_share"
+
 
 def task_count(df: DataFrame, rows: int = 0) -> int:
     """Return the session's number of shuffle partitions, or more if so many ``rows`` need them."""
@@ -32,10 +36,31 @@ def spread_sites(df: DataFrame, readings: DataFrame) -> DataFrame:
     Most such groups are single rows, so grouping them in the scan would hold a whole input split
     in memory and save nothing. Sites stay together, which spares any further shuffle by site,
     unless one resends more than a task's worth. The readings are counted at once to find out.
+    Every task then gets a share of each site, numbered in an added column.
     """
     sizes = readings.groupBy(*SITE).count().selectExpr("sum(count) AS rows", "max(count) AS most")
     rows, most = sizes.fillna(0).first()
-    return spread(df, *(SITE if most <= _ROWS_PER_TASK else ["seq"]), rows=rows)
+    if most <= _ROWS_PER_TASK:
+        return spread(df, *SITE, rows=rows)
+    tasks = task_count(df, rows)
+    return df.withColumn(_SHARE, F.pmod(F.hash(*df.columns), tasks)).repartitionById(tasks, _SHARE)
+
+
+def reduce_sites(
+    df: DataFrame,
+    readings: DataFrame,
+    keys: list[str],
+    reduce: Callable[[DataFrame, list[str]], DataFrame],
+) -> DataFrame:
+    """Apply ``reduce(rows, keys)`` to rows drawn from ``readings``, in tasks of bounded size.
+
+    The ``keys`` include the site, and each site ends up in one task. Sites that had to be shared
+    are reduced share by share first, so ``reduce`` must accept its own results.
+    """
+    rows = spread_sites(df, readings)
+    if _SHARE in rows.columns:
+        rows = spread(reduce(rows, [*keys, _SHARE]).drop(_SHARE), *SITE, rows=readings.count())
+    return reduce(rows, keys)
 
 
 def as_lookup(aggregate: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import day_of, month_start
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.filters import require_non_empty
-from isotherm.operators.partitioning import spread_sites
+from isotherm.operators.partitioning import reduce_sites
 from isotherm.schema import FEED_ORDER, MEASURES, READING_FIELDS, SITE, ddl
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.workspace import materialize, temporary_results
@@ -32,7 +32,7 @@ class ReadingArchive:
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the last reading of each site and date, unless that has been done."""
-        rows = last_per_key(spread_sites(require_non_empty(readings, *MEASURES), readings), _KEY)
+        rows = reduce_sites(require_non_empty(readings, *MEASURES), readings, _KEY, last_per_key)
         rows = rows.withColumns({"archived": F.lit(True), **dict.fromkeys(FEED_ORDER, F.lit(None))})
         self._settled.replace(rows, batch="initial archive")
 

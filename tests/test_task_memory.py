@@ -10,6 +10,7 @@ from isotherm.catalog import all_queries
 from isotherm.operators import partitioning
 from isotherm.operators.aggregates import last_of_many, last_per_key
 from tests.building import daily, numbered, station, write_tables
+from tests.comparing import assert_as_defined
 from tests.planning import job_plans, scan_stages
 
 
@@ -23,6 +24,19 @@ def plans_of(spark, tmp_path, configure, monkeypatch):
     return lambda name: job_plans(spark, all_queries()[name], data_dir)
 
 
+@pytest.fixture
+def resent_dir(tmp_path, configure, monkeypatch) -> str:
+    """Seven tasks' worth of readings, most from one site, and a session of two partitions."""
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 6)
+    readings = numbered(
+        row
+        for n, name in enumerate("11112111311145")
+        for row in daily(name, date(2006, 1, 1), [n, 2 * n, None, 50 - n])
+    )
+    return write_tables(tmp_path, readings=readings, stations=[station("1")])
+
+
 def test_outliers_are_counted_and_ranked_in_tasks_of_bounded_size(plans_of):
     plans = plans_of("outlier_readings")
     assert "Aggregate" not in scan_stages(plans)
@@ -79,3 +93,17 @@ def test_site_days_are_grouped_in_tasks_of_bounded_size(plans_of, name):
     plans = plans_of(name)
     assert "Aggregate" not in scan_stages(plans)
     assert re.search(r"hashpartitioning\(station_id#\d+, wban#\d+, 5\)", plans)
+
+
+@pytest.mark.parametrize("name", ["fill_missing_days"])
+def test_tasks_stay_bounded_when_one_site_resends_without_end(spark, resent_dir, name):
+    plans = job_plans(spark, all_queries()[name], resent_dir)
+    assert re.findall(r"Exchange \w+\(.*, (\d+)\),", plans) == ["7", "7"]
+
+
+@pytest.mark.parametrize(
+    "name", ["fill_missing_days", "clean_daily_table", "merge_feed_into_readings"]
+)
+def test_the_shares_of_a_site_are_put_together_exactly(spark, resent_dir, name):
+    query = all_queries()[name]
+    assert_as_defined(query(spark, resent_dir), query, resent_dir)

@@ -95,7 +95,7 @@ def test_site_days_are_grouped_in_tasks_of_bounded_size(plans_of, name):
     assert re.search(r"hashpartitioning\(station_id#\d+, wban#\d+, 5\)", plans)
 
 
-@pytest.mark.parametrize("name", ["fill_missing_days"])
+@pytest.mark.parametrize("name", ["fill_missing_days", "next_day_forecast"])
 def test_tasks_stay_bounded_when_one_site_resends_without_end(spark, resent_dir, name):
     plans = job_plans(spark, all_queries()[name], resent_dir)
     assert re.findall(r"Exchange \w+\(.*, (\d+)\),", plans) == ["7", "7"]

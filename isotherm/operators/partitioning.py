@@ -30,6 +30,11 @@ def spread(df: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     return df.repartition(task_count(df, rows), *keys)
 
 
+def spread_ranges(df: DataFrame, *keys: str, rows: int) -> DataFrame:
+    """Deal about so many ``rows`` to tasks of bounded size, each with one range of the ``keys``."""
+    return df.repartitionByRange(task_count(df, rows), *keys)
+
+
 def spread_sites(df: DataFrame, readings: DataFrame) -> DataFrame:
     """Deal rows drawn from ``readings`` to tasks of bounded size, to be grouped by site and day.
 
@@ -63,6 +68,14 @@ def reduce_sites(
     return reduce(rows, keys)
 
 
+def as_hashed(keys: DataFrame) -> DataFrame:
+    """Prepare stored keys to be joined to many rows without sorting those.
+
+    The keys are counted at once, and broadcast only if they are at most a task's worth.
+    """
+    return keys.hint("broadcast" if keys.count() <= _ROWS_PER_TASK else "shuffle_hash")
+
+
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own keys, to rows that may have a hot key.
 

@@ -1,11 +1,14 @@
 """Stored state and month totals that follow the feed's new days and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.aggregates import grouped_totals, last_per_key, merge_totals, weighted_mean
 from isotherm.operators.cleaning import daily_readings, usable_readings, with_calendar
 from isotherm.operators.joins import with_states
+from isotherm.operators.partitioning import as_hashed, reduce_sites, spread_ranges
 from isotherm.schema import DEFAULT_COUNTRY, FEED_ORDER, SITE, SITE_DAY
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.workspace import materialize, temporary_results
@@ -25,9 +28,9 @@ class MonthlyTotals:
     """
 
     def __init__(self, stations: DataFrame, path: str, country: str = DEFAULT_COUNTRY) -> None:
-        def by_month(name: str, schema: str) -> StoredTable:
+        def by_month(name: str, schema: str, gather: bool = True) -> StoredTable:
             month = 100 * F.col("year") + F.col("month")
-            return StoredTable(stations.sparkSession, f"{path}/{name}", schema, month, gather=True)
+            return StoredTable(stations.sparkSession, f"{path}/{name}", schema, month, gather)
 
         self._stations, self._country = stations, country
         site_month = "station_id string, wban string, year int, month int"
@@ -35,6 +38,7 @@ class MonthlyTotals:
             "site_days",
             f"{site_month}, obs_day date, temp double, obs_count double, "
             "received_at timestamp, message_id bigint",
+            gather=False,
         )
         self._site_months = by_month(
             "site_months",
@@ -49,19 +53,19 @@ class MonthlyTotals:
     def start_from(self, readings: DataFrame) -> None:
         """Store the totals of the archive alone, unless that has been done."""
         days = with_calendar(daily_readings(readings))
-        self._versions.replace(days.withColumns(dict.fromkeys(FEED_ORDER, F.lit(None))), _INITIAL)
+        days = days.withColumns(dict.fromkeys(FEED_ORDER, F.lit(None)))
+        self._versions.replace(_gather_months(days, readings.count()), _INITIAL)
         self._site_months.replace(grouped_totals(self._versions.read(), _SITE_MONTH), _INITIAL)
         self.totals.replace(self._by_state(self._site_months.read()), _INITIAL)
 
     def merge(self, messages: DataFrame, batch: str | None = None) -> None:
         """Apply a batch of messages to the months that it touches."""
         incoming = with_calendar(usable_readings(messages))
-        self._versions.append(incoming, batch)
+        self._versions.append(_gather_months(incoming, messages.count()), batch)
         with temporary_results(messages.sparkSession):
             touched = materialize(incoming.select(*_SITE_MONTH).distinct(), "touched")
             months = self.totals.partitions_of(touched)
-            versions = self._versions.read(months).join(touched, _SITE_MONTH, "semi")
-            changed = grouped_totals(last_per_key(versions, SITE_DAY, FEED_ORDER), _SITE_MONTH)
+            changed = grouped_totals(_latest(self._versions.read(months), touched), _SITE_MONTH)
             unchanged = self._site_months.read(months).join(touched, _SITE_MONTH, "anti")
             self._site_months.replace(unchanged.unionByName(changed), partitions=months)
             self.totals.replace(self._by_state(self._site_months.read(months)), partitions=months)
@@ -70,3 +74,14 @@ class MonthlyTotals:
         in_states = with_states(site_months, self._stations, self._country)
         means = weighted_mean(merge_totals(in_states, ["state", *_MONTH]), "mean_temp")
         return means.withColumnRenamed("reading_rows", "site_days").drop("total_temp")
+
+
+def _gather_months(versions: DataFrame, rows: int) -> DataFrame:
+    """Give each writing task few months and a bounded number of rows, all of which it sorts."""
+    return spread_ranges(versions, *_MONTH, *SITE_DAY, *FEED_ORDER, rows=rows)
+
+
+def _latest(versions: DataFrame, site_months: DataFrame) -> DataFrame:
+    """Return the latest version of every day of some site months."""
+    rivals = versions.join(as_hashed(site_months), _SITE_MONTH, "semi")
+    return reduce_sites(rivals, versions, SITE_DAY, partial(last_per_key, order=FEED_ORDER))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from isotherm.catalog import all_queries
 from isotherm.operators import partitioning
 from isotherm.operators.aggregates import last_of_many, last_per_key
+from isotherm.plans.ingest.monthly_totals import MonthlyTotals
+from isotherm.sources.tables import read_table
 from tests.building import daily, numbered, station, write_tables
 from tests.comparing import assert_as_defined
 from tests.planning import job_plans, scan_stages
@@ -107,3 +109,27 @@ def test_tasks_stay_bounded_when_one_site_resends_without_end(spark, resent_dir,
 def test_the_shares_of_a_site_are_put_together_exactly(spark, resent_dir, name):
     query = all_queries()[name]
     assert_as_defined(query(spark, resent_dir), query, resent_dir)
+
+
+@pytest.mark.parametrize("senders", ["123456", "111111"])
+def test_monthly_totals_sort_versions_only_in_tasks_of_bounded_size(
+    spark, tmp_path, configure, monkeypatch, senders
+):
+    configure({"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 4)
+    readings = numbered(row for name in "123456" for row in daily(name, date(2006, 1, 1), [1, 2]))
+    sent = (row for n, name in enumerate(senders) for row in daily(name, date(2006, 1, 2), [n, 9]))
+    feed = [(n, n % 3, *row) for n, row in enumerate(sent)]
+    data_dir = write_tables(tmp_path, readings=readings, reading_feed=feed, stations=[station("1")])
+    monthly = MonthlyTotals(read_table(spark, data_dir, "stations"), str(tmp_path / "monthly"))
+
+    def refresh(spark, data_dir):
+        monthly.start_from(read_table(spark, data_dir, "readings"))
+        monthly.merge(read_table(spark, data_dir, "reading_feed"))
+        return monthly.totals.read()
+
+    plans = job_plans(spark, refresh, data_dir)
+    assert re.findall(r"Exchange .*obs_day.*, (\d+)\),", plans) == ["3", "3"]
+    assert re.search(r"hashpartitioning\(station_id#\d+, wban#\d+, 6\)", plans)
+    assert not re.search("SortMergeJoin .*LeftSemi", plans)
+    assert_as_defined(monthly.totals.read(), all_queries()["refresh_monthly_totals"], data_dir)

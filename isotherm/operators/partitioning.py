@@ -6,12 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.projection import with_columns_once
 from isotherm.schema import SITE
 from isotherm.sources.workspace import materialize
 
 # Sorting or grouping this many readings takes a task one or two hundred megabytes.
 _ROWS_PER_TASK = 1_000_000
 
+# A task streams its rows to at most this many shuffle partitions. For more, it buffers them all.
+_STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+
 _SHARE = "site_share"
 
 
@@ -46,11 +50,30 @@ def spread_sites(df: DataFrame, readings: DataFrame) -> DataFrame:
     sizes = readings.groupBy(*SITE).count().selectExpr("sum(count) AS rows", "max(count) AS most")
     rows, most = sizes.fillna(0).first()
     if most <= _ROWS_PER_TASK:
-        return spread(df, *SITE, rows=rows)
+        return spread(_break_up_splits(df, readings, SITE, rows), *SITE, rows=rows)
+    df = _break_up_splits(df, readings, df.columns, rows)
     tasks = task_count(df, rows)
     return df.withColumn(_SHARE, F.pmod(F.hash(*df.columns), tasks)).repartitionById(tasks, _SHARE)
 
 
+def _break_up_splits(df: DataFrame, readings: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Stream rows to smaller tasks first, if dealing so many would buffer a long input split.
+
+    Spark cuts files by bytes, so a split of well-compressed ``readings`` holds tens of millions.
+    The added shuffle is made only where it more than halves what a task has to buffer.
+    """
+    streamed = int(df.sparkSession.conf.get(_STREAMED_PARTITIONS_SETTING, "200"))
+    if not 0 < streamed < task_count(df, rows):
+        return df
+    splits = readings.groupBy(F.spark_partition_id()).count()
+    longest = splits.agg(F.max("count")).first()[0] or 0
+    if longest <= 2 * max(_ROWS_PER_TASK, rows / streamed):
+        return df
+    # Without a generator between them, Spark would drop the first of two shuffles.
+    unchanged = {name: F.col(name) for name in SITE}
+    return with_columns_once(df.repartition(streamed, *keys), **unchanged).select(df.columns)
+
+
 def reduce_sites(
     df: DataFrame,
     readings: DataFrame,

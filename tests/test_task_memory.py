@@ -10,10 +10,11 @@ from isotherm.catalog import all_queries
 from isotherm.operators import partitioning
 from isotherm.operators.aggregates import last_of_many, last_per_key
 from isotherm.plans.ingest.monthly_totals import MonthlyTotals
+from isotherm.plans.models import forecast
 from isotherm.sources.tables import read_table
 from tests.building import daily, numbered, station, write_tables
-from tests.comparing import assert_as_defined
-from tests.planning import job_plans, scan_stages
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of
+from tests.planning import job_plans, plan_text, scan_stages
 
 
 @pytest.fixture
@@ -103,6 +104,31 @@ def test_tasks_stay_bounded_when_one_site_resends_without_end(spark, resent_dir,
     assert re.findall(r"Exchange \w+\(.*, (\d+)\),", plans) == ["7", "7"]
 
 
+@pytest.mark.parametrize(
+    "sites, shuffles", [(201, ["201", "200"]), (3, ["201", "201", "200"])], ids=["whole", "shared"]
+)
+def test_a_long_split_is_not_buffered_for_a_wide_shuffle(
+    spark, tmp_path, monkeypatch, sites, shuffles
+):
+    sent = (daily(str(n % sites), date(2006, 1, 1), [n / 2, n % 7, n % 5]) for n in range(201))
+    data_dir = write_tables(tmp_path, readings=numbered(row for rows in sent for row in rows))
+    readings = read_table(spark, data_dir, "readings")
+    expected = rows_of(forecast.examples(readings))
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 3)
+    found = forecast.examples(readings)
+    assert re.findall(r"Exchange \w+\(.*, (\d+)\),", plan_text(found)) == shuffles
+    assert len(expected) == 2 * sites
+    assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize("days", [0, 4])
+def test_a_short_split_goes_straight_to_a_wide_shuffle(spark, tmp_path, configure, days):
+    configure({"spark.sql.shuffle.partitions": 201})
+    data_dir = write_tables(tmp_path, readings=numbered(daily("1", date(2006, 1, 1), range(days))))
+    found = forecast.examples(read_table(spark, data_dir, "readings"))
+    assert plan_text(found).count("Exchange") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["fill_missing_days", "clean_daily_table", "merge_feed_into_readings"]
 )

site_level_shifts: shuffle each site's days only once

Symptom: On 41 MB of input (7.7 million readings) the query wrote 495 MB of shuffle and read 622 MB.
Evidence: Daily temperatures were grouped by site twice, then shuffled twice by station, once by state and day, and once more by site.
Fix: Keep the days on their task's disk and send them their site's states and the sums per state and day. Only those sums are broadcast; they do not grow with sites or readings and are counted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 776 s, shuffle 3.96 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.76 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 134 MB; at 6 GB of input CPU 4719 -> 3401 s, shuffle 39.86 -> 15.94 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 10.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 605 -> 302 MB; with hot keys, at 1 GB of input CPU 1117 -> 1039 s, shuffle 6.89 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 3.55 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 134 MB.

@@ -9,6 +9,19 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def as_join_key(text: Column) -> Column:
+    """Return text in a form that is never null, so that plain equality matches nulls too.
+
+    Null-safe equality would make Spark shuffle rows that are already partitioned by the text.
+    """
+    return F.coalesce(F.concat(F.lit("="), text), F.lit(""))
+
+
+def from_join_key(key: Column) -> Column:
+    """Return the text, or the null, that ``as_join_key`` was given."""
+    return F.when(key != "", F.substr(key, F.lit(2)))
+
+
 def strip_quotes(text: Column) -> Column:
     """Delete every double quote, inner ones too."""
     return F.replace(text, F.lit('"'))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.numbers import array_median, known_values
+from isotherm.functions.text import as_join_key, from_join_key
 from isotherm.operators.cleaning import daily_temps, usable_readings, with_calendar
 from isotherm.operators.joins import with_states
-from isotherm.operators.partitioning import as_lookup, spread
+from isotherm.operators.partitioning import as_hashed, as_lookup, spread
 from isotherm.operators.quantiles import ROUNDING, histogram, median_and_mad, rounded, sharpened
 from isotherm.operators.series import best_split, day_runs, score_splits
 from isotherm.schema import DEFAULT_COUNTRY, SITE, TEMP_TOLERANCE
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import kept_in_place, materialize
 
 # No daily mean in Celsius is higher than this.
 _MAX_CELSIUS = 50.0
@@ -124,18 +125,29 @@ def level_shifts(
     min_days: int = 365,
     min_side: int = 60,
 ) -> DataFrame:
-    """Locate the clearest step in each long record's departure from its state's other sites."""
+    """Locate the clearest step in each long record's departure from its state's other sites.
+
+    The days stay in their site's task. Its states are sent there, and so are the states' daily
+    sums, whose number does not grow with that of sites or readings.
+    """
     keys, state_day = ["state", *SITE], ["state", "obs_day"]
-    daily = with_states(daily_temps(readings), stations, country)
-    state_days = (
-        daily.groupBy(*state_day)
-        .agg(F.sum("temp").alias("state_sum"), F.count("*").alias("sites"))
-        .where(F.col("sites") > 1)
-    )
-    others = (F.col("state_sum") - F.col("temp")) / (F.col("sites") - 1)
-    departures = daily.join(state_days, state_day).select(
-        *keys, "obs_day", (F.col("temp") - others).alias("departure")
-    )
-    splits = score_splits(departures, keys, "departure", min_side)
-    best = best_split(splits.where(F.col("length") >= min_days), keys)
-    return best.select(*keys, F.col("obs_day").alias("shift_day"), "shift", "score")
+    keyed = readings.withColumn("wban", as_join_key(F.col("wban")))
+    with kept_in_place(daily_temps(keyed)) as temps:
+        sites = temps.groupBy(*SITE).agg(F.count("*").alias("days"))
+        sites = as_lookup(with_states(sites, stations, country))
+        daily = temps.join(sites.hint("shuffle_hash"), SITE)
+        state_days = as_lookup(
+            daily.groupBy(*state_day)
+            .agg(F.sum("temp").alias("state_sum"), F.count("*").alias("sites"))
+            .where(F.col("sites") > 1)
+        )
+        others = (F.col("state_sum") - F.col("temp")) / (F.col("sites") - 1)
+        departures = (
+            daily.where(F.col("days") >= min_days)
+            .join(as_hashed(state_days), state_day)
+            .select(*keys, "obs_day", (F.col("temp") - others).alias("departure"))
+        )
+        splits = score_splits(departures, keys, "departure", min_side)
+        best = best_split(splits.where(F.col("length") >= min_days), keys)
+        shifts = best.select(*keys, F.col("obs_day").alias("shift_day"), "shift", "score")
+        return materialize(shifts.withColumn("wban", from_join_key(F.col("wban"))), "level-shifts")

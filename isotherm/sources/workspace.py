@@ -1,4 +1,4 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept so that a job outlives any executor."""
 
 import tempfile
 import uuid
@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.session import session_setting
@@ -77,3 +78,20 @@ def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) ->
     size, so a later join broadcasts it exactly when it is small enough.
     """
     return save_table(df, new_folder(df.sparkSession, purpose), partition_by)
+
+
+@contextmanager
+def kept_in_place(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once onto the executors' disks, and free them when the block ends.
+
+    Unlike a stored table, the rows keep their partitioning, so joins and windows on its keys do
+    not shuffle them again. Spark recomputes what a lost executor held. Materialize whatever has
+    to outlast the block.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns the partitioning only once the rows exist.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()

@@ -11,12 +11,14 @@ from isotherm.operators.cleaning import daily_readings
 from isotherm.operators.records import site_records
 from isotherm.plans.ingest.archive import ReadingArchive
 from isotherm.plans.models import fault_scores
+from isotherm.plans.quality.queries import site_level_shifts
 from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
 from tests.building import daily, frame, numbered, station, write_tables
-from tests.comparing import assert_same_rows, rows_of
-from tests.planning import plan_text
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of
+from tests.planning import job_plans, plan_text
 
 START, SITES = date(2006, 1, 1), 30
+KEPT_ROWS_SHUFFLED = re.compile(r"Exchange .*\n(.*(Filter|Project) .*\n)*.*InMemoryTableScan")
 
 
 @pytest.fixture
@@ -95,3 +97,34 @@ def test_the_days_around_a_reading_are_looked_up_after_the_shuffle(spark):
         (3, 35, 40, None, None),
         (4, 10, 35, 40, None),
     ]
+
+
+@pytest.mark.parametrize("rows_per_task", [2_000, 20_000])
+def test_level_shifts_leave_the_days_in_their_sites_task(
+    spark, network, configure, monkeypatch, rows_per_task
+):
+    configure({"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", rows_per_task)
+    plans = job_plans(spark, site_level_shifts, network)
+    assert re.findall(r"Exchange hashpartitioning\(state#.*\n\W*(\w+)", plans) == ["HashAggregate"]
+    assert not KEPT_ROWS_SHUFFLED.search(plans)
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#\d+, (\w+)", plans) == [("state", "obs_day")]
+
+
+@pytest.mark.parametrize("rows_per_task", [300, 20_000], ids=["sums shuffled", "sums broadcast"])
+def test_level_shifts_keep_odd_sites_apart(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", rows_per_task)
+    sites = [("1", None, 365), ("1", "", 370), ("1", "=", 380), ("2", "0", 364), (None, "0", 380)]
+    rows = [
+        row
+        for n, (name, wban, days) in enumerate(sites)
+        for row in daily(name, START, [d * n % 7 + (d > 99 + n) * n for d in range(days)], wban)
+    ]
+    readings = numbered([*rows, *daily("1", START, [9, "n/a", 9999.9], None)])
+    stations = [station("1"), station("1"), station("1", "NV"), station("2"), station(None)]
+    data_dir = write_tables(tmp_path, readings=readings + readings[:9], stations=stations)
+    shifts = site_level_shifts(spark, data_dir)
+    assert_as_defined(shifts, site_level_shifts, data_dir)
+    assert rows_of(shifts.select("state", "wban")) == [
+        (state, wban) for state in ("CA", "NV") for wban in (None, "", "=")
+    ]

@@ -193,3 +193,11 @@ class TestStoredTable:
         with pytest.raises(PySparkException):
             table.replace(half, "second")
         assert rows_of(table.read()) == [("a", 1)] and not table.has_batch("second")
+
+
+def test_rows_kept_in_place_take_no_memory_and_are_freed_after_a_failure(spark):
+    rows = spark.range(17)
+    with pytest.raises(RuntimeError), workspace.kept_in_place(rows) as kept:
+        assert kept.storageLevel.useDisk and not kept.storageLevel.useMemory
+        raise RuntimeError
+    assert not rows.storageLevel.useDisk

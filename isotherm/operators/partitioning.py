@@ -91,6 +91,12 @@ def reduce_sites(
     return reduce(rows, keys)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Tell whether Spark's own size check lets a join broadcast a stored table."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def as_hashed(keys: DataFrame) -> DataFrame:
     """Prepare stored keys to be joined to many rows without sorting those.
 

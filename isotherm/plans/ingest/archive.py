@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import day_of, month_start
 from isotherm.operators.aggregates import last_per_key
 from isotherm.operators.filters import require_non_empty
-from isotherm.operators.partitioning import reduce_sites
+from isotherm.operators.partitioning import fits_broadcast, reduce_sites
+from isotherm.operators.projection import with_columns_once
 from isotherm.schema import FEED_ORDER, MEASURES, READING_FIELDS, SITE, ddl
 from isotherm.sources.stored_table import StoredTable
 from isotherm.sources.workspace import materialize, temporary_results
@@ -27,6 +28,7 @@ class ReadingArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         month = F.coalesce(month_start(day_of(F.col("obs_date"))).cast("string"), F.lit("undated"))
+        self._month = month
         self._settled = StoredTable(spark, f"{path}/settled", _ROW, month, gather=True)
         self._recent = StoredTable(spark, f"{path}/recent", _ROW)
 
@@ -46,7 +48,7 @@ class ReadingArchive:
         recent = self._recent.read()
         months = self._settled.partitions_of(recent)
         with temporary_results(recent.sparkSession):
-            self._settled.replace(_overlay(self._settled.read(months), recent), partitions=months)
+            self._settled.replace(self._overlay(recent, months), partitions=months)
         self._recent.replace(recent.limit(0))
 
     def current(self) -> DataFrame:
@@ -59,18 +61,29 @@ class ReadingArchive:
             .when(F.col("archived"), "updated")
             .otherwise("inserted")
         )
-        rows = untouched.unionByName(_overlay(self._settled.read(touched), recent))
+        rows = untouched.unionByName(self._overlay(recent, touched))
         return rows.select(*READING_FIELDS, origin.alias("origin"))
 
+    def _overlay(self, recent: DataFrame, months: list[str]) -> DataFrame:
+        """Lay the ``recent`` messages over the ``months`` that they touch.
 
-def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    """Group only the rows that have rivals. Spark broadcasts the keys if they are few enough.
+        Few corrections are looked up where the archive is read, and only rows with rivals are
+        grouped. More than Spark would broadcast meet the archive in one shuffle by site, in which
+        a site's days stay side by side and so compress well.
+        """
+        settled = self._settled.read(months)
+        is_stored = F.col("month").isin(self._settled.partitions())
+        corrections = with_columns_once(recent, month=self._month).where(is_stored)
+        keys = materialize(corrections.select(*_KEY).distinct(), "recent-keys")
+        if fits_broadcast(keys):
+            rivals = settled.join(keys, _KEY, "semi").unionByName(recent)
+            return settled.join(keys, _KEY, "anti").unionByName(_winners(rivals, _KEY))
+        # As in a join, a stored row with a null in its key has no rivals.
+        keyless = F.greatest(*map(F.isnull, _KEY))
+        rows = settled.withColumn("apart", F.when(keyless, F.monotonically_increasing_id()))
+        rows = rows.unionByName(recent, allowMissingColumns=True)
+        return reduce_sites(rows, rows, [*_KEY, "apart"], _winners).drop("apart")
 
-    Otherwise both joins share one shuffle of ``settled``, provided that all its columns are used.
-    Plain equality would prevent that, as Spark would filter out null keys ahead of one join only.
-    """
-    keys = materialize(recent.select(*_KEY).dropna().distinct(), "recent-keys")
-    same_key = [settled[name].eqNullSafe(keys[name]) for name in _KEY]
-    rivals = settled.join(keys, same_key, "semi").unionByName(recent)
-    winners = last_per_key(rivals, _KEY, FEED_ORDER, archived=F.bool_or("archived"))
-    return settled.join(keys, same_key, "anti").unionByName(winners)
+
+def _winners(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return last_per_key(rows, keys, FEED_ORDER, archived=F.bool_or("archived"))

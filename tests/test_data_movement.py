@@ -86,6 +86,40 @@ def test_an_archive_is_shuffled_once_to_meet_a_large_feed(spark, tmp_path, confi
     assert plan_text(current).partition("Initial Plan")[0].count("/settled/") == 1
 
 
+def test_many_corrections_meet_the_archive_in_one_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.start_from(frame(spark, "readings", numbered(daily("1", START, [1, 2]))))
+    archive.merge(frame(spark, "reading_feed", [(1, 1, *daily("1", START, [3])[0])]))
+    plan = plan_text(archive.current())
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    "threshold, rows_per_task",
+    [("10m", 100), ("-1", 100), ("-1", 2)],
+    ids=["broadcast", "shuffled", "in shares"],
+)
+def test_a_stored_reading_with_a_null_key_is_never_replaced(
+    spark, tmp_path, configure, monkeypatch, threshold, rows_per_task
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", rows_per_task)
+    whole = [("1", "0", "20060101"), ("1", "0", "2006-01"), ("", "", "")]
+    keyless = [(None, "0", "20060101"), ("1", None, "20060101"), ("1", "0", None)]
+    readings = numbered((*key, temp, "4") for temp in ("1", "2", None) for key in whole + keyless)
+    sent = numbered((0, *key, temp, "4") for temp in ("3", "4", "") for key in whole + keyless)
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.start_from(frame(spark, "readings", 2 * readings))
+    expected = [(*key, "4", "4", "updated") for key in whole]
+    expected += [(*key, "2", "4", "kept") for key in keyless]
+    for _ in range(2):
+        archive.merge(frame(spark, "reading_feed", 2 * sent))
+        expected += [(*key, "4", "4", "inserted") for key in keyless]
+        assert_same_rows(rows_of(archive.current()), expected)
+        archive.compact()
+
+
 def test_the_days_around_a_reading_are_looked_up_after_the_shuffle(spark):
     rows = daily("1", START, [10, None, 30, 40]) + daily("1", START, [None, None, 35])
     readings, verdicts = frame(spark, "readings", numbered(rows)), [(1, 2, True)]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.projection import with_columns_once
@@ -17,6 +17,7 @@ _ROWS_PER_TASK = 1_000_000
 _STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 _SHARE = "site_share"
+_TASK = "period_task"
 
 
 def task_count(df: DataFrame, rows: int = 0) -> int:
@@ -39,23 +40,53 @@ def spread_ranges(df: DataFrame, *keys: str, rows: int) -> DataFrame:
     return df.repartitionByRange(task_count(df, rows), *keys)
 
 
-def spread_sites(df: DataFrame, readings: DataFrame) -> DataFrame:
+def spread_sites(df: DataFrame, readings: DataFrame, period: Column | None = None) -> DataFrame:
     """Deal rows drawn from ``readings`` to tasks of bounded size, to be grouped by site and day.
 
     Most such groups are single rows, so grouping them in the scan would hold a whole input split
     in memory and save nothing. Sites stay together, which spares any further shuffle by site,
     unless one resends more than a task's worth. The readings are counted at once to find out.
     Every task then gets a share of each site, numbered in an added column.
+
+    ``period`` maps ``obs_date`` to few values and never to null, as a month does. If it is given,
+    sites stay together only within a period, and a task gets as few periods as will fill it.
     """
     sizes = readings.groupBy(*SITE).count().selectExpr("sum(count) AS rows", "max(count) AS most")
     rows, most = sizes.fillna(0).first()
+    rows = _weighed(rows, period)
     if most <= _ROWS_PER_TASK:
-        return spread(_break_up_splits(df, readings, SITE, rows), *SITE, rows=rows)
+        return _deal(_break_up_splits(df, readings, SITE, rows), readings, rows, period)
     df = _break_up_splits(df, readings, df.columns, rows)
     tasks = task_count(df, rows)
     return df.withColumn(_SHARE, F.pmod(F.hash(*df.columns), tasks)).repartitionById(tasks, _SHARE)
 
 
+def _weighed(rows: int, period: Column | None) -> int:
+    """Count rows by the room they take, to which a period and a task number add a third."""
+    return rows if period is None else rows * 4 // 3
+
+
+def _deal(df: DataFrame, readings: DataFrame, rows: int, period: Column | None) -> DataFrame:
+    """Hash sites over all tasks, or over a stretch of them that fits the size of each period."""
+    if period is None:
+        return spread(df, *SITE, rows=rows)
+    tasks, size = task_count(df, rows), F.col("period_rows")
+    dates = readings.groupBy("obs_date").count()
+    stretches = (
+        dates.groupBy(period.alias("period"))
+        .agg(F.sum("count").alias("period_rows"))
+        .withColumn("rows_before", F.sum(size).over(Window.orderBy("period")) - size)
+        .withColumn("all_rows", F.sum(size).over(Window.partitionBy()))
+    )
+    place = F.col("rows_before") + F.pmod(F.xxhash64(*SITE), size)
+    return (
+        df.withColumn("period", period)
+        .join(F.broadcast(stretches), "period")
+        .select(*df.columns, "period", (place / F.col("all_rows") * tasks).cast("int").alias(_TASK))
+        .repartitionById(tasks, _TASK)
+    )
+
+
 def _break_up_splits(df: DataFrame, readings: DataFrame, keys: list[str], rows: int) -> DataFrame:
     """Stream rows to smaller tasks first, if dealing so many would buffer a long input split.
 
@@ -79,16 +110,23 @@ def reduce_sites(
     readings: DataFrame,
     keys: list[str],
     reduce: Callable[[DataFrame, list[str]], DataFrame],
+    period: Column | None = None,
 ) -> DataFrame:
     """Apply ``reduce(rows, keys)`` to rows drawn from ``readings``, in tasks of bounded size.
 
     The ``keys`` include the site, and each site ends up in one task. Sites that had to be shared
     are reduced share by share first, so ``reduce`` must accept its own results.
+
+    With a ``period`` that the keys determine, the result has that column too and is gathered by
+    it instead, so that it can be stored by period without another shuffle.
     """
-    rows = spread_sites(df, readings)
+    rows = spread_sites(df, readings, period)
     if _SHARE in rows.columns:
-        rows = spread(reduce(rows, [*keys, _SHARE]).drop(_SHARE), *SITE, rows=readings.count())
-    return reduce(rows, keys)
+        shares = reduce(rows, [*keys, _SHARE]).drop(_SHARE)
+        rows = _deal(shares, readings, _weighed(readings.count(), period), period)
+    if period is None:
+        return reduce(rows, keys)
+    return reduce(rows, ["period", *keys, _TASK]).drop(_TASK)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

@@ -30,13 +30,18 @@ class ReadingArchive:
         month = F.coalesce(month_start(day_of(F.col("obs_date"))).cast("string"), F.lit("undated"))
         self._month = month
         self._settled = StoredTable(spark, f"{path}/settled", _ROW, month, gather=True)
+        # The same table, for writing rows that already come gathered and sorted by month.
+        self._initial = StoredTable(
+            spark, f"{path}/settled", f"{_ROW}, period string", F.col("period")
+        )
         self._recent = StoredTable(spark, f"{path}/recent", _ROW)
 
     def start_from(self, readings: DataFrame) -> None:
         """Store the last reading of each site and date, unless that has been done."""
-        rows = reduce_sites(require_non_empty(readings, *MEASURES), readings, _KEY, last_per_key)
+        rows = require_non_empty(readings, *MEASURES)
+        rows = reduce_sites(rows, readings, _KEY, last_per_key, period=self._month)
         rows = rows.withColumns({"archived": F.lit(True), **dict.fromkeys(FEED_ORDER, F.lit(None))})
-        self._settled.replace(rows, batch="initial archive")
+        self._initial.replace(rows, batch="initial archive")
 
     def merge(self, messages: DataFrame, batch: str | None = None) -> None:
         """Upsert a batch of messages. Batches may come in any order, and more than once."""

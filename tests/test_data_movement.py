@@ -1,7 +1,9 @@
 """Jobs move their large inputs through few shuffles. Every row is made up."""
 
 import re
+from collections import Counter
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from isotherm.operators import partitioning
 from isotherm.operators.cleaning import daily_readings
 from isotherm.operators.records import site_records
 from isotherm.plans.ingest.archive import ReadingArchive
+from isotherm.plans.ingest.queries import merge_feed_into_readings
 from isotherm.plans.models import fault_scores
 from isotherm.plans.quality.queries import site_level_shifts
 from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
@@ -86,6 +89,28 @@ def test_an_archive_is_shuffled_once_to_meet_a_large_feed(spark, tmp_path, confi
     assert plan_text(current).partition("Initial Plan")[0].count("/settled/") == 1
 
 
+@pytest.mark.parametrize("resends, shuffles", [(0, 1), (2_000, 2)], ids=["whole", "in shares"])
+def test_an_archive_is_stored_by_month_in_the_shuffle_that_drops_its_repeats(
+    spark, tmp_path, configure, monkeypatch, resends, shuffles
+):
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 2_000)
+    rows = [row for n in range(150) for row in daily(str(n), START, range(365 if n < 9 else 20))]
+    rows += [row for n in range(resends) for row in daily("0", START, [n])]
+    data_dir = write_tables(tmp_path / "input", readings=numbered(rows))
+    plans = job_plans(spark, partial(merge_feed_into_readings, output=str(tmp_path)), data_dir)
+    storing = plans.split("Physical Plan")[1]
+    tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", storing)]
+    assert len(tasks) == shuffles and min(tasks) >= len(rows) / 2_000
+    assert "REBALANCE" not in storing
+
+    files = Counter(path.parent.name for path in tmp_path.glob("settled/**/*.parquet"))
+    assert len(files) == 12 and files["part=2006-01-01"] > 1
+    assert files.total() < len(files) + tasks[0]
+    stored = ReadingArchive(spark, str(tmp_path)).current()
+    assert_as_defined(stored, merge_feed_into_readings, data_dir)
+
+
 def test_many_corrections_meet_the_archive_in_one_shuffle(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     archive = ReadingArchive(spark, str(tmp_path))

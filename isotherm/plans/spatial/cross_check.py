@@ -1,5 +1,7 @@
 """Checking daily temperatures against those of the nearest sites."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from isotherm.operators.cleaning import usable_readings
 from isotherm.operators.projection import with_columns_once
 from isotherm.plans.spatial.sites import nearest_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY, TEMP_TOLERANCE
-from isotherm.sources.workspace import materialize
+from isotherm.sources.workspace import kept_in_place, materialize
 
 # Days travel between neighbours in blocks, at eight bytes each instead of a row each.
 _BLOCK_DAYS = 16
@@ -22,24 +24,39 @@ def disagreements(
     min_reporting: int = 2,
     max_difference: float = 20.0,
 ) -> DataFrame:
-    """Flag site days that differ by over ``max_difference`` from their neighbours' median."""
-    links, blocks = side_by_side(
-        readings.sparkSession,
-        lambda: materialize(nearest_sites(stations, neighbours).select(*SITE, *NEIGHBOUR), "links"),
-        lambda: materialize(_daily_blocks(readings), "day-blocks"),
-    )
-    wanted = blocks.select(*SITE, "block").join(links, SITE)
-    # Blocks compress so well that their size on disk is no guide to a safe broadcast.
-    blocks = blocks.hint("merge")
-    nearby = (
-        wanted.join(blocks.toDF(*NEIGHBOUR, "block", "temps"), [*NEIGHBOUR, "block"])
-        .groupBy(*SITE, "block")
-        .agg(F.collect_list("temps").alias("nearby"))
-        .where(F.size("nearby") >= min_reporting)
-    )
+    """Flag site days that differ by over ``max_difference`` from their neighbours' median.
+
+    A block of days stays in the task that packed it. It is looked up there by the sites that want
+    it, and there it meets the blocks of its own neighbours.
+    """
+    with ExitStack() as kept:
+        links, blocks = side_by_side(
+            readings.sparkSession,
+            lambda: materialize(
+                nearest_sites(stations, neighbours).select(*SITE, *NEIGHBOUR), "links"
+            ),
+            lambda: kept.enter_context(kept_in_place(_daily_blocks(readings))),
+        )
+        wanted = blocks.select(*SITE, "block").join(links, SITE)
+        # Blocks compress so well that their size on disk is no guide to a safe broadcast.
+        blocks = blocks.hint("merge")
+        nearby = (
+            wanted.join(blocks.toDF(*NEIGHBOUR, "block", "temps"), [*NEIGHBOUR, "block"])
+            .groupBy(*SITE, "block")
+            .agg(F.collect_list("temps").alias("nearby"))
+            .where(F.size("nearby") >= min_reporting)
+        )
+        compared = blocks.join(nearby, [*SITE, "block"])
+        flagged = _flag_days(compared, neighbours, min_reporting, max_difference)
+        return materialize(flagged, "disagreements")
+
+
+def _flag_days(
+    blocks: DataFrame, neighbours: int, min_reporting: int, max_difference: float
+) -> DataFrame:
+    """Compare each day in the ``temps`` of a block with the same day in the ``nearby`` blocks."""
     days = (
-        blocks.join(nearby, [*SITE, "block"])
-        .select(*SITE, "block", "nearby", F.posexplode("temps").alias("slot", "temp"))
+        blocks.select(*SITE, "block", "nearby", F.posexplode("temps").alias("slot", "temp"))
         .where(F.col("temp").isNotNull())
         .withColumn("obs_day", F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + F.col("slot")))
     )

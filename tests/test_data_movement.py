@@ -187,3 +187,32 @@ def test_level_shifts_keep_odd_sites_apart(spark, tmp_path, monkeypatch, rows_pe
     assert rows_of(shifts.select("state", "wban")) == [
         (state, wban) for state in ("CA", "NV") for wban in (None, "", "=")
     ]
+
+
+def test_day_blocks_are_joined_where_they_were_packed(spark, network, configure):
+    configure({"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = job_plans(spark, queries.neighbour_check, network)
+    by_block = re.findall(r"Exchange hashpartitioning\((\w+)#.*, block#", plans)
+    assert by_block == ["station_id", "neighbour_id"]
+
+
+def test_neighbours_are_compared_despite_nulls_repeats_and_gaps(spark, tmp_path):
+    gap = [None] * 40
+    records = {
+        ("1", "0"): [90, *gap, 90, *gap, 90, *gap, 90],
+        ("2", ""): [50, *gap, 50, *gap, "n/a"],
+        ("3", "0"): [52, *gap, None, *gap, 52, *gap, 52, *gap, 52],
+        ("4", "0"): [54, *gap, None, *gap, None, *gap, 80, *gap, -20],
+        ("5", None): [0] * 200,
+        (None, "0"): [0] * 200,
+    }
+    stations = [station(name, wban=wban, position=(40.0, -100.0)) for name, wban in records]
+    stations += [station("silent", position=(40.0, -100.0)), station("unplaced")]
+    rows = [row for site, temps in records.items() for row in daily(site[0], START, temps, site[1])]
+    readings = numbered([*rows, *daily("unplaced", START, [0] * 200), *daily("1", START, [91])])
+    data_dir = write_tables(tmp_path, readings=2 * readings, stations=2 * stations)
+    assert rows_of(queries.neighbour_check(spark, data_dir)) == [
+        ("1", "0", START, 91, 3, 52),
+        ("1", "0", date(2006, 5, 4), 90, 2, 66),
+        ("3", "0", date(2006, 5, 4), 52, 2, 85),
+    ]

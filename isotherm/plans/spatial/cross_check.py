@@ -2,12 +2,13 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.concurrency import side_by_side
 from isotherm.functions.numbers import array_median, known_values
 from isotherm.operators.cleaning import usable_readings
+from isotherm.operators.partitioning import as_lookup, spread
 from isotherm.operators.projection import with_columns_once
 from isotherm.plans.spatial.sites import nearest_sites
 from isotherm.schema import NEIGHBOUR, SITE, SITE_DAY, TEMP_TOLERANCE
@@ -37,20 +38,33 @@ def disagreements(
             ),
             lambda: kept.enter_context(kept_in_place(_daily_blocks(readings))),
         )
-        wanted = blocks.select(*SITE, "block").join(links, SITE)
+        wanted = _wanted_blocks(blocks, links, min_reporting)
         # Blocks compress so well that their size on disk is no guide to a safe broadcast.
         blocks = blocks.hint("merge")
         nearby = (
             wanted.join(blocks.toDF(*NEIGHBOUR, "block", "temps"), [*NEIGHBOUR, "block"])
             .groupBy(*SITE, "block")
             .agg(F.collect_list("temps").alias("nearby"))
-            .where(F.size("nearby") >= min_reporting)
         )
         compared = blocks.join(nearby, [*SITE, "block"])
         flagged = _flag_days(compared, neighbours, min_reporting, max_difference)
         return materialize(flagged, "disagreements")
 
 
+def _wanted_blocks(blocks: DataFrame, links: DataFrame, min_reporting: int) -> DataFrame:
+    """Repeat a link for each ``block`` that both its sites have, if enough neighbours have it."""
+    numbers = F.sort_array(F.collect_list("block")).alias("own")
+    reported = as_lookup(blocks.groupBy(*SITE).agg(numbers)).hint("merge")
+    return (
+        spread(links.join(reported.toDF(*NEIGHBOUR, "theirs"), NEIGHBOUR), *SITE)
+        .join(reported, SITE)
+        .select(*SITE, *NEIGHBOUR, F.explode(F.array_intersect("own", "theirs")).alias("block"))
+        .withColumn("reporting", F.count("*").over(Window.partitionBy(*SITE, "block")))
+        .where(F.col("reporting") >= min_reporting)
+        .drop("reporting")
+    )
+
+
 def _flag_days(
     blocks: DataFrame, neighbours: int, min_reporting: int, max_difference: float
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from isotherm.plans.ingest.archive import ReadingArchive
 from isotherm.plans.ingest.queries import merge_feed_into_readings
 from isotherm.plans.models import fault_scores
 from isotherm.plans.quality.queries import site_level_shifts
-from isotherm.plans.spatial import homogenize, neighbours, queries, reconstruction
+from isotherm.plans.spatial import cross_check, homogenize, neighbours, queries, reconstruction
 from tests.building import daily, frame, numbered, station, write_tables
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.planning import job_plans, plan_text
@@ -196,6 +196,23 @@ def test_day_blocks_are_joined_where_they_were_packed(spark, network, configure)
     assert by_block == ["station_id", "neighbour_id"]
 
 
+def test_a_site_asks_only_for_blocks_that_enough_neighbours_have(spark, tmp_path, monkeypatch):
+    years = {"1": [2006, 2007, 2008], "2": [2006, 2007], "3": [2006, 2009], "silent": []}
+    rows = (row for name in years for y in years[name] for row in daily(name, date(y, 1, 1), [50]))
+    stations = [station(name, position=(40.0, -100.0)) for name in years]
+    data_dir = write_tables(tmp_path, readings=numbered(rows), stations=stations)
+    wanted_blocks, asked = cross_check._wanted_blocks, []
+
+    def noting(*arguments):
+        wanted = wanted_blocks(*arguments)
+        asked.extend(rows_of(wanted.select("station_id", "neighbour_id")))
+        return wanted
+
+    monkeypatch.setattr(cross_check, "_wanted_blocks", noting)
+    assert queries.neighbour_check(spark, data_dir).isEmpty()
+    assert asked == [(site, other) for site in "123" for other in "123" if other != site]
+
+
 def test_neighbours_are_compared_despite_nulls_repeats_and_gaps(spark, tmp_path):
     gap = [None] * 40
     records = {
